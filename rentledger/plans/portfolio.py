@@ -1,0 +1,203 @@
+"""Jobs that keep leases, sales and property statuses up to date."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rentledger.functions.dates import within
+from rentledger.functions.draws import DEFAULT_SEED
+from rentledger.operators import portfolio
+from rentledger.operators.inserts import apply_defaults, assign_ids, last_id
+from rentledger.operators.screening import screen_notices, screen_proposals, without_copies
+from rentledger.period import OPEN_YEAR, Period
+from rentledger.plans.steps import admit, adopt, append_once
+from rentledger.session import in_parallel
+from rentledger.sources.erp import Erp, Source
+from rentledger.sources.scratch import materialize
+from rentledger.sources.store import Store
+from rentledger.sources.tables import (
+    LEASES,
+    NOTICES,
+    PEOPLE,
+    PROPERTIES,
+    PROPOSALS,
+    RENEWALS,
+    SALES,
+)
+
+PURGE_BEFORE = date(2023, 1, 1)
+
+
+def run_lease_lifecycle(
+    spark: SparkSession, source: Source, target: str | None = None, *, period: Period = OPEN_YEAR
+) -> DataFrame:
+    """Open requested leases, apply renewals and then cancellations, and restate the properties.
+
+    Both snapshots and the quarantines are published together. Returns all leases, the new ones
+    with the proposal that they came from.
+    """
+    erp, store = Erp(spark, source), Store(spark, target)
+    proposals, notices = in_parallel(
+        spark, lambda: admit_proposals(erp, store, "locacao"), lambda: admit_notices(erp, store)
+    )
+    leases = write_lease_snapshot(erp, store, proposals, notices)
+    write_property_snapshot(erp, store, leases, None, period)
+    store.publish()
+    return leases.drop("criado_em")
+
+
+def originate_leases(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """Append an active lease at list rent for each valid request on an available property.
+
+    Returns the new leases, whose ids follow the order of their proposals.
+    """
+    erp, store = Erp(spark, source), Store(spark, target)
+    proposals, _ = in_parallel(
+        spark,
+        lambda: admit_proposals(erp, store, "locacao"),
+        lambda: adopt(store, LEASES, erp[LEASES]),
+    )
+    opened = append_once(store, LEASES, portfolio.leases_from(proposals), ["id_proposta"])
+    store.publish()
+    return opened.select("id_proposta", *LEASES.columns).drop("criado_em")
+
+
+def record_sales(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """Append a sale at list price for each valid deal on an unsold property, and mark it sold.
+
+    Returns the new sales, whose ids follow the order of their proposals.
+    """
+    erp, store = Erp(spark, source), Store(spark, target)
+    proposals, _ = in_parallel(
+        spark, lambda: admit_proposals(erp, store, "venda"), lambda: adopt(store, SALES, erp[SALES])
+    )
+    sales = append_once(store, SALES, portfolio.sales_from(proposals), ["id_proposta"])
+    store.replace(PROPERTIES.name, portfolio.mark_sold(erp[PROPERTIES], sales))
+    store.publish()
+    return sales.select("id_proposta", *SALES.columns).drop("criado_em")
+
+
+def propose_renewals(
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    *,
+    period: Period = OPEN_YEAR,
+    per_month: int = portfolio.RENEWALS_PER_MONTH,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Draw some of each month's expiring leases and append a twelve-month renewal for each.
+
+    Months draw independently, so a lease can be drawn twice; it is still extended only once,
+    because both renewals name the same end. A month that already has its draws keeps them.
+    """
+    leases, renewals = Erp(spark, source).read(LEASES, RENEWALS)
+    store = Store(spark, target)
+    adopt(store, RENEWALS, renewals)
+    drawn = portfolio.draw_renewals(leases, period, per_month, seed)
+    proposed = append_once(store, RENEWALS, materialize(drawn), ["mes", "ordem"])
+    store.publish()
+    return proposed.where(within("mes", period)).select(drawn.columns)
+
+
+def apply_renewals(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """Write a lease snapshot in which each renewed lease carries its new end date.
+
+    Returns all leases, with the end they had before as ``data_fim_anterior``.
+    """
+    leases, renewals = Erp(spark, source).read(LEASES, RENEWALS)
+    store = Store(spark, target)
+    renewed = store.replace(LEASES.name, portfolio.renew(leases, renewals).drop("renovado_em"))
+    store.publish()
+    return renewed
+
+
+def cancel_leases(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """Write a lease snapshot in which active leases with a valid notice are cancelled.
+
+    Returns all leases; ``alterado`` marks the ones that this run cancelled.
+    """
+    erp, store = Erp(spark, source), Store(spark, target)
+    notices = admit_notices(erp, store)
+    leases = store.replace(LEASES.name, portfolio.cancel(erp[LEASES], notices))
+    store.publish()
+    return leases
+
+
+def property_status(
+    spark: SparkSession, source: Source, target: str | None = None, *, period: Period = OPEN_YEAR
+) -> DataFrame:
+    """Write a property snapshot whose statuses follow from the sales and leases on record.
+
+    Returns all properties, with the status they had before as ``status_anterior``.
+    """
+    erp, store = Erp(spark, source), Store(spark, target)
+    leases, sales, _ = erp.read(LEASES, SALES, PROPERTIES)
+    properties = write_property_snapshot(erp, store, leases, sales, period)
+    store.publish()
+    return properties.drop("criado_em")
+
+
+def cascade_delete_leases(
+    spark: SparkSession, source: Source, target: str | None = None, *, before: date = PURGE_BEFORE
+) -> DataFrame:
+    """Publish leases and renewals without the leases that were over ``before`` a day.
+
+    A purged lease takes its renewals with it. Returns the key and end date of all that remains.
+    """
+    store = Store(spark, target)
+    kept = portfolio.purge_ended(*Erp(spark, source).read(LEASES, RENEWALS), before)
+    leases, renewals = in_parallel(
+        spark,
+        lambda: store.replace(LEASES.name, kept[0]),
+        lambda: store.replace(RENEWALS.name, kept[1]),
+    )
+    store.publish()
+    return (
+        leases.select(F.lit(LEASES.name), "id_contrato", "id_contrato", "data_fim")
+        .toDF("tabela", "id", "id_contrato", "data_fim")
+        .union(renewals.select(F.lit(RENEWALS.name), RENEWALS.key, "id_contrato", "nova_data_fim"))
+    )
+
+
+def admit_proposals(erp: Erp, store: Store, deal: str | None = None) -> DataFrame:
+    """The accepted proposals of one kind of deal, or of all; the others go to quarantine."""
+    proposals, people, properties = erp.read(PROPOSALS, PEOPLE, PROPERTIES)
+    if deal:
+        proposals = proposals.where(F.col("negocio") == deal)
+    screened = screen_proposals(without_copies(proposals), people, properties)
+    return admit(store, f"{PROPOSALS.name}_{deal}" if deal else PROPOSALS.name, screened)
+
+
+def admit_notices(erp: Erp, store: Store) -> DataFrame:
+    """The valid cancellation notices; the others go to quarantine."""
+    notices, leases = erp.read(NOTICES, LEASES)
+    return admit(store, NOTICES.name, screen_notices(without_copies(notices), leases))
+
+
+def write_lease_snapshot(
+    erp: Erp, store: Store, proposals: DataFrame, notices: DataFrame
+) -> DataFrame:
+    """Write the stored leases, renewed and then cancelled, together with the requested ones.
+
+    Renewals and notices were made out for stored leases. A stray one whose lease id happens to be
+    handed out now must not touch the new lease, so they are applied before the union.
+    """
+    leases, renewals = erp.read(LEASES, RENEWALS)
+    current = portfolio.cancel(portfolio.renew(leases, renewals), notices).select(LEASES.columns)
+    key = ["id_proposta"]
+    requested = assign_ids(portfolio.leases_from(proposals), LEASES, last_id(leases, LEASES), key)
+    opened = apply_defaults(requested, LEASES, keep=key)
+    return store.replace(LEASES.name, opened.unionByName(current, allowMissingColumns=True))
+
+
+def write_property_snapshot(
+    erp: Erp, store: Store, leases: DataFrame, sales: DataFrame | None, period: Period
+) -> DataFrame:
+    """Write the properties with the statuses that the leases, and then any sales, give them."""
+    properties = erp[PROPERTIES].withColumn("status_anterior", F.col("status"))
+    properties = portfolio.mark_let_or_freed(properties, leases, period)
+    if sales is not None:
+        properties = portfolio.mark_sold(properties, sales)
+    return store.replace(PROPERTIES.name, properties)

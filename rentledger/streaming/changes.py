@@ -1,0 +1,123 @@
+"""Following the feed of changes to receivables as it arrives.
+
+A message can come late or again after any time, so no watermark would be right.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rentledger.functions.money import total
+from rentledger.operators.changes import resulting_titles
+from rentledger.operators.constraints import REASON
+from rentledger.operators.ledger import is_unpaid
+from rentledger.operators.screening import screen_changes
+from rentledger.plans.steps import admit, record_decisive, screening_tables, upsert
+from rentledger.sources.erp import Erp, Source
+from rentledger.sources.scratch import materialized
+from rentledger.sources.store import Store
+from rentledger.sources.tables import ACCOUNTS, CHANGES, PEOPLE, PROPERTIES, RECEIVABLES
+from rentledger.streaming.deliveries import CATCH_UP, Pace, publish_deliveries
+
+VALIDATED_FEED = "fluxo_movimento_receber"
+OPEN_TITLES = "saldos_titulos"
+DECISIVE_CHANGES = "saldos_movimentos"
+BALANCES = "saldos"
+
+_COPY_LANES = 256
+_BALANCE_BUCKETS = 16
+
+
+def stream_validate_changes(
+    spark: SparkSession, source: Source, target: str | None = None, *, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Send each change, once, to an accepted table or to quarantine; returns the counts by day.
+
+    A change is counted as late if it arrived more than 24 hours after it was made. The stream's
+    state holds the id of every message, so keep it in RocksDB, as the recommended settings do.
+    """
+    store = Store(spark, target)
+    # Streaming deduplication does not combine before its shuffle. Doing it in lanes first keeps a
+    # message that is redelivered without end from landing on one task.
+    first_arrivals = (
+        pace.read(Erp(spark, source), CHANGES)
+        .withColumn("lane", F.col("_metadata.row_index") % _COPY_LANES)
+        .dropDuplicates(["id_movimento", "lane"])
+        .dropDuplicates(["id_movimento"])
+        .select(CHANGES.columns)
+    )
+    accepted, quarantine = screening_tables(VALIDATED_FEED)
+
+    def route(changes: DataFrame, label: str) -> None:
+        admit(store, VALIDATED_FEED, _screen(spark, source, changes), label)
+
+    store.ensure(accepted, CHANGES.schema)
+    store.ensure(quarantine, CHANGES.schema.add(REASON, "string"))
+    publish_deliveries(first_arrivals, store, accepted, route, pace)
+
+    late = F.col("recebido_em") > F.col("ocorrido_em") + F.expr("INTERVAL 24 HOURS")
+    return (
+        store.read(accepted)
+        .unionByName(store.read(quarantine), allowMissingColumns=True)
+        .groupBy(F.col("ocorrido_em").cast("date").alias("dia"))
+        .agg(
+            F.count_if(F.col(REASON).isNull()).alias("aceitos"),
+            F.count(REASON).alias("rejeitados"),
+            F.count_if(late).alias("atrasados"),
+        )
+    )
+
+
+def stream_open_balances(
+    spark: SparkSession, source: Source, target: str | None = None, *, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Keep each person's open balance current under insertions, updates and deletions.
+
+    The stored receivables are read once, for the titles that are open. After that a delivery
+    replaces the titles that its changes decide, and adds up afresh only the people who held or
+    now hold one of them. Returns the balances.
+    """
+    erp, store = Erp(spark, source), Store(spark, target)
+    if BALANCES not in store:
+        store.write_partitioned(OPEN_TITLES, _open(erp[RECEIVABLES]), _due_quarter())
+        store.write_partitioned(BALANCES, _balances(store.read(OPEN_TITLES)), _person_bucket())
+        store.publish()
+
+    def update(changes: DataFrame, label: str) -> None:
+        valid = _screen(spark, source, changes).where(F.col(REASON).isNull())
+        decisive = record_decisive(store, DECISIVE_CHANGES, valid, label)
+        titles, now_open = decisive.select("id_titulo"), _open(resulting_titles(decisive))
+        were_open = store.read(OPEN_TITLES).join(titles, "id_titulo", "left_semi")
+        affected = were_open.unionByName(now_open).select("id_pessoa").distinct()
+        with materialized(spark, affected) as people:
+            upsert(store, OPEN_TITLES, titles, now_open, _due_quarter())
+            theirs = store.read(OPEN_TITLES).join(people, "id_pessoa", "left_semi")
+            upsert(store, BALANCES, people, _balances(theirs), _person_bucket())
+
+    publish_deliveries(pace.read(erp, CHANGES), store, BALANCES, update, pace, stateful=False)
+    return store.read(BALANCES)
+
+
+def _screen(spark: SparkSession, source: Source, changes: DataFrame) -> DataFrame:
+    """The ERP is opened anew, so that people and properties entered meanwhile are known."""
+    return screen_changes(changes, *Erp(spark, source).read(ACCOUNTS, PEOPLE, PROPERTIES))
+
+
+def _open(receivables: DataFrame) -> DataFrame:
+    owed = receivables.where(is_unpaid() & F.col("id_pessoa").isNotNull())
+    return owed.select("id_titulo", "id_pessoa", "data_vencimento", "valor")
+
+
+def _balances(open_titles: DataFrame) -> DataFrame:
+    return open_titles.groupBy("id_pessoa").agg(
+        F.count("*").alias("titulos"),
+        total("valor").alias("saldo"),
+        F.min("data_vencimento").alias("vencimento_mais_antigo"),
+    )
+
+
+def _due_quarter() -> Column:
+    return F.trunc("data_vencimento", "quarter").cast("string")
+
+
+def _person_bucket() -> Column:
+    return F.pmod(F.xxhash64("id_pessoa"), _BALANCE_BUCKETS).cast("string")
