@@ -17,7 +17,7 @@ from rentledger.operators.accounts import (
 from rentledger.operators.ledger import statement_of
 from rentledger.operators.portfolio import sales_from
 from rentledger.period import OPEN_YEAR, Period
-from rentledger.plans import portfolio
+from rentledger.plans import lifecycle
 from rentledger.plans.billing import post_receivables
 from rentledger.plans.payables import admit_costs, post_costs, post_taxes
 from rentledger.plans.steps import adopt, append_once, define_views, publish_if_valid, start_empty
@@ -100,21 +100,21 @@ def run_business_year(
 
     proposals, notices, costs, chart, _ = in_parallel(
         spark,
-        lambda: portfolio.admit_proposals(erp, store),
-        lambda: portfolio.admit_notices(erp, store),
+        lambda: lifecycle.admit_proposals(erp, store),
+        lambda: lifecycle.admit_notices(erp, store),
         lambda: admit_costs(erp, store),
         lambda: store.replace(ACCOUNTS.name, erp[ACCOUNTS]),
         lambda: adopt(store, SALES, erp[SALES]),
     )
     leases, _ = in_parallel(
         spark,
-        lambda: portfolio.write_lease_snapshot(erp, store, proposals, notices),
+        lambda: lifecycle.write_lease_snapshot(erp, store, proposals, notices),
         lambda: append_once(store, SALES, sales_from(proposals), ["id_proposta"]),
     )
     sales = store.read(SALES.name)
     in_parallel(
         spark,
-        lambda: portfolio.write_property_snapshot(erp, store, leases, sales, period),
+        lambda: lifecycle.write_property_snapshot(erp, store, leases, sales, period),
         lambda: post(leases, sales, costs),
     )
 
