@@ -1,17 +1,21 @@
 """The declared integrity rules, evaluated as queries that find what breaks them."""
 
+import logging
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from rentledger.functions.money import MONEY, RATE
 from rentledger.operators.joins import union_all
 from rentledger.sources.schema import DateOrder, Field, Table
 from rentledger.sources.scratch import materialize
 
+_log = logging.getLogger(__name__)
+
 REASON = "motivo_recusa"
 
 
@@ -99,6 +103,11 @@ def with_reason(rows: DataFrame, rules: Iterable[Rule]) -> DataFrame:
     return rows.withColumn(REASON, F.expr(f"nullif(concat_ws('; ', {reasons}), '')"))
 
 
+def row_name(table: Table) -> tuple[str, str]:
+    """SQL for the columns ``tabela`` and ``id``, by which findings name their row."""
+    return f"'{table.name}' AS tabela", f"{table.key} AS id"
+
+
 def failing_values(rows: DataFrame, table: Table, rules: list[Rule], shown_as: str) -> DataFrame:
     """``tabela``, ``id``, ``coluna`` and ``valor`` for each broken rule, from a single scan."""
     verdicts = ", ".join(
@@ -108,7 +117,7 @@ def failing_values(rows: DataFrame, table: Table, rules: list[Rule], shown_as: s
     )
     return (
         rows.where(_any_broken(rules))
-        .selectExpr(f"'{table.name}' AS tabela", f"{table.key} AS id", f"inline(array({verdicts}))")
+        .selectExpr(*row_name(table), f"inline(array({verdicts}))")
         .where("broken")
         .drop("broken")
     )
@@ -120,30 +129,60 @@ def repeated_values(rows: DataFrame, column: str) -> DataFrame:
     return values.groupBy("valor").agg(F.count("*").alias("linhas")).where("linhas > 1")
 
 
+def _crowded_blocks(rows: DataFrame, column: str) -> DataFrame:
+    """As ``valor``, the blocks of 64 consecutive ids that hold more rows than different ids.
+
+    There are none exactly if the ids are unique. With a bitmap per block, finding that out for
+    serial ids takes a fraction of the shuffle that counting each id would.
+    """
+    return (
+        rows.selectExpr(f"{column} >> 6 AS valor", f"1L << int({column} & 63) AS bit")
+        .groupBy("valor")
+        .agg(F.count("bit").alias("held"), F.bit_count(F.bit_or("bit")).alias("different"))
+        .where("held > different")
+    )
+
+
 def bad_keys(frames: Mapping[str, DataFrame], rules: list[KeyRule]) -> dict[KeyRule, DataFrame]:
     """For each rule that is broken, the distinct values that break it, under the field's name.
 
-    Keys are reduced to distinct values before any join, so a key that a third of all rows refer
-    to is shuffled once per task. Callers need to go back only to the tables that have faults.
+    References are reduced to distinct values before any join, so a key that a third of all rows
+    refer to is shuffled once per task. Callers go back only to the tables that have faults.
     """
-    found, cited = [], defaultdict(list)
+    signs, cited = [], defaultdict(list)
     for number, rule in enumerate(rules):
-        rows, tag = frames[rule.table.name], F.lit(number).alias("rule")
+        rows, column, tag = frames[rule.table.name], rule.field.name, F.lit(number).alias("rule")
         if rule.unique:
-            found.append(repeated_values(rows, rule.field.name).select(tag, "valor"))
+            find = _crowded_blocks if rule.field.type == LongType() else repeated_values
+            signs.append(find(rows, column).select(tag, "valor"))
         else:
-            cited[rule.field.parent].append(rows.select(tag, F.col(rule.field.name).alias("valor")))
+            cited[rule.field.parent].append(rows.select(tag, F.col(column).alias("valor")))
     for (parent, column), citations in cited.items():
         known = frames[parent].selectExpr(f"{column} AS valor")
-        found.append(union_all(citations).dropna().distinct().join(known, "valor", "left_anti"))
+        signs.append(union_all(citations).dropna().distinct().join(known, "valor", "left_anti"))
+    faults = materialize(union_all(s.selectExpr("rule", "string(valor) AS valor") for s in signs))
 
-    faults = materialize(union_all(f.selectExpr("rule", "string(valor) AS valor") for f in found))
-    return {
-        rules[number]: faults.where(F.col("rule") == number).select(
-            F.col("valor").try_cast(rules[number].field.type).alias(rules[number].field.name)
-        )
-        for (number,) in sorted(faults.select("rule").distinct().collect())
-    }
+    broken = {}
+    for (number,) in sorted(faults.select("rule").distinct().collect()):
+        rule = rules[number]
+        if rule.unique:
+            values = materialize(repeated_values(frames[rule.table.name], rule.field.name))
+        else:
+            values = faults.where(F.col("rule") == number)
+        broken[rule] = values.select(F.col("valor").try_cast(rule.field.type)).toDF(rule.field.name)
+    return broken
+
+
+def orphans(frames: Mapping[str, DataFrame], tables: Iterable[Table]) -> DataFrame:
+    """``tabela``, ``id``, ``coluna`` and ``valor`` for each reference to a row that is not there."""
+    rules = [rule for table in tables for rule in parent_rules(table)]
+    unknown, reports = bad_keys(frames, rules), []
+    for rule in rules:
+        rows, column = frames[rule.table.name], rule.field.name
+        rows = rows.join(unknown[rule], column, "left_semi") if rule in unknown else rows.limit(0)
+        cell = f"'{column}' AS coluna", f"string({column}) AS valor"
+        reports.append(rows.selectExpr(*row_name(rule.table), *cell))
+    return union_all(reports)
 
 
 def offending_rows(frames: Mapping[str, DataFrame], tables: Iterable[Table]) -> DataFrame:
@@ -154,7 +193,10 @@ def offending_rows(frames: Mapping[str, DataFrame], tables: Iterable[Table]) ->
     """
     tables = list(tables)
     key_rules = [rule for table in tables for rule in unique_rules(table) + parent_rules(table)]
-    faults = bad_keys(frames, [r for r in key_rules if r.unique or r.field.parent[0] in frames])
+    for rule in [r for r in key_rules if not r.unique and r.field.parent[0] not in frames]:
+        _log.warning("%s.%s goes unchecked: its parent is absent", rule.table.name, rule.field.name)
+        key_rules.remove(rule)
+    faults = bad_keys(frames, key_rules)
 
     reports = []
     for table in tables:
@@ -163,13 +205,9 @@ def offending_rows(frames: Mapping[str, DataFrame], tables: Iterable[Table]) ->
             if rule.table == table:
                 rows = rows.join(keys.withColumn(f"_{number}", F.lit(True)), keys.columns, "left")
                 rules.append(Rule(rule.field.name, f"_{number}", rule.reason))
-        report = with_reason(rows.where(_any_broken(rules)), rules).selectExpr(
-            f"'{table.name}' AS tabela",
-            f"{table.key} AS id",
-            REASON,
-            f"to_json(struct({', '.join(table.columns)})) AS linha",
-        )
-        reports.append(report)
+        offenders = with_reason(rows.where(_any_broken(rules)), rules)
+        whole_row = f"to_json(struct({', '.join(table.columns)})) AS linha"
+        reports.append(offenders.selectExpr(*row_name(table), REASON, whole_row))
     return union_all(reports)
 
 

@@ -32,7 +32,7 @@ TAX_DUE_DAYS = 20
 
 # What makes a posting the same one when a job is run again. ``competencia`` is the month of the
 # business behind a title, which for a commission is that of the sale.
-RECEIVABLE_KEY = ("origem", "id_referencia", "competencia", "parcela")
+RECEIVABLE_KEY = ("competencia", "origem", "id_referencia", "parcela")
 COST_KEY = ("id_despesa", "competencia")
 
 

@@ -1,54 +1,69 @@
-"""Exact matching of texts that are at most one typing error apart, without comparing pairs."""
+"""Exact matching of texts that are one typing error apart, without comparing pairs."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rentledger.functions import ColumnOrName
+from rentledger.operators.joins import join_summary
 from rentledger.operators.months import each_number
 
-PATTERN = ("_pattern1", "_pattern2")
-_MIN_BLOCK = 64
+_MIN_BLOCKS = 3
+_LONG_BLOCK = 64
 
 
-def with_typo_patterns(rows: DataFrame, text: str) -> DataFrame:
-    """Replace the ``text`` column by one row per pattern that it matches.
+def typo_links(texts: DataFrame, node: str, text: str) -> DataFrame:
+    """Edges ``a``, ``b`` that connect all distinct texts that are one edit apart.
 
-    A pattern is the text with a wildcard in place of one character or inserted anywhere. Two
-    texts share one exactly if they are equal or one insertion, deletion or replacement apart.
-    Patterns are held as 128-bit hashes in the ``PATTERN`` columns. A long text is handled in
-    blocks, with all that lies outside a block digested once, so its cost is far from quadratic.
+    Texts with a common pattern are all one edit from each other, so linking each to the first of
+    them is enough. They differ in one character, so the alphabet bounds how many there are.
     """
-    others = [column for column in rows.columns if column != text]
-    whole, inserted, size = F.col(text), F.col("_inserted"), F.col("_size")
+    first = F.min(node).over(Window.partitionBy("pattern"))
+    patterns = typo_patterns(texts, node, text)
+    return patterns.select(first.alias("a"), F.col(node).alias("b")).where("a <> b")
 
-    shapes = rows.withColumn("_inserted", F.explode(F.lit([0, 1]))).withColumn(
-        "_size", F.length(whole) + inserted
-    )
-    width = F.greatest(F.lit(_MIN_BLOCK), F.sqrt(size).cast("int"))
-    blocks = each_number(shapes, "_block", F.lit(0), F.floor((size - 1) / width).cast("int"))
-    start = F.col("_block") * width
-    span = F.least(width, size - start)
-    outside = F.concat(F.left(whole, start), F.right(whole, size - start - span))
-    blocks = blocks.select(
-        *others,
-        inserted,
-        F.sha2(F.concat_ws(":", size, start, outside), 256).alias("_outside"),
-        F.substring(whole, start + 1, span - inserted).alias("_inside"),
-        span.alias("_span"),
-    )
 
-    inside, at = F.col("_inside"), F.col("_at")
-    parts = ["_outside", at, F.left(inside, at), F.right(inside, F.col("_span") - at - 1)]
-    return each_number(blocks, "_at", F.lit(0), F.col("_span") - 1).select(
-        *others, *(F.xxhash64(F.lit(name), *parts).alias(name) for name in PATTERN)
-    )
+def typo_patterns(texts: DataFrame, node: str, text: str) -> DataFrame:
+    """Each ``node`` with every ``pattern`` that its text could have in common with another.
 
+    A pattern is the text with a wildcard in place of one character, or inserted anywhere. Two
+    texts share one exactly if one insertion, deletion or replacement turns one into the other.
 
-def typo_links(texts: DataFrame, node: str, text: str) -> DataFrame:
-    """Edges ``a``, ``b`` that connect all distinct texts that are one edit apart.
+    Patterns are cut into blocks. Texts can share a pattern whose wildcard lies in a block only if
+    they agree on all outside that block, which few do, so only those blocks are spelt out.
+    """
+    blocks = _blocks(texts, node, text)
+    shared = blocks.groupBy("outside").count().where("count > 1")
+    candidates = join_summary(blocks, shared, "outside", "left_semi")
+    inside, at = F.col("inside"), F.col("at")
+    pattern = _digest("outside", at, F.left(inside, at), F.right(inside, F.col("span") - at - 1))
+    wildcards = each_number(candidates, "at", F.lit(0), F.col("span") - 1)
+    return wildcards.select(node, pattern.alias("pattern"))
 
-    Texts with a common pattern are all one edit from each other, so linking each to the first of
-    them is enough. They differ in one character, so the alphabet bounds how many there are.
+
+def _blocks(texts: DataFrame, node: str, text: str) -> DataFrame:
+    """For both lengths that a text's patterns have, each block's text and a digest of the rest.
+
+    The blocks of a very long text grow with its square root, which keeps the cost well below
+    the square of its length.
     """
-    patterns = with_typo_patterns(texts.select(node, text), text)
-    first = F.min(node).over(Window.partitionBy(*PATTERN))
-    return patterns.select(first.alias("a"), F.col(node).alias("b")).where("a <> b")
+    whole, inserted, size = F.col("text"), F.col("inserted"), F.col("size")
+    shapes = texts.select(
+        node, F.col(text).alias("text"), F.explode(F.lit([0, 1])).alias("inserted")
+    ).withColumn("size", F.length(whole) + inserted)
+
+    longest = F.greatest(F.lit(_LONG_BLOCK), F.sqrt(size))
+    width = F.least(size / _MIN_BLOCKS + 1, longest).cast("int")
+    start = F.col("block") * width
+    span = F.least(width, size - start)
+    before, after = F.left(whole, start), F.right(whole, size - start - span)
+    return each_number(shapes, "block", F.lit(0), F.floor((size - 1) / width).cast("int")).select(
+        node,
+        _digest(size, start, before, after).alias("outside"),
+        F.substring(whole, start + 1, span - inserted).alias("inside"),
+        span.alias("span"),
+    )
+
+
+def _digest(*parts: ColumnOrName) -> Column:
+    """128 bits, since 64 would collide among billions of patterns."""
+    return F.struct(*(F.xxhash64(F.lit(half), *parts).alias(half) for half in ("high", "low")))

@@ -12,13 +12,12 @@ from rentledger.functions.money import total
 from rentledger.operators import postings
 from rentledger.operators.accounts import COMMISSION_CODE, RENT_FEE_CODE, resolve_accounts
 from rentledger.period import OPEN_YEAR, Period
-from rentledger.plans.steps import adopt, append_once, journal_of
+from rentledger.plans.journal import Journal
 from rentledger.sources.erp import Erp, Source
+from rentledger.sources.scratch import materialize
 from rentledger.sources.store import Store
 from rentledger.sources.tables import ACCOUNTS, LEASES, RECEIVABLES, SALES
 
-BILLED_MONTHS = "billed_months"
-
 
 def bill_rent_fees(
     spark: SparkSession,
@@ -32,11 +31,10 @@ def bill_rent_fees(
 
     A rerun posts only fees that are still missing. Returns the period's fees.
     """
-    leases, accounts, receivables = Erp(spark, source).read(LEASES, ACCOUNTS, RECEIVABLES)
-    (account,) = resolve_accounts(accounts, RENT_FEE_CODE)
+    leases, chart, stored = Erp(spark, source).read(LEASES, ACCOUNTS, RECEIVABLES)
+    fees = postings.rent_fees(leases, *resolve_accounts(chart, RENT_FEE_CODE), period, seed)
     store = Store(spark, target)
-    adopt(store, RECEIVABLES, receivables)
-    posted = post_receivables(store, postings.rent_fees(leases, account, period, seed), period)
+    posted = post_receivables(store, stored, fees, period)
     store.publish()
     return posted.where(F.col("origem") == "aluguel").select(RECEIVABLES.columns[1:])
 
@@ -48,11 +46,10 @@ def commission_installments(
 
     A rerun posts only halves that are still missing. Returns those of the period's sales.
     """
-    sales, accounts, receivables = Erp(spark, source).read(SALES, ACCOUNTS, RECEIVABLES)
-    (account,) = resolve_accounts(accounts, COMMISSION_CODE)
+    sales, chart, stored = Erp(spark, source).read(SALES, ACCOUNTS, RECEIVABLES)
+    halves = postings.commissions(sales, *resolve_accounts(chart, COMMISSION_CODE), period)
     store = Store(spark, target)
-    adopt(store, RECEIVABLES, receivables)
-    posted = post_receivables(store, postings.commissions(sales, account, period), period)
+    posted = post_receivables(store, stored, halves, period)
     store.publish()
     commissions = posted.where(F.col("origem") == "comissao_venda")
     return commissions.select("parcela", *RECEIVABLES.columns[1:])
@@ -69,27 +66,30 @@ def resume_monthly_billing(
 ) -> DataFrame:
     """Bill the months of the period that are still open, one after the other.
 
-    A month's titles and the mark that it is done are published together, so a restart goes on
-    with the first unfinished month. ``approve`` is shown each month's written titles before they
-    are published and can stop the job by raising. Returns totals and the id range per month, with
-    both halves of a commission under the month of the sale.
+    The titles of all open months are worked out in one pass. Each month is then appended and
+    published together with the mark that it is done, so a restart goes on with the first
+    unfinished one. ``approve`` is shown each month's written titles before they are published and
+    can stop the job by raising. Returns totals and the id range per month, with both halves of a
+    commission under the month of the sale.
     """
-    erp, store = Erp(spark, source), Store(spark, target)
-    if RECEIVABLES.name not in store:
-        adopt(store, RECEIVABLES, erp[RECEIVABLES])
-    billed = store.notes(RECEIVABLES.name).setdefault(BILLED_MONTHS, [])
+    leases, sales, chart, stored = Erp(spark, source).read(LEASES, SALES, ACCOUNTS, RECEIVABLES)
+    store = Store(spark, target)
+    journal = Journal(store, RECEIVABLES, postings.RECEIVABLE_KEY, stored)
+    billed = store.notes(RECEIVABLES.name).setdefault("billed_months", [])
+
     if open_months := [month for month in period.months if month.isoformat() not in billed]:
-        leases, sales, chart = erp.read(LEASES, SALES, ACCOUNTS)
         accounts = resolve_accounts(chart, RENT_FEE_CODE, COMMISSION_CODE)
-        for month in map(Period.month, open_months):
-            earned = postings.earnings(leases, sales, *accounts, month, seed)
-            titles = post_receivables(store, earned, month)
+        is_open = F.col("competencia").isin(open_months)
+        earned = postings.earnings(leases, sales, *accounts, period, seed).where(is_open)
+        due = materialize(journal.number_new(earned, is_open))
+        for month in open_months:
+            titles = journal.append(due.where(F.col("competencia") == month))
             if approve:
-                approve(month.start, titles)
-            billed.append(month.start.isoformat())
+                approve(month, titles)
+            billed.append(month.isoformat())
             store.publish()
 
-    posted = store.read(journal_of(RECEIVABLES)).where(within("competencia", period))
+    posted = journal.read().where(within("competencia", period))
     return posted.groupBy(F.col("competencia").alias("mes")).agg(
         F.count("*").alias("titulos"),
         total("valor").alias("valor"),
@@ -98,13 +98,9 @@ def resume_monthly_billing(
     )
 
 
-def post_receivables(store: Store, titles: DataFrame, period: Period) -> DataFrame:
+def post_receivables(
+    store: Store, stored: DataFrame | None, titles: DataFrame, period: Period
+) -> DataFrame:
     """Append those of a period's titles that are not posted yet; returns all posted for it."""
-    return append_once(
-        store,
-        RECEIVABLES,
-        titles,
-        postings.RECEIVABLE_KEY,
-        scope=within("competencia", period),
-        in_key_order=False,
-    )
+    journal = Journal(store, RECEIVABLES, postings.RECEIVABLE_KEY, stored)
+    return journal.enter(titles, within("competencia", period), in_key_order=False)

@@ -67,20 +67,7 @@ def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Find references to people, properties, leases and accounts that do not exist."""
     names = (table.name for table in ALL_TABLES)
     frames = dict(zip(names, Erp(spark, source).read(*ALL_TABLES), strict=True))
-    rules = [rule for table in ALL_TABLES for rule in constraints.parent_rules(table)]
-    unknown = constraints.bad_keys(frames, rules)
-
-    def orphans(rule: constraints.KeyRule) -> DataFrame:
-        rows, column = frames[rule.table.name], rule.field.name
-        rows = rows.join(unknown[rule], column, "left_semi") if rule in unknown else rows.limit(0)
-        return rows.selectExpr(
-            f"'{rule.table.name}' AS tabela",
-            f"{rule.table.key} AS id",
-            f"'{column}' AS coluna",
-            f"string({column}) AS valor",
-        )
-
-    return without_copies(union_all(map(orphans, unknown or rules[:1])))
+    return without_copies(constraints.orphans(frames, ALL_TABLES))
 
 
 def _failing_values(
@@ -98,8 +85,5 @@ def _failing_values(
 
 def _dates_out_of_order(rows: DataFrame, table: Table, order: DateOrder) -> DataFrame:
     return rows.where(constraints.date_rule(order).broken).selectExpr(
-        f"'{table.name}' AS tabela",
-        f"{table.key} AS id",
-        f"{order.earlier} AS inicio",
-        f"{order.later} AS fim",
+        *constraints.row_name(table), f"{order.earlier} AS inicio", f"{order.later} AS fim"
     )

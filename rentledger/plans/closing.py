@@ -1,7 +1,5 @@
 """Closing a period: every posting rule in order, a check of the outcome, and the statement."""
 
-import logging
-from collections.abc import Callable
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,27 +13,29 @@ from rentledger.operators.accounts import (
     resolve_accounts,
 )
 from rentledger.operators.ledger import statement_of
-from rentledger.operators.portfolio import sales_from
 from rentledger.period import OPEN_YEAR, Period
 from rentledger.plans import lifecycle
 from rentledger.plans.billing import post_receivables
 from rentledger.plans.payables import admit_costs, post_costs, post_taxes
-from rentledger.plans.steps import adopt, append_once, define_views, publish_if_valid, start_empty
+from rentledger.plans.steps import define_views, publish_if_valid
 from rentledger.session import in_parallel
 from rentledger.sources.erp import Erp, Source
 from rentledger.sources.store import Store
 from rentledger.sources.tables import (
     ACCOUNTS,
+    BOOKS,
+    COSTS,
     LEASES,
+    NOTICES,
     PAYABLES,
     PEOPLE,
     PROPERTIES,
+    PROPOSALS,
     RECEIVABLES,
+    RENEWALS,
     SALES,
 )
 
-_log = logging.getLogger(__name__)
-
 
 def close_books(
     spark: SparkSession,
@@ -55,22 +55,12 @@ def close_books(
     statement of the written books, published or not.
     """
     erp, store = Erp(spark, source), Store(spark, target)
-    leases, sales, chart = erp.read(LEASES, SALES, ACCOUNTS)
-    post = _posting_run(store, chart, period, tax_rate, seed)
-    costs, *_ = in_parallel(
-        spark,
-        lambda: admit_costs(erp, store),
-        lambda: adopt(store, RECEIVABLES, erp[RECEIVABLES]),
-        lambda: adopt(store, PAYABLES, erp[PAYABLES]),
-    )
-    frames = post(leases, sales, costs)
-
-    for parent in (ACCOUNTS, PEOPLE, PROPERTIES):
-        if parent in erp:
-            frames[parent.name] = erp[parent]
-        else:
-            _log.warning("the source has no %s, so references to it go unchecked", parent.name)
-    statement = _statement(store, chart)
+    parents = [table for table in (ACCOUNTS, PEOPLE, PROPERTIES) if table in erp]
+    erp.read(LEASES, SALES, COSTS, RECEIVABLES, PAYABLES, *parents)
+    posted = _post_period(erp, store, period, tax_rate, seed)
+
+    statement = _statement(store, erp[ACCOUNTS])
+    frames = posted | {table.name: erp[table] for table in parents}
     publish_if_valid(store, frames, (RECEIVABLES, PAYABLES), strict)
     return statement
 
@@ -93,66 +83,72 @@ def run_business_year(
     ``database`` with the ledger and statement views. Returns the statement of the written books.
     """
     erp, store = Erp(spark, source), Store(spark, target)
-    post = _posting_run(store, erp[ACCOUNTS], period, tax_rate, seed)
-    store.forget(SALES.name)
-    start_empty(store, RECEIVABLES)
-    start_empty(store, PAYABLES)
-
-    proposals, notices, costs, chart, _ = in_parallel(
-        spark,
-        lambda: lifecycle.admit_proposals(erp, store),
-        lambda: lifecycle.admit_notices(erp, store),
-        lambda: admit_costs(erp, store),
-        lambda: store.replace(ACCOUNTS.name, erp[ACCOUNTS]),
-        lambda: adopt(store, SALES, erp[SALES]),
-    )
-    leases, _ = in_parallel(
-        spark,
-        lambda: lifecycle.write_lease_snapshot(erp, store, proposals, notices),
-        lambda: append_once(store, SALES, sales_from(proposals), ["id_proposta"]),
-    )
-    sales = store.read(SALES.name)
+    erp.read(PROPOSALS, NOTICES, COSTS, PEOPLE, PROPERTIES, LEASES, RENEWALS, SALES, ACCOUNTS)
+    written = (PROPERTIES, LEASES, SALES, *BOOKS)
+    for table in written:
+        store.forget(table.name)
+
+    leases, sales = _enter_deals(erp, store)
+    at_opening = {LEASES: leases, SALES: sales, ACCOUNTS: erp[ACCOUNTS], COSTS: erp[COSTS]}
+    at_opening |= {table: table.no_rows(spark) for table in (RECEIVABLES, PAYABLES)}
+    business = Erp(spark, {table.name: rows for table, rows in at_opening.items()})
     in_parallel(
         spark,
+        lambda: _post_period(business, store, period, tax_rate, seed),
         lambda: lifecycle.write_property_snapshot(erp, store, leases, sales, period),
-        lambda: post(leases, sales, costs),
+        lambda: store.replace(ACCOUNTS.name, erp[ACCOUNTS]),
     )
 
-    written = (PROPERTIES, LEASES, SALES, ACCOUNTS, RECEIVABLES, PAYABLES)
+    statement = _statement(store, erp[ACCOUNTS])
     frames = {table.name: store.read(table.name) for table in written} | {PEOPLE.name: erp[PEOPLE]}
-    statement = _statement(store, chart)
     if publish_if_valid(store, frames, written, strict):
         define_views(store, database, written)
     return statement
 
 
-def _posting_run(
-    store: Store, chart: DataFrame, period: Period, tax_rate: Decimal, seed: int
-) -> Callable[[DataFrame, DataFrame, DataFrame], dict[str, DataFrame]]:
-    """Fail now if a posting account is missing; otherwise return the step that posts the period.
+def _enter_deals(erp: Erp, store: Store) -> tuple[DataFrame, DataFrame]:
+    """Write all leases and all sales as they stand once the feeds are entered."""
+    proposals, notices = in_parallel(
+        erp.spark,
+        lambda: lifecycle.admit_proposals(erp, store),
+        lambda: lifecycle.admit_notices(erp, store),
+    )
+    leases, _ = in_parallel(
+        erp.spark,
+        lambda: lifecycle.write_lease_snapshot(erp, store, proposals, notices),
+        lambda: lifecycle.append_sales(erp, store, proposals),
+    )
+    return leases, store.read(SALES.name)
+
+
+def _post_period(
+    erp: Erp, store: Store, period: Period, tax_rate: Decimal, seed: int
+) -> dict[str, DataFrame]:
+    """Post fees, commissions and costs, then the tax; returns the period's titles by table.
 
-    That step takes leases, sales and valid costs, and returns the period's titles by table.
+    The tax comes last because its base is all of a month's revenue, stored and new.
     """
-    *earning_accounts, tax_account = resolve_accounts(
+    chart = erp[ACCOUNTS]
+    *accounts, tax_account = resolve_accounts(
         chart, RENT_FEE_CODE, COMMISSION_CODE, REVENUE_TAX_CODE
     )
 
-    def post(leases: DataFrame, sales: DataFrame, costs: DataFrame) -> dict[str, DataFrame]:
-        earned = postings.earnings(leases, sales, *earning_accounts, period, seed)
+    def post_earnings() -> DataFrame:
+        earned = postings.earnings(erp[LEASES], erp[SALES], *accounts, period, seed)
+        return post_receivables(store, erp[RECEIVABLES], earned, period)
+
+    def post_spending() -> DataFrame:
+        costs = admit_costs(erp, store)
         spent = postings.fixed_costs(costs, period).unionByName(postings.outlays(costs, period))
-        receivables, payables = in_parallel(
-            store.spark,
-            lambda: post_receivables(store, earned, period),
-            lambda: post_costs(store, spent, period),
-        )
-        revenue = postings.issued_revenue(store.read(RECEIVABLES.name), chart, period)
-        taxes = post_taxes(store, postings.taxes(revenue, tax_account, tax_rate), period)
-        return {
-            RECEIVABLES.name: receivables,
-            PAYABLES.name: payables.select(PAYABLES.columns).unionByName(taxes),
-        }
-
-    return post
+        return post_costs(store, erp[PAYABLES], spent, period)
+
+    receivables, payables = in_parallel(erp.spark, post_earnings, post_spending)
+    revenue = postings.issued_revenue(store.read(RECEIVABLES.name), chart, period)
+    taxes = post_taxes(store, postings.taxes(revenue, tax_account, tax_rate), period)
+    return {
+        RECEIVABLES.name: receivables,
+        PAYABLES.name: payables.select(PAYABLES.columns).unionByName(taxes),
+    }
 
 
 def _statement(store: Store, chart: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ from rentledger.operators import portfolio
 from rentledger.operators.inserts import apply_defaults, assign_ids, last_id
 from rentledger.operators.screening import screen_notices, screen_proposals, without_copies
 from rentledger.period import OPEN_YEAR, Period
-from rentledger.plans.steps import admit, adopt, append_once
+from rentledger.plans.journal import Journal, write_snapshot
+from rentledger.plans.steps import admit
 from rentledger.session import in_parallel
 from rentledger.sources.erp import Erp, Source
 from rentledger.sources.scratch import materialize
@@ -53,12 +54,8 @@ def originate_leases(spark: SparkSession, source: Source, target: str | None = N
     Returns the new leases, whose ids follow the order of their proposals.
     """
     erp, store = Erp(spark, source), Store(spark, target)
-    proposals, _ = in_parallel(
-        spark,
-        lambda: admit_proposals(erp, store, "locacao"),
-        lambda: adopt(store, LEASES, erp[LEASES]),
-    )
-    opened = append_once(store, LEASES, portfolio.leases_from(proposals), ["id_proposta"])
+    requested = portfolio.leases_from(admit_proposals(erp, store, "locacao"))
+    opened = Journal(store, LEASES, ["id_proposta"], erp[LEASES]).enter(requested)
     store.publish()
     return opened.select("id_proposta", *LEASES.columns).drop("criado_em")
 
@@ -69,11 +66,8 @@ def record_sales(spark: SparkSession, source: Source, target: str | None = None)
     Returns the new sales, whose ids follow the order of their proposals.
     """
     erp, store = Erp(spark, source), Store(spark, target)
-    proposals, _ = in_parallel(
-        spark, lambda: admit_proposals(erp, store, "venda"), lambda: adopt(store, SALES, erp[SALES])
-    )
-    sales = append_once(store, SALES, portfolio.sales_from(proposals), ["id_proposta"])
-    store.replace(PROPERTIES.name, portfolio.mark_sold(erp[PROPERTIES], sales))
+    sales = append_sales(erp, store, admit_proposals(erp, store, "venda"))
+    write_snapshot(erp, store, PROPERTIES, portfolio.mark_sold(erp[PROPERTIES], sales))
     store.publish()
     return sales.select("id_proposta", *SALES.columns).drop("criado_em")
 
@@ -93,12 +87,12 @@ def propose_renewals(
     because both renewals name the same end. A month that already has its draws keeps them.
     """
     leases, renewals = Erp(spark, source).read(LEASES, RENEWALS)
+    drawn = materialize(portfolio.draw_renewals(leases, period, per_month, seed))
     store = Store(spark, target)
-    adopt(store, RENEWALS, renewals)
-    drawn = portfolio.draw_renewals(leases, period, per_month, seed)
-    proposed = append_once(store, RENEWALS, materialize(drawn), ["mes", "ordem"])
+    journal = Journal(store, RENEWALS, ["mes", "ordem"], renewals)
+    proposed = journal.enter(drawn, within("mes", period))
     store.publish()
-    return proposed.where(within("mes", period)).select(drawn.columns)
+    return proposed.select(drawn.columns)
 
 
 def apply_renewals(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -106,11 +100,11 @@ def apply_renewals(spark: SparkSession, source: Source, target: str | None = Non
 
     Returns all leases, with the end they had before as ``data_fim_anterior``.
     """
-    leases, renewals = Erp(spark, source).read(LEASES, RENEWALS)
-    store = Store(spark, target)
-    renewed = store.replace(LEASES.name, portfolio.renew(leases, renewals).drop("renovado_em"))
+    erp, store = Erp(spark, source), Store(spark, target)
+    renewed = portfolio.renew(*erp.read(LEASES, RENEWALS)).drop("renovado_em")
+    leases = write_snapshot(erp, store, LEASES, renewed)
     store.publish()
-    return renewed
+    return leases
 
 
 def cancel_leases(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -120,7 +114,7 @@ def cancel_leases(spark: SparkSession, source: Source, target: str | None = None
     """
     erp, store = Erp(spark, source), Store(spark, target)
     notices = admit_notices(erp, store)
-    leases = store.replace(LEASES.name, portfolio.cancel(erp[LEASES], notices))
+    leases = write_snapshot(erp, store, LEASES, portfolio.cancel(erp[LEASES], notices))
     store.publish()
     return leases
 
@@ -146,12 +140,12 @@ def cascade_delete_leases(
 
     A purged lease takes its renewals with it. Returns the key and end date of all that remains.
     """
-    store = Store(spark, target)
-    kept = portfolio.purge_ended(*Erp(spark, source).read(LEASES, RENEWALS), before)
+    erp, store = Erp(spark, source), Store(spark, target)
+    kept_leases, kept_renewals = portfolio.purge_ended(*erp.read(LEASES, RENEWALS), before)
     leases, renewals = in_parallel(
         spark,
-        lambda: store.replace(LEASES.name, kept[0]),
-        lambda: store.replace(RENEWALS.name, kept[1]),
+        lambda: write_snapshot(erp, store, LEASES, kept_leases),
+        lambda: write_snapshot(erp, store, RENEWALS, kept_renewals),
     )
     store.publish()
     return (
@@ -176,6 +170,11 @@ def admit_notices(erp: Erp, store: Store) -> DataFrame:
     return admit(store, NOTICES.name, screen_notices(without_copies(notices), leases))
 
 
+def append_sales(erp: Erp, store: Store, proposals: DataFrame) -> DataFrame:
+    """Append the accepted sale deals that are not recorded yet; returns all that ever were."""
+    return Journal(store, SALES, ["id_proposta"], erp[SALES]).enter(portfolio.sales_from(proposals))
+
+
 def write_lease_snapshot(
     erp: Erp, store: Store, proposals: DataFrame, notices: DataFrame
 ) -> DataFrame:
@@ -189,7 +188,7 @@ def write_lease_snapshot(
     key = ["id_proposta"]
     requested = assign_ids(portfolio.leases_from(proposals), LEASES, last_id(leases, LEASES), key)
     opened = apply_defaults(requested, LEASES, keep=key)
-    return store.replace(LEASES.name, opened.unionByName(current, allowMissingColumns=True))
+    return write_snapshot(erp, store, LEASES, opened.unionByName(current, allowMissingColumns=True))
 
 
 def write_property_snapshot(
@@ -200,4 +199,4 @@ def write_property_snapshot(
     properties = portfolio.mark_let_or_freed(properties, leases, period)
     if sales is not None:
         properties = portfolio.mark_sold(properties, sales)
-    return store.replace(PROPERTIES.name, properties)
+    return write_snapshot(erp, store, PROPERTIES, properties)

@@ -9,7 +9,8 @@ from rentledger.functions.money import MONEY, or_zero, total
 from rentledger.operators.accounts import chart_of_accounts
 from rentledger.operators.joins import union_all
 from rentledger.operators.ledger import all_titles
-from rentledger.plans.steps import VIOLATIONS, define_views, journal_of, publish_if_valid
+from rentledger.plans.journal import write_snapshot
+from rentledger.plans.steps import VIOLATIONS, define_views, publish_if_valid
 from rentledger.session import in_parallel
 from rentledger.sources.erp import Erp, Source
 from rentledger.sources.schema import Table
@@ -32,9 +33,9 @@ def load_erp_tables(
     views. Otherwise the offending rows are in the target's table ``violacoes``, and ``strict``
     makes that an error. Returns control totals per table.
     """
-    store = Store(spark, target)
-    stored = zip(ERP_TABLES, Erp(spark, source).read(*ERP_TABLES), strict=True)
-    written = in_parallel(spark, *(partial(_copy, store, table, rows) for table, rows in stored))
+    erp, store = Erp(spark, source), Store(spark, target)
+    erp.read(*ERP_TABLES)
+    written = in_parallel(spark, *(partial(_copy, erp, store, table) for table in ERP_TABLES))
     frames = {table.name: rows for table, rows in zip(ERP_TABLES, written, strict=True)}
 
     published = publish_if_valid(store, frames, ERP_TABLES, strict)
@@ -80,12 +81,12 @@ def load_standard_accounts(
     )
 
 
-def _copy(store: Store, table: Table, rows: DataFrame) -> DataFrame:
+def _copy(erp: Erp, store: Store, table: Table) -> DataFrame:
     """Titles are stored in order of issue, so that reports on a period skip most of each file."""
+    rows = erp[table]
     if "data_emissao" in table.columns:
         rows = rows.sortWithinPartitions("data_emissao")
-    store.forget(journal_of(table))
-    return store.replace(table.name, rows)
+    return write_snapshot(erp, store, table, rows)
 
 
 def _control_totals(rows: DataFrame, table: Table) -> DataFrame:

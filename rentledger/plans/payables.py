@@ -11,8 +11,8 @@ from rentledger.operators.accounts import REVENUE_TAX_CODE, resolve_accounts
 from rentledger.operators.inserts import last_id
 from rentledger.operators.screening import screen_costs, without_copies
 from rentledger.period import ALL_YEARS, OPEN_YEAR, Period
-from rentledger.plans.steps import LAST_ID, admit, adopt, append_once, last_id_in
-from rentledger.session import in_parallel
+from rentledger.plans.journal import Journal
+from rentledger.plans.steps import admit
 from rentledger.sources.erp import Erp, Source
 from rentledger.sources.store import Store
 from rentledger.sources.tables import ACCOUNTS, COSTS, PAYABLES, RECEIVABLES
@@ -28,8 +28,9 @@ def recurring_payables(
 
     A rerun posts only what is still missing. Returns the period's recurring payables.
     """
-    store, schedule = _open_payables(spark, source, target, "despesa_fixa")
-    posted = post_costs(store, postings.fixed_costs(schedule, period), period)
+    erp, store = Erp(spark, source), Store(spark, target)
+    titles = postings.fixed_costs(admit_costs(erp, store, "despesa_fixa"), period)
+    posted = post_costs(store, erp[PAYABLES], titles, period)
     store.publish()
     return posted.where("recorrente").select("id_despesa", *PAYABLES.columns[1:])
 
@@ -41,8 +42,9 @@ def variable_payables(
 
     A rerun posts only what is still missing. Returns the period's outlays as payables.
     """
-    store, outlays = _open_payables(spark, source, target, "despesa_variavel")
-    posted = post_costs(store, postings.outlays(outlays, period), period)
+    erp, store = Erp(spark, source), Store(spark, target)
+    titles = postings.outlays(admit_costs(erp, store, "despesa_variavel"), period)
+    posted = post_costs(store, erp[PAYABLES], titles, period)
     store.publish()
     return posted.where("NOT recorrente").select("id_despesa", *PAYABLES.columns[1:])
 
@@ -55,8 +57,8 @@ def append_payables_with_defaults(
     Bills get ids in the order they were reported, and one that is already in the table is not
     entered again. Returns the whole payables table.
     """
-    store, outlays = _open_payables(spark, source, target, "despesa_variavel")
-    bills = outlays.select(
+    erp, store = Erp(spark, source), Store(spark, target)
+    bills = admit_costs(erp, store, "despesa_variavel").select(
         "id_despesa",
         "id_conta",
         "origem",
@@ -66,7 +68,7 @@ def append_payables_with_defaults(
         F.col("data_despesa").alias("data_emissao"),
         F.date_add("data_despesa", postings.OUTLAY_DUE_DAYS).alias("data_vencimento"),
     )
-    append_once(store, PAYABLES, bills, postings.COST_KEY)
+    Journal(store, PAYABLES, postings.COST_KEY, erp[PAYABLES]).enter(bills)
     store.publish()
     return store.read(PAYABLES.name)
 
@@ -84,9 +86,9 @@ def revenue_tax(
     The titles go to the table ``impostos_apurados``, in place of earlier ones for the same months.
     They are not entered in the books, which may hold a tax for those months already.
     """
-    receivables, accounts = Erp(spark, source).read(RECEIVABLES, ACCOUNTS)
-    (account,) = resolve_accounts(accounts, REVENUE_TAX_CODE)
-    due = postings.taxes(postings.issued_revenue(receivables, accounts, period), account, tax_rate)
+    receivables, chart = Erp(spark, source).read(RECEIVABLES, ACCOUNTS)
+    (account,) = resolve_accounts(chart, REVENUE_TAX_CODE)
+    due = postings.taxes(postings.issued_revenue(receivables, chart, period), account, tax_rate)
     due = due.select(*PAYABLES.columns[1:], "base")
 
     store, in_period = Store(spark, target), within("data_emissao", period)
@@ -99,16 +101,18 @@ def revenue_tax(
 
 def admit_costs(erp: Erp, store: Store, kind: str | None = None) -> DataFrame:
     """The valid reported costs of one kind, or of all; the others go to quarantine."""
-    costs, accounts = erp.read(COSTS, ACCOUNTS)
+    costs, chart = erp.read(COSTS, ACCOUNTS)
     if kind:
         costs = costs.where(F.col("origem") == kind)
-    return admit(store, kind or COSTS.name, screen_costs(without_copies(costs), accounts))
+    return admit(store, kind or COSTS.name, screen_costs(without_copies(costs), chart))
 
 
-def post_costs(store: Store, titles: DataFrame, period: Period) -> DataFrame:
+def post_costs(
+    store: Store, stored: DataFrame | None, titles: DataFrame, period: Period
+) -> DataFrame:
     """Append those of a period's costs that are not posted yet; returns all posted for it."""
-    scope = within("competencia", period)
-    return append_once(store, PAYABLES, titles, postings.COST_KEY, scope=scope, in_key_order=False)
+    journal = Journal(store, PAYABLES, postings.COST_KEY, stored)
+    return journal.enter(titles, within("competencia", period), in_key_order=False)
 
 
 def post_taxes(store: Store, due: DataFrame, period: Period) -> DataFrame:
@@ -117,24 +121,13 @@ def post_taxes(store: Store, due: DataFrame, period: Period) -> DataFrame:
     More revenue may have been posted since, so taxes are restated rather than kept. A month's
     title keeps its id. There is one row per month, so a plain window numbers the new ones.
     """
-    in_period, after = within("data_emissao", period), last_id_in(store, PAYABLES)
+    journal, in_period = Journal(store, PAYABLES, postings.COST_KEY), within("data_emissao", period)
     earlier = store.read(PAYABLES.name, [_TAX_SEGMENT])
     due = due.join(earlier.select("data_emissao", "id_titulo"), "data_emissao", "left")
     new_so_far = F.count_if(F.col("id_titulo").isNull()).over(Window.orderBy("data_emissao"))
-    numbered = due.withColumn("id_titulo", F.coalesce("id_titulo", new_so_far + after))
+    numbered = due.withColumn("id_titulo", F.coalesce("id_titulo", new_so_far + journal.last_id))
     taxes = earlier.where(~in_period).unionByName(numbered.select(PAYABLES.columns))
 
     written = store.write(PAYABLES.name, _TAX_SEGMENT, taxes)
-    store.notes(PAYABLES.name)[LAST_ID] = max(after, last_id(written, PAYABLES))
+    journal.last_id = max(journal.last_id, last_id(written, PAYABLES))
     return written.where(in_period)
-
-
-def _open_payables(
-    spark: SparkSession, source: Source, target: str | None, kind: str
-) -> tuple[Store, DataFrame]:
-    """The target with its own payables table, and the valid costs of one kind."""
-    erp, store = Erp(spark, source), Store(spark, target)
-    costs, _ = in_parallel(
-        spark, lambda: admit_costs(erp, store, kind), lambda: adopt(store, PAYABLES, erp[PAYABLES])
-    )
-    return store, costs

@@ -69,6 +69,11 @@ class Erp:
                 raise SourceError(f"views need {table.name} in a folder; load it into one")
         return f"SELECT {columns} FROM {relation}"
 
+    def comes_from(self, table: Table, store: Store) -> bool:
+        """Whether the table is read from the store's own folder."""
+        found = self._find(table)
+        return isinstance(found, Store) and found.folder == store.folder
+
     def files(self, table: Table) -> str:
         """Where the table's files are delivered. Those that are there already are checked."""
         found = self._find(table)

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, StructField, StructType
 
 from rentledger.errors import SourceError
@@ -59,6 +59,10 @@ class Table:
         """Every column is nullable here: files enforce nothing, so checks must see the nulls."""
         return StructType([StructField(field.name, field.type) for field in self.fields])
 
+    def no_rows(self, spark: SparkSession) -> DataFrame:
+        """The table without any rows."""
+        return spark.range(0).select().to(self.schema)
+
     def declared_columns(self, rows: DataFrame) -> DataFrame:
         """Just the declared columns of ``rows``, in order; fails if one is missing or mistyped."""
         found = {field.name: field.dataType for field in rows.schema}

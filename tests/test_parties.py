@@ -7,7 +7,7 @@ from collections import defaultdict
 import pytest
 
 from rentledger.operators.graph import connected_components
-from rentledger.operators.similarity import PATTERN, with_typo_patterns
+from rentledger.operators.similarity import typo_patterns
 from rentledger.reports.parties import resolve_duplicate_people, supplier_name_groups
 from tests.support import (
     assert_same_rows,
@@ -48,8 +48,8 @@ def test_texts_share_a_pattern_exactly_if_they_are_one_edit_apart(spark):
 
     rows = spark.createDataFrame(enumerate(texts), "id long, text string")
     sharing = defaultdict(list)
-    for number, *pattern in with_typo_patterns(rows, "text").select("id", *PATTERN).collect():
-        sharing[tuple(pattern)].append(number)
+    for number, pattern in typo_patterns(rows, "id", "text").collect():
+        sharing[pattern].append(number)
     found = {pair for ids in sharing.values() for pair in itertools.combinations(sorted(ids), 2)}
     pairs = itertools.combinations(range(len(texts)), 2)
     assert found == {(a, b) for a, b in pairs if one_edit_apart(texts[a], texts[b])}
