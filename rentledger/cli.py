@@ -78,7 +78,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., Any]) -> N
     add("--show", type=int, default=60, help="how many rows of the result to show")
     for name, parameter in inspect.signature(job).parameters.items():
         if name == "target":
-            add("--target", help="the folder to publish to; without it, a trial run")
+            add("--target", required=True, help="the folder to publish to")
         elif name == "strict":
             command.set_defaults(strict=True)
         elif name == "pace":

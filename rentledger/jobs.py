@@ -13,6 +13,7 @@ from rentledger.plans import (
     payables,
     payers,
     refresh,
+    standard_costs,
 )
 from rentledger.reports import audits, collections, draws, parties, portfolio, statements
 from rentledger.streaming import books, proposals, receivables
@@ -37,6 +38,7 @@ JOBS = {
         payables.variable_payables,
         payables.revenue_tax,
         payables.append_payables_with_defaults,
+        standard_costs.standard_payables,
         closing.close_books,
         closing.run_business_year,
         analytics.build_analytics_models,
@@ -44,6 +46,9 @@ JOBS = {
         analytics.fato_financeiro,
         analytics.dre_mensal,
         analytics.dashboard_series,
+        analytics.monthly_revenue,
+        analytics.monthly_expenses,
+        analytics.net_profit,
         analytics.stg_conta_receber,
         analytics.stg_conta_pagar,
         analytics.stg_contrato_locacao,
@@ -67,16 +72,20 @@ JOBS = {
         statements.dre_trends,
         statements.trial_balance,
         statements.daily_cash_flow,
+        statements.accrual_to_cash_bridge,
         statements.property_profitability,
         statements.revenue_concentration,
         collections.titles_aging,
+        collections.doubtful_debt_allowance,
         collections.person_statement,
         collections.collection_curves,
         collections.arrears_roll_rates,
         collections.late_payment_streaks,
         collections.approx_payment_delay_quantiles,
         audits.check_title_references,
+        audits.check_title_status,
         audits.duplicate_payables,
+        audits.duplicate_deals,
         audits.reconcile_rent_fees,
         audits.reconcile_commissions,
         audits.reconcile_tax,
@@ -84,6 +93,7 @@ JOBS = {
         portfolio.expiring_leases,
         portfolio.overlapping_leases,
         portfolio.rent_roll_bridge,
+        portfolio.owner_payouts,
         portfolio.occupancy_by_month,
         portfolio.vacancy_spells,
         portfolio.lease_cohort_retention,

@@ -6,14 +6,13 @@ from pyspark.sql import functions as F
 from rentledger.functions.money import or_zero
 from rentledger.functions.text import normal_name
 from rentledger.operators.accounts import classify_titles
-from rentledger.operators.joins import is_small
+from rentledger.operators.joins import broadcast_if_small
 from rentledger.operators.ledger import all_titles, is_receivable
 from rentledger.session import in_parallel
 from rentledger.sources.erp import Erp, Source
 from rentledger.sources.scratch import materialize
 from rentledger.sources.tables import BOOKS, TITLE_ORIGINS
 
-ASPECTS = ("valor", "conta", "prazo", "contraparte")
 _TRAITS = ("size", "route", "day", "term", "delay")
 _UNPAID_BIN = 99
 # Assumed of every counterparty besides what its own titles show: amounts vary by about a quarter.
@@ -41,29 +40,28 @@ def ledger_anomaly_scores(spark: SparkSession, source: Source) -> DataFrame:
     rarity, habits = in_parallel(spark, lambda: _rarity(titles), lambda: _habits(entries))
 
     scored = classify_titles(entries.join(habits, ["party", "id_conta"], "left"), accounts)
-    rarity = F.broadcast(rarity) if is_small(rarity) else rarity
+    rarity = broadcast_if_small(rarity)
     for number, trait in enumerate(_TRAITS):
         bins = rarity.where(F.col("trait") == number)
         bins = bins.selectExpr("id_conta", f"bin AS {trait}", f"bits AS {trait}_bits")
         scored = scored.join(bins, ["id_conta", trait], "left")
 
     aspects = {
-        "escore_valor": or_zero("size_bits"),
-        "escore_conta": or_zero("route_bits"),
-        "escore_prazo": or_zero(F.greatest("day_bits", "term_bits", "delay_bits")),
-        "escore_contraparte": or_zero("account_bits") + or_zero(_bits_from_own_amounts()),
+        "valor": or_zero("size_bits"),
+        "conta": or_zero("route_bits"),
+        "prazo": or_zero(F.greatest("day_bits", "term_bits", "delay_bits")),
+        "contraparte": or_zero("account_bits") + or_zero(_bits_from_own_amounts()),
     }
-    named = zip(aspects, ASPECTS, strict=True)
-    largest = F.greatest(*(F.struct(F.col(c).alias("bits"), F.lit(n).alias("name")) for c, n in named))
-    return scored.withColumns(aspects).select(
+    named = (F.struct(bits.alias("bits"), F.lit(n).alias("name")) for n, bits in aspects.items())
+    return scored.select(
         "origem_sistema",
         "id_titulo",
         F.col("data_emissao").alias("data_lancamento"),
         "codigo",
         "valor",
-        *aspects,
-        F.expr(" + ".join(aspects)).alias("escore"),
-        largest["name"].alias("motivo"),
+        *(bits.alias(f"escore_{name}") for name, bits in aspects.items()),
+        sum(aspects.values()).alias("escore"),
+        F.greatest(*named)["name"].alias("motivo"),
     )
 
 

@@ -63,5 +63,5 @@ def _fit(
     finally:
         training.unpersist()
     terms = zip(features, model.coefficients.toArray().tolist(), strict=True)
-    score = sum((f.cast("double") * coefficient for f, coefficient in terms), F.lit(model.intercept))
+    score = model.intercept + sum(feature.cast("double") * factor for feature, factor in terms)
     return 1 / (1 + F.exp(-score)) if logistic else score

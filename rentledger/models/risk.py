@@ -61,8 +61,9 @@ def late_payment_model(
     )
 
     average = months.agg((or_zero(F.sum("late")) + 1) / (or_zero(F.sum("fees")) + 2)).first()[0]
-    late_share = (or_zero("past_late") + _PRIOR_FEES * average) / (or_zero("past_fees") + _PRIOR_FEES)
-    features = [F.log(late_share / (1 - late_share)), *one_hot(F.col("month"), range(2, 13))]
+    late = or_zero("past_late") + _PRIOR_FEES * average
+    punctual = or_zero("past_fees") + _PRIOR_FEES - late
+    features = [F.log(late / punctual), *one_hot(F.col("month"), range(2, 13))]
     chance = fit_probability(cases, features, ratio("late", "fees"), F.col("fees"))
 
     records = months.groupBy("id_pessoa").agg(*(s.alias(name) for name, s in record.items()))
@@ -112,7 +113,7 @@ def payer_segments(
     )
     traits = [F.log("titulos"), F.log("valor"), F.col("parcela_atrasada"), F.col("parcela_aberta")]
     moments = payers.agg(*(F.array(F.avg(t), F.stddev_pop(t)) for t in traits)).first()
-    point = [(t - mean) / spread for t, (mean, spread) in zip(traits, moments, strict=True) if spread]
+    point = [(trait - mean) / sd for trait, (mean, sd) in zip(traits, moments, strict=True) if sd]
     if not point:
         return payers.withColumn("segmento", F.lit(0))
 

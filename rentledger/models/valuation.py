@@ -14,6 +14,7 @@ from rentledger.operators.months import each_number
 from rentledger.operators.portfolio import resales
 from rentledger.period import LAST_CLOSED_YEAR
 from rentledger.sources.erp import Erp, Source
+from rentledger.sources.literals import literal_rows
 from rentledger.sources.scratch import materialize
 from rentledger.sources.tables import LEASES, PROPERTIES, PROPERTY_TYPES, SALES
 
@@ -103,14 +104,13 @@ def repeat_sales_index(spark: SparkSession, source: Source) -> DataFrame:
         .where(F.col("bought") != F.col("sold"))
     )
     levels = _index_levels(pairs.collect())
-    level_of = F.map_from_arrays(F.lit(list(levels)), F.lit(list(levels.values())))
-    level = F.try_element_at(level_of.cast("map<date, double>"), "trimestre")
-    return (
+    usage = (
         pairs.select(F.explode(F.array("bought", "sold")).alias("trimestre"), "pares")
         .groupBy("trimestre")
-        .agg(level.alias("indice"), F.sum("pares").alias("pares"))
-        .where(F.col("indice").isNotNull())
+        .agg(F.sum("pares").alias("pares"))
     )
+    index = literal_rows(spark, levels.items(), "trimestre date, indice double")
+    return index.join(usage, "trimestre")
 
 
 def _index_levels(pairs: list[Row]) -> dict[date, float]:

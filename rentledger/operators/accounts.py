@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from rentledger.errors import AccountError
 from rentledger.operators.joins import broadcast_if_small
+from rentledger.sources.literals import literal_rows
+from rentledger.sources.tables import ACCOUNTS
 
 RENT_FEE_CODE = "3.1.01"
 COMMISSION_CODE = "3.1.02"
@@ -39,14 +41,8 @@ STANDARD_ACCOUNTS = (
 
 def chart_of_accounts(spark: SparkSession) -> DataFrame:
     """The standard accounts as a ``plano_contas`` table, numbered from 1."""
-    rows = [
-        F.struct(
-            F.lit(number).cast("long").alias("id_conta"),
-            *(F.lit(value).alias(name) for name, value in account._asdict().items()),
-        )
-        for number, account in enumerate(STANDARD_ACCOUNTS, start=1)
-    ]
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)))
+    rows = [(number, *account) for number, account in enumerate(STANDARD_ACCOUNTS, start=1)]
+    return literal_rows(spark, rows, ACCOUNTS.schema)
 
 
 def resolve_accounts(accounts: DataFrame, *codes: str) -> list[int]:

@@ -43,6 +43,7 @@ class KeyRule(NamedTuple):
 
 
 def not_null_rules(table: Table) -> list[Rule]:
+    """Required columns are set."""
     rules = []
     for field in table.fields:
         if field.required:
@@ -52,6 +53,7 @@ def not_null_rules(table: Table) -> list[Rule]:
 
 
 def vocabulary_rules(table: Table) -> list[Rule]:
+    """Values are spelt exactly as in their vocabulary."""
     return [
         Rule(
             field.name,
@@ -64,6 +66,7 @@ def vocabulary_rules(table: Table) -> list[Rule]:
 
 
 def range_rules(table: Table) -> list[Rule]:
+    """Money is above zero, and a rate lies from 0 to 1."""
     amounts = [field.name for field in table.fields if field.type == MONEY]
     rates = [field.name for field in table.fields if field.type == RATE]
     return [
@@ -73,6 +76,7 @@ def range_rules(table: Table) -> list[Rule]:
 
 
 def date_rule(order: DateOrder) -> Rule:
+    """Two dates are in order."""
     earlier, later = order.earlier, order.later
     if order.strict:
         return Rule(later, f"{later} <= {earlier}", f"{later} is not after {earlier}")
@@ -90,10 +94,12 @@ def row_rules(table: Table) -> list[Rule]:
 
 
 def unique_rules(table: Table) -> list[KeyRule]:
+    """No key occurs twice."""
     return [KeyRule(table, field, unique=True) for field in table.fields if field.unique]
 
 
 def parent_rules(table: Table) -> list[KeyRule]:
+    """Every reference that is set names an existing row."""
     return [KeyRule(table, field, unique=False) for field in table.fields if field.parent]
 
 
@@ -174,7 +180,7 @@ def bad_keys(frames: Mapping[str, DataFrame], rules: list[KeyRule]) -> dict[KeyR
 
 
 def orphans(frames: Mapping[str, DataFrame], tables: Iterable[Table]) -> DataFrame:
-    """``tabela``, ``id``, ``coluna`` and ``valor`` for each reference to a row that is not there."""
+    """``tabela``, ``id``, ``coluna`` and ``valor`` for each reference to a missing row."""
     rules = [rule for table in tables for rule in parent_rules(table)]
     unknown, reports = bad_keys(frames, rules), []
     for rule in rules:

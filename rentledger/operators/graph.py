@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentledger.operators.joins import join_summary
+from rentledger.sources.literals import literal_rows
 from rentledger.sources.scratch import materialize
 
+_REMAINDER = 2000
 
-def connected_components(links: DataFrame) -> DataFrame:
+
+def connected_components(links: DataFrame, remainder: int = _REMAINDER) -> DataFrame:
     """Label the nodes of the undirected graph whose edges are the bigint columns ``a`` and ``b``.
 
     Returns ``node`` and ``component``, the id of one of the component's nodes. A node that is
@@ -18,18 +21,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     In each pass every node joins the neighbour with the lowest draw, and the graph shrinks to the
     links between those leaders. It loses a fixed share of its nodes per pass in expectation, so
     the number of passes is logarithmic even for one long chain. Choosing a leader is an aggregate
-    that combines before the shuffle, so a node with millions of links is no burden.
+    that combines before the shuffle, so a node with millions of links is no burden. The last few
+    links would take many passes with almost no work each, and are merged in memory instead.
     """
     links = _distinct_links(links)
     passes = []
-    while not links.isEmpty():
+    while not passes or not links.offset(remainder).isEmpty():
         leaders = _leaders(links, salt=len(passes))
         for end in ("a", "b"):
             links = links.join(leaders.toDF(end, f"leader_{end}"), end)
         links = _distinct_links(links.select("leader_a", "leader_b").toDF("a", "b"))
         passes.append(leaders)
 
-    labels = (passes.pop() if passes else links).toDF("node", "component")
+    labels = _merge_remainder(links)
     for leaders in reversed(passes):
         labels = leaders.join(labels.toDF("leader", "component"), "leader", "left").select(
             "node", F.coalesce("component", "leader").alias("component")
@@ -61,3 +65,18 @@ def _leaders(links: DataFrame, salt: int) -> DataFrame:
     )
     best = F.min_by("offer", F.xxhash64(F.lit(salt), "offer"))
     return materialize(offers.groupBy("node").agg(best.alias("leader")))
+
+
+def _merge_remainder(links: DataFrame) -> DataFrame:
+    parent = {}
+
+    def root(node: int) -> int:
+        while parent.setdefault(node, node) != node:
+            parent[node] = parent[parent[node]]
+            node = parent[node]
+        return node
+
+    for a, b in links.collect():
+        parent[root(a)] = root(b)
+    labels = [(node, root(node)) for node in parent]
+    return literal_rows(links.sparkSession, labels, "node bigint, component bigint")

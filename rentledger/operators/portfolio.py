@@ -22,6 +22,11 @@ def is_active() -> Column:
     return F.col("status") == "ativo"
 
 
+def is_billable() -> Column:
+    """Whether a lease is billed for the months it touches; one that ran out never is."""
+    return F.col("status").isin("ativo", "cancelado")
+
+
 def agents_among(people: DataFrame) -> DataFrame:
     """The ``id_consultor`` of everyone whose role is agent."""
     return people.where(F.col("tipo") == "consultor").selectExpr("id_pessoa AS id_consultor")

@@ -16,7 +16,7 @@ from rentledger.functions.draws import DEFAULT_SEED, draw, happens
 from rentledger.functions.money import MONEY, rounded_product, total
 from rentledger.operators.accounts import on_accounts_of_type
 from rentledger.operators.months import each_month, month_spine
-from rentledger.operators.portfolio import leases_by_month
+from rentledger.operators.portfolio import is_billable, leases_by_month
 from rentledger.period import Period
 
 # The agency's terms. Days count from a title's issue date.
@@ -77,7 +77,7 @@ def rent_fees(
     leases: DataFrame, account: int, period: Period, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """A receivable from the tenant for each month of each lease that is active or cancelled."""
-    billed = fees_due(leases.where(F.col("status").isin("ativo", "cancelado")), period)
+    billed = fees_due(leases.where(is_billable()), period)
     return _titles(
         billed,
         id_conta=F.lit(account).cast("long"),

@@ -76,16 +76,21 @@ class Models:
         statement = self._publish("dre_mensal", statement_query(self.ledger()))
         return self._publish("mart_dre_mensal", f"SELECT * FROM {statement}")
 
+    def series(self, measure: str, mart: str) -> str:
+        return self._publish(SERIES[measure], f"SELECT mes, {measure} FROM {mart}")
+
     def dashboards(self) -> str:
         """One dataset per measure, and the one of all three whose name is returned."""
         mart = self.mart()
-        for measure, name in SERIES.items():
-            self._publish(name, f"SELECT mes, {measure} FROM {mart}")
+        for measure in SERIES:
+            self.series(measure, mart)
         stacked = f"SELECT * FROM {mart} UNPIVOT (valor FOR medida IN ({', '.join(MEASURES)}))"
         return self._publish("painel_evolucao_financeira", stacked)
 
 
-def stg_conta_receber(spark: SparkSession, source: Source, *, database: str = DATABASE) -> DataFrame:
+def stg_conta_receber(
+    spark: SparkSession, source: Source, *, database: str = DATABASE
+) -> DataFrame:
     """Publish the staging model of the receivables."""
     return spark.table(Models(spark, source, database).staging(RECEIVABLES))
 
@@ -117,6 +122,24 @@ def dashboard_series(spark: SparkSession, source: Source, *, database: str = DAT
     return spark.table(Models(spark, source, database).dashboards())
 
 
+def monthly_revenue(spark: SparkSession, source: Source, *, database: str = DATABASE) -> DataFrame:
+    """Publish the dashboard dataset of revenue by month."""
+    models = Models(spark, source, database)
+    return spark.table(models.series("receita", models.mart()))
+
+
+def monthly_expenses(spark: SparkSession, source: Source, *, database: str = DATABASE) -> DataFrame:
+    """Publish the dashboard dataset of expenses by month, shown as positive amounts."""
+    models = Models(spark, source, database)
+    return spark.table(models.series("despesa", models.mart()))
+
+
+def net_profit(spark: SparkSession, source: Source, *, database: str = DATABASE) -> DataFrame:
+    """Publish the dashboard dataset of the net result by month."""
+    models = Models(spark, source, database)
+    return spark.table(models.series("resultado_liquido", models.mart()))
+
+
 def build_analytics_models(
     spark: SparkSession, source: Source, *, database: str = DATABASE
 ) -> DataFrame:

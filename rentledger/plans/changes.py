@@ -7,6 +7,7 @@ from rentledger.functions.money import or_zero
 from rentledger.operators.changes import history, merge
 from rentledger.operators.constraints import REASON
 from rentledger.operators.screening import screen_changes, without_copies
+from rentledger.plans.journal import write_snapshot
 from rentledger.plans.steps import admit
 from rentledger.sources.erp import Erp, Source
 from rentledger.sources.scratch import materialize
@@ -27,7 +28,7 @@ def merge_receivable_changes(
     """
     erp, store = Erp(spark, source), Store(spark, target)
     changes = admit(store, CHANGES.name, _screened_changes(erp))
-    merged = store.replace(RECEIVABLES.name, merge(erp[RECEIVABLES], changes))
+    merged = write_snapshot(erp, store, RECEIVABLES, merge(erp[RECEIVABLES], changes))
     store.publish()
     return merged
 
@@ -63,7 +64,7 @@ def commit_receivable_batches(
 
     refused = verdicts.where("invalidos > 0").select("id_lote", "primeiro_invalido")
     judged = changes.join(refused, "id_lote", "left").select(*changes.columns, "primeiro_invalido")
-    table = F.when(F.col("primeiro_invalido").isNull(), PUBLISHED_BATCHES).otherwise(REFUSED_BATCHES)
+    table = F.when(F.isnull("primeiro_invalido"), PUBLISHED_BATCHES).otherwise(REFUSED_BATCHES)
     store.route(judged, table, {PUBLISHED_BATCHES: CHANGES.schema, REFUSED_BATCHES: judged.schema})
     store.publish()
 

@@ -20,6 +20,7 @@ from rentledger.plans.payables import admit_costs, post_costs, post_taxes
 from rentledger.plans.steps import define_views, publish_if_valid
 from rentledger.session import in_parallel
 from rentledger.sources.erp import Erp, Source
+from rentledger.sources.literals import literal_rows
 from rentledger.sources.store import Store
 from rentledger.sources.tables import (
     ACCOUNTS,
@@ -89,9 +90,8 @@ def run_business_year(
         store.forget(table.name)
 
     leases, sales = _enter_deals(erp, store)
-    at_opening = {LEASES: leases, SALES: sales, ACCOUNTS: erp[ACCOUNTS], COSTS: erp[COSTS]}
-    at_opening |= {table: table.no_rows(spark) for table in (RECEIVABLES, PAYABLES)}
-    business = Erp(spark, {table.name: rows for table, rows in at_opening.items()})
+    no_titles = {table: literal_rows(spark, [], table.schema) for table in (RECEIVABLES, PAYABLES)}
+    business = erp.replacing({LEASES: leases, SALES: sales, **no_titles})
     in_parallel(
         spark,
         lambda: _post_period(business, store, period, tax_rate, seed),

@@ -31,25 +31,28 @@ def load_erp_tables(
     The written copies are checked rather than the source, so what passed is what readers get.
     A clean load replaces the earlier one and appears in ``database`` with the ledger and statement
     views. Otherwise the offending rows are in the target's table ``violacoes``, and ``strict``
-    makes that an error. Returns control totals per table.
+    makes that an error. Returns totals of the source and of what was published, per table.
     """
     erp, store = Erp(spark, source), Store(spark, target)
     erp.read(*ERP_TABLES)
     written = in_parallel(spark, *(partial(_copy, erp, store, table) for table in ERP_TABLES))
     frames = {table.name: rows for table, rows in zip(ERP_TABLES, written, strict=True)}
 
-    published = publish_if_valid(store, frames, ERP_TABLES, strict)
-    if published:
-        define_views(store, database, ERP_TABLES)
-
-    faults = store.read(VIOLATIONS).groupBy("tabela").agg(F.count("*").alias("faults"))
-    totals = union_all(_control_totals(frames[table.name], table) for table in ERP_TABLES)
-    return totals.join(faults, "tabela", "left").select(
-        "tabela",
-        "linhas",
-        or_zero("faults").alias("linhas_invalidas"),
-        "soma",
-        (F.col("linhas") if published else F.lit(0).cast("long")).alias("linhas_publicadas"),
+    totals = [_control_totals(erp[table], table) for table in ERP_TABLES]
+    if publish_if_valid(store, frames, ERP_TABLES, strict):
+        for name, view in define_views(store, database, ERP_TABLES).items():
+            read_back = spark.table(view).agg(F.count("*").alias("publicadas"))
+            totals.append(read_back.withColumn("tabela", F.lit(name)))
+    totals.append(store.read(VIOLATIONS).groupBy("tabela").agg(F.count("*").alias("invalidas")))
+    return (
+        union_all(totals, fill_missing=True)
+        .groupBy("tabela")
+        .agg(
+            F.sum("linhas").alias("linhas"),
+            or_zero(F.sum("invalidas")).alias("linhas_invalidas"),
+            total("soma").alias("soma"),
+            F.sum("publicadas").alias("linhas_publicadas"),
+        )
     )
 
 
@@ -94,5 +97,6 @@ def _control_totals(rows: DataFrame, table: Table) -> DataFrame:
     return rows.agg(
         F.lit(table.name).alias("tabela"),
         F.count("*").alias("linhas"),
-        total(sum(money[1:], money[0]) if money else F.lit(0)).alias("soma"),
+        total(sum(money, F.lit(0))).alias("soma"),
+        F.lit(0).alias("publicadas"),
     )

@@ -82,11 +82,15 @@ def publish_if_valid(
     return not offenders
 
 
-def define_views(store: Store, database: str, tables: Iterable[Table]) -> None:
-    """Show published tables in a catalog database, with the ledger and statement over them."""
+def define_views(store: Store, database: str, tables: Iterable[Table]) -> dict[str, str]:
+    """Show published tables in a catalog database, with the ledger and statement over them.
+
+    Returns the view of each table.
+    """
     publish = partial(publish_view, store.spark, database)
     names = [table.name for table in tables]
     views = dict(zip(names, map(publish, names, store.declare(*names)), strict=True))
     small_chart = is_small(store.read(ACCOUNTS.name))
     ledger = ledger_query(*(views[table.name] for table in BOOKS), small_chart)
     publish("dre_mensal", statement_query(publish("fato_financeiro", ledger)))
+    return views

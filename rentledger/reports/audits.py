@@ -1,5 +1,6 @@
 """Audits that set the books against the business behind them, or against themselves."""
 
+from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,7 +11,8 @@ from rentledger.functions.money import MONEY, TOTAL, or_zero, rounded_product, t
 from rentledger.functions.text import normal_name
 from rentledger.operators import postings
 from rentledger.operators.accounts import RENT_FEE_CODE, REVENUE_TAX_CODE, on_account
-from rentledger.operators.ledger import is_not_cancelled
+from rentledger.operators.joins import join_summary
+from rentledger.operators.ledger import all_titles, is_not_cancelled, is_unpaid_on
 from rentledger.operators.ordered import previous, with_running
 from rentledger.period import CLOSED_YEARS, Period
 from rentledger.sources.erp import Erp, Source
@@ -44,6 +46,52 @@ def check_title_references(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def check_title_status(
+    spark: SparkSession, source: Source, *, as_of: date = CLOSED_YEARS.end
+) -> DataFrame:
+    """Titles that were paid before their issue, or whose status on a day contradicts their dates.
+
+    Collection lists go by the status, and aging and cash flow by the dates. These are the titles
+    on which they disagree.
+    """
+    status, paid = F.col("status"), ~is_unpaid_on(F.lit(as_of))
+    past_due = F.col("data_vencimento") < as_of
+    problem = (
+        F.when(F.col("data_pagamento") < F.col("data_emissao"), "pago_antes_da_emissao")
+        .when(paid & (status != "pago"), "pagamento_sem_baixa")
+        .when(~paid & (status == "pago"), "baixa_sem_pagamento")
+        .when(past_due & (status == "aberto"), "aberto_apos_vencimento")
+        .when(~past_due & (status == "vencido"), "vencido_antes_do_prazo")
+    )
+    return (
+        all_titles(*Erp(spark, source).read(RECEIVABLES, PAYABLES))
+        .withColumns({"valor": F.col("valor_face"), "problema": problem})
+        .where(F.col("problema").isNotNull())
+        .select("origem_sistema", "id_titulo", "status", "valor", "problema")
+    )
+
+
+def duplicate_deals(spark: SparkSession, source: Source) -> DataFrame:
+    """Leases and sales that repeat the client, property, date and amount of one with a lower id.
+
+    The posting rules bill every entry, so these are worth removing before a period is closed.
+    """
+    leases, sales = Erp(spark, source).read(LEASES, SALES)
+    parties = "id_cliente", "id_imovel"
+    deals = (
+        leases.select(F.lit("locacao"), "id_contrato", *parties, "data_inicio", "valor_aluguel")
+        .union(sales.select(F.lit("venda"), "id_venda", *parties, "data_venda", "valor_venda"))
+        .toDF("negocio", "id", *parties, "data_negocio", "valor")
+    )
+    alike = [column for column in deals.columns if column != "id"]
+    originals = deals.groupBy(alike).agg(F.min("id").alias("id_original"), F.count("*").alias("n"))
+    return (
+        join_summary(deals, originals.where("n > 1"), alike)
+        .where("id > id_original")
+        .select(*deals.columns, "id_original")
+    )
+
+
 def duplicate_payables(spark: SparkSession, source: Source, *, max_days: int = 7) -> DataFrame:
     """Bills that closely follow one of the same supplier, however typed, account and amount."""
     bills = materialize(

@@ -4,9 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentledger.functions.dates import month_number, month_of_number, month_start
-from rentledger.functions.money import TOTAL, ratio, total
+from rentledger.functions.money import RATE, TOTAL, ratio, rounded_product, total
 from rentledger.operators.accounts import RENT_FEE_CODE, on_account
-from rentledger.operators.ledger import all_titles, is_not_cancelled, is_unpaid_on
+from rentledger.operators.ledger import (
+    all_titles,
+    is_not_cancelled,
+    is_unpaid_on,
+    receivable_titles,
+)
 from rentledger.operators.months import each_month_between, each_number
 from rentledger.operators.ordered import position, running_total, with_running
 from rentledger.period import CLOSED_YEARS, Period
@@ -22,26 +27,41 @@ DELAY_PERCENTILES = (50, 90, 99)
 def titles_aging(
     spark: SparkSession, source: Source, *, period: Period = CLOSED_YEARS
 ) -> DataFrame:
-    """Open receivables and payables by days past due, as they stood at each month end.
+    """Open receivables and payables by days past due, as they stood at each month end."""
+    titles = all_titles(*Erp(spark, source).read(RECEIVABLES, PAYABLES))
+    return (
+        _open_at_month_ends(titles, period)
+        .groupBy(F.last_day("mes").alias("data_base"), "origem_sistema", "faixa")
+        .agg(F.sum("titulos").alias("titulos"), total("valor").alias("valor"))
+    )
+
 
-    Titles that fall due on one day and are open over the same months are summed before they are
-    repeated for those months.
+def doubtful_debt_allowance(
+    spark: SparkSession,
+    source: Source,
+    *,
+    period: Period = CLOSED_YEARS,
+    horizon_months: int = 12,
+) -> DataFrame:
+    """The allowance for the receivables that are open at the period's end, by aging band.
+
+    A band's loss rate is the share of what stood in it at earlier month ends and was still unpaid
+    ``horizon_months`` later. It is null for a band without such a history.
     """
-    spells = (
-        all_titles(*Erp(spark, source).read(RECEIVABLES, PAYABLES))
-        .where(is_not_cancelled())
-        .withColumn("first", F.greatest(month_number("data_emissao"), month_number(period.start)))
-        .withColumn("last", F.least(month_number("data_pagamento") - 1, month_number(period.end)))
-        .where("first <= last")
-        .groupBy("origem_sistema", "data_vencimento", "first", "last")
-        .agg(F.count("*").alias("titulos"), F.sum("valor_face").alias("valor"))
-    )
-    month_end = F.last_day("mes")
-    band = F.get(F.lit(list(AGING_BANDS)), _arrears_level(month_end))
+    owed = receivable_titles(Erp(spark, source)[RECEIVABLES].where("valor > 0"))
+    closing, horizon = month_number(period.end), month_number("mes") + horizon_months
+    now, followed = month_number("mes") == closing, horizon <= closing
+    lost = total("valor", where=horizon <= F.col("last"))
     return (
-        each_month_between(spells, F.col("first"), F.col("last"))
-        .groupBy(month_end.alias("data_base"), "origem_sistema", band.alias("faixa"))
-        .agg(F.sum("titulos").alias("titulos"), total("valor").alias("valor"))
+        _open_at_month_ends(owed, period)
+        .groupBy("faixa")
+        .agg(
+            F.sum(F.when(now, F.col("titulos"))).alias("titulos"),
+            total("valor", where=now).alias("valor"),
+            F.try_divide(lost, total("valor", where=followed)).cast(RATE).alias("taxa_perda"),
+        )
+        .where("titulos > 0")
+        .withColumn("provisao", rounded_product("valor", "taxa_perda").cast(TOTAL))
     )
 
 
@@ -146,20 +166,21 @@ def late_payment_streaks(spark: SparkSession, source: Source, *, min_months: int
         on_account(receivables, accounts, RENT_FEE_CODE)
         .where(F.col("id_referencia").isNotNull() & is_not_cancelled())
         .where(is_unpaid_on(F.last_day("data_emissao")))
-        .groupBy(F.col("id_referencia").alias("id_contrato"), month_number("data_emissao").alias("m"))
+        .withColumnRenamed("id_referencia", "id_contrato")
+        .groupBy("id_contrato", month_number("data_emissao").alias("month"))
         .agg(
             total("valor").alias("valor"),
             total("valor", where=F.col("data_pagamento").isNull()).alias("unpaid"),
         )
     )
     # Consecutive months keep the same distance to their place among the lease's late months.
-    run = F.col("m") - F.row_number().over(Window.partitionBy("id_contrato").orderBy("m"))
+    run = F.col("month") - F.row_number().over(Window.partitionBy("id_contrato").orderBy("month"))
     return (
         late_months.withColumn("run", run)
         .groupBy("id_contrato", "run")
         .agg(
-            month_of_number(F.min("m")).alias("inicio"),
-            month_of_number(F.max("m")).alias("fim"),
+            month_of_number(F.min("month")).alias("inicio"),
+            month_of_number(F.max("month")).alias("fim"),
             F.count("*").cast("int").alias("meses"),
             total("valor").alias("valor"),
             total("unpaid").alias("valor_em_aberto"),
@@ -193,6 +214,24 @@ def approx_payment_delay_quantiles(spark: SparkSession, source: Source) -> DataF
     return histogram.groupBy(*group, "titulos").agg(*map(percentile, DELAY_PERCENTILES))
 
 
+def _open_at_month_ends(titles: DataFrame, period: Period) -> DataFrame:
+    """``titulos`` and ``valor`` open at the end of each ``mes``, with their aging band.
+
+    Titles that fall due on one day and stay open from the same ``first`` to the same ``last`` month
+    are summed before they are repeated for those months.
+    """
+    spells = (
+        titles.where(is_not_cancelled())
+        .withColumn("first", F.greatest(month_number("data_emissao"), month_number(period.start)))
+        .withColumn("last", F.least(month_number("data_pagamento") - 1, month_number(period.end)))
+        .where("first <= last")
+        .groupBy("origem_sistema", "data_vencimento", "first", "last")
+        .agg(F.count("*").alias("titulos"), F.sum("valor_face").alias("valor"))
+    )
+    band = F.get(F.lit(list(AGING_BANDS)), _arrears_level(F.last_day("mes")))
+    return each_month_between(spells, F.col("first"), F.col("last")).withColumn("faixa", band)
+
+
 def _arrears_level(day: Column) -> Column:
     """0 for a title that is not past due on ``day``, then one more for every 30 days begun."""
     periods_begun = F.ceil(F.datediff(day, "data_vencimento") / DAYS_PER_LEVEL)

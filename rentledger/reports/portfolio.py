@@ -8,11 +8,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentledger.functions.dates import month_number, month_start, within
-from rentledger.functions.money import MONEY, or_zero, ratio, total
+from rentledger.functions.money import MONEY, TOTAL, or_zero, ratio, total
 from rentledger.operators.joins import join_summary, union_all
 from rentledger.operators.months import each_month, each_month_between, each_number, month_spine
 from rentledger.operators.ordered import running_total, with_running
-from rentledger.operators.portfolio import RENEWAL_HORIZON_DAYS, agents_among, expiring, renew
+from rentledger.operators.portfolio import (
+    RENEWAL_HORIZON_DAYS,
+    agents_among,
+    expiring,
+    is_billable,
+    leases_by_month,
+    renew,
+)
 from rentledger.operators.postings import (
     COMMISSION_INSTALLMENTS,
     commission_installment,
@@ -124,7 +131,8 @@ def occupancy_by_month(
         .where("first <= data_fim")
     )
     steps = (
-        lettings.selectExpr("tipo", "0 AS stock", "stack(2, first, 1, data_fim + 1, -1) AS (day, let)")
+        lettings.selectExpr("tipo", "stack(2, first, 1, data_fim + 1, -1) AS (day, let)")
+        .withColumn("stock", F.lit(0))
         .unionByName(stock.selectExpr("tipo", "1 AS stock", "since AS day", "0 AS let"))
         .groupBy("tipo", F.greatest("day", F.lit(period.start)).alias("day"))
         .agg(F.sum("stock").alias("stock"), F.sum("let").alias("let"))
@@ -179,6 +187,20 @@ def rent_roll_bridge(
     )
 
 
+def owner_payouts(spark: SparkSession, source: Source, *, period: Period = OPEN_YEAR) -> DataFrame:
+    """What is passed on to each property's owner in each month: its rents less the billed fees."""
+    return (
+        leases_by_month(Erp(spark, source)[LEASES].where(is_billable()), period)
+        .groupBy("mes", "id_imovel")
+        .agg(
+            F.count("*").alias("contratos"),
+            total("valor_aluguel").alias("aluguel"),
+            total(monthly_fee(), where=monthly_fee() > 0).alias("taxas"),
+        )
+        .withColumn("repasse", (F.col("aluguel") - F.col("taxas")).cast(TOTAL))
+    )
+
+
 def lease_cohort_retention(
     spark: SparkSession, source: Source, *, observed: Period = ALL_YEARS
 ) -> DataFrame:

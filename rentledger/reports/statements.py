@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rentledger.functions.dates import month_number, within
+from rentledger.functions.dates import month_number, month_start, within
 from rentledger.functions.money import TOTAL, or_zero, ratio, total
 from rentledger.operators.accounts import classify_titles, on_accounts_of_type
 from rentledger.operators.ledger import (
@@ -75,19 +75,21 @@ def dre_rollup(spark: SparkSession, source: Source) -> DataFrame:
     receivables, payables, accounts = Erp(spark, source).read(*BOOKS)
     levels = ["tipo", "categoria", "codigo"]
     level = len(levels) - F.bit_count(F.grouping_id())
+    breakdowns = [["mes", *levels[:depth]] for depth in range(len(levels) + 1)]
     lines = (
         account_months(all_titles(receivables, payables), accounts)
-        .groupingSets([["mes", *levels[:depth]] for depth in range(len(levels) + 1)], "mes", *levels)
+        .groupingSets(breakdowns, "mes", *levels)
         .agg(level.alias("nivel"), F.sum("titulos").alias("titulos"), total("valor").alias("valor"))
     )
     revenue_line = F.when((F.col("nivel") == 1) & (F.col("tipo") == "receita"), F.col("valor"))
+    revenue = F.max(revenue_line).over(Window.partitionBy("mes"))
     return lines.select(
         "mes",
         "nivel",
         *(F.coalesce(name, F.lit("*")).alias(name) for name in levels),
         "titulos",
         "valor",
-        ratio("valor", F.max(revenue_line).over(Window.partitionBy("mes"))).alias("parcela_receita"),
+        ratio("valor", revenue).alias("parcela_receita"),
     )
 
 
@@ -167,6 +169,35 @@ def daily_cash_flow(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def accrual_to_cash_bridge(spark: SparkSession, source: Source) -> DataFrame:
+    """Why each month's result is not its cash flow: what was still to receive and to pay.
+
+    ``caixa_gerado`` is the result, less the month's growth in ``a_receber``, plus that in
+    ``a_pagar``. It covers the titles of the income statement, so the results are the same.
+    """
+    receivables, payables, accounts = Erp(spark, source).read(*BOOKS)
+    issued, paid = month_start("data_emissao"), month_start("data_pagamento")
+    both_events = "stack(2, issued, valor, NULL, paid, NULL, valor) AS (mes, accrued, settled)"
+    unsettled = or_zero("accrued") - or_zero("settled")
+    so_far = Window.orderBy("mes")
+    return (
+        all_titles(receivables, payables)
+        .groupBy("origem_sistema", "id_conta", issued.alias("issued"), paid.alias("paid"))
+        .agg(F.sum("valor").alias("valor"))
+        .join(accounts, "id_conta", "left_semi")
+        .selectExpr("origem_sistema", both_events)
+        .where(F.col("mes").isNotNull())
+        .groupBy("mes")
+        .agg(
+            total("accrued").alias("resultado_liquido"),
+            total(unsettled, where=is_receivable()).alias("a_receber"),
+            total(-unsettled, where=~is_receivable()).alias("a_pagar"),
+            total("settled").alias("caixa_gerado"),
+        )
+        .withColumns({c: F.sum(c).over(so_far).cast(TOTAL) for c in ("a_receber", "a_pagar")})
+    )
+
+
 def property_profitability(spark: SparkSession, source: Source) -> DataFrame:
     """Each property's yearly revenue and its result after a share of the year's expenses.
 

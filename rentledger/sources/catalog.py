@@ -1,11 +1,11 @@
 """Lasting views in the session's catalog, which is where BI tools find the results.
 
 A view cannot read a DataFrame, so the files behind it are declared as external tables in a
-database of their own. These are named after their location and are never dropped.
+database of their own. These are named after their location and schema, and never dropped.
 """
 
 import hashlib
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -34,7 +34,7 @@ def publish_view(spark: SparkSession, database: str, name: str, query: str) -> s
 
 def declare_files(spark: SparkSession, table: Table, path: str) -> str:
     """Declare the Parquet files at ``path`` with the table's schema; returns their name."""
-    name = qualified(FILES_DATABASE, _name_at(table.name, path, table.schema.simpleString()))
+    name = _external_name(table.name, path, table.schema)
     _create_database(spark, FILES_DATABASE)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({_column_list(table.schema)})"
@@ -46,13 +46,13 @@ def declare_files(spark: SparkSession, table: Table, path: str) -> str:
 
 def knows_release(spark: SparkSession, folder: str) -> bool:
     """Whether the catalog has tables of this target folder."""
-    return spark.catalog.tableExists(qualified(FILES_DATABASE, _name_at("release", folder)))
+    return spark.catalog.tableExists(qualified(FILES_DATABASE, _release_view(folder)))
 
 
 def declare_release(
     spark: SparkSession,
     folder: str,
-    contents: Mapping[str, tuple[StructType, Mapping[str, str]]],
+    contents: Mapping[str, tuple[StructType, Collection[str]]],
     wanted: Sequence[str],
 ) -> list[str]:
     """Move all of a target's declared tables to a release at once; returns SQL for ``wanted``.
@@ -62,41 +62,58 @@ def declare_release(
     folds the list into the plan, so other partitions are pruned before any file is opened.
     """
     _create_database(spark, FILES_DATABASE)
-    names, current = {}, []
-    for table, (schema, segments) in contents.items():
-        name = qualified(FILES_DATABASE, _name_at(table, folder, schema.simpleString()))
-        if table not in wanted and not spark.catalog.tableExists(name):
-            continue
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({_column_list(schema)}, segmento string)"
-            f" USING parquet PARTITIONED BY (segmento) LOCATION {_literal(f'{folder}/{table}')}"
-        )
-        partitions = {_name_at(table, path): path for path in segments.values()}
-        if partitions:
-            clauses = " ".join(
-                f"PARTITION (segmento = '{partition}') LOCATION {_literal(path)}"
-                for partition, path in partitions.items()
-            )
-            spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {clauses}")
-        names[table] = name
-        current += partitions
+    names = [_declare_segmented(spark, folder, table, contents[table][0]) for table in wanted]
+
+    current = []
+    for declared in spark.sql(f"SHOW TABLES IN {FILES_DATABASE} '*_{_digest(folder)}_*'").collect():
+        table = declared.tableName.rsplit("_", 2)[0]
+        paths = contents[table][1] if table in contents else []
+        current += _add_partitions(spark, qualified(FILES_DATABASE, declared.tableName), paths)
 
     listed = f"SELECT CAST(array({', '.join(map(_literal, current))}) AS array<string>) AS atuais"
-    release = publish_view(spark, FILES_DATABASE, _name_at("release", folder), listed)
+    release = publish_view(spark, FILES_DATABASE, _release_view(folder), listed)
     return [
-        f"SELECT {', '.join(contents[table][0].names)} FROM {names[table]}"
+        f"SELECT * EXCEPT (segmento) FROM {name}"
         f" WHERE array_contains((SELECT atuais FROM {release}), segmento)"
-        for table in wanted
+        for name in names
     ]
 
 
+def _declare_segmented(spark: SparkSession, folder: str, table: str, schema: StructType) -> str:
+    name = _external_name(table, folder, schema)
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({_column_list(schema)}, segmento string)"
+        f" USING parquet PARTITIONED BY (segmento) LOCATION {_literal(folder)}"
+    )
+    return name
+
+
+def _add_partitions(spark: SparkSession, name: str, paths: Collection[str]) -> list[str]:
+    partitions = {_digest(name + path): path for path in paths}
+    if partitions:
+        clauses = " ".join(
+            f"PARTITION (segmento = '{partition}') LOCATION {_literal(path)}"
+            for partition, path in partitions.items()
+        )
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {clauses}")
+    return list(partitions)
+
+
 def _create_database(spark: SparkSession, database: str) -> None:
     if not spark.catalog.databaseExists(database):
         spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
 
 
-def _name_at(name: str, *place: str) -> str:
-    return f"{name}_{hashlib.sha256(repr(place).encode()).hexdigest()[:16]}"
+def _external_name(table: str, location: str, schema: StructType) -> str:
+    return qualified(FILES_DATABASE, f"{table}_{_digest(location)}_{_digest(_column_list(schema))}")
+
+
+def _release_view(folder: str) -> str:
+    return f"release_{_digest(folder)}"
+
+
+def _digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()[:16]
 
 
 def _column_list(schema: StructType) -> str:

@@ -57,6 +57,11 @@ class Erp:
         """Several tables, whose files are listed and inspected side by side."""
         return in_parallel(self.spark, *(partial(self.__getitem__, table) for table in tables))
 
+    def replacing(self, tables: Mapping[Table, DataFrame]) -> "Erp":
+        """This source with other rows in some of its tables."""
+        given = self._opened | {table.name: rows for table, rows in tables.items()}
+        return Erp(self.spark, [given, *self._places])
+
     def declare(self, table: Table) -> str:
         """Check the table and put it in the catalog; returns SQL that a view can be built on."""
         columns = ", ".join(self[table].columns)

@@ -9,6 +9,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,36 +18,38 @@ from rentledger.sources.files import TemporaryFolder
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a single-machine session may go without one."""
+    """The session's checkpoint folder. A single-machine session without one gets a temporary."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
     if not context.master.startswith("local"):
         raise ConfigurationError("set spark.checkpoint.dir to a folder that all executors share")
-    return f"file://{tempfile.gettempdir()}"
+    return _application_folder(spark, Path(tempfile.gettempdir()).as_uri())
+
+
+def new_target(spark: SparkSession) -> str:
+    """An unused path for the output of a job that was given none. It is not cleaned up."""
+    return f"{shared_folder(spark)}/rentledger-target-{uuid.uuid4().hex}"
 
 
 @functools.cache
-def _application_folder(spark: SparkSession, shared: str) -> str:
-    folder = TemporaryFolder(spark, shared)
+def _application_folder(spark: SparkSession, parent: str) -> str:
+    folder = TemporaryFolder(spark, parent)
     folder.remove_at_exit()
     return folder.uri
 
 
-def new_folder(spark: SparkSession) -> str:
-    """An unused path whose contents last until the application ends."""
-    return f"{_application_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
-
-
 def _write_and_read(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a working table and return that table."""
-    return _write_and_read(rows.sparkSession, rows, new_folder(rows.sparkSession))
+    """Compute ``rows`` once into a working table that lasts until the application ends."""
+    spark = rows.sparkSession
+    folder = _application_folder(spark, shared_folder(spark))
+    return _write_and_read(spark, rows, f"{folder}/{uuid.uuid4().hex}")
 
 
 @contextmanager

@@ -12,7 +12,7 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,12 +32,12 @@ _LABEL = "segmento"
 class Store:
     """The latest release of a target folder, plus the changes that this job has yet to publish.
 
-    Without a ``target`` the job is a trial run in a working folder.
+    Without a ``target``, it starts a new one in the cluster's shared folder.
     """
 
     def __init__(self, spark: SparkSession, target: str | None = None) -> None:
         self.spark = spark
-        self._root = Location(spark, str(target or scratch.new_folder(spark)))
+        self._root = Location(spark, str(target or scratch.new_target(spark)))
         names = (self._root / _RELEASES).names()
         numbers = [int(found[1]) for name in names if (found := re.fullmatch(r"(\d+)\.json", name))]
         self.release = max(numbers, default=0)
@@ -47,6 +47,9 @@ class Store:
     def folder(self) -> str:
         return self._root.uri
 
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._tables)
+
     def __contains__(self, table: str) -> bool:
         return table in self._tables
 
@@ -90,6 +93,13 @@ class Store:
         self.create(table, rows.schema)
         return self.write(table, WHOLE, rows)
 
+    def merge_segments(self, table: str, labels: Collection[str], label: str) -> None:
+        """Rewrite some of the table's segments as a single one."""
+        rows = self.read(table, labels)
+        for merged in labels:
+            del self._entry(table)["segments"][merged]
+        self.write(table, label, rows)
+
     def share(self, table: str, label: str, other: str) -> None:
         """Make a segment part of ``other`` as well, which shows only its own columns of it."""
         self._entry(other)["segments"][label] = self._entry(table)["segments"][label]
@@ -137,7 +147,7 @@ class Store:
 
     def declare(self, *tables: str) -> list[str]:
         """Bring the catalog up to this release; returns SQL that reads each of ``tables``."""
-        contents = {name: (self._schema(name), self.segments(name)) for name in self._tables}
+        contents = {t: (self._schema(t), self.segments(t).values()) for t in self._tables}
         return catalog.declare_release(self.spark, self.folder, contents, tables)
 
     def _entry(self, table: str) -> dict[str, Any]:

@@ -12,6 +12,8 @@ from rentledger.sources.schema import Table
 from rentledger.sources.scratch import materialized
 from rentledger.sources.store import Store
 
+DELIVERIES_PER_SEGMENT = 100
+_DELIVERY = "delivery-"
 _LAST_DELIVERY = "last_delivery"
 
 
@@ -38,6 +40,7 @@ class Pace:
         return reader.parquet(f"{folder}/{{{name}}}")
 
     def applied_to(self, writer: DataStreamWriter) -> DataStreamWriter:
+        """The writer with the trigger that this pace asks for."""
         if self.every:
             return writer.trigger(processingTime=self.every)
         return writer.trigger(availableNow=True)
@@ -67,10 +70,19 @@ def publish_deliveries(
     def publish(delivery: DataFrame, number: int) -> None:
         with materialized(store.spark, delivery) if stateful else nullcontext(delivery) as rows:
             if number > store.notes(table).get(_LAST_DELIVERY, -1):
-                take_in(rows, f"delivery-{number}")
+                take_in(rows, f"{_DELIVERY}{number}")
+                _merge_small_segments(store, f"through-{number}")
                 store.notes(table)[_LAST_DELIVERY] = number
                 store.publish()
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(publish)
     writer = writer.option("checkpointLocation", f"{store.folder}/_streams/{table}")
     pace.applied_to(writer).start().awaitTermination()
+
+
+def _merge_small_segments(store: Store, label: str) -> None:
+    """Keep a long-running stream from leaving a folder per delivery in each of its tables."""
+    for table in store:
+        delivered = [name for name in store.segments(table) if name.startswith(_DELIVERY)]
+        if len(delivered) >= DELIVERIES_PER_SEGMENT:
+            store.merge_segments(table, delivered, label)

@@ -22,7 +22,8 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/Sao_Paulo",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    # Two attempts per task, so that tests can make one fail.
+    session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -17,7 +17,6 @@ from rentledger.operators.accounts import STANDARD_ACCOUNTS
 from rentledger.sources.tables import ALL_TABLES
 
 TABLES = {table.name: table for table in ALL_TABLES}
-ACCOUNT_IDS = {account.codigo: n for n, account in enumerate(STANDARD_ACCOUNTS, start=1)}
 
 _PARTIES = {"id_cliente": 1, "id_consultor": 2, "id_imovel": 1}
 _TITLE = {"data_emissao": "2024-01-01", "valor": "100.00", "status": "pago"}

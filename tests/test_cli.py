@@ -29,13 +29,14 @@ def test_jobs_chain_through_their_targets(erp, target, capsys):
     assert "2025-09-30" in capsys.readouterr().out
 
 
-def test_a_stream_takes_its_pace(erp, capsys):
-    source = erp(conta_receber=[{}])
-    assert main(["stream_dre_mensal", "--source", source, "--files-per-delivery", "1"]) == 0
+def test_a_stream_takes_its_pace(erp, target, capsys):
+    folders = ["--source", erp(conta_receber=[{}]), "--target", target]
+    assert main(["stream_dre_mensal", *folders, "--files-per-delivery", "1"]) == 0
     assert "100.00" in capsys.readouterr().out
 
 
 @pytest.mark.parametrize("job", ["load_erp_tables", "check_unique", "check_analytics_models"])
-def test_the_exit_status_tells_of_bad_data(erp, job):
-    assert main([job, "--source", erp(conta_receber=[{}, {}])]) == 0
-    assert main([job, "--source", erp(conta_receber=[{"id_titulo": 1}] * 2)]) == 1
+def test_the_exit_status_tells_of_bad_data(erp, target, job):
+    command = [job, "--target", target] if job == "load_erp_tables" else [job]
+    assert main([*command, "--source", erp(conta_receber=[{}, {}])]) == 0
+    assert main([*command, "--source", erp(conta_receber=[{"id_titulo": 1}] * 2)]) == 1

@@ -3,6 +3,8 @@ import pytest
 from rentledger.errors import QualityError
 from rentledger.plans import checks
 from rentledger.plans.analytics import dre_mensal, fato_financeiro
+from rentledger.plans.billing import bill_rent_fees
+from rentledger.plans.lifecycle import apply_renewals
 from rentledger.plans.load import load_erp_tables, load_standard_accounts
 from rentledger.sources.store import Store
 from rentledger.sources.tables import ERP_TABLES
@@ -67,6 +69,15 @@ def test_bad_rows_are_reported_and_leave_the_earlier_load(spark, erp, target):
     ]
 
 
+def test_loaded_views_show_what_later_jobs_publish(spark, erp, target):
+    source = erp(contrato_locacao=[{}], renovacao_contrato=[{}])
+    load_erp_tables(spark, source, target, database="living")
+    apply_renewals(spark, target, target)
+    bill_rent_fees(spark, target, target)
+    assert shown(spark.table("living.contrato_locacao"), "data_fim") == ["2026-06-30"]
+    assert shown(spark.table("living.dre_mensal"), "receita") == ["200.00"] * 12
+
+
 def test_a_strict_load_raises(spark, erp, target):
     with pytest.raises(QualityError, match="1 rows break"):
         load_erp_tables(spark, erp(conta_receber=[{"id_imovel": 404}]), target, strict=True)

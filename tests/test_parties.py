@@ -26,14 +26,16 @@ def partition_of(labels):
     return sorted(map(sorted, groups.values()))
 
 
-def test_components_of_a_long_chain_a_star_and_scattered_links(spark):
+@pytest.mark.parametrize(("size", "remainder"), [(3000, 500), (12, 0)])
+def test_components_of_a_long_chain_a_star_and_scattered_links(spark, size, remainder):
     chooser = random.Random(2)
-    links = [(n, n + 1) for n in range(3000)]
-    links += [(-(2**63), -n) for n in range(1, 2000)]
-    links += [tuple(chooser.sample(range(10_000, 12_000), 2)) for _ in range(900)]
+    links = [(n, n + 1) for n in range(size)]
+    links += [(-(2**63), -n) for n in range(1, size)]
+    links += [tuple(chooser.sample(range(10_000, 10_000 + size), 2)) for _ in range(size // 2)]
     expected = components_of({node for link in links for node in link}, links)
     graph = spark.createDataFrame([*links, *links[:50], (77_777, 77_777)], "a long, b long")
-    assert partition_of(connected_components(graph).collect()) == partition_of(expected.items())
+    labels = connected_components(graph, remainder).collect()
+    assert partition_of(labels) == partition_of(expected.items())
 
 
 def test_texts_share_a_pattern_exactly_if_they_are_one_edit_apart(spark):

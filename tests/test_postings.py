@@ -11,7 +11,9 @@ from rentledger.plans.billing import (
     commission_installments,
     resume_monthly_billing,
 )
+from rentledger.plans.changes import merge_receivable_changes
 from rentledger.plans.closing import close_books, run_business_year
+from rentledger.plans.standard_costs import standard_payables
 from rentledger.sources.store import Store
 from rentledger.streaming.books import stream_post_receivables
 from tests.support import assert_same_rows, files_in, run_sql, shown, sql_file_of
@@ -172,8 +174,28 @@ def test_titles_are_appended_once_under_the_next_ids(spark, erp, target, job, ta
     assert title_ids(spark, target, table) == list(range(500, 501 + added))
 
 
+def test_standard_costs_of_a_six_person_agency(spark, erp):
+    staff = [{"tipo": role} for role in ["consultor"] * 3 + ["gerente"] + ["socio"] * 2]
+    posted = standard_payables(spark, erp(pessoa=staff), period=QUARTER)
+    reported = payables.recurring_payables(spark, erp(**AGENCY), period=QUARTER)
+    assert shown(posted.drop("fornecedor")) == shown(reported.drop("id_despesa", "fornecedor"))
+
+
+@pytest.mark.parametrize("builds_on_target", [True, False])
+def test_fees_are_neither_lost_nor_doubled_across_a_snapshot(spark, erp, target, builds_on_target):
+    source = erp(**AGENCY)
+    bill_rent_fees(spark, source, target)
+    merge_receivable_changes(spark, [target, source] if builds_on_target else source, target)
+    bill_rent_fees(spark, source, target)
+    assert title_ids(spark, target, "conta_receber") == list(range(1, 14))
+
+
 def test_refused_costs_are_quarantined_with_their_reasons(spark, erp, target):
-    costs = [fixed_cost("4.1.01 ", "1", 0), fixed_cost("3.1.01", "0", -1), fixed_cost("4.1.01", "1", 0)]
+    costs = [
+        fixed_cost("4.1.01 ", "1", 0),
+        fixed_cost("3.1.01", "0", -1),
+        fixed_cost("4.1.01", "1", 0),
+    ]
     assert payables.recurring_payables(spark, erp(despesa_informada=costs), target).count() == 12
     assert shown(Store(spark, target).read("quarentena_despesa_fixa"), "motivo_recusa") == [
         "codigo is unknown",
@@ -201,9 +223,9 @@ def test_billing_resumes_at_the_month_in_which_it_stopped(spark, tiny, target, t
     journal = Store(spark, target).read("diario_conta_receber")
     assert shown(journal.select("competencia").distinct()) == ["2025-01-01"]
 
-    billed = []
-    resume_monthly_billing(spark, tiny, target, period=QUARTER, approve=lambda m, _: billed.append(m))
-    assert billed == [date(2025, 2, 1), date(2025, 3, 1)]
+    billed = {}
+    resume_monthly_billing(spark, tiny, target, period=QUARTER, approve=billed.setdefault)
+    assert list(billed) == [date(2025, 2, 1), date(2025, 3, 1)]
 
     written = files_in(target)
     resume_monthly_billing(spark, tiny, target, period=QUARTER)

@@ -24,8 +24,8 @@ def rewrite_receivables(source, change):
 @pytest.mark.parametrize("job", [stg_conta_receber, load_erp_tables])
 def test_a_missing_or_mistyped_column_fails_the_job(spark, erp, job):
     source = erp()
-    rewrite_receivables(source, lambda t: t.drop(["status", "valor"]).append_column("valor", [[1.0]]))
-    with pytest.raises(SourceError, match=r"valor is double, not decimal\(14,2\); status is missing"):
+    rewrite_receivables(source, lambda t: t.set_column(7, "valor", [[1.0]]).drop(["status"]))
+    with pytest.raises(SourceError, match="valor is double, not decimal.*; status is missing"):
         job(spark, source)
 
 

@@ -44,6 +44,7 @@ def test_stops_and_the_division_into_deliveries_do_not_matter(
     spark, unruly, tmp_path, target, monkeypatch, job
 ):
     inbox, publish = Inbox(unruly, tmp_path / "inbox", STREAMED[job]), Store.publish
+    monkeypatch.setattr("rentledger.streaming.deliveries.DELIVERIES_PER_SEGMENT", PARTS - 1)
     job(spark, inbox.folder, target).collect()
 
     def stop_before_publishing(store):
