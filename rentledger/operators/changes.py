@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rentledger.operators.ordered import following, position, with_running
 from rentledger.sources.scratch import materialize
-from rentledger.sources.tables import RECEIVABLES
+from rentledger.sources.tables import CHANGES, RECEIVABLES
 
 VERSION = ("ocorrido_em", "id_movimento")
 _TRACKED = ("data_emissao", "data_vencimento", "data_pagamento", "valor", "status")
@@ -17,7 +17,7 @@ def is_deletion() -> Column:
 
 
 def latest_changes(changes: DataFrame) -> DataFrame:
-    """The change that decides each title. Copies do no harm, and a stream may be given.
+    """The change that decides each title. Copies do no harm.
 
     This is an aggregate, not a window, so each task passes on one change per title.
     """
@@ -25,9 +25,20 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     return changes.groupBy("id_titulo").agg(F.max(change).alias("c")).select("id_titulo", "c.*")
 
 
+def as_earliest_changes(receivables: DataFrame) -> DataFrame:
+    """Stored titles as insertions without a version, which every real change beats."""
+    version = (F.lit(None).cast(CHANGES.schema[name].dataType).alias(name) for name in VERSION)
+    operation = F.lit("inclusao").alias("operacao")
+    return receivables.select("id_titulo", *version, operation, *RECEIVABLES.columns[1:])
+
+
 def newer_than(latest: DataFrame, applied: DataFrame) -> DataFrame:
-    """Those of the ``latest`` changes that beat every change already applied to their title."""
-    known = applied.select(F.col("id_titulo").alias("title"), F.struct(*VERSION).alias("version"))
+    """Those of the ``latest`` changes that beat every change already applied to their title.
+
+    The applied ones are first narrowed to those titles, which takes no shuffle if they are few.
+    """
+    rivals = applied.join(latest.select("id_titulo"), "id_titulo", "left_semi")
+    known = rivals.select(F.col("id_titulo").alias("title"), F.struct(*VERSION).alias("version"))
     beaten = (F.col("id_titulo") == F.col("title")) & (F.struct(*VERSION) <= F.col("version"))
     return latest.join(known, beaten, "left_anti")
 

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from datetime import datetime
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,8 @@ from rentledger.operators.accounts import classify_titles
 from rentledger.operators.changes import resulting_titles
 from rentledger.operators.constraints import REASON
 from rentledger.operators.screening import screen_changes
-from rentledger.plans.steps import record_decisive, upsert
+from rentledger.plans.steps import record_decisive
+from rentledger.session import in_parallel
 from rentledger.sources.erp import Erp, Source
 from rentledger.sources.store import Store
 from rentledger.sources.tables import ACCOUNTS, BOOKS, CHANGES, PEOPLE, PROPERTIES
@@ -54,54 +56,69 @@ def refresh_dre_incrementally(
 
 
 def _store_opening_books(erp: Erp, store: Store) -> None:
-    receivables, payables, accounts = erp.read(*BOOKS)
-    titles = classify_titles(ledger.all_titles(receivables, payables), accounts)
-    store.write_partitioned(LEDGER, ledger.ledger_entries(titles), _month_of("data_lancamento"))
-    opening = store.replace(OPENING_STATEMENT, _statement(store.read(LEDGER)))
-    store.write_partitioned(STATEMENT, opening, _month_of("mes"))
+    receivables, payables, chart = erp.read(*BOOKS)
+
+    def store_ledger() -> None:
+        titles = classify_titles(ledger.all_titles(receivables, payables), chart)
+        store.write_partitioned(LEDGER, ledger.ledger_entries(titles), _month_of("data_lancamento"))
+
+    def store_statement() -> None:
+        statement = ledger.statement_of(receivables, payables, chart)
+        opening = store.replace(OPENING_STATEMENT, statement)
+        store.write_partitioned(STATEMENT, opening, _month_of("mes"))
+
+    in_parallel(erp.spark, store_ledger, store_statement)
     store.publish()
 
 
 def _apply_new_changes(erp: Erp, store: Store, cutoff: datetime | None) -> None:
-    """One run. Its progress mark is the latest arrival seen, and how many messages came by then.
-
-    The next run reads on from there, or from the beginning if more messages have turned up behind
-    the mark. Seeing a change again does no harm, because only one that beats all those applied to
-    its title has any effect.
-    """
-    feed, accounts, *parents = erp.read(CHANGES, ACCOUNTS, PEOPLE, PROPERTIES)
+    feed, chart, *parents = erp.read(CHANGES, ACCOUNTS, PEOPLE, PROPERTIES)
     if cutoff:
         feed = feed.where(F.col("recebido_em") < _time(cutoff.isoformat()))
-    mark = store.notes(LEDGER)
-    known = F.col("recebido_em") <= _time(mark.get("received_through"))
-    seen = feed.agg(
-        F.max("recebido_em").cast("string").alias("latest"),
-        F.count("*").alias("messages"),
-        F.count_if(known).alias("known"),
-    ).first()
-    in_sequence = seen.known <= mark.get("messages", 0)
-    if in_sequence and seen.known == seen.messages:
+    unread = _advance(store.notes(LEDGER), feed)
+    if unread is None:
         return
-    if mark and in_sequence:
-        feed = feed.where(~known)
-
-    valid = screen_changes(feed, accounts, *parents).where(F.col(REASON).isNull())
+    valid = screen_changes(unread, chart, *parents).where(F.col(REASON).isNull())
     decisive = record_decisive(store, APPLIED, valid, f"release-{store.release + 1}")
-    titles = classify_titles(ledger.receivable_titles(resulting_titles(decisive)), accounts)
-    keys = decisive.select("id_titulo", F.lit("AR").alias("origem_sistema"))
-    months = upsert(
-        store, LEDGER, keys, ledger.ledger_entries(titles), _month_of("data_lancamento")
-    )
-    restated = _statement(store.read(LEDGER, months))
-    store.write_partitioned(STATEMENT, restated, _month_of("mes"), replacing=months)
-
-    mark.update(received_through=seen.latest, messages=seen.messages)
+    months = _rewrite_touched_months(store, decisive, chart)
     store.publish()
-    _log.info("rewrote %d months with changes received through %s", len(months), seen.latest)
+    _log.info("rewrote the months %s", ", ".join(sorted(months)))
+
 
+def _advance(mark: dict[str, Any], feed: DataFrame) -> DataFrame | None:
+    """Move the progress mark to the feed's end; returns the messages to read, if any.
 
-def _statement(entries: DataFrame) -> DataFrame:
-    return ledger.income_statement(entries.withColumn("mes", month_start("data_lancamento")))
+    The mark is the latest arrival seen, and how many messages had come by then. If more have since
+    turned up behind it, the feed is read from its start. Seeing a change again does no harm,
+    because only one that beats all those applied to its title has any effect.
+    """
+    is_behind = F.col("recebido_em") <= _time(mark.get("received_through"))
+    latest, messages, behind = feed.agg(
+        F.max("recebido_em").cast("string"), F.count("*"), F.count_if(is_behind)
+    ).first()
+    stragglers = behind > mark.get("messages", 0)
+    if behind == messages and not stragglers:
+        return None
+    unread = feed if stragglers or not mark else feed.where(~is_behind)
+    mark.update(received_through=latest, messages=messages)
+    return unread
+
+
+def _rewrite_touched_months(store: Store, decisive: DataFrame, chart: DataFrame) -> list[str]:
+    """Replace the months of both tables that a changed title leaves or enters; returns them."""
+    month = _month_of("data_lancamento")
+    titles = classify_titles(ledger.receivable_titles(resulting_titles(decisive)), chart)
+    entering = ledger.ledger_entries(titles)
+    changed = decisive.select("id_titulo", F.lit("AR").alias("origem_sistema"))
+    leaving = store.read(LEDGER).join(changed, changed.columns, "left_semi")
+    months = [row[0] for row in entering.unionByName(leaving).select(month).distinct().collect()]
+
+    staying = store.read(LEDGER, months).join(changed, changed.columns, "left_anti")
+    store.write_partitioned(LEDGER, entering.unionByName(staying), month, replacing=months)
+    entries = store.read(LEDGER, months).withColumn("mes", month_start("data_lancamento"))
+    restated = ledger.income_statement(entries)
+    store.write_partitioned(STATEMENT, restated, _month_of("mes"), replacing=months)
+    return months
 
 
 def _month_of(day: str) -> Column:

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Iterable, Mapping
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentledger.errors import QualityError
@@ -14,6 +14,7 @@ from rentledger.operators.joins import is_small
 from rentledger.operators.ledger import ledger_query, statement_query
 from rentledger.sources.catalog import publish_view
 from rentledger.sources.schema import Table
+from rentledger.sources.scratch import materialized
 from rentledger.sources.store import WHOLE, Store
 from rentledger.sources.tables import ACCOUNTS, BOOKS
 
@@ -45,21 +46,10 @@ def record_decisive(store: Store, log: str, changes: DataFrame, label: str) -> D
 
     Deletions are logged too, so an older change that comes later cannot bring a title back.
     """
-    latest = latest_changes(changes)
-    return store.write(log, label, newer_than(latest, store.read(log)) if log in store else latest)
-
-
-def upsert(store: Store, table: str, keys: DataFrame, rows: DataFrame, label: Column) -> list[str]:
-    """Remove the rows with the given ``keys`` from a partitioned table and add ``rows``.
-
-    Only segments that lose or gain a row are rewritten. Returns their labels.
-    """
-    losing = store.read(table).join(keys, keys.columns, "left_semi").select(label)
-    touched = [row[0] for row in losing.union(rows.select(label)).distinct().collect()]
-    if touched:
-        kept = store.read(table, touched).join(keys, keys.columns, "left_anti")
-        store.write_partitioned(table, rows.unionByName(kept), label, replacing=touched)
-    return touched
+    if log not in store:
+        return store.write(log, label, latest_changes(changes))
+    with materialized(store.spark, latest_changes(changes)) as latest:
+        return store.write(log, label, newer_than(latest, store.read(log)))
 
 
 def publish_if_valid(

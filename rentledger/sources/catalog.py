@@ -27,7 +27,7 @@ def publish_view(spark: SparkSession, database: str, name: str, query: str) -> s
     """
     view = qualified(database, name)
     _create_database(spark, database)
-    verb = "ALTER" if spark.catalog.tableExists(view) else "CREATE"
+    verb = "ALTER" if spark.catalog.tableExists(view) else "CREATE OR REPLACE"
     spark.sql(f"{verb} VIEW {view} AS {query}")
     return view
 

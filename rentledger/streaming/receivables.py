@@ -3,15 +3,15 @@
 A message can come late or again after any time, so no watermark would be right.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentledger.functions.money import total
-from rentledger.operators.changes import resulting_titles
+from rentledger.operators.changes import as_earliest_changes, latest_changes, resulting_titles
 from rentledger.operators.constraints import REASON
 from rentledger.operators.ledger import is_unpaid
 from rentledger.operators.screening import screen_changes
-from rentledger.plans.steps import admit, record_decisive, screening_tables, upsert
+from rentledger.plans.steps import admit, record_decisive, screening_tables
 from rentledger.sources.erp import Erp, Source
 from rentledger.sources.scratch import materialized
 from rentledger.sources.store import Store
@@ -19,12 +19,10 @@ from rentledger.sources.tables import ACCOUNTS, CHANGES, PEOPLE, PROPERTIES, REC
 from rentledger.streaming.deliveries import CATCH_UP, Pace, publish_deliveries
 
 VALIDATED_FEED = "fluxo_movimento_receber"
-OPEN_TITLES = "saldos_titulos"
-DECISIVE_CHANGES = "saldos_movimentos"
+TITLE_VERSIONS = "saldos_titulos"
 BALANCES = "saldos"
 
 _COPY_LANES = 256
-_BALANCE_BUCKETS = 16
 
 
 def stream_validate_changes(
@@ -72,29 +70,39 @@ def stream_open_balances(
 ) -> DataFrame:
     """Keep each person's open balance current under insertions, updates and deletions.
 
-    The stored receivables are read once, for the titles that are open. After that a delivery
-    replaces the titles that its changes decide, and adds up afresh only the people who held or
-    now hold one of them. Returns the balances.
+    The stored receivables are read once, for the titles that are open. After that nothing is
+    rewritten: a delivery adds the title versions that its changes decide, and new balances for the
+    people who hold or once held one of those titles. Returns :func:`current_balances`.
     """
     erp, store = Erp(spark, source), Store(spark, target)
     if BALANCES not in store:
-        store.write_partitioned(OPEN_TITLES, _open(erp[RECEIVABLES]), _due_quarter())
-        store.write_partitioned(BALANCES, _balances(store.read(OPEN_TITLES)), _person_bucket())
+        owed = store.replace(TITLE_VERSIONS, as_earliest_changes(_owed(erp[RECEIVABLES])))
+        store.replace(BALANCES, _balances(owed, store.release))
         store.publish()
 
     def update(changes: DataFrame, label: str) -> None:
         valid = _screen(spark, source, changes).where(F.col(REASON).isNull())
-        decisive = record_decisive(store, DECISIVE_CHANGES, valid, label)
-        titles, now_open = decisive.select("id_titulo"), _open(resulting_titles(decisive))
-        were_open = store.read(OPEN_TITLES).join(titles, "id_titulo", "left_semi")
-        affected = were_open.unionByName(now_open).select("id_pessoa").distinct()
-        with materialized(spark, affected) as people:
-            upsert(store, OPEN_TITLES, titles, now_open, _due_quarter())
-            theirs = store.read(OPEN_TITLES).join(people, "id_pessoa", "left_semi")
-            upsert(store, BALANCES, people, _balances(theirs), _person_bucket())
+        changed = record_decisive(store, TITLE_VERSIONS, valid, label).select("id_titulo")
+        versions = store.read(TITLE_VERSIONS)
+        with (
+            materialized(spark, _linked(_owed(versions), changed, "id_pessoa")) as people,
+            materialized(spark, _linked(_owed(versions), people, "id_titulo")) as titles,
+        ):
+            latest = latest_changes(versions.join(titles, "id_titulo", "left_semi"))
+            # People are added as rows of their own, so that one left without titles gets a zero.
+            held = _owed(resulting_titles(latest)).unionByName(people, allowMissingColumns=True)
+            balances = _balances(held, store.release).join(people, "id_pessoa", "left_semi")
+            store.write(BALANCES, label, balances)
 
     publish_deliveries(pace.read(erp, CHANGES), store, BALANCES, update, pace, stateful=False)
-    return store.read(BALANCES)
+    return current_balances(store)
+
+
+def current_balances(store: Store) -> DataFrame:
+    """The latest stored balance of everyone who has open titles."""
+    latest = F.max_by(F.struct("titulos", "saldo", "vencimento_mais_antigo"), "revisao")
+    balances = store.read(BALANCES).groupBy("id_pessoa").agg(latest.alias("latest"))
+    return balances.select("id_pessoa", "latest.*").where("titulos > 0")
 
 
 def _screen(spark: SparkSession, source: Source, changes: DataFrame) -> DataFrame:
@@ -102,22 +110,19 @@ def _screen(spark: SparkSession, source: Source, changes: DataFrame) -> DataFram
     return screen_changes(changes, *Erp(spark, source).read(ACCOUNTS, PEOPLE, PROPERTIES))
 
 
-def _open(receivables: DataFrame) -> DataFrame:
-    owed = receivables.where(is_unpaid() & F.col("id_pessoa").isNotNull())
-    return owed.select("id_titulo", "id_pessoa", "data_vencimento", "valor")
+def _owed(titles: DataFrame) -> DataFrame:
+    return titles.where(is_unpaid() & F.col("id_pessoa").isNotNull())
+
+
+def _linked(titles: DataFrame, keys: DataFrame, wanted: str) -> DataFrame:
+    """The distinct values of one column among the titles that have one of the ``keys``."""
+    return titles.join(keys, keys.columns, "left_semi").select(wanted).distinct()
 
 
-def _balances(open_titles: DataFrame) -> DataFrame:
-    return open_titles.groupBy("id_pessoa").agg(
-        F.count("*").alias("titulos"),
+def _balances(owed: DataFrame, revision: int) -> DataFrame:
+    return owed.groupBy("id_pessoa").agg(
+        F.count("id_titulo").alias("titulos"),
         total("valor").alias("saldo"),
         F.min("data_vencimento").alias("vencimento_mais_antigo"),
+        F.lit(revision).cast("long").alias("revisao"),
     )
-
-
-def _due_quarter() -> Column:
-    return F.trunc("data_vencimento", "quarter").cast("string")
-
-
-def _person_bucket() -> Column:
-    return F.pmod(F.xxhash64("id_pessoa"), _BALANCE_BUCKETS).cast("string")
