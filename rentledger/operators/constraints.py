@@ -5,12 +5,13 @@ from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from rentledger.functions.money import MONEY, RATE
-from rentledger.operators.joins import union_all
+from rentledger.operators.joins import is_small, union_all
+from rentledger.sources.literals import literal_rows
 from rentledger.sources.schema import DateOrder, Field, Table
 from rentledger.sources.scratch import materialize
 
@@ -129,66 +130,53 @@ def failing_values(rows: DataFrame, table: Table, rules: list[Rule], shown_as: s
     )
 
 
-def repeated_values(rows: DataFrame, column: str) -> DataFrame:
-    """Each non-null ``valor`` that the column holds more than once, and in how many ``linhas``."""
-    values = rows.selectExpr(f"{column} AS valor").dropna()
-    return values.groupBy("valor").agg(F.count("*").alias("linhas")).where("linhas > 1")
-
-
-def _crowded_blocks(rows: DataFrame, column: str) -> DataFrame:
-    """As ``valor``, the blocks of 64 consecutive ids that hold more rows than different ids.
-
-    There are none exactly if the ids are unique. With a bitmap per block, finding that out for
-    serial ids takes a fraction of the shuffle that counting each id would.
-    """
-    return (
-        rows.selectExpr(f"{column} >> 6 AS valor", f"1L << int({column} & 63) AS bit")
-        .groupBy("valor")
-        .agg(F.count("bit").alias("held"), F.bit_count(F.bit_or("bit")).alias("different"))
-        .where("held > different")
-    )
-
-
 def bad_keys(frames: Mapping[str, DataFrame], rules: list[KeyRule]) -> dict[KeyRule, DataFrame]:
     """For each rule that is broken, the distinct values that break it, under the field's name.
 
-    References are reduced to distinct values before any join, so a key that a third of all rows
-    refer to is shuffled once per task. Callers go back only to the tables that have faults.
+    Repeated values come with their number of ``linhas``. A first pass over all tables shuffles
+    only summaries of their keys, and only tables in which it finds a fault are read again.
     """
     signs, cited = [], defaultdict(list)
     for number, rule in enumerate(rules):
-        rows, column, tag = frames[rule.table.name], rule.field.name, F.lit(number).alias("rule")
+        rows, tag = frames[rule.table.name], F.lit(number).alias("rule")
         if rule.unique:
-            find = _crowded_blocks if rule.field.type == LongType() else repeated_values
-            signs.append(find(rows, column).select(tag, "valor"))
+            signs.append(_crowded_blocks(rows, rule.field).select(tag, "sign"))
         else:
-            cited[rule.field.parent].append(rows.select(tag, F.col(column).alias("valor")))
+            cited[rule.field.parent].append(rows.select(tag, F.col(rule.field.name).alias("sign")))
     for (parent, column), citations in cited.items():
-        known = frames[parent].selectExpr(f"{column} AS valor")
-        signs.append(union_all(citations).dropna().distinct().join(known, "valor", "left_anti"))
-    faults = materialize(union_all(s.selectExpr("rule", "string(valor) AS valor") for s in signs))
+        # Made distinct before the join, so that a key which many rows refer to is no hot key.
+        known = frames[parent].selectExpr(f"{column} AS sign")
+        signs.append(union_all(citations).dropna().distinct().join(known, "sign", "left_anti"))
+    found = materialize(union_all(s.selectExpr("rule", "string(sign) AS sign") for s in signs))
 
     broken = {}
-    for (number,) in sorted(faults.select("rule").distinct().collect()):
-        rule = rules[number]
-        if rule.unique:
-            values = materialize(repeated_values(frames[rule.table.name], rule.field.name))
-        else:
-            values = faults.where(F.col("rule") == number)
-        broken[rule] = values.select(F.col("valor").try_cast(rule.field.type)).toDF(rule.field.name)
+    for (number,) in sorted(found.select("rule").distinct().collect()):
+        table, field, unique = rule = rules[number]
+        own = found.where(F.col("rule") == number).select(F.col("sign").try_cast(field.type))
+        broken[rule] = _repeats(frames[table.name], field, own) if unique else own.toDF(field.name)
     return broken
 
 
+def repeated_keys(frames: Mapping[str, DataFrame], tables: Iterable[Table]) -> DataFrame:
+    """``tabela``, ``coluna``, ``valor`` and ``linhas`` for each key that occurs more than once."""
+    broken = bad_keys(frames, [rule for table in tables for rule in unique_rules(table)])
+    reports = [
+        keys.selectExpr(f"'{table.name}'", f"'{field.name}'", f"string({field.name})", "linhas")
+        for (table, field, _), keys in broken.items()
+    ]
+    return _findings(frames, "tabela string, coluna string, valor string, linhas bigint", reports)
+
+
 def orphans(frames: Mapping[str, DataFrame], tables: Iterable[Table]) -> DataFrame:
     """``tabela``, ``id``, ``coluna`` and ``valor`` for each reference to a missing row."""
-    rules = [rule for table in tables for rule in parent_rules(table)]
-    unknown, reports = bad_keys(frames, rules), []
-    for rule in rules:
-        rows, column = frames[rule.table.name], rule.field.name
-        rows = rows.join(unknown[rule], column, "left_semi") if rule in unknown else rows.limit(0)
-        cell = f"'{column}' AS coluna", f"string({column}) AS valor"
-        reports.append(rows.selectExpr(*row_name(rule.table), *cell))
-    return union_all(reports)
+    broken = bad_keys(frames, [rule for table in tables for rule in parent_rules(table)])
+    reports = [
+        frames[table.name]
+        .join(keys, field.name, "left_semi")
+        .selectExpr(*row_name(table), f"'{field.name}'", f"string({field.name})")
+        for (table, field, _), keys in broken.items()
+    ]
+    return _findings(frames, "tabela string, id bigint, coluna string, valor string", reports)
 
 
 def offending_rows(frames: Mapping[str, DataFrame], tables: Iterable[Table]) -> DataFrame:
@@ -209,13 +197,42 @@ def offending_rows(frames: Mapping[str, DataFrame], tables: Iterable[Table]) ->
         rows, rules = frames[table.name], row_rules(table)
         for number, (rule, keys) in enumerate(faults.items()):
             if rule.table == table:
-                rows = rows.join(keys.withColumn(f"_{number}", F.lit(True)), keys.columns, "left")
-                rules.append(Rule(rule.field.name, f"_{number}", rule.reason))
+                column, flag = rule.field.name, f"_broken{number}"
+                rows = rows.join(keys.select(column, F.lit(True).alias(flag)), column, "left")
+                rules.append(Rule(column, flag, rule.reason))
         offenders = with_reason(rows.where(_any_broken(rules)), rules)
         whole_row = f"to_json(struct({', '.join(table.columns)})) AS linha"
         reports.append(offenders.selectExpr(*row_name(table), REASON, whole_row))
     return union_all(reports)
 
 
+def _block_and_bit(field: Field) -> tuple[Column, Column]:
+    """A value's place in a bitmap: 64 consecutive ids share a block, and a text has its own."""
+    if field.type == LongType():
+        return F.expr(f"{field.name} >> 6"), F.expr(f"1L << int({field.name} & 63)")
+    return F.col(field.name), F.lit(1)
+
+
+def _crowded_blocks(rows: DataFrame, field: Field) -> DataFrame:
+    """As ``sign``, the blocks with more rows than bits. Serial ids make for few blocks."""
+    block, bit = _block_and_bit(field)
+    crowded = F.count(field.name) > F.bit_count(F.bit_or(bit))
+    return rows.groupBy(block.alias("sign")).agg(crowded.alias("crowded")).where("crowded")
+
+
+def _repeats(rows: DataFrame, field: Field, blocks: DataFrame) -> DataFrame:
+    """Count each value; if the crowded blocks are few, only the values in those."""
+    if is_small(blocks):
+        rows = rows.join(F.broadcast(blocks), _block_and_bit(field)[0] == blocks.sign, "left_semi")
+    counted = rows.groupBy(field.name).agg(F.count(field.name).alias("linhas"))
+    return counted.where("linhas > 1")
+
+
+def _findings(frames: Mapping[str, DataFrame], schema: str, reports: list[DataFrame]) -> DataFrame:
+    """The reports' rows under the schema's names, also when there are no reports."""
+    nothing = literal_rows(next(iter(frames.values())).sparkSession, [], schema)
+    return union_all([nothing, *(report.toDF(*nothing.columns) for report in reports)])
+
+
 def _any_broken(rules: list[Rule]) -> str:
     return " OR ".join(f"({rule.broken})" for rule in rules)

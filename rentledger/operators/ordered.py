@@ -86,12 +86,9 @@ def with_running(
     keyed = rows.withColumn(_KEY, F.struct(group, *ordering))
 
     cuts = _cuts_in_large_groups(keyed)
-    if cuts:
-        large = F.expr(f"{_KEY}.group IN ({', '.join(sorted({f'{c.group}L' for c in cuts}))})")
-        part = F.when(large, _cuts_passed(keyed, cuts)).otherwise(0)
-    else:
-        large, part = F.lit(False), F.lit(0)
-    return _over_slices(keyed.withColumn(_SLICE, part), large, outputs, order_by, partition_by)
+    large_groups = ", ".join(sorted({f"{cut.group}L" for cut in cuts}))
+    is_cut = F.expr(f"{_KEY}.group IN ({large_groups})") if cuts else F.lit(False)
+    return _over_slices(_with_slice(keyed, cuts), is_cut, outputs, order_by, partition_by)
 
 
 def with_position_by_draw(
@@ -125,16 +122,20 @@ def _cuts_in_large_groups(keyed: DataFrame) -> list[Row]:
     return [cut for cut in cuts if held[cut.group] > 1]
 
 
-def _cuts_passed(keyed: DataFrame, cuts: list[Row]) -> Column:
-    """How many cuts lie at or before the row's key, by binary search."""
+def _with_slice(keyed: DataFrame, cuts: list[Row]) -> DataFrame:
+    """Add how many cuts lie at or before the row's key.
+
+    The binary search is unrolled into one projection per step, which Spark compiles. A loop in a
+    higher-order function would be interpreted, and ten times slower.
+    """
     text = F.lit(f"[{','.join(cut.json for cut in cuts)}]")
     bounds = F.from_json(text, ArrayType(keyed.schema[_KEY].dataType), _EXACT_TIMES)
-    steps = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
-
-    def advance(at: Column, step: Column) -> Column:
-        return F.when(F.get(bounds, at + step - 1) <= F.col(_KEY), at + step).otherwise(at)
-
-    return F.aggregate(steps, F.lit(0), advance)
+    sliced, passed = keyed.withColumn(_SLICE, F.lit(0)), F.col(_SLICE)
+    for bit in reversed(range(len(cuts).bit_length())):
+        further = passed + (1 << bit)
+        reached = F.try_element_at(bounds, further) <= F.col(_KEY)
+        sliced = sliced.withColumn(_SLICE, F.when(reached, further).otherwise(passed))
+    return sliced
 
 
 def _over_slices(

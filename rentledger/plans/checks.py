@@ -19,22 +19,12 @@ def check_unique(spark: SparkSession, source: Source) -> DataFrame:
     ``conta_receber_ampliada`` stands for the receivables together with the insertions that wait
     in the change feed, and so shows the ids that would collide.
     """
-    erp = Erp(spark, source)
-    columns = [
-        (table.name, rule.field.name, rows)
-        for table, rows in zip(ALL_TABLES, erp.read(*ALL_TABLES), strict=True)
-        for rule in constraints.unique_rules(table)
-    ]
-    insertions = erp[CHANGES].where(F.col("operacao") == "inclusao")
+    frames = _all_tables(Erp(spark, source))
+    insertions = frames[CHANGES.name].where(F.col("operacao") == "inclusao")
     incoming = without_copies(insertions.select("id_movimento", "id_titulo")).select("id_titulo")
-    extended = erp[RECEIVABLES].select("id_titulo").union(incoming)
-    columns.append(("conta_receber_ampliada", "id_titulo", extended))
-    return union_all(
-        constraints.repeated_values(rows, column).selectExpr(
-            f"'{name}' AS tabela", f"'{column}' AS coluna", "string(valor) AS valor", "linhas"
-        )
-        for name, column, rows in columns
-    )
+    extended = Table("conta_receber_ampliada", RECEIVABLES.fields[:1])
+    frames[extended.name] = frames[RECEIVABLES.name].select("id_titulo").union(incoming)
+    return constraints.repeated_keys(frames, [*ALL_TABLES, extended])
 
 
 def check_not_null(spark: SparkSession, source: Source) -> DataFrame:
@@ -65,9 +55,11 @@ def check_date_order(spark: SparkSession, source: Source) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Find references to people, properties, leases and accounts that do not exist."""
-    names = (table.name for table in ALL_TABLES)
-    frames = dict(zip(names, Erp(spark, source).read(*ALL_TABLES), strict=True))
-    return without_copies(constraints.orphans(frames, ALL_TABLES))
+    return without_copies(constraints.orphans(_all_tables(Erp(spark, source)), ALL_TABLES))
+
+
+def _all_tables(erp: Erp) -> dict[str, DataFrame]:
+    return {table.name: rows for table, rows in zip(ALL_TABLES, erp.read(*ALL_TABLES), strict=True)}
 
 
 def _failing_values(
