@@ -82,7 +82,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., Any]) -> N
         elif name == "strict":
             command.set_defaults(strict=True)
         elif name == "pace":
-            add("--files-per-delivery", type=int, help="take in at most this many files at a time")
+            add("--files-per-delivery", type=int, default=Pace.files_per_delivery)
             add("--every", help="keep running, and look for files at this interval: '1 minute'")
         elif name == "cutoffs":
             add("--cutoffs", type=datetime.fromisoformat, nargs="+", default=[None])

@@ -16,6 +16,7 @@ from rentledger.operators.ledger import statement_of
 from rentledger.period import OPEN_YEAR, Period
 from rentledger.plans import lifecycle
 from rentledger.plans.billing import post_receivables
+from rentledger.plans.journal import start_from_source
 from rentledger.plans.payables import admit_costs, post_costs, post_taxes
 from rentledger.plans.steps import define_views, publish_if_valid
 from rentledger.session import in_parallel
@@ -85,12 +86,11 @@ def run_business_year(
     """
     erp, store = Erp(spark, source), Store(spark, target)
     erp.read(PROPOSALS, NOTICES, COSTS, PEOPLE, PROPERTIES, LEASES, RENEWALS, SALES, ACCOUNTS)
-    written = (PROPERTIES, LEASES, SALES, *BOOKS)
-    for table in written:
-        store.forget(table.name)
-
     leases, sales = _enter_deals(erp, store)
+
     no_titles = {table: literal_rows(spark, [], table.schema) for table in (RECEIVABLES, PAYABLES)}
+    for table in no_titles:
+        store.forget(table.name)
     business = erp.replacing({LEASES: leases, SALES: sales, **no_titles})
     in_parallel(
         spark,
@@ -100,6 +100,7 @@ def run_business_year(
     )
 
     statement = _statement(store, erp[ACCOUNTS])
+    written = (PROPERTIES, LEASES, SALES, *BOOKS)
     frames = {table.name: store.read(table.name) for table in written} | {PEOPLE.name: erp[PEOPLE]}
     if publish_if_valid(store, frames, written, strict):
         define_views(store, database, written)
@@ -113,6 +114,7 @@ def _enter_deals(erp: Erp, store: Store) -> tuple[DataFrame, DataFrame]:
         lambda: lifecycle.admit_proposals(erp, store),
         lambda: lifecycle.admit_notices(erp, store),
     )
+    start_from_source(erp, store, SALES)
     leases, _ = in_parallel(
         erp.spark,
         lambda: lifecycle.write_lease_snapshot(erp, store, proposals, notices),

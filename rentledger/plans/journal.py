@@ -89,12 +89,17 @@ class Journal:
         return store.read(self._name, [label])
 
 
+def start_from_source(erp: Erp, store: Store, table: Table) -> None:
+    """Drop the target's version of a table, and its journal, unless the source is that version."""
+    if not erp.comes_from(table, store):
+        store.forget(table.name)
+        store.forget(journal_of(table))
+
+
 def write_snapshot(erp: Erp, store: Store, table: Table, rows: DataFrame) -> DataFrame:
     """Make ``rows``, the next state of the source's table, the target's; returns them as written.
 
-    Unless the source's table is the target's own, rows appended earlier are gone now, and the
-    journal must not go on claiming that they were entered.
+    The journal is kept only if the rows that it lists are part of that state.
     """
-    if not erp.comes_from(table, store):
-        store.forget(journal_of(table))
+    start_from_source(erp, store, table)
     return store.replace(table.name, rows)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from rentledger.functions.dates import within
 from rentledger.functions.draws import DEFAULT_SEED
 from rentledger.operators import portfolio
-from rentledger.operators.inserts import apply_defaults, assign_ids, last_id
 from rentledger.operators.screening import screen_notices, screen_proposals, without_copies
 from rentledger.period import OPEN_YEAR, Period
 from rentledger.plans.journal import Journal, write_snapshot
@@ -178,17 +177,16 @@ def append_sales(erp: Erp, store: Store, proposals: DataFrame) -> DataFrame:
 def write_lease_snapshot(
     erp: Erp, store: Store, proposals: DataFrame, notices: DataFrame
 ) -> DataFrame:
-    """Write the stored leases, renewed and then cancelled, together with the requested ones.
+    """Write the stored leases, renewed and then cancelled, and append the requested ones.
 
     Renewals and notices were made out for stored leases. A stray one whose lease id happens to be
-    handed out now must not touch the new lease, so they are applied before the union.
+    handed out now must not touch the new lease, so they are applied first.
     """
-    leases, renewals = erp.read(LEASES, RENEWALS)
-    current = portfolio.cancel(portfolio.renew(leases, renewals), notices).select(LEASES.columns)
-    key = ["id_proposta"]
-    requested = assign_ids(portfolio.leases_from(proposals), LEASES, last_id(leases, LEASES), key)
-    opened = apply_defaults(requested, LEASES, keep=key)
-    return write_snapshot(erp, store, LEASES, opened.unionByName(current, allowMissingColumns=True))
+    current = portfolio.cancel(portfolio.renew(*erp.read(LEASES, RENEWALS)), notices)
+    no_proposal = F.lit(None).cast("long").alias("id_proposta")
+    write_snapshot(erp, store, LEASES, current.select(*LEASES.columns, no_proposal))
+    Journal(store, LEASES, ["id_proposta"]).enter(portfolio.leases_from(proposals))
+    return store.read(LEASES.name)
 
 
 def write_property_snapshot(

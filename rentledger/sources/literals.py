@@ -14,9 +14,10 @@ def literal_rows(
 ) -> DataFrame:
     """The rows as a constant in the plan.
 
-    Unlike ``createDataFrame``, this starts no Python workers, and Spark knows that it is small.
+    Unlike ``createDataFrame``, this starts no Python workers, and Spark knows how few rows it has.
     """
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    text = json.dumps([dict(zip(schema.names, row, strict=True)) for row in rows], default=str)
-    constant = F.from_json(F.lit(text), ArrayType(schema), {"mode": "FAILFAST"})
-    return spark.range(1, numPartitions=1).select(F.inline(constant))
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    text = F.lit(json.dumps(records, default=str))
+    constant = F.from_json(text, ArrayType(schema), {"mode": "FAILFAST"})
+    return spark.range(1, numPartitions=1).select(F.inline(constant)).limit(len(records))

@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from rentledger.errors import PublishError, SourceError
 from rentledger.sources import catalog, scratch
 from rentledger.sources.files import Location
+from rentledger.sources.literals import literal_rows
 
 _log = logging.getLogger(__name__)
 
@@ -163,6 +164,8 @@ class Store:
         self._entry(table)["segments"].update(paths)
 
     def _scan(self, schema: StructType, paths: list[str]) -> DataFrame:
+        if not paths:
+            return literal_rows(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
     def _write_by_label(self, table: str, labelled: DataFrame) -> dict[str, str]:

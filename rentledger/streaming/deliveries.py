@@ -22,22 +22,20 @@ class Pace:
     """How a stream takes in its files.
 
     Attributes:
-        files_per_delivery: the most files of one table that a delivery takes; all if not set.
+        files_per_delivery: the most files of one table that a delivery takes.
         every: an interval such as ``"1 minute"`` at which to keep looking for files until the
             query is stopped. If not set, the job ends when it has caught up.
     """
 
-    files_per_delivery: int | None = None
+    files_per_delivery: int = 1000
     every: str | None = None
 
     def read(self, erp: Erp, table: Table) -> DataFrame:
         """The table's files as a stream with its declared schema."""
-        reader = erp.spark.readStream.schema(table.schema)
-        if self.files_per_delivery:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_delivery)
+        reader = erp.spark.readStream.option("maxFilesPerTrigger", self.files_per_delivery)
         folder, _, name = erp.files(table).rpartition("/")
         # Written as a pattern, the path may name a single file as well as a folder.
-        return reader.parquet(f"{folder}/{{{name}}}")
+        return reader.schema(table.schema).parquet(f"{folder}/{{{name}}}")
 
     def applied_to(self, writer: DataStreamWriter) -> DataStreamWriter:
         """The writer with the trigger that this pace asks for."""

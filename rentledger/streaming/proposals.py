@@ -11,7 +11,7 @@ from rentledger.streaming.deliveries import CATCH_UP, Pace, publish_deliveries
 
 SEEN = "propostas_recebidas"
 ALERTS = "propostas_concorrentes"
-RIVALRY_HOURS = 168
+RIVALRY_DAYS = 7
 
 
 def stream_competing_proposals(
@@ -24,12 +24,12 @@ def stream_competing_proposals(
     its own. Returns all alerts.
     """
     store = Store(spark, target)
-    hours = F.expr("timestampdiff(HOUR, TIMESTAMP_NTZ '0001-01-01 00:00:00', recebido_em)")
+    day = F.unix_date(F.col("recebido_em").cast("date"))
     proposals = (
         pace.read(Erp(spark, source), PROPOSALS)
         .where(F.col("negocio").isin(*DEAL_KINDS) & F.col("id_imovel").isNotNull())
         .select("id_proposta", "negocio", "id_cliente", "id_imovel", "recebido_em")
-        .withColumn("semana", F.floor(hours / RIVALRY_HOURS))
+        .withColumn("semana", F.floor(day / RIVALRY_DAYS))
     )
 
     def alert(delivered: DataFrame, label: str) -> None:
@@ -62,7 +62,7 @@ def rivals(renting: DataFrame, buying: DataFrame) -> DataFrame:
     same_client = F.col("rent.id_cliente") == F.col("buy.id_cliente")
     return (
         requests.join(deals, ["id_imovel", "semana"])
-        .where(F.greatest(*times) <= F.least(*times) + F.expr(f"INTERVAL {RIVALRY_HOURS} HOURS"))
+        .where(F.greatest(*times) <= F.least(*times) + F.expr(f"INTERVAL {RIVALRY_DAYS} DAYS"))
         .select(
             F.col("rent.id_proposta").alias("id_locacao"),
             F.col("buy.id_proposta").alias("id_compra"),

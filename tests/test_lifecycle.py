@@ -59,6 +59,13 @@ def test_the_lifecycle_publishes_both_snapshots_and_says_what_it_refused(spark,
     ]
 
 
+def test_the_lifecycle_does_not_open_a_request_twice_on_its_own_output(spark, erp, target):
+    source = erp(contrato_locacao=[{"status": "cancelado"}], proposta=[{}])
+    for _ in range(2):
+        leases = lifecycle.run_lease_lifecycle(spark, [target, source], target)
+    assert shown(leases, "id_contrato") == ["1", "2"]
+
+
 def test_a_later_run_opens_only_the_new_requests(spark, erp, target):
     stored = [{"id_contrato": 2**33}]
     first, second = {"id_proposta": 9}, {"id_proposta": 4}
