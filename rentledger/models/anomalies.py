@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from rentledger.functions.money import or_zero
 from rentledger.functions.text import normal_name
 from rentledger.operators.accounts import classify_titles
-from rentledger.operators.joins import broadcast_if_small
+from rentledger.operators.joins import broadcast_if_small, look_up
 from rentledger.operators.ledger import all_titles, is_receivable
 from rentledger.session import in_parallel
 from rentledger.sources.erp import Erp, Source
 from rentledger.sources.scratch import materialize
 from rentledger.sources.tables import BOOKS, TITLE_ORIGINS
 
+_SHOWN = ("origem_sistema", "id_titulo", "data_emissao", "valor")
 _TRAITS = ("size", "route", "day", "term", "delay")
 _UNPAID_BIN = 99
 # Assumed of every counterparty besides what its own titles show: amounts vary by about a quarter.
@@ -33,13 +34,17 @@ def ledger_anomaly_scores(spark: SparkSession, source: Source) -> DataFrame:
     The first three come from histograms per account (Goldstein and Dengel, 2012).
     """
     receivables, payables, accounts = Erp(spark, source).read(*BOOKS)
-    titles = all_titles(receivables, payables).withColumns(_traits())
     person = F.when(F.col("id_pessoa").isNotNull(), F.xxhash64("id_pessoa"))
     party = F.when(is_receivable(), person).otherwise(F.xxhash64(normal_name("fornecedor")))
-    entries = titles.withColumn("party", party)
-    rarity, habits = in_parallel(spark, lambda: _rarity(titles), lambda: _habits(entries))
+    entries = materialize(
+        all_titles(receivables, payables)
+        .withColumns({"party": party, **_traits()})
+        .select(*_SHOWN, "id_conta", "party", "log_amount", *_TRAITS)
+    )
+    rarity, habits = in_parallel(spark, lambda: _rarity(entries), lambda: _habits(entries))
 
-    scored = classify_titles(entries.join(habits, ["party", "id_conta"], "left"), accounts)
+    scored = look_up(entries, habits, ["party", "id_conta"], "left", salt="id_titulo")
+    scored = classify_titles(scored, accounts)
     rarity = broadcast_if_small(rarity)
     for number, trait in enumerate(_TRAITS):
         bins = rarity.where(F.col("trait") == number)

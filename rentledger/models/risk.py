@@ -11,7 +11,7 @@ from rentledger.functions.draws import DEFAULT_SEED
 from rentledger.functions.money import or_zero, ratio, total
 from rentledger.models.linear import as_vectors, fit_probability, one_hot
 from rentledger.operators.accounts import RENT_FEE_CODE, on_account
-from rentledger.operators.joins import join_summary
+from rentledger.operators.joins import look_up
 from rentledger.operators.ledger import is_not_cancelled, is_unpaid_on
 from rentledger.period import LAST_CLOSED_YEAR, Period
 from rentledger.sources.erp import Erp, Source
@@ -67,7 +67,8 @@ def late_payment_model(
     chance = fit_probability(cases, features, ratio("late", "fees"), F.col("fees"))
 
     records = months.groupBy("id_pessoa").agg(*(s.alias(name) for name, s in record.items()))
-    scored = join_summary(fees.where(within("data_emissao", period)), records, "id_pessoa", "left")
+    current = fees.where(within("data_emissao", period))
+    scored = look_up(current, records, "id_pessoa", "left", salt="id_titulo")
     return scored.select("id_titulo", "atrasado", chance.alias("probabilidade"))
 
 
@@ -81,7 +82,7 @@ def lease_cancellation_model(
     """
     leases, properties = Erp(spark, source).read(LEASES, PROPERTIES)
     listings = properties.selectExpr("id_imovel", "tipo", "valor_aluguel AS list_rent")
-    signed = leases.join(listings, "id_imovel", "left")
+    signed = look_up(leases, listings, "id_imovel", "left", salt="id_contrato")
     cancelled = F.col("status").eqNullSafe("cancelado")
     fee_rate = or_zero("taxa_administracao")
     features = [

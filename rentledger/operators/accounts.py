@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentledger.errors import AccountError
-from rentledger.operators.joins import broadcast_if_small
+from rentledger.operators.joins import broadcast_or_look_up
 from rentledger.sources.literals import literal_rows
 from rentledger.sources.tables import ACCOUNTS
 
@@ -58,7 +58,7 @@ def resolve_accounts(accounts: DataFrame, *codes: str) -> list[int]:
 
 def classify_titles(titles: DataFrame, accounts: DataFrame) -> DataFrame:
     """Add each title's account code, description, type and category; unknown accounts drop out."""
-    return titles.join(broadcast_if_small(accounts), "id_conta")
+    return broadcast_or_look_up(titles, accounts, "id_conta", salt="id_titulo")
 
 
 def on_account(titles: DataFrame, accounts: DataFrame, code: str) -> DataFrame:
@@ -76,5 +76,5 @@ def _on_accounts(titles: DataFrame, accounts: DataFrame, wanted: Column) -> Data
     chosen = accounts.where(wanted).select("id_conta")
     listed = chosen.take(MAX_LISTED_ACCOUNTS + 1)
     if len(listed) > MAX_LISTED_ACCOUNTS:
-        return titles.join(chosen, "id_conta", "left_semi")
+        return broadcast_or_look_up(titles, chosen, "id_conta", "left_semi", salt="id_titulo")
     return titles.where(F.col("id_conta").isin([row.id_conta for row in listed]))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from rentledger.functions.money import MONEY, RATE
-from rentledger.operators.joins import is_small, union_all
+from rentledger.operators.joins import broadcast_or_look_up, is_small, union_all
 from rentledger.sources.literals import literal_rows
 from rentledger.sources.schema import DateOrder, Field, Table
 from rentledger.sources.scratch import materialize
@@ -170,12 +170,11 @@ def repeated_keys(frames: Mapping[str, DataFrame], tables: Iterable[Table]) -> D
 def orphans(frames: Mapping[str, DataFrame], tables: Iterable[Table]) -> DataFrame:
     """``tabela``, ``id``, ``coluna`` and ``valor`` for each reference to a missing row."""
     broken = bad_keys(frames, [rule for table in tables for rule in parent_rules(table)])
-    reports = [
-        frames[table.name]
-        .join(keys, field.name, "left_semi")
-        .selectExpr(*row_name(table), f"'{field.name}'", f"string({field.name})")
-        for (table, field, _), keys in broken.items()
-    ]
+    reports = []
+    for (table, field, _), keys in broken.items():
+        rows, column = frames[table.name], field.name
+        rows = broadcast_or_look_up(rows, keys, column, "left_semi", salt=table.key)
+        reports.append(rows.selectExpr(*row_name(table), f"'{column}'", f"string({column})"))
     return _findings(frames, "tabela string, id bigint, coluna string, valor string", reports)
 
 
@@ -198,7 +197,8 @@ def offending_rows(frames: Mapping[str, DataFrame], tables: Iterable[Table]) ->
         for number, (rule, keys) in enumerate(faults.items()):
             if rule.table == table:
                 column, flag = rule.field.name, f"_broken{number}"
-                rows = rows.join(keys.select(column, F.lit(True).alias(flag)), column, "left")
+                flags = keys.selectExpr(column, f"true AS {flag}")
+                rows = broadcast_or_look_up(rows, flags, column, "left", salt=table.columns)
                 rules.append(Rule(column, flag, rule.reason))
         offenders = with_reason(rows.where(_any_broken(rules)), rules)
         whole_row = f"to_json(struct({', '.join(table.columns)})) AS linha"

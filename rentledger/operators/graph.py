@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentledger.operators.joins import join_summary
+from rentledger.operators.joins import hot_keys, look_up
 from rentledger.sources.literals import literal_rows
 from rentledger.sources.scratch import materialize
 
@@ -20,29 +20,24 @@ def connected_components(links: DataFrame, remainder: int = _REMAINDER) -> DataF
 
     In each pass every node joins the neighbour with the lowest draw, and the graph shrinks to the
     links between those leaders. It loses a fixed share of its nodes per pass in expectation, so
-    the number of passes is logarithmic even for one long chain. Choosing a leader is an aggregate
-    that combines before the shuffle, so a node with millions of links is no burden. The last few
-    links would take many passes with almost no work each, and are merged in memory instead.
+    the number of passes is logarithmic even for one long chain. The last ``remainder`` links would
+    take many passes with almost no work each, and are merged in memory instead.
     """
     links = _distinct_links(links)
     passes = []
     while not passes or not links.offset(remainder).isEmpty():
-        leaders = _leaders(links, salt=len(passes))
-        for end in ("a", "b"):
-            links = links.join(leaders.toDF(end, f"leader_{end}"), end)
-        links = _distinct_links(links.select("leader_a", "leader_b").toDF("a", "b"))
-        passes.append(leaders)
+        passes.append(_leaders(links, seed=len(passes)))
+        links = _between_leaders(links, passes[-1])
 
     labels = _merge_remainder(links)
     for leaders in reversed(passes):
-        labels = leaders.join(labels.toDF("leader", "component"), "leader", "left").select(
-            "node", F.coalesce("component", "leader").alias("component")
-        )
+        labelled = look_up(leaders, labels.toDF("leader", "label"), "leader", "left", salt="node")
+        labels = labelled.select("node", F.coalesce("label", "leader").alias("component"))
     return labels
 
 
 def with_component(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
-    """Add ``component`` to rows that each name a node; a node without links is its own."""
+    """Add ``component`` to rows that each name another node; one without links is its own."""
     labelled = rows.join(connected_components(links).toDF(node, "component"), node, "left")
     return materialize(labelled.withColumn("component", F.coalesce("component", node)))
 
@@ -50,7 +45,8 @@ def with_component(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
 def links_within_groups(rows: DataFrame, node: str, group: Sequence[str]) -> DataFrame:
     """Edges that connect the nodes of each group: from its first to every other, not all pairs."""
     firsts = rows.groupBy(*group).agg(F.min(node).alias("a"), F.max(node).alias("last"))
-    return join_summary(rows, firsts.where("a < last"), group).select("a", F.col(node).alias("b"))
+    linked = look_up(rows, firsts.where("a < last"), group, salt=node)
+    return linked.select("a", F.col(node).alias("b"))
 
 
 def _distinct_links(links: DataFrame) -> DataFrame:
@@ -58,15 +54,23 @@ def _distinct_links(links: DataFrame) -> DataFrame:
     return materialize(ordered.distinct())
 
 
-def _leaders(links: DataFrame, salt: int) -> DataFrame:
-    lower = F.when(F.xxhash64(F.lit(salt), "a") < F.xxhash64(F.lit(salt), "b"), F.col("a"))
+def _leaders(links: DataFrame, seed: int) -> DataFrame:
+    """Each link offers its end with the lower draw to both ends; a node takes its best offer."""
+    lower = F.when(F.xxhash64(F.lit(seed), "a") < F.xxhash64(F.lit(seed), "b"), F.col("a"))
     offers = links.select(
         F.explode(F.array("a", "b")).alias("node"), lower.otherwise(F.col("b")).alias("offer")
     )
-    best = F.min_by("offer", F.xxhash64(F.lit(salt), "offer"))
+    best = F.min_by("offer", F.xxhash64(F.lit(seed), "offer"))
     return materialize(offers.groupBy("node").agg(best.alias("leader")))
 
 
+def _between_leaders(links: DataFrame, leaders: DataFrame) -> DataFrame:
+    hubs = hot_keys(links, "a", "b")
+    for end in ("a", "b"):
+        links = look_up(links, leaders.toDF(end, f"leader_{end}"), end, salt=["a", "b"], hot=hubs)
+    return _distinct_links(links.select("leader_a", "leader_b").toDF("a", "b"))
+
+
 def _merge_remainder(links: DataFrame) -> DataFrame:
     parent = {}
 

@@ -1,12 +1,19 @@
 """Joins and unions that stay safe when a table grows or one key holds much of it."""
 
-from collections.abc import Iterable, Sequence
+import math
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rentledger.operators.ordered import slice_count
+
 MAX_BROADCAST_ROWS = 50_000
+_MAX_HOT_KEYS = 50
+_SALT = "_salt"
+
+Key = str | Sequence[str]
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -19,18 +26,64 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if is_small(rows) else rows
 
 
-def join_summary(
-    rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "inner"
+def hot_keys(rows: DataFrame, *keys: Key) -> dict[int, int]:
+    """The hash of each value of these keys that would overload a task, and its number of lanes.
+
+    One pass with a frequent-items sketch finds them. It decides only how work is shared, so an
+    estimate is enough. Milder skew is left to adaptive execution.
+    """
+    sketches = [f"approx_top_k({_hash(_columns(key))}, {_MAX_HOT_KEYS}, 2000)" for key in keys]
+    total, *frequent = rows.selectExpr("count(*)", *sketches).first()
+    lane_size = max(total / slice_count(rows.sparkSession), 1)
+    counts = sorted((count, value) for values in frequent for value, count in values)
+    return {value: math.ceil(count / lane_size) for count, value in counts if count > 2 * lane_size}
+
+
+def look_up(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Key,
+    how: str = "inner",
+    *,
+    salt: Key,
+    hot: Mapping[int, int] | None = None,
 ) -> DataFrame:
-    """Join rows to an aggregate of their own groups, however large one group is.
+    """Join rows to a table that has each key once, however many of the rows share a key.
 
-    Adaptive execution splits a hot key over many tasks only if both sides of the join come
-    straight from a shuffle. An aggregate is already partitioned on its key and would get none,
-    so it is scattered first.
+    The rows of a hot key are dealt into lanes by a hash of their ``salt`` columns, and the table's
+    row is repeated for each lane. ``rows`` is read once more to find those keys, unless ``hot``
+    has them already.
     """
-    return rows.join(summary.hint("rebalance"), [on] if isinstance(on, str) else list(on), how)
+    on = _columns(on)
+    hot = hot_keys(rows, on) if hot is None else hot
+    if not hot:
+        return rows.join(table, on, how)
+
+    key = _hash(f"CAST({name} AS {rows.schema[name].dataType.simpleString()})" for name in on)
+    entries = ", ".join(f"{value}L, {count}L" for value, count in hot.items())
+    lanes = f"coalesce(try_element_at(map({entries}), {key}), 1)"
+    dealt = rows.withColumn(_SALT, F.expr(f"pmod({_hash(_columns(salt))}, {lanes})"))
+    repeated = table.withColumn(_SALT, F.expr(f"explode(sequence(0L, {lanes} - 1))"))
+    return dealt.join(repeated, [*on, _SALT], how).drop(_SALT)
+
+
+def broadcast_or_look_up(
+    rows: DataFrame, table: DataFrame, on: Key, how: str = "inner", *, salt: Key
+) -> DataFrame:
+    """:func:`look_up` for a table that is cheap to count and mostly small enough to broadcast."""
+    if is_small(table):
+        return rows.join(F.broadcast(table), _columns(on), how)
+    return look_up(rows, table, on, how, salt=salt)
 
 
 def union_all(parts: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
     """All rows of all parts, matched by column name; ``fill_missing`` allows absent columns."""
     return reduce(lambda left, right: left.unionByName(right, fill_missing), parts)
+
+
+def _columns(key: Key) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
+
+def _hash(expressions: Iterable[str]) -> str:
+    return f"xxhash64({', '.join(expressions)})"

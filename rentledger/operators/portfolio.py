@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rentledger.functions.dates import month_number, month_start, within
 from rentledger.functions.draws import below, draw
+from rentledger.operators.joins import look_up
 from rentledger.operators.months import each_month_between
 from rentledger.operators.sampling import sample_n_per_group
 from rentledger.period import Period
@@ -154,7 +155,8 @@ def purge_ended(
 ) -> tuple[DataFrame, DataFrame]:
     """Both tables without the leases that were over before a day, and without their renewals."""
     over = F.col("status").isin("encerrado", "cancelado") & (F.col("data_fim") < before)
-    kept_renewals = renewals.join(leases.where(over), "id_contrato", "left_anti")
+    purged = leases.where(over).select("id_contrato")
+    kept_renewals = look_up(renewals, purged, "id_contrato", "left_anti", salt="id_renovacao")
     return leases.where(~over.eqNullSafe(True)), kept_renewals.select(renewals.columns)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentledger.functions.draws import distinct_below
+from rentledger.operators.joins import MAX_BROADCAST_ROWS
 from rentledger.operators.ordered import position, with_position_by_draw, with_running
 
 _BAND_BITS = 10
@@ -56,7 +57,10 @@ def draw_from_pool(
     plus members rather than with their product.
     """
     seated = with_position_by_draw(pool, "_seat", F.xxhash64(pool_key), [pool_key])
-    seats = distinct_below(drawn, picks, max(pool.count(), 1))
+    size = pool.count()
+    if size <= MAX_BROADCAST_ROWS:
+        seated = F.broadcast(seated)
+    seats = distinct_below(drawn, picks, max(size, 1))
     return (
         rows.select("*", F.posexplode(seats).alias("ordem", "_seat"))
         .withColumns({"ordem": F.col("ordem") + 1, "_seat": F.col("_seat") + 1})

@@ -1,8 +1,7 @@
 """Which feed messages may enter the ERP.
 
-Each function keeps every message and adds ``motivo_recusa``: null for one that is accepted, and
-otherwise all that is wrong with it. Lookups are plain joins to the ERP's unique keys, which
-adaptive execution splits when one client or property is in a great many messages.
+Each screen returns every message once, with ``motivo_recusa`` added: null for a message that is
+accepted, and otherwise all that is wrong with it.
 """
 
 from pyspark.sql import DataFrame
@@ -16,9 +15,16 @@ from rentledger.operators.constraints import (
     value_rules,
     with_reason,
 )
-from rentledger.operators.joins import broadcast_if_small
+from rentledger.operators.joins import hot_keys, look_up
 from rentledger.sources.schema import DateOrder
-from rentledger.sources.tables import CHANGES, COSTS, NOTICES, PROPOSALS, RECEIVABLES
+from rentledger.sources.tables import (
+    CHANGES,
+    COSTS,
+    NOTICES,
+    PROPOSALS,
+    RECEIVABLES,
+    UNLESS_DELETED,
+)
 
 # The property statuses in which each kind of deal can be made.
 OPEN_TO = {"locacao": ("disponivel",), "venda": ("disponivel", "alugado")}
@@ -33,71 +39,68 @@ def without_copies(feed: DataFrame) -> DataFrame:
 
 def screen_proposals(proposals: DataFrame, people: DataFrame, properties: DataFrame) -> DataFrame:
     """Judge lease requests and sale deals, and add the property's list rent and price."""
-    listings = properties.select("id_imovel", "status", "valor_aluguel", "valor_venda")
-    rows, rules = _look_up(proposals, id_cliente=people, id_consultor=people)
-    rules += [
-        *value_rules(PROPOSALS),
-        date_rule(PROPOSALS.date_order).only_if("negocio = 'locacao'"),
-        _unknown("id_imovel", "status"),
-    ]
+    prices = "valor_aluguel", "valor_venda"
+    rows, unknown = _join_parents(
+        proposals,
+        id_cliente=people.select("id_pessoa"),
+        id_consultor=people.select("id_pessoa"),
+        id_imovel=properties.select("id_imovel", "status", *prices),
+    )
+    lease_ends_later = date_rule(PROPOSALS.date_order).only_if("negocio = 'locacao'")
+    rules = [*value_rules(PROPOSALS), lease_ends_later, *unknown]
     for deal, statuses in OPEN_TO.items():
         closed = f"negocio = '{deal}' AND status NOT IN ({', '.join(map(repr, statuses))})"
         rules.append(Rule("id_imovel", closed, f"the property is not open to {deal}"))
-    judged = with_reason(rows.join(listings, "id_imovel", "left"), rules)
-    return judged.select(*proposals.columns, "valor_aluguel", "valor_venda", REASON)
+    return with_reason(rows, rules).select(*proposals.columns, *prices, REASON)
 
 
 def screen_notices(notices: DataFrame, leases: DataFrame) -> DataFrame:
     """Judge cancellation notices: the lease must exist and have started before the notice date."""
-    rows = notices.join(leases.select("id_contrato", "data_inicio"), "id_contrato", "left")
-    rules = [
-        *value_rules(NOTICES),
-        _unknown("id_contrato", "data_inicio"),
-        date_rule(NOTICE_AFTER_START),
-    ]
+    rows, unknown = _join_parents(notices, id_contrato=leases.select("id_contrato", "data_inicio"))
+    rules = [*value_rules(NOTICES), *unknown, date_rule(NOTICE_AFTER_START)]
     return with_reason(rows, rules).select(*notices.columns, REASON)
 
 
 def screen_costs(costs: DataFrame, accounts: DataFrame) -> DataFrame:
     """Judge reported costs, and add the ``id_conta`` that their account code stands for."""
-    chart = broadcast_if_small(accounts.select("codigo", "id_conta", "tipo"))
+    rows, unknown = _join_parents(costs, codigo=accounts.select("codigo", "id_conta", "tipo"))
     negative_term = Rule("dias_vencimento", "dias_vencimento < 0", "dias_vencimento is negative")
     rules = [
         *value_rules(COSTS),
-        _unknown("codigo", "id_conta"),
+        *unknown,
         Rule("codigo", "tipo <> 'despesa'", "codigo is not an expense account"),
         negative_term.only_if("origem = 'despesa_fixa'"),
     ]
-    judged = with_reason(costs.join(chart, "codigo", "left"), rules)
-    return judged.select(*costs.columns, "id_conta", REASON)
+    return with_reason(rows, rules).select(*costs.columns, "id_conta", REASON)
 
 
 def screen_changes(
     changes: DataFrame, accounts: DataFrame, people: DataFrame, properties: DataFrame
 ) -> DataFrame:
     """Judge changes to receivables: all but deletions must state a title that the ERP allows."""
-    rows, lookups = _look_up(
-        changes, id_conta=broadcast_if_small(accounts), id_pessoa=people, id_imovel=properties
+    rows, unknown = _join_parents(
+        changes,
+        id_conta=accounts.select("id_conta"),
+        id_pessoa=people.select("id_pessoa"),
+        id_imovel=properties.select("id_imovel"),
     )
     rules = [
-        rule.only_if("operacao IS DISTINCT FROM 'exclusao'")
-        if rule.column in RECEIVABLES.columns[1:]
-        else rule
-        for rule in row_rules(CHANGES) + lookups
+        rule.only_if(UNLESS_DELETED) if rule.column in RECEIVABLES.columns[1:] else rule
+        for rule in row_rules(CHANGES) + unknown
     ]
     return with_reason(rows, rules).select(*changes.columns, REASON)
 
 
-def _look_up(rows: DataFrame, **parents: DataFrame) -> tuple[DataFrame, list[Rule]]:
-    """Join each named column to its parent's key; returns the rules that catch unknown values."""
-    rules = []
+def _join_parents(feed: DataFrame, **parents: DataFrame) -> tuple[DataFrame, list[Rule]]:
+    """Each message once, joined on each named column to the first column of its parent.
+
+    Also returns the rules that catch a value which its parent does not have.
+    """
+    rows, hot, rules = without_copies(feed), hot_keys(feed, *parents), []
     for column, parent in parents.items():
         found = f"_found_{column}"
-        keys = parent.select(F.col(parent.columns[0]).alias(column), F.lit(True).alias(found))
-        rows = rows.join(keys, column, "left")
-        rules.append(_unknown(column, found))
+        parent = parent.withColumnRenamed(parent.columns[0], column).withColumn(found, F.lit(True))
+        rows = look_up(rows, parent, column, "left", salt=feed.columns[0], hot=hot)
+        broken = f"{column} IS NOT NULL AND {found} IS NULL"
+        rules.append(Rule(column, broken, f"{column} is unknown"))
     return rows, rules
-
-
-def _unknown(column: str, joined: str) -> Rule:
-    return Rule(column, f"{column} IS NOT NULL AND {joined} IS NULL", f"{column} is unknown")

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentledger.functions import ColumnOrName
-from rentledger.operators.joins import join_summary
+from rentledger.operators.joins import look_up
 from rentledger.operators.months import each_number
+from rentledger.sources.scratch import materialize
 
 _MIN_BLOCKS = 3
 _LONG_BLOCK = 64
@@ -31,9 +32,9 @@ def typo_patterns(texts: DataFrame, node: str, text: str) -> DataFrame:
     Patterns are cut into blocks. Texts can share a pattern whose wildcard lies in a block only if
     they agree on all outside that block, which few do, so only those blocks are spelt out.
     """
-    blocks = _blocks(texts, node, text)
+    blocks = materialize(_blocks(texts, node, text))
     shared = blocks.groupBy("outside").count().where("count > 1")
-    candidates = join_summary(blocks, shared, "outside", "left_semi")
+    candidates = look_up(blocks, shared, "outside", "left_semi", salt=node)
     inside, at = F.col("inside"), F.col("at")
     pattern = _digest("outside", at, F.left(inside, at), F.right(inside, F.col("span") - at - 1))
     wildcards = each_number(candidates, "at", F.lit(0), F.col("span") - 1)

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from rentledger.functions.money import or_zero
 from rentledger.operators.changes import history, merge
 from rentledger.operators.constraints import REASON
-from rentledger.operators.screening import screen_changes, without_copies
+from rentledger.operators.joins import look_up
+from rentledger.operators.screening import screen_changes
 from rentledger.plans.journal import write_snapshot
 from rentledger.plans.steps import admit
 from rentledger.sources.erp import Erp, Source
@@ -63,7 +64,7 @@ def commit_receivable_batches(
     )
 
     refused = verdicts.where("invalidos > 0").select("id_lote", "primeiro_invalido")
-    judged = changes.join(refused, "id_lote", "left").select(*changes.columns, "primeiro_invalido")
+    judged = look_up(changes, refused, "id_lote", "left", salt="id_movimento")
     table = F.when(F.isnull("primeiro_invalido"), PUBLISHED_BATCHES).otherwise(REFUSED_BATCHES)
     store.route(judged, table, {PUBLISHED_BATCHES: CHANGES.schema, REFUSED_BATCHES: judged.schema})
     store.publish()
@@ -75,5 +76,4 @@ def commit_receivable_batches(
 
 
 def _screened_changes(erp: Erp) -> DataFrame:
-    changes, *parents = erp.read(CHANGES, ACCOUNTS, PEOPLE, PROPERTIES)
-    return screen_changes(without_copies(changes), *parents)
+    return screen_changes(*erp.read(CHANGES, ACCOUNTS, PEOPLE, PROPERTIES))

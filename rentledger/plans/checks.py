@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentledger.operators import constraints
-from rentledger.operators.joins import union_all
+from rentledger.operators.joins import look_up, union_all
 from rentledger.operators.screening import NOTICE_AFTER_START, without_copies
 from rentledger.sources.erp import Erp, Source
 from rentledger.sources.schema import DateOrder, Table
@@ -47,7 +47,9 @@ def check_date_order(spark: SparkSession, source: Source) -> DataFrame:
     erp = Erp(spark, source)
     dated = [table for table in ALL_TABLES if table.date_order]
     notices, *_ = erp.read(NOTICES, *dated)
-    notices = notices.join(erp[LEASES].select("id_contrato", "data_inicio"), "id_contrato")
+    starts = erp[LEASES].select("id_contrato", "data_inicio")
+    notices = without_copies(notices.select("id_aviso", "id_contrato", "data_cancelamento"))
+    notices = look_up(notices, starts, "id_contrato", salt="id_aviso")
     faults = [_dates_out_of_order(erp[table], table, table.date_order) for table in dated]
     faults.append(_dates_out_of_order(notices, NOTICES, NOTICE_AFTER_START))
     return without_copies(union_all(faults))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rentledger.functions.dates import within
 from rentledger.functions.draws import DEFAULT_SEED
 from rentledger.operators import portfolio
-from rentledger.operators.screening import screen_notices, screen_proposals, without_copies
+from rentledger.operators.screening import screen_notices, screen_proposals
 from rentledger.period import OPEN_YEAR, Period
 from rentledger.plans.journal import Journal, write_snapshot
 from rentledger.plans.steps import admit
@@ -159,14 +159,14 @@ def admit_proposals(erp: Erp, store: Store, deal: str | None = None) -> DataFram
     proposals, people, properties = erp.read(PROPOSALS, PEOPLE, PROPERTIES)
     if deal:
         proposals = proposals.where(F.col("negocio") == deal)
-    screened = screen_proposals(without_copies(proposals), people, properties)
+    screened = screen_proposals(proposals, people, properties)
     return admit(store, f"{PROPOSALS.name}_{deal}" if deal else PROPOSALS.name, screened)
 
 
 def admit_notices(erp: Erp, store: Store) -> DataFrame:
     """The valid cancellation notices; the others go to quarantine."""
     notices, leases = erp.read(NOTICES, LEASES)
-    return admit(store, NOTICES.name, screen_notices(without_copies(notices), leases))
+    return admit(store, NOTICES.name, screen_notices(notices, leases))
 
 
 def append_sales(erp: Erp, store: Store, proposals: DataFrame) -> DataFrame:

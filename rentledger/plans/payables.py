@@ -9,7 +9,7 @@ from rentledger.functions.dates import month_start, within
 from rentledger.operators import postings
 from rentledger.operators.accounts import REVENUE_TAX_CODE, resolve_accounts
 from rentledger.operators.inserts import last_id
-from rentledger.operators.screening import screen_costs, without_copies
+from rentledger.operators.screening import screen_costs
 from rentledger.period import ALL_YEARS, OPEN_YEAR, Period
 from rentledger.plans.journal import Journal
 from rentledger.plans.steps import admit
@@ -104,7 +104,7 @@ def admit_costs(erp: Erp, store: Store, kind: str | None = None) -> DataFrame:
     costs, chart = erp.read(COSTS, ACCOUNTS)
     if kind:
         costs = costs.where(F.col("origem") == kind)
-    return admit(store, kind or COSTS.name, screen_costs(without_copies(costs), chart))
+    return admit(store, kind or COSTS.name, screen_costs(costs, chart))
 
 
 def post_costs(

@@ -11,7 +11,7 @@ from rentledger.functions.money import MONEY, TOTAL, or_zero, rounded_product, t
 from rentledger.functions.text import normal_name
 from rentledger.operators import postings
 from rentledger.operators.accounts import RENT_FEE_CODE, REVENUE_TAX_CODE, on_account
-from rentledger.operators.joins import join_summary
+from rentledger.operators.joins import look_up
 from rentledger.operators.ledger import all_titles, is_not_cancelled, is_unpaid_on
 from rentledger.operators.ordered import previous, with_running
 from rentledger.period import CLOSED_YEARS, Period
@@ -38,9 +38,9 @@ def check_title_references(spark: SparkSession, source: Source) -> DataFrame:
         .when(F.col("id_imovel") != F.col("deal_property"), "imovel_divergente")
         .when(F.col("id_pessoa") != F.col("deal_person"), "pessoa_divergente")
     )
+    referring = receivables.where(F.col("origem").isin("aluguel", "comissao_venda"))
     return (
-        receivables.where(F.col("origem").isin("aluguel", "comissao_venda"))
-        .join(deals, ["origem", "id_referencia"], "left")
+        look_up(referring, deals, ["origem", "id_referencia"], "left", salt="id_titulo")
         .select("id_titulo", "origem", "id_referencia", "valor", problem.alias("problema"))
         .where(F.col("problema").isNotNull())
     )
@@ -86,7 +86,7 @@ def duplicate_deals(spark: SparkSession, source: Source) -> DataFrame:
     alike = [column for column in deals.columns if column != "id"]
     originals = deals.groupBy(alike).agg(F.min("id").alias("id_original"), F.count("*").alias("n"))
     return (
-        join_summary(deals, originals.where("n > 1"), alike)
+        look_up(deals, originals.where("n > 1"), alike, salt="id")
         .where("id > id_original")
         .select(*deals.columns, "id_original")
     )

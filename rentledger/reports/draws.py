@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentledger.functions.draws import DEFAULT_SEED, draw
+from rentledger.operators.joins import hot_keys, look_up
 from rentledger.operators.months import each_month
 from rentledger.operators.portfolio import agents_among, is_active
 from rentledger.operators.postings import ON_TIME_SHARE, planned_payment
@@ -34,10 +35,15 @@ def assign_agents(spark: SparkSession, source: Source, *, seed: int = DEFAULT_SE
     proposals, people = Erp(spark, source).read(PROPOSALS, PEOPLE)
     agents = agents_among(people)
     named = without_copies(proposals.select("id_proposta", "id_consultor"))
-    kept = named.join(agents, "id_consultor", "left_semi").withColumn("sorteado", F.lit(False))
-    lacking = named.join(agents, "id_consultor", "left_anti").select("id_proposta")
-    drawn = draw_from_pool(lacking, agents, "id_consultor", draw(seed, "agent", "id_proposta"))
-    return drawn.select(*named.columns, F.lit(True).alias("sorteado")).unionByName(kept)
+    real = agents.withColumn("real", F.col("id_consultor"))
+    hot = hot_keys(proposals, "id_consultor")
+    judged = look_up(named, real, "id_consultor", "left", salt="id_proposta", hot=hot)
+    drawn = draw(seed, "agent", "id_proposta")
+    return draw_from_pool(judged.drop("id_consultor"), agents, "id_consultor", drawn).select(
+        "id_proposta",
+        F.coalesce("real", "id_consultor").alias("id_consultor"),
+        F.col("real").isNull().alias("sorteado"),
+    )
 
 
 def offer_properties_to_agents(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rentledger.functions.money import total
 from rentledger.functions.text import normal_name
 from rentledger.operators.graph import links_within_groups, with_component
-from rentledger.operators.joins import join_summary
+from rentledger.operators.joins import hot_keys, look_up
 from rentledger.operators.ordered import position, with_running
 from rentledger.operators.similarity import typo_links
 from rentledger.sources.erp import Erp, Source
@@ -50,7 +50,7 @@ def supplier_name_groups(spark: SparkSession, source: Source) -> DataFrame:
     )
     names = with_component(names, "node", typo_links(names, "node", "nome_normal"))
     suppliers = names.groupBy("component").agg(*spend).toDF("component", "grupo", "valor_grupo")
-    return join_summary(names, suppliers, "component").select(
+    return look_up(names, suppliers, "component", salt="node").select(
         "nome_normal", "titulos", "valor", "grupo", "valor_grupo"
     )
 
@@ -72,7 +72,7 @@ def related_party_groups(spark: SparkSession, source: Source) -> DataFrame:
         F.count("*").alias("clientes"),
         F.sum("count").alias("imoveis"),
     )
-    return join_summary(clients, groups, "component").select(
+    return look_up(clients, groups, "component", salt="id_cliente").select(
         "id_cliente", "grupo", "clientes", "imoveis"
     )
 
@@ -98,13 +98,14 @@ def resolve_duplicate_people(spark: SparkSession, source: Source) -> DataFrame:
     )
     clients = with_component(clients, "id_pessoa", alike).withColumnRenamed("component", "name")
 
-    evidence = materialize(
+    dealings = materialize(
         _deals(erp)
         .withColumnRenamed("id_cliente", "id_pessoa")
         .unpivot("id_pessoa", ["id_imovel", "id_consultor"], "kind", "shared")
         .distinct()
-        .join(clients.select("id_pessoa", "name"), "id_pessoa")
     )
+    names = clients.select("id_pessoa", "name")
+    evidence = materialize(look_up(dealings, names, "id_pessoa", salt="shared"))
     same = links_within_groups(evidence, "id_pessoa", ["name", "kind", "shared"])
     clients = with_component(clients, "id_pessoa", same)
 
@@ -112,8 +113,9 @@ def resolve_duplicate_people(spark: SparkSession, source: Source) -> DataFrame:
         F.min(F.struct("criado_em", "id_pessoa"))["id_pessoa"].alias("id_sobrevivente"),
         F.count("*").alias("registros"),
     )
-    with_namesakes = join_summary(clients, clients.groupBy("name").count(), "name")
-    return join_summary(with_namesakes, merged, "component").select(
+    hot = hot_keys(clients, "name", "component")
+    counted = look_up(clients, clients.groupBy("name").count(), "name", salt="id_pessoa", hot=hot)
+    return look_up(counted, merged, "component", salt="id_pessoa", hot=hot).select(
         "id_pessoa",
         "nome_normal",
         "id_sobrevivente",

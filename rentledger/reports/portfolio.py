@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rentledger.functions.dates import month_number, month_start, within
 from rentledger.functions.money import MONEY, TOTAL, or_zero, ratio, total
-from rentledger.operators.joins import join_summary, union_all
+from rentledger.operators.joins import look_up, union_all
 from rentledger.operators.months import each_month, each_month_between, each_number, month_spine
 from rentledger.operators.ordered import running_total, with_running
 from rentledger.operators.portfolio import (
@@ -60,7 +60,7 @@ def overlapping_leases(spark: SparkSession, source: Source) -> DataFrame:
     start_days = leases.groupBy("id_imovel").agg(F.collect_set("data_inicio").alias("days"))
     covered = F.filter("days", lambda day: day.between(F.col("data_inicio"), F.col("data_fim")))
     lease = F.struct("data_inicio", "id_contrato", "data_fim", "id_cliente")
-    running = join_summary(leases, start_days, "id_imovel").select(
+    running = look_up(leases, start_days, "id_imovel", salt="id_contrato").select(
         "id_imovel", F.explode(covered).alias("inicio"), lease.alias("old")
     )
     starting = leases.select("id_imovel", F.col("data_inicio").alias("inicio"), lease.alias("new"))
@@ -262,7 +262,7 @@ def agent_month_scorecard(
     )
     ties = cards.groupBy("mes", "comissao").count()
     ranks = with_running(ties, {"so_far": running_total("count")}, [-F.col("comissao")], ["mes"])
-    return join_summary(cards, ranks, ["mes", "comissao"]).select(
+    return look_up(cards, ranks, ["mes", "comissao"], salt="id_consultor").select(
         "mes",
         "id_consultor",
         "contratos",

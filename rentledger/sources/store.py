@@ -15,7 +15,7 @@ import uuid
 from collections.abc import Collection, Iterable, Iterator, Mapping
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from rentledger.errors import PublishError, SourceError
@@ -84,15 +84,15 @@ class Store:
 
     def write(self, table: str, label: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` as a segment, in place of one with that label; returns them as written."""
-        path = f"{table}/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.folder}/{path}")
-        self._link(table, rows.schema, {label: path})
-        return self._scan(rows.schema, [f"{self.folder}/{path}"])
+        self._link(table, rows.schema, {label: self._write_files(table, rows.write)})
+        return self.read(table, [label])
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table; returns them as written."""
-        self.create(table, rows.schema)
-        return self.write(table, WHOLE, rows)
+        path = self._write_files(table, rows.write)
+        self.forget(table)
+        self._link(table, rows.schema, {WHOLE: path})
+        return self.read(table)
 
     def merge_segments(self, table: str, labels: Collection[str], label: str) -> None:
         """Rewrite some of the table's segments as a single one."""
@@ -168,9 +168,13 @@ class Store:
             return literal_rows(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def _write_files(self, table: str, writer: DataFrameWriter) -> str:
+        path = f"{table}/{uuid.uuid4().hex}"
+        writer.parquet(f"{self.folder}/{path}")
+        return path
+
     def _write_by_label(self, table: str, labelled: DataFrame) -> dict[str, str]:
-        path, prefix = f"{table}/{uuid.uuid4().hex}", f"{_LABEL}="
-        labelled.write.partitionBy(_LABEL).parquet(f"{self.folder}/{path}")
+        path, prefix = self._write_files(table, labelled.write.partitionBy(_LABEL)), f"{_LABEL}="
         names = sorted(name for name in (self._root / path).names() if name.startswith(prefix))
         return {name.removeprefix(prefix): f"{path}/{name}" for name in names}
 

@@ -189,7 +189,7 @@ COSTS = Table(
 )
 
 # A change carries the whole receivable as it is afterwards; a deletion needs only the title's id.
-_UNLESS_DELETED = "operacao IS DISTINCT FROM 'exclusao'"
+UNLESS_DELETED = "operacao IS DISTINCT FROM 'exclusao'"
 CHANGES = Table(
     "movimento_receber",
     (
@@ -200,7 +200,7 @@ CHANGES = Table(
         _RECEIVED,
         Field("id_titulo", _ID),
         *(
-            replace(field, required=_UNLESS_DELETED) if field.required else field
+            replace(field, required=UNLESS_DELETED) if field.required else field
             for field in RECEIVABLES.fields[1:]
         ),
     ),

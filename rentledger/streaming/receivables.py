@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rentledger.functions.money import total
 from rentledger.operators.changes import as_earliest_changes, latest_changes, resulting_titles
 from rentledger.operators.constraints import REASON
+from rentledger.operators.joins import broadcast_or_look_up
 from rentledger.operators.ledger import is_unpaid
 from rentledger.operators.screening import screen_changes
 from rentledger.plans.steps import admit, record_decisive, screening_tables
@@ -116,7 +117,8 @@ def _owed(titles: DataFrame) -> DataFrame:
 
 def _linked(titles: DataFrame, keys: DataFrame, wanted: str) -> DataFrame:
     """The distinct values of one column among the titles that have one of the ``keys``."""
-    return titles.join(keys, keys.columns, "left_semi").select(wanted).distinct()
+    matching = broadcast_or_look_up(titles, keys, keys.columns, "left_semi", salt=wanted)
+    return matching.select(wanted).distinct()
 
 
 def _balances(owed: DataFrame, revision: int) -> DataFrame:

@@ -1,6 +1,7 @@
 """Properties of the plans that small data does not show in the results."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark import TaskContext
@@ -21,12 +22,11 @@ from rentledger.sources.store import Store
 from rentledger.sources.tables import ACCOUNTS, CHANGES, LEASES, PEOPLE, PROPERTIES, RECEIVABLES
 from tests.support import assert_matches_sql, shown
 
-# Makes Spark treat a few thousand rows as it would treat terabytes.
-AS_IF_LARGE = {
+# Without broadcasts or adaptive execution to help, a hot key shows even in a few thousand rows.
+UNAIDED = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.shuffle.partitions": "64",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.shuffle.partitions": "32",
 }
 
 
@@ -34,15 +34,15 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def final_plan_of(rows):
-    rows.collect()
-    return plan_of(rows).split("== Initial Plan ==")[0]
+def with_hot_key(rows, column, value):
+    """Give a third of the rows the same value."""
+    hot = F.when(F.col(rows.columns[0]) % 3 == 0, value).otherwise(F.col(column))
+    return rows.withColumn(column, hot)
 
 
-def with_hot_key(rows, column):
-    """Give a third of the rows the same value, and spread the rows over several tasks."""
-    hot = F.when(F.col(rows.columns[0]) % 3 == 0, 17).otherwise(F.col(column))
-    return rows.withColumn(column, hot).repartition(8)
+def largest_share_of_a_task(rows):
+    tasks = Counter(row[0] for row in rows.select(F.spark_partition_id(), "*").collect())
+    return max(tasks.values()) / tasks.total()
 
 
 def test_no_report_has_a_cross_join_or_runs_python(spark, tiny):
@@ -53,7 +53,7 @@ def test_no_report_has_a_cross_join_or_runs_python(spark, tiny):
 
 
 def test_the_statement_reads_three_columns_and_shuffles_only_sums(spark, tiny, settings):
-    settings(AS_IF_LARGE)
+    settings(UNAIDED)
     plan = plan_of(dre_mensal(spark, tiny))
     assert plan.count("struct<id_conta:bigint,data_emissao:date,valor:decimal(14,2)>") == 2
     assert "SortMergeJoin" not in plan
@@ -84,17 +84,27 @@ def test_a_chart_beyond_the_limits_is_not_broadcast(spark, tiny, settings, monke
     assert_matches_sql(result, job, tiny)
 
 
-def test_joins_on_a_hot_key_are_split(spark, sample, settings):
-    settings(AS_IF_LARGE)
+@pytest.mark.parametrize("value", [777_777, None])
+def test_joins_on_a_hot_key_are_spread(spark, sample, settings, value):
+    settings(UNAIDED)
     erp = Erp(spark, sample)
-    titles = with_hot_key(erp[RECEIVABLES], "id_referencia")
-    changes = with_hot_key(erp[CHANGES], "id_pessoa")
+    titles = with_hot_key(erp[RECEIVABLES], "id_referencia", value)
+    changes = with_hot_key(erp[CHANGES], "id_imovel", value)
     for joined in (
         check_title_references(spark, [{RECEIVABLES.name: titles}, sample]),
         screen_changes(changes, *erp.read(ACCOUNTS, PEOPLE, PROPERTIES)),
-        joins.join_summary(titles, titles.groupBy("id_referencia").count(), "id_referencia"),
     ):
-        assert "skew=true" in final_plan_of(joined)
+        assert largest_share_of_a_task(joined) < 0.15
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_equals_a_plain_one(spark, how):
+    key = "CASE id % 4 WHEN 0 THEN 7 WHEN 1 THEN -7 WHEN 2 THEN NULL ELSE id % 300 END AS key"
+    rows = spark.range(2000).selectExpr("id", key)
+    table = spark.range(200).selectExpr("int(id) AS key", "id * 2 AS value")
+    assert len(joins.hot_keys(rows, "key")) == 3
+    salted = joins.look_up(rows, table, "key", how, salt="id")
+    assert shown(salted) == shown(rows.join(table, "key", how))
 
 
 def test_leases_of_one_property_are_not_compared_in_pairs(spark, erp):
