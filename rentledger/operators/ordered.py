@@ -123,19 +123,21 @@ def _cuts_in_large_groups(keyed: DataFrame) -> list[Row]:
 
 
 def _with_slice(keyed: DataFrame, cuts: list[Row]) -> DataFrame:
-    """Add how many cuts lie at or before the row's key.
+    """Add how many cuts lie at or before the row's key, by binary search: one bit per step.
 
-    The binary search is unrolled into one projection per step, which Spark compiles. A loop in a
-    higher-order function would be interpreted, and ten times slower.
+    Each step is a projection, which Spark compiles; a loop in a higher-order function would be
+    interpreted, and ten times slower.
     """
-    text = F.lit(f"[{','.join(cut.json for cut in cuts)}]")
-    bounds = F.from_json(text, ArrayType(keyed.schema[_KEY].dataType), _EXACT_TIMES)
-    sliced, passed = keyed.withColumn(_SLICE, F.lit(0)), F.col(_SLICE)
+    key_list = ArrayType(keyed.schema[_KEY].dataType)
+    sliced, bits_so_far = keyed.withColumn(_SLICE, F.lit(0)), F.col(_SLICE)
     for bit in reversed(range(len(cuts).bit_length())):
-        further = passed + (1 << bit)
-        reached = F.try_element_at(bounds, further) <= F.col(_KEY)
-        sliced = sliced.withColumn(_SLICE, F.when(reached, further).otherwise(passed))
-    return sliced
+        probes = ",".join(cut.json for cut in cuts[2**bit - 1 :: 2 ** (bit + 1)])
+        probe = F.get(F.from_json(F.lit(f"[{probes}]"), key_list, _EXACT_TIMES), bits_so_far)
+        passed = F.when(probe <= F.col(_KEY), 1).otherwise(0)
+        sliced = sliced.withColumn(_SLICE, 2 * bits_so_far + passed)
+    # The optimizer inlines all that a join key is made from, which would double with every step.
+    # It does not look behind a generator.
+    return sliced.withColumn(_SLICE, F.explode(F.array(_SLICE)))
 
 
 def _over_slices(

@@ -75,7 +75,11 @@ def publish_deliveries(
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(publish)
     writer = writer.option("checkpointLocation", f"{store.folder}/_streams/{table}")
-    pace.applied_to(writer).start().awaitTermination()
+    query = pace.applied_to(writer).start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
 
 
 def _merge_small_segments(store: Store, label: str) -> None:

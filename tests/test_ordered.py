@@ -1,4 +1,5 @@
 import random
+import time
 from datetime import datetime, timedelta
 from decimal import Decimal
 
@@ -57,6 +58,14 @@ def test_no_task_gets_a_whole_large_group(skewed, settings, groups):
     assert max(row[1] for row in tasks.agg(F.count_if(F.col("n") > 0)).collect()) < 6000 / 8
 
 
+def test_planning_stays_quick_with_a_large_clusters_number_of_slices(spark, settings):
+    settings({"spark.sql.shuffle.partitions": "8000"})
+    started = time.monotonic()
+    numbered = with_running(spark.range(300_000), {"n": position()}, [-F.col("id")])
+    assert numbered.where("n + id <> 300000").isEmpty()
+    assert time.monotonic() - started < 90
+
+
 @pytest.mark.parametrize("in_key_order", [True, False])
 def test_ids_are_consecutive_and_do_not_depend_on_partitioning(spark, settings, in_key_order):
     rows = spark.range(0, 15_000, 3)
