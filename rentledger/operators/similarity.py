@@ -1,5 +1,7 @@
 """Exact matching of texts that are one typing error apart, without comparing pairs."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,18 +14,20 @@ _MIN_BLOCKS = 3
 _LONG_BLOCK = 64
 
 
-def typo_links(texts: DataFrame, node: str, text: str) -> DataFrame:
+def typo_links(texts: DataFrame, node: str, text: str, within: Sequence[str] = ()) -> DataFrame:
     """Edges ``a``, ``b`` that connect all distinct texts that are one edit apart.
 
+    If ``within`` names columns, which must not be null, only rows that agree on them are linked.
+
     Texts with a common pattern are all one edit from each other, so linking each to the first of
     them is enough. They differ in one character, so the alphabet bounds how many there are.
     """
     first = F.min(node).over(Window.partitionBy("pattern"))
-    patterns = typo_patterns(texts, node, text)
+    patterns = typo_patterns(texts, node, text, within)
     return patterns.select(first.alias("a"), F.col(node).alias("b")).where("a <> b")
 
 
-def typo_patterns(texts: DataFrame, node: str, text: str) -> DataFrame:
+def typo_patterns(texts: DataFrame, node: str, text: str, within: Sequence[str] = ()) -> DataFrame:
     """Each ``node`` with every ``pattern`` that its text could have in common with another.
 
     A pattern is the text with a wildcard in place of one character, or inserted anywhere. Two
@@ -32,7 +36,7 @@ def typo_patterns(texts: DataFrame, node: str, text: str) -> DataFrame:
     Patterns are cut into blocks. Texts can share a pattern whose wildcard lies in a block only if
     they agree on all outside that block, which few do, so only those blocks are spelt out.
     """
-    blocks = materialize(_blocks(texts, node, text))
+    blocks = materialize(_blocks(texts, node, text, within))
     shared = blocks.groupBy("outside").count().where("count > 1")
     candidates = look_up(blocks, shared, "outside", "left_semi", salt=node)
     inside, at = F.col("inside"), F.col("at")
@@ -41,7 +45,7 @@ def typo_patterns(texts: DataFrame, node: str, text: str) -> DataFrame:
     return wildcards.select(node, pattern.alias("pattern"))
 
 
-def _blocks(texts: DataFrame, node: str, text: str) -> DataFrame:
+def _blocks(texts: DataFrame, node: str, text: str, within: Sequence[str]) -> DataFrame:
     """For both lengths that a text's patterns have, each block's text and a digest of the rest.
 
     The blocks of a very long text grow with its square root, which keeps the cost well below
@@ -49,7 +53,7 @@ def _blocks(texts: DataFrame, node: str, text: str) -> DataFrame:
     """
     whole, inserted, size = F.col("text"), F.col("inserted"), F.col("size")
     shapes = texts.select(
-        node, F.col(text).alias("text"), F.explode(F.lit([0, 1])).alias("inserted")
+        node, *within, F.col(text).alias("text"), F.explode(F.lit([0, 1])).alias("inserted")
     ).withColumn("size", F.length(whole) + inserted)
 
     longest = F.greatest(F.lit(_LONG_BLOCK), F.sqrt(size))
@@ -59,7 +63,7 @@ def _blocks(texts: DataFrame, node: str, text: str) -> DataFrame:
     before, after = F.left(whole, start), F.right(whole, size - start - span)
     return each_number(shapes, "block", F.lit(0), F.floor((size - 1) / width).cast("int")).select(
         node,
-        _digest(size, start, before, after).alias("outside"),
+        _digest(*within, size, start, before, after).alias("outside"),
         F.substring(whole, start + 1, span - inserted).alias("inside"),
         span.alias("span"),
     )

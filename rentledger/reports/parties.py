@@ -80,10 +80,10 @@ def related_party_groups(spark: SparkSession, source: Source) -> DataFrame:
 def resolve_duplicate_people(spark: SparkSession, source: Source) -> DataFrame:
     """Map every client record to the one that survives when duplicates are merged.
 
-    A name alone proves nothing, since namesakes are common. Records are merged only if their names
-    are spellings of one another and they also dealt in the same property or through the same
-    agent, directly or by way of other such records. The oldest record survives. ``registros``
-    counts the merged records, and ``homonimos`` those with a like name that were left apart.
+    A name alone proves nothing, since namesakes are common. Two records are merged only if their
+    names are at most one typing error apart and they dealt in the same property or through the
+    same agent. The oldest record survives. ``registros`` counts the records merged into one, and
+    ``homonimos`` the other clients who remain with the very same name, for review by hand.
     """
     erp = Erp(spark, source)
     clients = materialize(
@@ -91,37 +91,40 @@ def resolve_duplicate_people(spark: SparkSession, source: Source) -> DataFrame:
         .where(F.col("tipo") == "cliente")
         .select("id_pessoa", "criado_em", normal_name("nome").alias("nome_normal"))
     )
-    named = clients.where(F.col("nome_normal") != "")
-    spellings = named.groupBy("nome_normal").agg(F.min("id_pessoa").alias("id_pessoa"))
-    alike = links_within_groups(named, "id_pessoa", ["nome_normal"]).union(
-        typo_links(spellings, "id_pessoa", "nome_normal")
-    )
-    clients = with_component(clients, "id_pessoa", alike).withColumnRenamed("component", "name")
-
-    dealings = materialize(
-        _deals(erp)
-        .withColumnRenamed("id_cliente", "id_pessoa")
-        .unpivot("id_pessoa", ["id_imovel", "id_consultor"], "kind", "shared")
-        .distinct()
-    )
-    names = clients.select("id_pessoa", "name")
-    evidence = materialize(look_up(dealings, names, "id_pessoa", salt="shared"))
-    same = links_within_groups(evidence, "id_pessoa", ["name", "kind", "shared"])
-    clients = with_component(clients, "id_pessoa", same)
+    has_name = F.col("nome_normal") != ""
+    clients = with_component(clients, "id_pessoa", _same_client(clients.where(has_name), erp))
 
     merged = clients.groupBy("component").agg(
         F.min(F.struct("criado_em", "id_pessoa"))["id_pessoa"].alias("id_sobrevivente"),
         F.count("*").alias("registros"),
     )
-    hot = hot_keys(clients, "name", "component")
-    counted = look_up(clients, clients.groupBy("name").count(), "name", salt="id_pessoa", hot=hot)
-    return look_up(counted, merged, "component", salt="id_pessoa", hot=hot).select(
+    bearers = clients.groupBy("nome_normal").agg(F.count_distinct("component").alias("bearers"))
+    hot = hot_keys(clients, "nome_normal", "component")
+    clients = look_up(clients, bearers, "nome_normal", salt="id_pessoa", hot=hot)
+    return look_up(clients, merged, "component", salt="id_pessoa", hot=hot).select(
         "id_pessoa",
         "nome_normal",
         "id_sobrevivente",
         (F.col("id_pessoa") != F.col("id_sobrevivente")).alias("duplicado"),
         "registros",
-        (F.col("count") - F.col("registros")).alias("homonimos"),
+        F.when(has_name, F.col("bearers") - 1).otherwise(0).alias("homonimos"),
+    )
+
+
+def _same_client(clients: DataFrame, erp: Erp) -> DataFrame:
+    """Links between records with equal or nearly equal names that share a property or an agent."""
+    dealings = materialize(
+        _deals(erp)
+        .withColumnRenamed("id_cliente", "id_pessoa")
+        .unpivot("id_pessoa", ["id_imovel", "id_consultor"], "kind", "shared")
+        .distinct()
+    )
+    names = clients.select("id_pessoa", "nome_normal")
+    evidence = materialize(look_up(dealings, names, "id_pessoa", salt="shared"))
+    circle = ["kind", "shared"]
+    spellings = evidence.groupBy(*circle, "nome_normal").agg(F.min("id_pessoa").alias("id_pessoa"))
+    return links_within_groups(evidence, "id_pessoa", [*circle, "nome_normal"]).union(
+        typo_links(spellings, "id_pessoa", "nome_normal", within=circle)
     )
 
 

@@ -94,21 +94,25 @@ class Database:
         """Write ``rows`` to a new table in parallel; fails if the table exists.
 
         ``column_types``, such as ``"status VARCHAR(20)"``, overrides Spark's choice of types.
+        A task that is run again after it committed doubles its rows, so the outcome is counted.
         """
-        with self._transaction(rows.sparkSession) as connection:
+        spark, name = rows.sparkSession, f"{schema}.{table}"
+        with self._transaction(spark) as connection:
             about = connection.getMetaData()
             if not about.getSchemas(None, _stored(about, schema)).next():
                 connection.createStatement().execute(f"CREATE SCHEMA {schema}")
         writer = rows.write.option("numPartitions", self.connections)
         if column_types:
             writer = writer.option("createTableColumnTypes", column_types)
-        writer.jdbc(self.url, f"{schema}.{table}", properties=self._options)
+        writer.jdbc(self.url, name, properties=self._options)
+        (written,) = self.read_small(spark, f"(SELECT COUNT(*) AS n FROM {name}) total").first()
+        if written != rows.count():
+            raise PublishError(f"the rows of {name} were not written exactly once")
 
     def replace(self, rows: DataFrame, schema: str, table: str) -> None:
         """Make ``rows`` the table's contents in one transaction, keeping its views and grants.
 
-        Tasks write to a staging table first. A task that is run again after it committed would
-        double its rows there, so they are counted before they replace anything.
+        Tasks write to a staging table first, so that a failure leaves the earlier contents.
         """
         spark, columns = rows.sparkSession, ", ".join(f'"{name}"' for name in rows.columns)
         staging = f"{table}_{uuid.uuid4().hex[:12]}"
@@ -116,9 +120,6 @@ class Database:
             self.create(rows.limit(0), schema, table)
         try:
             self.create(rows, schema, staging)
-            staged = self.read_small(spark, f"(SELECT COUNT(*) AS n FROM {schema}.{staging}) total")
-            if staged.first()[0] != rows.count():
-                raise PublishError(f"rows for {schema}.{table} were not written exactly once")
             self._execute(
                 spark,
                 f"DELETE FROM {schema}.{table}",

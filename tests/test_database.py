@@ -3,6 +3,7 @@
 import uuid
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from rentledger.errors import ConfigurationError, PublishError
@@ -55,8 +56,13 @@ def test_any_report_can_read_from_the_database(spark, tiny, database):
 
 def test_rows_written_twice_do_not_replace_the_table(spark, database, monkeypatch):
     database.replace(spark.range(2), "analytics", "numbers")
-    create = Database.create
-    monkeypatch.setattr(Database, "create", lambda d, rows, *to: create(d, rows.union(rows), *to))
+    write = DataFrameWriter.jdbc
+
+    def write_twice(writer, *place, **options):
+        write(writer, *place, **options)
+        write(writer, *place, mode="append", **options)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice)
     with pytest.raises(PublishError):
         database.replace(spark.range(5), "analytics", "numbers")
     assert shown(database.read_small(spark, "analytics.numbers")) == ["0", "1"]

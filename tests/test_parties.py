@@ -85,6 +85,7 @@ def test_people_are_merged_only_with_a_like_name_and_a_shared_deal(spark, erp):
         {"nome": " "},
         {"nome": ""},
         {"nome": "Zélia Quorim", "tipo": "gerente"},
+        {"nome": "Zelia Qorin"},
     ]
 
     def deal(client, property_, agent):
@@ -93,17 +94,18 @@ def test_people_are_merged_only_with_a_like_name_and_a_shared_deal(spark, erp):
     source = erp(
         pessoa=people,
         contrato_locacao=[deal(1, 10, 91), deal(2, 10, 92), deal(4, 91, 10)]
-        + [deal(client, 10, 91) for client in (5, 6, 7, 8)],
+        + [deal(client, 10, 91) for client in (5, 6, 7, 8, 9)],
         venda_imovel=[deal(3, 30, 92)],
     )
     assert shown(resolve_duplicate_people(spark, source).drop("nome_normal")) == [
         "1 2 True 3 1",
         "2 2 False 3 1",
-        "3 2 True 3 1",
-        "4 4 False 1 3",
+        "3 2 True 3 0",
+        "4 4 False 1 1",
         "5 5 False 1 0",
         "6 6 False 1 0",
         "7 7 False 1 0",
+        "9 9 False 1 0",
     ]
 
 

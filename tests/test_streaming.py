@@ -1,4 +1,6 @@
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -36,7 +38,9 @@ class Inbox:
         for name in self.streamed:
             rows = pq.read_table(f"{self.whole}/{name}.parquet")
             share = rows.take(list(range(part, len(rows), PARTS)))
-            pq.write_table(share, f"{self.folder}/{name}.parquet/part-{part}.parquet")
+            hidden = Path(self.folder, f"{name}.parquet", "_arriving")
+            pq.write_table(share, hidden)
+            hidden.rename(hidden.with_name(f"part-{part}.parquet"))
 
 
 @pytest.mark.parametrize("job", STREAMED)
@@ -69,6 +73,25 @@ def test_stops_and_the_division_into_deliveries_do_not_matter(
     assert Store(spark, target).release == published + PARTS - 1
 
 
+def test_a_running_stream_publishes_files_as_they_come(spark, unruly, tmp_path, target):
+    inbox = Inbox(unruly, tmp_path / "inbox", ["proposta"])
+    with ThreadPoolExecutor() as pool:
+        pace = Pace(every="100 milliseconds")
+        running = pool.submit(stream_competing_proposals, spark, inbox.folder, target, pace=pace)
+        try:
+            for part in range(PARTS):
+                inbox.deliver(part)
+                deadline = time.monotonic() + 120
+                while Store(spark, target).release <= part and not running.done():
+                    assert time.monotonic() < deadline
+                    time.sleep(0.1)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert_matches_sql(running.result(), stream_competing_proposals, unruly)
+
+
 def test_each_change_lands_once_in_one_of_the_two_tables(spark, erp, target):
     good, bad = {"id_movimento": 1}, {"id_movimento": 2, "operacao": "estorno"}
     stream_validate_changes(spark, erp(movimento_receber=[good, bad] * 600), target)
