@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from rentledger.functions.money import MONEY, RATE
-from rentledger.operators.joins import broadcast_or_look_up, is_small, union_all
+from rentledger.operators.joins import MAX_BROADCAST_ROWS, broadcast_or_look_up, union_all
 from rentledger.sources.literals import literal_rows
 from rentledger.sources.schema import DateOrder, Field, Table
 from rentledger.sources.scratch import materialize
@@ -43,6 +43,21 @@ class KeyRule(NamedTuple):
         return f"{self.field.name} is {'repeated' if self.unique else 'unknown'}"
 
 
+class BadKeys(NamedTuple):
+    """The distinct values that break a key rule, under the field's name, and a bound on them."""
+
+    values: DataFrame
+    at_most: int
+
+    def joined_to(self, rows: DataFrame, how: str, flag: str = "_bad") -> DataFrame:
+        """Join the rows of the rule's table to the values; ``flag`` is true where they match."""
+        column = self.values.columns[0]
+        flags = self.values.select(column, F.lit(True).alias(flag))
+        return broadcast_or_look_up(
+            rows, flags, column, how, salt=rows.columns, at_most=self.at_most
+        )
+
+
 def not_null_rules(table: Table) -> list[Rule]:
     """Required columns are set."""
     rules = []
@@ -130,8 +145,8 @@ def failing_values(rows: DataFrame, table: Table, rules: list[Rule], shown_as: s
     )
 
 
-def bad_keys(frames: Mapping[str, DataFrame], rules: list[KeyRule]) -> dict[KeyRule, DataFrame]:
-    """For each rule that is broken, the distinct values that break it, under the field's name.
+def bad_keys(frames: Mapping[str, DataFrame], rules: list[KeyRule]) -> dict[KeyRule, BadKeys]:
+    """For each rule that is broken, the values that break it.
 
     Repeated values come with their number of ``linhas``. A first pass over all tables shuffles
     only summaries of their keys, and only tables in which it finds a fault are read again.
@@ -150,10 +165,13 @@ def bad_keys(frames: Mapping[str, DataFrame], rules: list[KeyRule]) -> dict[KeyR
     found = materialize(union_all(s.selectExpr("rule", "string(sign) AS sign") for s in signs))
 
     broken = {}
-    for (number,) in sorted(found.select("rule").distinct().collect()):
+    for number, count in sorted(found.groupBy("rule").count().collect()):
         table, field, unique = rule = rules[number]
         own = found.where(F.col("rule") == number).select(F.col("sign").try_cast(field.type))
-        broken[rule] = _repeats(frames[table.name], field, own) if unique else own.toDF(field.name)
+        if unique:
+            broken[rule] = _repeats(frames[table.name], field, own, count)
+        else:
+            broken[rule] = BadKeys(own.toDF(field.name), count)
     return broken
 
 
@@ -162,7 +180,7 @@ def repeated_keys(frames: Mapping[str, DataFrame], tables: Iterable[Table]) -> D
     broken = bad_keys(frames, [rule for table in tables for rule in unique_rules(table)])
     reports = [
         keys.selectExpr(f"'{table.name}'", f"'{field.name}'", f"string({field.name})", "linhas")
-        for (table, field, _), keys in broken.items()
+        for (table, field, _), (keys, _) in broken.items()
     ]
     return _findings(frames, "tabela string, coluna string, valor string, linhas bigint", reports)
 
@@ -172,8 +190,7 @@ def orphans(frames: Mapping[str, DataFrame], tables: Iterable[Table]) -> DataFra
     broken = bad_keys(frames, [rule for table in tables for rule in parent_rules(table)])
     reports = []
     for (table, field, _), keys in broken.items():
-        rows, column = frames[table.name], field.name
-        rows = broadcast_or_look_up(rows, keys, column, "left_semi", salt=table.key)
+        rows, column = keys.joined_to(frames[table.name], "left_semi"), field.name
         reports.append(rows.selectExpr(*row_name(table), f"'{column}'", f"string({column})"))
     return _findings(frames, "tabela string, id bigint, coluna string, valor string", reports)
 
@@ -196,10 +213,8 @@ def offending_rows(frames: Mapping[str, DataFrame], tables: Iterable[Table]) ->
         rows, rules = frames[table.name], row_rules(table)
         for number, (rule, keys) in enumerate(faults.items()):
             if rule.table == table:
-                column, flag = rule.field.name, f"_broken{number}"
-                flags = keys.selectExpr(column, f"true AS {flag}")
-                rows = broadcast_or_look_up(rows, flags, column, "left", salt=table.columns)
-                rules.append(Rule(column, flag, rule.reason))
+                rules.append(Rule(rule.field.name, f"_bad{number}", rule.reason))
+                rows = keys.joined_to(rows, "left", flag=rules[-1].broken)
         offenders = with_reason(rows.where(_any_broken(rules)), rules)
         whole_row = f"to_json(struct({', '.join(table.columns)})) AS linha"
         reports.append(offenders.selectExpr(*row_name(table), REASON, whole_row))
@@ -220,12 +235,12 @@ def _crowded_blocks(rows: DataFrame, field: Field) -> DataFrame:
     return rows.groupBy(block.alias("sign")).agg(crowded.alias("crowded")).where("crowded")
 
 
-def _repeats(rows: DataFrame, field: Field, blocks: DataFrame) -> DataFrame:
+def _repeats(rows: DataFrame, field: Field, blocks: DataFrame, count: int) -> BadKeys:
     """Count each value; if the crowded blocks are few, only the values in those."""
-    if is_small(blocks):
+    if count <= MAX_BROADCAST_ROWS:
         rows = rows.join(F.broadcast(blocks), _block_and_bit(field)[0] == blocks.sign, "left_semi")
     counted = rows.groupBy(field.name).agg(F.count(field.name).alias("linhas"))
-    return counted.where("linhas > 1")
+    return BadKeys(counted.where("linhas > 1"), at_most=64 * count)
 
 
 def _findings(frames: Mapping[str, DataFrame], schema: str, reports: list[DataFrame]) -> DataFrame:

@@ -11,6 +11,7 @@ from rentledger.operators.ordered import slice_count
 
 MAX_BROADCAST_ROWS = 50_000
 _MAX_HOT_KEYS = 50
+_TRACKED = 1000
 _SALT = "_salt"
 
 Key = str | Sequence[str]
@@ -32,9 +33,11 @@ def hot_keys(rows: DataFrame, *keys: Key) -> dict[int, int]:
     One pass with a frequent-items sketch finds them. It decides only how work is shared, so an
     estimate is enough. Milder skew is left to adaptive execution.
     """
-    sketches = [f"approx_top_k({_hash(_columns(key))}, {_MAX_HOT_KEYS}, 2000)" for key in keys]
-    total, *frequent = rows.selectExpr("count(*)", *sketches).first()
-    lane_size = max(total / slice_count(rows.sparkSession), 1)
+    slices = slice_count(rows.sparkSession)
+    sketches = [f"approx_top_k({_hash(_columns(k))}, {_MAX_HOT_KEYS}, {_TRACKED})" for k in keys]
+    # One task merges the sketches of all others, so their number must not grow with the input.
+    total, *frequent = rows.coalesce(slices).selectExpr("count(*)", *sketches).first()
+    lane_size = max(total / slices, 1)
     counts = sorted((count, value) for values in frequent for value, count in values)
     return {value: math.ceil(count / lane_size) for count, value in counts if count > 2 * lane_size}
 
@@ -68,10 +71,20 @@ def look_up(
 
 
 def broadcast_or_look_up(
-    rows: DataFrame, table: DataFrame, on: Key, how: str = "inner", *, salt: Key
+    rows: DataFrame,
+    table: DataFrame,
+    on: Key,
+    how: str = "inner",
+    *,
+    salt: Key,
+    at_most: int | None = None,
 ) -> DataFrame:
-    """:func:`look_up` for a table that is cheap to count and mostly small enough to broadcast."""
-    if is_small(table):
+    """:func:`look_up` for a table that is mostly small enough to broadcast.
+
+    The table is counted, unless it is known to have ``at_most`` so many rows.
+    """
+    small = is_small(table) if at_most is None else at_most <= MAX_BROADCAST_ROWS
+    if small:
         return rows.join(F.broadcast(table), _columns(on), how)
     return look_up(rows, table, on, how, salt=salt)
 

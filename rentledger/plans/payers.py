@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rentledger.functions.dates import month_start
 from rentledger.functions.money import or_zero
+from rentledger.operators.ordered import slice_count
 from rentledger.sources.erp import Erp, Source
 from rentledger.sources.store import Store
 from rentledger.sources.tables import RECEIVABLES
@@ -22,8 +23,10 @@ def approx_distinct_payers(
 
     Returns the counts for each month, each year and all time.
     """
+    # One task merges a month's partial sketches, so their number must not grow with the input.
     monthly = (
         Erp(spark, source)[RECEIVABLES]
+        .coalesce(slice_count(spark))
         .groupBy(month_start("data_emissao").alias("mes"))
         .agg(
             F.count("*").alias("titulos"),

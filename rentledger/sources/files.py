@@ -30,6 +30,11 @@ class Location:
         entries = self._system.listStatus(self._path)
         return [entries[index].getPath().getName() for index in range(len(entries))]
 
+    def last_name(self, pattern: str) -> str | None:
+        """Of the names in this folder that match the glob pattern, the last in order."""
+        matches = self._system.globStatus((self / pattern)._path)
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import json
 import logging
-import re
 import uuid
 from collections.abc import Collection, Iterable, Iterator, Mapping
 from typing import Any
@@ -39,9 +38,8 @@ class Store:
     def __init__(self, spark: SparkSession, target: str | None = None) -> None:
         self.spark = spark
         self._root = Location(spark, str(target or scratch.new_target(spark)))
-        names = (self._root / _RELEASES).names()
-        numbers = [int(found[1]) for name in names if (found := re.fullmatch(r"(\d+)\.json", name))]
-        self.release = max(numbers, default=0)
+        latest = (self._root / _RELEASES).last_name("*.json")
+        self.release = int(latest.removesuffix(".json")) if latest else 0
         self._tables = self._published_tables()
 
     @property

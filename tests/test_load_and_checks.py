@@ -69,6 +69,13 @@ def test_bad_rows_are_reported_and_leave_the_earlier_load(spark, erp, target):
     ]
 
 
+def test_faults_are_found_when_they_are_too_many_to_broadcast(spark, erp, monkeypatch):
+    for module in ("joins", "constraints"):
+        monkeypatch.setattr(f"rentledger.operators.{module}.MAX_BROADCAST_ROWS", 0)
+    faulty = erp(**FAULTY | {"conta_receber": FAULTY["conta_receber"] * 5})
+    assert_matches_sql(load_erp_tables(spark, faulty), load_erp_tables, faulty)
+
+
 def test_loaded_views_show_what_later_jobs_publish(spark, erp, target):
     source = erp(contrato_locacao=[{}], renovacao_contrato=[{}])
     load_erp_tables(spark, source, target, database="living")

@@ -64,6 +64,16 @@ def test_nothing_is_visible_before_it_is_published(spark, target):
     assert reader.read("a").count() == 2
 
 
+def test_the_latest_of_many_releases_is_read(spark, target):
+    store = Store(spark, target)
+    store.create("a", RECEIVABLES.schema)
+    for number in range(1, 13):
+        store.notes("a")["number"] = number
+        store.publish()
+    Path(target, "_releases", "0000000013.json.unfinished.draft").write_text("{")
+    assert Store(spark, target).notes("a") == {"number": 12}
+
+
 def test_a_failed_write_leaves_the_earlier_table(spark, target):
     store = Store(spark, target)
     store.replace("a", spark.range(2))
