@@ -54,13 +54,19 @@ def overlapping_leases(spark: SparkSession, source: Source) -> DataFrame:
 
     Two leases overlap exactly if one is running on the day the other starts. Each lease is
     therefore listed under those start days of its property that it covers, and joined on the day.
-    Leases that do not overlap never meet.
+    Leases that do not overlap never meet. Start days are looked up by year, at most 366 at a time.
     """
     leases = _leases_that_cover_a_day(Erp(spark, source))
-    start_days = leases.groupBy("id_imovel").agg(F.collect_set("data_inicio").alias("days"))
+    start_year = F.year("data_inicio")
+    start_days = leases.groupBy("id_imovel", start_year.alias("year")).agg(
+        F.collect_set("data_inicio").alias("days")
+    )
+    last_start_year = F.lit(leases.agg(F.max(start_year)).first()[0])
+    years = each_number(leases, "year", start_year, F.least(F.year("data_fim"), last_start_year))
+
     covered = F.filter("days", lambda day: day.between(F.col("data_inicio"), F.col("data_fim")))
     lease = F.struct("data_inicio", "id_contrato", "data_fim", "id_cliente")
-    running = look_up(leases, start_days, "id_imovel", salt="id_contrato").select(
+    running = look_up(years, start_days, ["id_imovel", "year"], salt="id_contrato").select(
         "id_imovel", F.explode(covered).alias("inicio"), lease.alias("old")
     )
     starting = leases.select("id_imovel", F.col("data_inicio").alias("inicio"), lease.alias("new"))

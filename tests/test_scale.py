@@ -110,10 +110,10 @@ def test_a_salted_join_equals_a_plain_one(spark, how):
 def test_leases_of_one_property_are_not_compared_in_pairs(spark, erp):
     (lease,) = Erp(spark, erp(contrato_locacao=[{}])).read(LEASES)
     day = F.date_add("data_inicio", F.col("id_contrato").cast("int"))
-    back_to_back = lease.withColumn("id_contrato", F.explode(F.expr("sequence(1L, 3000L)")))
+    back_to_back = lease.withColumn("id_contrato", F.explode(F.expr("sequence(1L, 60000L)")))
     leases = back_to_back.withColumns({"data_inicio": day, "data_fim": day + 1})
     overlaps = overlapping_leases(spark, {LEASES.name: leases})
-    assert overlaps.count() == 2999
+    assert overlaps.count() == 59_999
     assert re.search(r"Join \[id_imovel#\d+L, inicio#", plan_of(overlaps))
 
 
