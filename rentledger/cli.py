@@ -38,10 +38,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job and show or save its result; returns the exit status."""
     options = vars(_parser().parse_args(arguments))
     job, output, shown = JOBS[options.pop("job")], options.pop("output"), options.pop("show")
+    settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     _log.setLevel(logging.INFO)
     try:
-        result = job(build_session(), **_job_arguments(options))
+        result = job(build_session(settings=settings), **_job_arguments(options))
     except RentLedgerError as error:
         _log.error("%s", error)
         return 1
@@ -76,6 +77,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., Any]) -> N
     )
     add("--output", help="write the result to this new Parquet folder instead of showing it")
     add("--show", type=int, default=60, help="how many rows of the result to show")
+    add("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
     for name, parameter in inspect.signature(job).parameters.items():
         if name == "target":
             add("--target", required=True, help="the folder to publish to")

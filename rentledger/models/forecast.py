@@ -7,18 +7,16 @@ from rentledger.functions.dates import month_number, within
 from rentledger.functions.money import or_zero, ratio, total
 from rentledger.operators.ledger import account_months, all_titles
 from rentledger.operators.months import each_month
-from rentledger.period import LAST_CLOSED_YEAR, Period
+from rentledger.period import EARLIER_CLOSED_YEARS, LAST_CLOSED_YEAR, Period
 from rentledger.sources.erp import Erp, Source
 from rentledger.sources.tables import BOOKS
 
-TRAINING_YEARS = Period.years(2021, 2023)
-
 
 def dre_forecast(
     spark: SparkSession,
     source: Source,
     *,
-    training: Period = TRAINING_YEARS,
+    training: Period = EARLIER_CLOSED_YEARS,
     period: Period = LAST_CLOSED_YEAR,
 ) -> DataFrame:
     """Each account's forecast for the months of the period, beside what was booked.

@@ -13,12 +13,11 @@ from rentledger.models.linear import as_vectors, fit_probability, one_hot
 from rentledger.operators.accounts import RENT_FEE_CODE, on_account
 from rentledger.operators.joins import look_up
 from rentledger.operators.ledger import is_not_cancelled, is_unpaid_on
-from rentledger.period import LAST_CLOSED_YEAR, Period
+from rentledger.period import LAST_CLOSED_HALF_YEAR, LAST_CLOSED_YEAR, Period
 from rentledger.sources.erp import Erp, Source
 from rentledger.sources.scratch import materialize
 from rentledger.sources.tables import ACCOUNTS, LEASES, PROPERTIES, PROPERTY_TYPES, RECEIVABLES
 
-LAST_CLOSED_HALF_YEAR = Period.parse("2024-07:2024-12")
 # A payer's record is read as if it began with this many fees of average punctuality.
 _PRIOR_FEES = 5
 

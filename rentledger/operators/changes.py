@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rentledger.operators.joins import union_all
 from rentledger.operators.ordered import following, position, with_running
 from rentledger.sources.scratch import materialize
 from rentledger.sources.tables import CHANGES, RECEIVABLES
@@ -48,15 +49,32 @@ def resulting_titles(latest: DataFrame) -> DataFrame:
     return latest.where(~is_deletion()).select(RECEIVABLES.columns)
 
 
+def within_reach(changes: DataFrame) -> Column:
+    """Whether a title's id lies in the range of those that the changes name.
+
+    Ids are serial and changes mostly concern recent titles, so this filter keeps the older part of
+    the books out of a join, and lets the scan skip its files.
+    """
+    first, last = changes.agg(F.min("id_titulo"), F.max("id_titulo")).first()
+    return F.lit(False) if first is None else F.col("id_titulo").between(first, last)
+
+
 def merge(receivables: DataFrame, changes: DataFrame) -> DataFrame:
     """The table after the changes; any change beats the stored row."""
-    untouched = receivables.join(changes.select("id_titulo").distinct(), "id_titulo", "left_anti")
-    return untouched.unionByName(resulting_titles(latest_changes(changes)))
+    reached, changed = within_reach(changes), changes.select("id_titulo").distinct()
+    return union_all(
+        [
+            receivables.where(~reached | F.col("id_titulo").isNull()),
+            receivables.where(reached).join(changed, "id_titulo", "left_anti"),
+            resulting_titles(latest_changes(changes)),
+        ]
+    )
 
 
 def history(receivables: DataFrame, changes: DataFrame) -> DataFrame:
     """Every version of every changed title, from its stored row on, with the time it held."""
-    stored = receivables.join(changes.select("id_titulo").distinct(), "id_titulo", "left_semi")
+    changed = changes.select("id_titulo").distinct()
+    stored = receivables.where(within_reach(changes)).join(changed, "id_titulo", "left_semi")
     versions = changes.unionByName(stored, allowMissingColumns=True).select(
         "id_titulo",
         *VERSION,

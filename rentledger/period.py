@@ -50,7 +50,13 @@ class Period:
         return f"{self.start:%Y-%m}:{self.end:%Y-%m}"
 
 
-OPEN_YEAR = Period.years(2025)
-LAST_CLOSED_YEAR = Period.years(2024)
-CLOSED_YEARS = Period.years(2021, 2024)
-ALL_YEARS = Period(CLOSED_YEARS.start, OPEN_YEAR.end)
+# The first year in the books, and the one being posted. All default dates follow from these.
+_FIRST, _OPEN = 2021, 2025
+
+OPEN_YEAR = Period.years(_OPEN)
+ALL_YEARS = Period.years(_FIRST, _OPEN)
+CLOSED_YEARS = Period.years(_FIRST, _OPEN - 1)
+EARLIER_CLOSED_YEARS = Period.years(_FIRST, _OPEN - 2)
+LAST_CLOSED_YEAR = Period.years(_OPEN - 1)
+LAST_CLOSED_HALF_YEAR = Period(date(_OPEN - 1, 7, 1), LAST_CLOSED_YEAR.end)
+RETAINED_YEARS = Period.years(_OPEN - 2, _OPEN)

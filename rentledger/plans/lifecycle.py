@@ -9,7 +9,7 @@ from rentledger.functions.dates import within
 from rentledger.functions.draws import DEFAULT_SEED
 from rentledger.operators import portfolio
 from rentledger.operators.screening import screen_notices, screen_proposals
-from rentledger.period import OPEN_YEAR, Period
+from rentledger.period import OPEN_YEAR, RETAINED_YEARS, Period
 from rentledger.plans.journal import Journal, write_snapshot
 from rentledger.plans.steps import admit
 from rentledger.session import in_parallel
@@ -26,8 +26,6 @@ from rentledger.sources.tables import (
     SALES,
 )
 
-PURGE_BEFORE = date(2023, 1, 1)
-
 
 def run_lease_lifecycle(
     spark: SparkSession, source: Source, target: str | None = None, *, period: Period = OPEN_YEAR
@@ -133,7 +131,11 @@ def property_status(
 
 
 def cascade_delete_leases(
-    spark: SparkSession, source: Source, target: str | None = None, *, before: date = PURGE_BEFORE
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    *,
+    before: date = RETAINED_YEARS.start,
 ) -> DataFrame:
     """Publish leases and renewals without the leases that were over ``before`` a day.
 

@@ -12,9 +12,10 @@ from rentledger.functions.dates import month_start
 from rentledger.functions.money import TOTAL, or_zero
 from rentledger.operators import ledger
 from rentledger.operators.accounts import classify_titles
-from rentledger.operators.changes import resulting_titles
+from rentledger.operators.changes import resulting_titles, within_reach
 from rentledger.operators.constraints import REASON
 from rentledger.operators.screening import screen_changes
+from rentledger.period import OPEN_YEAR
 from rentledger.plans.steps import record_decisive
 from rentledger.session import in_parallel
 from rentledger.sources.erp import Erp, Source
@@ -27,7 +28,7 @@ LEDGER = "fato_financeiro"
 STATEMENT = "dre_mensal"
 OPENING_STATEMENT = "dre_inicial"
 APPLIED = "movimentos_aplicados"
-MID_YEAR = datetime(2025, 7, 1)
+MID_YEAR = datetime(OPEN_YEAR.start.year, 7, 1)
 
 
 def refresh_dre_incrementally(
@@ -110,7 +111,8 @@ def _rewrite_touched_months(store: Store, decisive: DataFrame, chart: DataFrame)
     titles = classify_titles(ledger.receivable_titles(resulting_titles(decisive)), chart)
     entering = ledger.ledger_entries(titles)
     changed = decisive.select("id_titulo", F.lit("AR").alias("origem_sistema"))
-    leaving = store.read(LEDGER).join(changed, changed.columns, "left_semi")
+    reached = store.read(LEDGER).where(within_reach(decisive))
+    leaving = reached.join(changed, changed.columns, "left_semi")
     months = [row[0] for row in entering.unionByName(leaving).select(month).distinct().collect()]
 
     staying = store.read(LEDGER, months).join(changed, changed.columns, "left_anti")

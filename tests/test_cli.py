@@ -17,8 +17,15 @@ def test_every_job_describes_itself(capsys):
 def test_options_reach_the_job(spark, erp, target, tmp_path):
     source, output = erp(conta_receber=[{}, {"data_emissao": "2023-01-01"}]), str(tmp_path / "out")
     options = ["--period", "2024", "--tax-rate", "0.125", "--output", output]
+    options += ["--conf", "spark.rentledger.note=a=b"]
     assert main(["revenue_tax", "--source", source, "--target", target, *options]) == 0
     assert shown(spark.read.parquet(output), "valor") == ["12.50"]
+    assert spark.conf.get("spark.rentledger.note") == "a=b"
+
+
+def test_a_refused_job_ends_with_a_message_rather_than_a_crash(erp, caplog):
+    assert main(["summarize_ledger_in_database", "--source", erp()]) == 1
+    assert "not a folder" in caplog.text
 
 
 def test_jobs_chain_through_their_targets(erp, target, capsys):
