@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
 from rentledger.errors import SourceError
 from rentledger.session import in_parallel
@@ -13,6 +14,7 @@ from rentledger.sources.files import Location
 from rentledger.sources.schema import Table
 from rentledger.sources.store import Store
 
+_INSTANT = TimestampType()
 _Place = str | Database | Mapping[str, DataFrame]
 Source = _Place | Sequence[_Place]
 
@@ -41,7 +43,7 @@ class Erp:
         if table.name not in self._opened:
             match self._find(table):
                 case Location() as files:
-                    rows = self.spark.read.parquet(files.uri)
+                    rows = self._read_files(files)
                 case Store() as store:
                     rows = store.read(table.name)
                 case Database() as database:
@@ -88,6 +90,18 @@ class Erp:
             self.read(table)
         return found.uri
 
+    def _read_files(self, files: Location) -> DataFrame:
+        """The files with their own types, since a schema imposed on them would hide a gap."""
+        rows = self.spark.read.parquet(files.uri)
+        if self.spark.conf.get("spark.sql.parquet.inferTimestampNTZ.enabled").lower() == "true":
+            return rows
+        # This session takes every clock time in a file for an instant unless told otherwise.
+        fields = [
+            StructField(field.name, TimestampNTZType()) if field.dataType == _INSTANT else field
+            for field in rows.schema
+        ]
+        return self.spark.read.schema(StructType(fields)).parquet(files.uri)
+
     def _find(self, table: Table) -> Location | Store | Database | DataFrame | None:
         for place in self._places:
             if isinstance(place, Database):

@@ -35,6 +35,14 @@ def test_further_columns_are_not_passed_on(spark, erp):
     assert stg_conta_receber(spark, source).columns == RECEIVABLES.columns
 
 
+@pytest.mark.parametrize("infers_clock_times", ["true", "false"])
+def test_clock_times_are_kept_in_any_time_zone(spark, erp, settings, infers_clock_times):
+    settings({"spark.sql.parquet.inferTimestampNTZ.enabled": infers_clock_times})
+    skipped_by_summer_time = "2018-11-04 00:30:00"
+    source = erp(pessoa=[{"criado_em": skipped_by_summer_time}])
+    assert shown(Erp(spark, source)[PEOPLE], "criado_em") == [skipped_by_summer_time]
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(SourceError, match="no table pessoa"):
         Erp(spark, str(tmp_path)).read(PEOPLE)
