@@ -1,6 +1,8 @@
 """Exact-size random samples and random assignments that repeat for the same draws."""
 
+from bisect import bisect_left
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,15 +20,12 @@ def sample_n(rows: DataFrame, n: int, drawn: Column, key: Sequence[str]) -> Data
     Counts per band of draws show where the sample ends. Only rows up to that band are shuffled,
     and over many tasks, so ``n`` may be as large as the table.
     """
-    band = F.shiftright(drawn, 64 - _BAND_BITS)
-    lowest = last = -(2 ** (_BAND_BITS - 1))
-    missing = n
-    for last, count in sorted(rows.groupBy(band).count().collect()):
-        missing -= count
-        if missing <= 0:
-            break
-    kept_share = (last - lowest + 1) / 2**_BAND_BITS
-    numbered = with_position_by_draw(rows.where(band <= last), "ordem", drawn, key, kept_share)
+    bands = 2**_BAND_BITS
+    band = F.shiftright(drawn, 64 - _BAND_BITS) + bands // 2
+    counts = dict(rows.groupBy(band).count().collect())
+    so_far = list(accumulate(counts.get(number, 0) for number in range(bands)))
+    needed = min(bisect_left(so_far, n) + 1, bands)
+    numbered = with_position_by_draw(rows.where(band < needed), "ordem", drawn, key, needed / bands)
     return numbered.where(F.col("ordem") <= n)
 
 

@@ -40,10 +40,12 @@ class Journal:
 
     @property
     def last_id(self) -> int:
-        """The largest id handed out. The table is scanned for it only the first time."""
+        """The largest id ever used, also by a row since deleted. It is looked for only once."""
         notes = self.store.notes(self.table.name)
         if "last_id" not in notes:
             rows = self.store.read(self.table.name) if self._to_copy is None else self._to_copy
+            if self._name in self.store:
+                rows = rows.unionByName(self.read(), allowMissingColumns=True)
             notes["last_id"] = last_id(rows, self.table)
         return notes["last_id"]
 

@@ -190,6 +190,16 @@ def test_fees_are_neither_lost_nor_doubled_across_a_snapshot(spark, erp, target,
     assert title_ids(spark, target, "conta_receber") == list(range(1, 14))
 
 
+def test_deleted_titles_stay_deleted_and_their_ids_are_not_used_again(spark, erp, target):
+    deletions = [{"operacao": "exclusao", "id_titulo": number} for number in (1, 2, 3, 4)]
+    source = erp(**AGENCY, movimento_receber=deletions)
+    commission_installments(spark, source, target)
+    merge_receivable_changes(spark, [target, source], target)
+    bill_rent_fees(spark, source, target, period=QUARTER)
+    commission_installments(spark, source, target)
+    assert title_ids(spark, target, "conta_receber") == [5, 6, 7, 8]
+
+
 def test_refused_costs_are_quarantined_with_their_reasons(spark, erp, target):
     costs = [
         fixed_cost("4.1.01 ", "1", 0),
