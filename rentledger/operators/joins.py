@@ -17,14 +17,14 @@ _SALT = "_salt"
 Key = str | Sequence[str]
 
 
-def is_small(rows: DataFrame) -> bool:
+def is_small(rows: DataFrame, limit: int | None = None) -> bool:
     """Whether ``rows`` may be broadcast. Reads no further than the limit."""
-    return rows.offset(MAX_BROADCAST_ROWS).isEmpty()
+    return rows.offset(MAX_BROADCAST_ROWS if limit is None else limit).isEmpty()
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
+def broadcast_if_small(rows: DataFrame, limit: int | None = None) -> DataFrame:
     """Mark ``rows`` for broadcast after checking their number; larger ones join by shuffle."""
-    return F.broadcast(rows) if is_small(rows) else rows
+    return F.broadcast(rows) if is_small(rows, limit) else rows
 
 
 def hot_keys(rows: DataFrame, *keys: Key) -> dict[int, int]:

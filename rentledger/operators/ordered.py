@@ -81,16 +81,24 @@ def with_running(
     cut them; it decides only how work is shared, never a result. ``rows`` is read several times,
     so materialize it first if it is costly.
     """
-    ordering = [as_column(column).alias(f"order{i}") for i, column in enumerate(order_by)]
-    group = F.xxhash64(F.lit(0), *partition_by).alias("group")
-    keyed = rows.withColumn(_KEY, F.struct(group, *ordering))
-
+    keyed = _with_key(rows, order_by, partition_by)
     cuts = _cuts_in_large_groups(keyed)
     large_groups = ", ".join(sorted({f"{cut.group}L" for cut in cuts}))
     is_cut = F.expr(f"{_KEY}.group IN ({large_groups})") if cuts else F.lit(False)
     return _over_slices(_with_slice(keyed, cuts), is_cut, outputs, order_by, partition_by)
 
 
+def sorted_with_running(
+    rows: DataFrame, outputs: Mapping[str, Running], order_by: Sequence[ColumnOrName]
+) -> DataFrame:
+    """``with_running`` over all rows as one group, with the result sorted by the same shuffle."""
+    keyed = _with_key(rows, order_by, ())
+    cuts = _cuts_in_large_groups(keyed)
+    sliced = _with_slice(keyed, cuts)
+    in_order = sliced.repartitionById(len(cuts) + 1, _SLICE)
+    return _over_slices(sliced, F.lit(True), outputs, order_by, (), in_order)
+
+
 def with_position_by_draw(
     rows: DataFrame, name: str, drawn: Column, key: Sequence[str], kept_share: float = 1.0
 ) -> DataFrame:
@@ -110,6 +118,14 @@ def slice_count(spark: SparkSession) -> int:
     return min(tasks * _SLICES_PER_TASK, MAX_SLICES)
 
 
+def _with_key(
+    rows: DataFrame, order_by: Sequence[ColumnOrName], partition_by: Sequence[str]
+) -> DataFrame:
+    ordering = [as_column(column).alias(f"order{i}") for i, column in enumerate(order_by)]
+    group = F.xxhash64(F.lit(0), *partition_by).alias("group")
+    return rows.withColumn(_KEY, F.struct(group, *ordering))
+
+
 def _cuts_in_large_groups(keyed: DataFrame) -> list[Row]:
     """Evenly spaced keys, as JSON, of the groups that are large enough to hold two of them."""
     wanted = slice_count(keyed.sparkSession) * _SAMPLES_PER_SLICE
@@ -146,7 +162,10 @@ def _over_slices(
     outputs: Mapping[str, Running],
     order_by: Sequence[ColumnOrName],
     partition_by: Sequence[str],
+    dealt: DataFrame | None = None,
 ) -> DataFrame:
+    """``dealt`` is ``sliced`` in the partitions that the result is to have, if that matters."""
+    dealt = sliced if dealt is None else dealt
     one_slice = Window.partitionBy(*partition_by, _SLICE).orderBy(*order_by)
     all_slices = Window.partitionBy(*partition_by).orderBy(_SLICE)
     # A struct, so that a null group key still finds its summary.
@@ -163,7 +182,7 @@ def _over_slices(
         )
     )
     return (
-        sliced.withColumns({name: output.inside(one_slice) for name, output in outputs.items()})
+        dealt.withColumns({name: output.inside(one_slice) for name, output in outputs.items()})
         .withColumn(_PART, part)
         .join(F.broadcast(carried), _PART, "left")
         .withColumns({n: o.combine(F.col(n), F.col(f"_{n}")) for n, o in outputs.items()})

@@ -43,11 +43,14 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> bool:
+        return self.create(text.encode())
+
+    def create(self, content: bytes) -> bool:
         """Make the file appear whole, by renaming a draft. False if it already exists."""
         draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
         stream = self._system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         return not self.exists() and self._system.rename(draft, self._path)

@@ -40,23 +40,27 @@ def _application_folder(spark: SparkSession, parent: str) -> str:
     return folder.uri
 
 
-def _write_and_read(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def working_path(spark: SparkSession) -> str:
+    """An unused path in the shared folder; what is put there lasts until the application ends."""
+    return f"{_application_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
+
+
+def _write_and_read(spark: SparkSession, rows: DataFrame, path: str, **options: str) -> DataFrame:
+    rows.write.options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a working table that lasts until the application ends."""
     spark = rows.sparkSession
-    folder = _application_folder(spark, shared_folder(spark))
-    return _write_and_read(spark, rows, f"{folder}/{uuid.uuid4().hex}")
+    return _write_and_read(spark, rows, working_path(spark))
 
 
 @contextmanager
-def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+def materialized(spark: SparkSession, rows: DataFrame, **options: str) -> Iterator[DataFrame]:
     """A working table of ``spark`` that is removed on leaving, for applications that never end."""
     folder = TemporaryFolder(spark, shared_folder(spark))
     try:
-        yield _write_and_read(spark, rows, f"{folder.uri}/rows")
+        yield _write_and_read(spark, rows, f"{folder.uri}/rows", **options)
     finally:
         folder.remove()
