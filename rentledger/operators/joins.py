@@ -3,16 +3,21 @@
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentledger.operators.ordered import slice_count
+from rentledger.sources.literals import literal_rows
 
 MAX_BROADCAST_ROWS = 50_000
 _MAX_HOT_KEYS = 50
 _TRACKED = 1000
 _SALT = "_salt"
+_MIN_LANE_PAIRS = 2000
+_MAX_RANGES = 32
+_RANGE_BUCKETS = 4096
 
 Key = str | Sequence[str]
 
@@ -89,11 +94,80 @@ def broadcast_or_look_up(
     return look_up(rows, table, on, how, salt=salt)
 
 
+def pair_up(
+    left: DataFrame, right: DataFrame, on: Key, *, left_salt: Key, right_salt: Key
+) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides.
+
+    The input can be small while the pairs are many, which adaptive execution does not notice. So a
+    key with many pairs gets a grid of lanes: each left row fills one row of it, each right row one
+    column, and every pair meets in exactly one cell.
+    """
+    on, spark = _columns(on), left.sparkSession
+    key = _hash(f"CAST({name} AS {left.schema[name].dataType.simpleString()})" for name in on)
+    grids = _grids(left.selectExpr(f"{key} AS key"), right.selectExpr(f"{key} AS key"))
+    if not grids:
+        return left.join(right, on)
+    shapes = F.broadcast(literal_rows(spark, grids, "_key bigint, _rows bigint, _columns bigint"))
+    cell, tasks = [*on, "_rows", "_columns"], int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def dealt(rows: DataFrame, salt: Key, own: str, other: str) -> DataFrame:
+        return (
+            rows.join(shapes, F.expr(f"{key} = _key"), "left")
+            .withColumn(own, F.expr(f"pmod({_hash(_columns(salt))}, coalesce({own}, 1))"))
+            .withColumn(other, F.expr(f"explode(sequence(0L, coalesce({other}, 1) - 1))"))
+            .drop("_key")
+            .repartition(tasks, *cell)
+        )
+
+    pairs = dealt(left, left_salt, "_rows", "_columns").join(
+        dealt(right, right_salt, "_columns", "_rows"), cell
+    )
+    return pairs.drop("_rows", "_columns")
+
+
+def covering(rows: DataFrame, column: str) -> Column:
+    """A filter of a few ranges that holds for every value that a bigint column has in ``rows``.
+
+    It reaches the scan of another table, which can then skip most of its files. The ranges are
+    parted at the widest gaps, so a few stray values do not widen them.
+    """
+    value = F.col(column)
+    first, last = rows.agg(F.min(value), F.max(value)).first()
+    if first is None:
+        return F.lit(False)
+    bucket = F.shiftright(value, ((last - first) // _RANGE_BUCKETS).bit_length())
+    ends = rows.where(value.isNotNull()).groupBy(bucket).agg(F.min(value), F.max(value))
+    spans = sorted(row[1:] for row in ends.collect())
+    gaps = sorted(((a[1], b[0]) for a, b in pairwise(spans)), key=lambda gap: gap[0] - gap[1])
+    parted = (end for gap in gaps[: _MAX_RANGES - 1] if gap[1] - gap[0] > 1 for end in gap)
+    bounds = sorted([first, last, *parted])
+    return reduce(lambda a, b: a | b, map(value.between, bounds[::2], bounds[1::2]))
+
+
 def union_all(parts: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
     """All rows of all parts, matched by column name; ``fill_missing`` allows absent columns."""
     return reduce(lambda left, right: left.unionByName(right, fill_missing), parts)
 
 
+def _grids(left: DataFrame, right: DataFrame) -> list[tuple[int, int, int]]:
+    """The keys with the most pairs, each with the rows and columns of a grid that evens them out."""
+    slices = slice_count(left.sparkSession)
+    sides = left.withColumn("is_left", F.lit(True)).union(right.withColumn("is_left", F.lit(False)))
+    counts = sides.groupBy("key").agg(
+        F.count_if("is_left").alias("lefts"), F.count_if(~F.col("is_left")).alias("rights")
+    )
+    product = F.col("lefts").cast("double") * F.col("rights")
+    largest = counts.where(product > _MIN_LANE_PAIRS).orderBy(product.desc()).take(slices)
+    lane_pairs = max(sum(lefts * rights for _, lefts, rights in largest) / slices, _MIN_LANE_PAIRS)
+    grids = []
+    for key, lefts, rights in largest:
+        lanes = math.ceil(lefts * rights / lane_pairs)
+        rows = min(math.ceil(math.sqrt(lanes * lefts / rights)), lanes)
+        grids.append((key, rows, math.ceil(lanes / rows)))
+    return grids
+
+
 def _columns(key: Key) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 

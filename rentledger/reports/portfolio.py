@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rentledger.functions.dates import month_number, month_start, within
 from rentledger.functions.money import MONEY, TOTAL, or_zero, ratio, total
-from rentledger.operators.joins import look_up, union_all
+from rentledger.operators.joins import look_up, pair_up, union_all
 from rentledger.operators.months import each_month, each_month_between, each_number, month_spine
 from rentledger.operators.ordered import running_total, with_running
 from rentledger.operators.portfolio import (
@@ -72,7 +72,7 @@ def overlapping_leases(spark: SparkSession, source: Source) -> DataFrame:
     starting = leases.select("id_imovel", F.col("data_inicio").alias("inicio"), lease.alias("new"))
     last_shared = F.least("old.data_fim", "new.data_fim")
     return (
-        running.join(starting, ["id_imovel", "inicio"])
+        pair_up(running, starting, ["id_imovel", "inicio"], left_salt="old", right_salt="new")
         .where(F.col("old") < F.col("new"))
         .select(
             F.least("old.id_contrato", "new.id_contrato").alias("id_contrato_a"),
