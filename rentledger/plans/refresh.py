@@ -3,7 +3,6 @@
 import logging
 from collections.abc import Sequence
 from datetime import datetime
-from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,11 +13,13 @@ from rentledger.operators import ledger
 from rentledger.operators.accounts import classify_titles
 from rentledger.operators.changes import resulting_titles, within_reach
 from rentledger.operators.constraints import REASON
+from rentledger.operators.joins import broadcast_or_look_up
 from rentledger.operators.screening import screen_changes
 from rentledger.period import OPEN_YEAR
 from rentledger.plans.steps import record_decisive
 from rentledger.session import in_parallel
 from rentledger.sources.erp import Erp, Source
+from rentledger.sources.scratch import materialize
 from rentledger.sources.store import Store
 from rentledger.sources.tables import ACCOUNTS, BOOKS, CHANGES, PEOPLE, PROPERTIES
 
@@ -28,6 +29,7 @@ LEDGER = "fato_financeiro"
 STATEMENT = "dre_mensal"
 OPENING_STATEMENT = "dre_inicial"
 APPLIED = "movimentos_aplicados"
+SEEN = "movimentos_lidos"
 MID_YEAR = datetime(OPEN_YEAR.start.year, 7, 1)
 
 
@@ -41,8 +43,9 @@ def refresh_dre_incrementally(
     """Apply new changes to a stored ledger and statement, rewriting only the months they touch.
 
     The first call stores both from the source's titles. Each cutoff is then one run, published by
-    itself, over the changes received before it; ``None`` takes all that remain. A run with nothing
-    new writes nothing. Returns the statement, with ``ajuste`` as the change in each month's result.
+    itself, over the changes received before it; ``None`` takes all that remain. A message is new if
+    its id is, so the feed may bring it late and may drop old files. A run with nothing new writes
+    nothing. Returns the statement, with ``ajuste`` as the change in each month's result.
     """
     erp, store = Erp(spark, source), Store(spark, target)
     if LEDGER not in store:
@@ -76,33 +79,42 @@ def _apply_new_changes(erp: Erp, store: Store, cutoff: datetime | None) -> None:
     feed, chart, *parents = erp.read(CHANGES, ACCOUNTS, PEOPLE, PROPERTIES)
     if cutoff:
         feed = feed.where(F.col("recebido_em") < _time(cutoff.isoformat()))
-    unread = _advance(store.notes(LEDGER), feed)
-    if unread is None:
+    store.ensure(SEEN, _bitmaps(feed).schema)
+    unseen = materialize(_without(_bitmaps(feed), store.read(SEEN)))
+    blocks, first, last = unseen.agg(F.count("*"), F.min("bloco"), F.max("bloco")).first()
+    if not blocks:
         return
+    label = f"release-{store.release + 1}"
+    store.write(SEEN, label, unseen)
+    nearby = feed.where(F.col(CHANGES.key).between(64 * first, 64 * last + 63))
+    marked = broadcast_or_look_up(
+        nearby.withColumn("bloco", _block()), unseen, "bloco", salt=CHANGES.key, at_most=blocks
+    )
+    unread = marked.where(F.col("bits").bitwiseAND(_bit()) != 0).select(CHANGES.columns)
     valid = screen_changes(unread, chart, *parents).where(F.col(REASON).isNull())
-    decisive = record_decisive(store, APPLIED, valid, f"release-{store.release + 1}")
+    decisive = record_decisive(store, APPLIED, valid, label)
     months = _rewrite_touched_months(store, decisive, chart)
     store.publish()
     _log.info("rewrote the months %s", ", ".join(sorted(months)))
 
 
-def _advance(mark: dict[str, Any], feed: DataFrame) -> DataFrame | None:
-    """Move the progress mark to the feed's end; returns the messages to read, if any.
+def _block() -> Column:
+    return F.expr(f"{CHANGES.key} >> 6")
 
-    The mark is the latest arrival seen, and how many messages had come by then. If more have since
-    turned up behind it, the feed is read from its start. Seeing a change again does no harm,
-    because only one that beats all those applied to its title has any effect.
-    """
-    is_behind = F.col("recebido_em") <= _time(mark.get("received_through"))
-    latest, messages, behind = feed.agg(
-        F.max("recebido_em").cast("string"), F.count("*"), F.count_if(is_behind)
-    ).first()
-    stragglers = behind > mark.get("messages", 0)
-    if behind == messages and not stragglers:
-        return None
-    unread = feed if stragglers or not mark else feed.where(~is_behind)
-    mark.update(received_through=latest, messages=messages)
-    return unread
+
+def _bit() -> Column:
+    return F.expr(f"1L << int({CHANGES.key} & 63)")
+
+
+def _bitmaps(feed: DataFrame) -> DataFrame:
+    """The feed's ids as one row of ``bits`` for each ``bloco`` of 64. Serial ids make for few rows."""
+    return feed.groupBy(_block().alias("bloco")).agg(F.bit_or(_bit()).alias("bits"))
+
+
+def _without(bitmaps: DataFrame, seen: DataFrame) -> DataFrame:
+    both = bitmaps.unionByName(seen.withColumnRenamed("bits", "seen"), allowMissingColumns=True)
+    left = F.expr("bit_or(bits) & ~coalesce(bit_or(seen), 0)").alias("bits")
+    return both.groupBy("bloco").agg(left).where("bits <> 0")
 
 
 def _rewrite_touched_months(store: Store, decisive: DataFrame, chart: DataFrame) -> list[str]:

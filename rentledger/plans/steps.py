@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rentledger.errors import QualityError
 from rentledger.operators.changes import latest_changes, newer_than
 from rentledger.operators.constraints import REASON, offending_rows
-from rentledger.operators.joins import is_small
+from rentledger.operators.joins import covering, is_small
 from rentledger.operators.ledger import ledger_query, statement_query
 from rentledger.sources.catalog import publish_view
 from rentledger.sources.schema import Table
@@ -49,7 +49,8 @@ def record_decisive(store: Store, log: str, changes: DataFrame, label: str) -> D
     if log not in store:
         return store.write(log, label, latest_changes(changes))
     with materialized(store.spark, latest_changes(changes)) as latest:
-        return store.write(log, label, newer_than(latest, store.read(log)))
+        rivals = store.read(log).where(covering(latest, "id_titulo"))
+        return store.write(log, label, newer_than(latest, rivals))
 
 
 def publish_if_valid(

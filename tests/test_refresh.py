@@ -1,3 +1,5 @@
+import pytest
+
 from rentledger.plans.refresh import LEDGER, STATEMENT, refresh_dre_incrementally
 from rentledger.sources.store import Store
 from tests.support import files_in, shown
@@ -44,3 +46,17 @@ def test_a_message_that_turns_up_behind_the_mark_is_applied(spark, erp, target):
         "2024-03-01 0.00",
         "2024-05-01 100.00",
     ]
+
+
+@pytest.mark.parametrize("received", ["2025-01-01 09:00:00", "2024-12-31"])
+def test_a_feed_whose_old_files_are_gone_gives_a_full_rebuild(spark, erp, target, received):
+    cut = {"id_movimento": 2, "valor": "7.00", "recebido_em": received}
+    for feed in ([MOVED], [cut], [MOVED, cut]):
+        statement = refresh_dre_incrementally(spark, erp(**BOOKS, movimento_receber=feed), target)
+        if cut in feed:
+            assert shown(statement, "mes", "receita", "ajuste") == [
+                "2024-01-01 7.00 -93.00",
+                "2024-03-01 100.00 0.00",
+                "2024-05-01 100.00 100.00",
+            ]
+    assert Store(spark, target).release == 3
