@@ -23,3 +23,7 @@ class QualityError(RentLedgerError):
 
 class PublishError(RentLedgerError):
     """Written rows could not be made visible; the earlier state still stands."""
+
+
+class CheckpointError(RentLedgerError):
+    """A stream's checkpoint does not go on from what its target holds."""

@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Collection, Iterable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -92,12 +92,18 @@ class Store:
         self._link(table, rows.schema, {WHOLE: path})
         return self.read(table)
 
-    def merge_segments(self, table: str, labels: Collection[str], label: str) -> None:
-        """Rewrite some of the table's segments as a single one."""
+    def merge_segments(
+        self,
+        table: str,
+        labels: Collection[str],
+        label: str,
+        change: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
+        """Rewrite some of the table's segments as a single one, after any ``change`` to the rows."""
         rows = self.read(table, labels)
         for merged in labels:
             del self._entry(table)["segments"][merged]
-        self.write(table, label, rows)
+        self.write(table, label, change(rows) if change else rows)
 
     def share(self, table: str, label: str, other: str) -> None:
         """Make a segment part of ``other`` as well, which shows only its own columns of it."""

@@ -1,20 +1,27 @@
 """Reading tables as streams, and publishing each delivery exactly once."""
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Mapping
 from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from rentledger.errors import CheckpointError
 from rentledger.sources.erp import Erp
+from rentledger.sources.files import Location
 from rentledger.sources.schema import Table
 from rentledger.sources.scratch import materialized
 from rentledger.sources.store import Store
 
 DELIVERIES_PER_SEGMENT = 100
+MERGES_PER_COMPACTION = 10
 _DELIVERY = "delivery-"
 _LAST_DELIVERY = "last_delivery"
+_STREAM_ID = "stream_id"
+
+Compaction = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -55,36 +62,63 @@ def publish_deliveries(
     pace: Pace,
     mode: str = "append",
     stateful: bool = True,
+    compact: Mapping[str, Compaction] | None = None,
 ) -> None:
     """Run the stream, and have ``take_in`` write each delivery, given with a label, to the store.
 
-    What it writes is published together with the delivery's number, which is noted on ``table``. A
-    delivery that Spark replays after a stop is thus either wholly unpublished, or passed over.
+    What it writes is published together with the delivery's number and the stream's id, which are
+    noted on ``table``. A delivery that Spark replays after a stop is thus either wholly unpublished,
+    or passed over. Numbers mean nothing under another checkpoint, so a lost or stale one is refused.
 
     A ``stateful`` stream saves its state by computing a delivery, which must happen exactly once
-    even on a replay, so its deliveries go through a working table.
+    even on a replay, so its deliveries go through a working table. ``compact`` has, by table, how
+    to reduce and order its rows whenever segments are merged.
     """
+    checkpoint = Location(store.spark, f"{store.folder}/_streams/{table}")
+    _check_continuity(checkpoint, store.notes(table))
 
     def publish(delivery: DataFrame, number: int) -> None:
+        last = store.notes(table).get(_LAST_DELIVERY, -1)
+        if number not in (last, last + 1):
+            raise CheckpointError(f"{checkpoint.uri} is at delivery {number}, {table} at {last}")
         with materialized(store.spark, delivery) if stateful else nullcontext(delivery) as rows:
-            if number > store.notes(table).get(_LAST_DELIVERY, -1):
+            if number > last:
                 take_in(rows, f"{_DELIVERY}{number}")
-                _merge_small_segments(store, f"through-{number}")
-                store.notes(table)[_LAST_DELIVERY] = number
+                _merge_small_segments(store, f"through-{number}", compact or {})
+                store.notes(table).update({_LAST_DELIVERY: number, _STREAM_ID: _id_in(checkpoint)})
                 store.publish()
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(publish)
-    writer = writer.option("checkpointLocation", f"{store.folder}/_streams/{table}")
-    query = pace.applied_to(writer).start()
+    query = pace.applied_to(writer.option("checkpointLocation", checkpoint.uri)).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def _merge_small_segments(store: Store, label: str) -> None:
+def _id_in(checkpoint: Location) -> str | None:
+    """The id that Spark gave the stream on starting this checkpoint."""
+    metadata = checkpoint / "metadata"
+    return json.loads(metadata.read_text())["id"] if metadata.exists() else None
+
+
+def _check_continuity(checkpoint: Location, notes: Mapping[str, int | str]) -> None:
+    if _LAST_DELIVERY not in notes:
+        return
+    found = _id_in(checkpoint)
+    reaches_last = (checkpoint / f"offsets/{notes[_LAST_DELIVERY]}").exists()
+    if notes.get(_STREAM_ID, found) != found or not reaches_last:
+        raise CheckpointError(
+            f"{checkpoint.uri} is not the checkpoint that filled this target;"
+            " restore that one, or stream into a new target"
+        )
+
+
+def _merge_small_segments(store: Store, label: str, compact: Mapping[str, Compaction]) -> None:
     """Keep a long-running stream from leaving a folder per delivery in each of its tables."""
     for table in store:
-        delivered = [name for name in store.segments(table) if name.startswith(_DELIVERY)]
-        if len(delivered) >= DELIVERIES_PER_SEGMENT:
-            store.merge_segments(table, delivered, label)
+        segments = list(store.segments(table))
+        small = [name for name in segments if name.startswith(_DELIVERY)]
+        if len(small) >= DELIVERIES_PER_SEGMENT:
+            is_due = table in compact and len(segments) - len(small) >= MERGES_PER_COMPACTION
+            store.merge_segments(table, segments if is_due else small, label, compact.get(table))

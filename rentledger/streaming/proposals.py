@@ -1,8 +1,10 @@
 """Alerts on proposals that compete for one property."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from rentledger.operators.joins import covering, pair_up
 from rentledger.operators.screening import without_copies
 from rentledger.sources.erp import Erp, Source
 from rentledger.sources.store import Store
@@ -13,6 +15,11 @@ SEEN = "propostas_recebidas"
 ALERTS = "propostas_concorrentes"
 RIVALRY_DAYS = 7
 
+_ALERT_COLUMNS = (
+    "id_locacao bigint, id_compra bigint, id_imovel bigint, alerta_em timestamp_ntz,"
+    " mesmo_cliente boolean"
+)
+
 
 def stream_competing_proposals(
     spark: SparkSession, source: Source, target: str | None = None, *, pace: Pace = CATCH_UP
@@ -20,7 +27,7 @@ def stream_competing_proposals(
     """Alert once on each lease request and sale deal for one property that came within a week.
 
     Proposals may be delivered in any order, so a join of two streams could never drop its state.
-    Those already seen are kept in a table instead, of which a delivery reads only the weeks around
+    Those already seen are kept in a table instead, of which a delivery reads only the weeks next to
     its own. Returns all alerts.
     """
     store = Store(spark, target)
@@ -33,15 +40,15 @@ def stream_competing_proposals(
     )
 
     def alert(delivered: DataFrame, label: str) -> None:
-        first, last = delivered.agg(F.min("semana") - 1, F.max("semana") + 1).first()
-        known = store.read(SEEN).where(F.col("semana").between(first, last))
+        known = store.read(SEEN).where(covering(delivered.select(_nearby_weeks()), "semana"))
         unknown = without_copies(delivered).join(known, "id_proposta", "left_anti")
-        new = store.write(SEEN, label, unknown)
+        new = store.write(SEEN, label, unknown.sortWithinPartitions("semana"))
         store.write(ALERTS, label, rivals(new, known.union(new)).union(rivals(known, new)))
 
     store.ensure(SEEN, proposals.schema)
-    store.ensure(ALERTS, rivals(store.read(SEEN), store.read(SEEN)).schema)
-    publish_deliveries(proposals, store, ALERTS, alert, pace, stateful=False)
+    store.ensure(ALERTS, StructType.fromDDL(_ALERT_COLUMNS))
+    compact = {SEEN: lambda seen: seen.orderBy("semana", "id_proposta")}
+    publish_deliveries(proposals, store, ALERTS, alert, pace, stateful=False, compact=compact)
     return store.read(ALERTS)
 
 
@@ -55,13 +62,13 @@ def rivals(renting: DataFrame, buying: DataFrame) -> DataFrame:
     )
     deals = buying.where(F.col("negocio") == "venda").select(
         "id_imovel",
-        F.explode(F.sequence(F.col("semana") - 1, F.col("semana") + 1)).alias("semana"),
+        _nearby_weeks(),
         F.struct("id_proposta", "id_cliente", "recebido_em").alias("buy"),
     )
     times = "rent.recebido_em", "buy.recebido_em"
     same_client = F.col("rent.id_cliente") == F.col("buy.id_cliente")
     return (
-        requests.join(deals, ["id_imovel", "semana"])
+        pair_up(requests, deals, ["id_imovel", "semana"], left_salt="rent", right_salt="buy")
         .where(F.greatest(*times) <= F.least(*times) + F.expr(f"INTERVAL {RIVALRY_DAYS} DAYS"))
         .select(
             F.col("rent.id_proposta").alias("id_locacao"),
@@ -71,3 +78,7 @@ def rivals(renting: DataFrame, buying: DataFrame) -> DataFrame:
             same_client.eqNullSafe(True).alias("mesmo_cliente"),
         )
     )
+
+
+def _nearby_weeks() -> Column:
+    return F.explode(F.sequence(F.col("semana") - 1, F.col("semana") + 1)).alias("semana")

@@ -7,12 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentledger.functions.money import total
-from rentledger.operators.changes import as_earliest_changes, latest_changes, resulting_titles
+from rentledger.operators.changes import (
+    as_earliest_changes,
+    latest_changes,
+    newer_than,
+    resulting_titles,
+)
 from rentledger.operators.constraints import REASON
-from rentledger.operators.joins import broadcast_or_look_up
+from rentledger.operators.joins import covering
 from rentledger.operators.ledger import is_unpaid
-from rentledger.operators.screening import screen_changes
-from rentledger.plans.steps import admit, record_decisive, screening_tables
+from rentledger.operators.screening import screen_changes, without_copies
+from rentledger.plans.steps import admit, screening_tables
 from rentledger.sources.erp import Erp, Source
 from rentledger.sources.scratch import materialized
 from rentledger.sources.store import Store
@@ -23,35 +28,30 @@ VALIDATED_FEED = "fluxo_movimento_receber"
 TITLE_VERSIONS = "saldos_titulos"
 BALANCES = "saldos"
 
-_COPY_LANES = 256
-
 
 def stream_validate_changes(
     spark: SparkSession, source: Source, target: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Send each change, once, to an accepted table or to quarantine; returns the counts by day.
 
-    A change is counted as late if it arrived more than 24 hours after it was made. The stream's
-    state holds the id of every message, so keep it in RocksDB, as the recommended settings do.
+    A change is counted as late if it arrived more than 24 hours after it was made. The stream has
+    no state of its own: the two tables say which messages were seen, and a delivery reads from
+    them only the ids near its own.
     """
-    store = Store(spark, target)
-    # Streaming deduplication does not combine before its shuffle. Doing it in lanes first keeps a
-    # message that is redelivered without end from landing on one task.
-    first_arrivals = (
-        pace.read(Erp(spark, source), CHANGES)
-        .withColumn("lane", F.col("_metadata.row_index") % _COPY_LANES)
-        .dropDuplicates(["id_movimento", "lane"])
-        .dropDuplicates(["id_movimento"])
-        .select(CHANGES.columns)
-    )
+    store, feed = Store(spark, target), pace.read(Erp(spark, source), CHANGES)
     accepted, quarantine = screening_tables(VALIDATED_FEED)
 
     def route(changes: DataFrame, label: str) -> None:
-        admit(store, VALIDATED_FEED, _screen(spark, source, changes), label)
+        routed = store.read(accepted).unionByName(store.read(quarantine), allowMissingColumns=True)
+        seen = routed.where(covering(changes, CHANGES.key)).select(CHANGES.key)
+        new = without_copies(changes).join(seen, CHANGES.key, "left_anti")
+        with materialized(spark, new) as first_arrivals:
+            admit(store, VALIDATED_FEED, _screen(spark, source, first_arrivals), label)
 
     store.ensure(accepted, CHANGES.schema)
     store.ensure(quarantine, CHANGES.schema.add(REASON, "string"))
-    publish_deliveries(first_arrivals, store, accepted, route, pace)
+    compact = dict.fromkeys((accepted, quarantine), lambda rows: rows.orderBy(CHANGES.key))
+    publish_deliveries(feed, store, accepted, route, pace, stateful=False, compact=compact)
 
     late = F.col("recebido_em") > F.col("ocorrido_em") + F.expr("INTERVAL 24 HOURS")
     return (
@@ -71,39 +71,47 @@ def stream_open_balances(
 ) -> DataFrame:
     """Keep each person's open balance current under insertions, updates and deletions.
 
-    The stored receivables are read once, for the titles that are open. After that nothing is
-    rewritten: a delivery adds the title versions that its changes decide, and new balances for the
-    people who hold or once held one of those titles. Returns :func:`current_balances`.
+    The stored receivables are read once, for the titles that are open. After that a delivery reads
+    only the versions of the titles that it names. It adds the versions that its changes decide, and
+    posts the difference that they make to the balances. Returns :func:`current_balances`.
     """
     erp, store = Erp(spark, source), Store(spark, target)
     if BALANCES not in store:
-        owed = store.replace(TITLE_VERSIONS, as_earliest_changes(_owed(erp[RECEIVABLES])))
-        store.replace(BALANCES, _balances(owed, store.release))
+        opening = as_earliest_changes(_owed(erp[RECEIVABLES])).orderBy("id_titulo")
+        store.replace(BALANCES, _summed(_entries(store.replace(TITLE_VERSIONS, opening), +1)))
         store.publish()
 
     def update(changes: DataFrame, label: str) -> None:
         valid = _screen(spark, source, changes).where(F.col(REASON).isNull())
-        changed = record_decisive(store, TITLE_VERSIONS, valid, label).select("id_titulo")
-        versions = store.read(TITLE_VERSIONS)
         with (
-            materialized(spark, _linked(_owed(versions), changed, "id_pessoa")) as people,
-            materialized(spark, _linked(_owed(versions), people, "id_titulo")) as titles,
+            materialized(spark, latest_changes(valid)) as latest,
+            materialized(spark, _current_versions(store, latest)) as current,
         ):
-            latest = latest_changes(versions.join(titles, "id_titulo", "left_semi"))
-            # People are added as rows of their own, so that one left without titles gets a zero.
-            held = _owed(resulting_titles(latest)).unionByName(people, allowMissingColumns=True)
-            balances = _balances(held, store.release).join(people, "id_pessoa", "left_semi")
-            store.write(BALANCES, label, balances)
-
-    publish_deliveries(pace.read(erp, CHANGES), store, BALANCES, update, pace, stateful=False)
+            newer = newer_than(latest, current).sortWithinPartitions("id_titulo")
+            decisive = store.write(TITLE_VERSIONS, label, newer)
+            replaced = current.join(decisive, "id_titulo", "left_semi")
+            store.write(BALANCES, label, _summed(_entries(decisive, +1).union(_entries(replaced, -1))))
+
+    compact = {
+        TITLE_VERSIONS: lambda versions: latest_changes(versions).orderBy("id_titulo"),
+        BALANCES: _summed,
+    }
+    feed = pace.read(erp, CHANGES)
+    publish_deliveries(feed, store, BALANCES, update, pace, stateful=False, compact=compact)
     return current_balances(store)
 
 
 def current_balances(store: Store) -> DataFrame:
-    """The latest stored balance of everyone who has open titles."""
-    latest = F.max_by(F.struct("titulos", "saldo", "vencimento_mais_antigo"), "revisao")
-    balances = store.read(BALANCES).groupBy("id_pessoa").agg(latest.alias("latest"))
-    return balances.select("id_pessoa", "latest.*").where("titulos > 0")
+    """The stored balance of everyone who has open titles."""
+    return (
+        _summed(store.read(BALANCES))
+        .groupBy("id_pessoa")
+        .agg(
+            F.sum("titulos").alias("titulos"),
+            total("saldo").alias("saldo"),
+            F.min("data_vencimento").alias("vencimento_mais_antigo"),
+        )
+    )
 
 
 def _screen(spark: SparkSession, source: Source, changes: DataFrame) -> DataFrame:
@@ -115,16 +123,21 @@ def _owed(titles: DataFrame) -> DataFrame:
     return titles.where(is_unpaid() & F.col("id_pessoa").isNotNull())
 
 
-def _linked(titles: DataFrame, keys: DataFrame, wanted: str) -> DataFrame:
-    """The distinct values of one column among the titles that have one of the ``keys``."""
-    matching = broadcast_or_look_up(titles, keys, keys.columns, "left_semi", salt=wanted)
-    return matching.select(wanted).distinct()
+def _current_versions(store: Store, titles: DataFrame) -> DataFrame:
+    nearby = store.read(TITLE_VERSIONS).where(covering(titles, "id_titulo"))
+    return latest_changes(nearby.join(titles.select("id_titulo"), "id_titulo", "left_semi"))
+
 
+def _entries(versions: DataFrame, sign: int) -> DataFrame:
+    """What these versions of titles add to the balances, or with a ``sign`` of -1 take away."""
+    amounts = F.lit(sign).alias("titulos"), (sign * F.col("valor")).alias("saldo")
+    return _owed(resulting_titles(versions)).select("id_pessoa", "data_vencimento", *amounts)
 
-def _balances(owed: DataFrame, revision: int) -> DataFrame:
-    return owed.groupBy("id_pessoa").agg(
-        F.count("id_titulo").alias("titulos"),
-        total("valor").alias("saldo"),
-        F.min("data_vencimento").alias("vencimento_mais_antigo"),
-        F.lit(revision).cast("long").alias("revisao"),
+
+def _summed(entries: DataFrame) -> DataFrame:
+    """Balances are kept by due date, so that the oldest is still known when a title leaves."""
+    return (
+        entries.groupBy("id_pessoa", "data_vencimento")
+        .agg(F.sum("titulos").alias("titulos"), total("saldo").alias("saldo"))
+        .where("titulos <> 0 OR saldo <> 0")
     )

@@ -19,7 +19,16 @@ from rentledger.reports.statements import ledger_preview, revenue_metric
 from rentledger.session import in_parallel
 from rentledger.sources.erp import Erp
 from rentledger.sources.store import Store
-from rentledger.sources.tables import ACCOUNTS, CHANGES, LEASES, PEOPLE, PROPERTIES, RECEIVABLES
+from rentledger.sources.tables import (
+    ACCOUNTS,
+    CHANGES,
+    LEASES,
+    PEOPLE,
+    PROPERTIES,
+    PROPOSALS,
+    RECEIVABLES,
+)
+from rentledger.streaming.proposals import rivals
 from tests.support import assert_matches_sql, shown
 
 # Without broadcasts or adaptive execution to help, a hot key shows even in a few thousand rows.
@@ -117,6 +126,45 @@ def test_leases_of_one_property_are_not_compared_in_pairs(spark, erp):
     assert re.search(r"Join \[id_imovel#\d+L, inicio#", plan_of(overlaps))
 
 
+def shares_of_tasks(rows):
+    counts = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return sum(counts), max(counts) / sum(counts)
+
+
+@pytest.mark.parametrize("aids", [UNAIDED, {"spark.sql.shuffle.partitions": "32"}])
+def test_the_pairs_of_one_crowded_day_or_week_are_spread(spark, erp, settings, aids):
+    settings(aids)
+    places = [1] * 600 + list(range(2, 1202))
+    leases = erp(contrato_locacao=[{"id_imovel": place} for place in places])
+    pairs, largest = shares_of_tasks(overlapping_leases(spark, leases))
+    assert pairs == 600 * 599 // 2
+    assert largest < 0.15
+
+    offers = [{"id_imovel": p, "negocio": ("locacao", "venda")[n % 2]} for n, p in enumerate(places)]
+    proposals = Erp(spark, erp(proposta=offers))[PROPOSALS].withColumn("semana", F.col("id_imovel"))
+    pairs, largest = shares_of_tasks(rivals(proposals, proposals))
+    assert pairs == 300 * 300
+    assert largest < 0.15
+
+
+@pytest.mark.parametrize(("lefts", "rights"), [(3, 6000), (6000, 3), (200, 200)])
+def test_a_grid_of_lanes_gives_each_pair_once(spark, lefts, rights):
+    left = spark.range(lefts).selectExpr("id AS a", "int(nullif(id % 3, 2)) AS key")
+    right = spark.range(rights).selectExpr("id AS b", "id % 2 AS key")
+    paired = joins.pair_up(left, right, "key", left_salt="a", right_salt="b")
+    assert "_rows" in plan_of(paired)
+    assert shown(paired, "a", "b") == shown(left.join(right, "key"), "a", "b")
+
+
+def test_a_covering_filter_leaves_out_the_widest_gaps(spark):
+    values = [-(2**63), *range(0, 4000, 40), 10**9, 10**9 + 1, 2**63 - 1]
+    rows = spark.createDataFrame([(value,) for value in [*values, None]], "id bigint")
+    near = joins.covering(rows.where("id BETWEEN 0 AND 2000000000"), "id")
+    assert spark.range(0, 2 * 10**9, 10**6).where(near).count() == 2
+    assert rows.where(joins.covering(rows, "id")).count() == len(values)
+    assert rows.where(joins.covering(rows.limit(0), "id")).isEmpty()
+
+
 def test_tasks_that_fail_midway_and_run_again_change_nothing(spark, tiny, tmp_path):
     @F.udf("boolean")
     def fails_at_first(key):

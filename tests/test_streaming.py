@@ -6,13 +6,15 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from rentledger.errors import CheckpointError
 from rentledger.sources.store import Store
 from rentledger.streaming.books import stream_dre_mensal, stream_post_receivables
 from rentledger.streaming.deliveries import Pace
 from rentledger.streaming.proposals import stream_competing_proposals
 from rentledger.streaming.receivables import stream_open_balances, stream_validate_changes
-from tests.support import TABLES, assert_matches_sql, shown
+from tests.support import TABLES, arrow_table, assert_matches_sql, rows_read, shown
 
 STREAMED = {
     stream_dre_mensal: ["conta_receber", "conta_pagar"],
@@ -49,6 +51,7 @@ def test_stops_and_the_division_into_deliveries_do_not_matter(
 ):
     inbox, publish = Inbox(unruly, tmp_path / "inbox", STREAMED[job]), Store.publish
     monkeypatch.setattr("rentledger.streaming.deliveries.DELIVERIES_PER_SEGMENT", PARTS - 1)
+    monkeypatch.setattr("rentledger.streaming.deliveries.MERGES_PER_COMPACTION", 1)
     job(spark, inbox.folder, target).collect()
 
     def stop_before_publishing(store):
@@ -99,3 +102,49 @@ def test_each_change_lands_once_in_one_of_the_two_tables(spark, erp, target):
     assert shown(store.read("aceitos_fluxo_movimento_receber"), "id_movimento") == ["1"]
     refused = store.read("quarentena_fluxo_movimento_receber")
     assert shown(refused, "motivo_recusa") == ["operacao is not an accepted value"]
+
+
+@pytest.mark.parametrize("job", STREAMED)
+def test_a_lost_or_foreign_checkpoint_is_refused(spark, erp, tmp_path, target, job):
+    source = erp(**{table: [{}] for table in STREAMED[job]})
+    job(spark, source, target)
+    lost = shutil.copytree(target, tmp_path / "lost", ignore=shutil.ignore_patterns("_streams"))
+    foreign = shutil.copytree(target, tmp_path / "foreign", ignore=shutil.ignore_patterns("*.crc"))
+    next(foreign.glob("_streams/*/metadata")).write_text('{"id": "that of another stream"}')
+    for folder in (lost, foreign):
+        with pytest.raises(CheckpointError):
+            job(spark, source, str(folder))
+
+
+STORED = 120_000
+_SERIAL = "CAST(id + 1 AS bigint)"
+_EVERY_TEN_MINUTES = "recebido_em - make_dt_interval(0, 0, 10 * int(id))"
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "columns"),
+    [
+        (stream_open_balances, "conta_receber", {"id_titulo": _SERIAL, "status": "'aberto'"}),
+        (stream_validate_changes, "movimento_receber", {"id_movimento": _SERIAL}),
+        (stream_competing_proposals, "proposta", {"id_proposta": _SERIAL, "recebido_em": _EVERY_TEN_MINUTES}),
+    ],
+)
+def test_a_small_delivery_reads_a_small_part_of_the_state(
+    spark, erp, tmp_path, target, settings, monkeypatch, job, table, columns
+):
+    settings({"spark.sql.files.maxRecordsPerFile": "4000"})
+    (streamed,), source = STREAMED[job], erp(**{table: [{}]})
+    usual = spark.read.parquet(f"{source}/{table}.parquet")
+    many = usual.withColumn("id", F.explode(F.sequence(F.lit(0), F.lit(STORED - 1))))
+    many = many.withColumns({name: F.expr(value) for name, value in columns.items()}).drop("id")
+    many.write.parquet(str(tmp_path / "inbox" / f"{table}.parquet"))
+    (inbox := tmp_path / "inbox" / f"{streamed}.parquet").mkdir(exist_ok=True)
+    sources = [str(inbox.parent), source]
+    with monkeypatch.context() as at_once:
+        at_once.setattr("rentledger.streaming.deliveries.DELIVERIES_PER_SEGMENT", 1)
+        job(spark, sources, target)
+
+    key = TABLES[streamed].key
+    far_apart = [{key: STORED + 1, "id_titulo": STORED}, {key: 1, "recebido_em": "2022-10-01"}]
+    pq.write_table(arrow_table(streamed, far_apart), inbox / "late.parquet")
+    assert rows_read(spark, lambda: job(spark, sources, target)) < STORED / 3
