@@ -95,7 +95,9 @@ def fisher_yates(n: Column, seed: Column) -> Column:
     def with_next_place(events: Column) -> Column:
         def moved(one: Column, i: Column) -> Column:
             later = F.get(events, i + 1)
-            to = F.when(later.place == one.place, later.step).otherwise(one.place)
+            # An item that no later step moves is marked by the complement of its place.
+            stays = F.when(one.fill, one.place).otherwise(F.bitwise_not(one.place))
+            to = F.when(later.place == one.place, later.step).otherwise(stays)
             return F.struct(one.fill.alias("fill"), one.step.alias("step"), to.alias("to"))
 
         return F.sort_array(F.transform(events, moved))["to"]
@@ -104,8 +106,13 @@ def fisher_yates(n: Column, seed: Column) -> Column:
         doublings = F.sequence(F.lit(0), F.ceil(F.log2(n)).cast("int"))
         onward = F.slice(moves, n + 1, n)
         final = F.aggregate(doublings, onward, lambda to, _: F.transform(to, lambda at: to[at]))
-        return let(final, lambda ends: F.transform(F.slice(moves, 1, n), lambda at: ends[at]))
+        firsts = F.slice(moves, 1, n)
+        return let(final, lambda ends: F.transform(firsts, lambda at: _end_of(at, ends)))
 
     picks = F.transform(steps, lambda step: event(swap_partner(step, seed), step, is_pick=True))
     fills = F.transform(steps, lambda step: event(step, step, is_pick=False))
     return let(let(F.sort_array(F.concat(picks, fills)), with_next_place), follow)
+
+
+def _end_of(move: Column, ends: Column) -> Column:
+    return F.when(move < 0, F.bitwise_not(move)).otherwise(ends[move])
