@@ -48,7 +48,7 @@ class _Rule(NamedTuple):
 
     ``right`` is matched at the anchor's first character, or after its last if the anchor is a
     ``cue``, and its group ``value`` narrows the span. The span then grows over the characters in
-    ``left`` that precede it.
+    ``left`` that precede it; if ``left`` is given and none does, there is no candidate.
     """
 
     kind: str
@@ -110,9 +110,7 @@ def _after_cue(
 _MAILBOX = string.ascii_lowercase + string.digits + "._%+-"
 _SPELT_DOT = r"(?:\.| ?[\[(]dot[\])] ?)"
 _RULES = (
-    _Rule(
-        "email", "@", re.compile(r"@[a-z0-9-]+(?:\.[a-z0-9-]+)+"), lambda v: v[0] != "@", _MAILBOX
-    ),
+    _Rule("email", "@", re.compile(r"@[a-z0-9-]+(?:\.[a-z0-9-]+)+"), left=_MAILBOX),
     _Rule("ip", string.digits, re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}"), _is_ipv4),
     _Rule("card", string.digits, re.compile(r"[0-9](?:[ -]?[0-9])+"), _is_card),
     _Rule("phone", "+", re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), lambda v: 8 <= len(_digits(v)) <= 15),
@@ -185,6 +183,8 @@ def _spans_of(text: str) -> list[tuple[str, int, int]]:
                 start, end = match.span(match.lastgroup or 0)
                 while start > read_to[number] and text[start - 1] in rule.left:
                     start -= 1
+                if rule.left and start == first:
+                    continue
                 read_to[number] = end
                 if rule.is_valid(text[start:end]):
                     spans.append((number, start, end))
