@@ -52,13 +52,16 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 
 class Place(NamedTuple):
-    """What the open elements say about the text within. ``block`` is the nearest that is one."""
+    """What the open elements say about the text within. ``block`` is the nearest that is one.
+
+    ``furniture`` numbers the nearest that is marked as a menu, footer or the like; 0 is for none.
+    """
 
     tag: str = ""
     block: str = ""
     unseen: bool = False
     linked: bool = False
-    in_furniture: bool = False
+    furniture: int = 0
     in_article: bool = False
 
 
@@ -85,21 +88,40 @@ def block_features(blocks: list[Block]) -> np.ndarray:
     """A row for each block of a page and a column for each of ``FEATURES``."""
     own = np.array([(0, 0), *((b.text.count(" ") + 1, b.link_density) for b in blocks), (0, 0)])
     places = [block.place for block in blocks]
-    has_article = any(place.in_article and not place.in_furniture for place in places)
+    open_ground = {0} | _frames(blocks)
+    has_article = any(place.in_article and place.furniture in open_ground for place in places)
     markup = [
-        (p.block in _HEADINGS, p.block in _PROSE, p.in_furniture, p.in_article, has_article > p.in_article)
-        for p in places
+        (
+            place.block in _HEADINGS,
+            place.block in _PROSE,
+            place.furniture not in open_ground,
+            place.in_article,
+            has_article and not place.in_article,
+        )
+        for place in places
     ]
     return np.hstack([own[1:-1], own[:-2], own[2:], np.reshape(markup, (-1, 5))], dtype=float)
 
 
+def _frames(blocks: list[Block]) -> set[int]:
+    """Furniture that only wraps the page, as a form may: it has the headline and most of the text."""
+    sizes = Counter()
+    for text, link_density, place in blocks:
+        if place.in_article and not place.furniture:
+            return set()
+        sizes[place.furniture] += len(text) * (1 - link_density) * (place.block != "h1")
+    headed = {block.place.furniture for block in blocks if block.place.block == "h1"}
+    whole = sizes.total()
+    return {element for element in headed if 2 * sizes[element] > whole}
+
+
 class _BlockParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.blocks: list[Block] = []
         self._places, self._open = [Place()], Counter()
         self._parts: list[str] = []
-        self._linked_characters = 0
+        self._linked_characters = self._elements = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -111,7 +133,8 @@ class _BlockParser(HTMLParser):
             while self._places[-1].block in ("p", *_CLOSES.get(tag, "").split()):
                 self.handle_endtag(self._places[-1].block)
         if tag not in _VOID:
-            self._places.append(_within(self._places[-1], tag, dict(attrs)))
+            self._elements += 1
+            self._places.append(_within(self._places[-1], tag, dict(attrs), self._elements))
             self._open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -145,12 +168,12 @@ class _BlockParser(HTMLParser):
         self._parts, self._linked_characters = [], 0
 
 
-def _within(outer: Place, tag: str, attrs: dict[str, str | None]) -> Place:
+def _within(outer: Place, tag: str, attrs: dict[str, str | None], number: int) -> Place:
     is_hidden = "hidden" in attrs or bool(_HIDING_STYLE.search(attrs.get("style") or ""))
     unseen = outer.unseen or tag in _UNSEEN or is_hidden
     linked = outer.linked or tag == "a" and "href" in attrs
     if tag in _INLINE or unseen:
-        return Place(tag, outer.block, unseen, linked, outer.in_furniture, outer.in_article)
+        return Place(tag, outer.block, unseen, linked, outer.furniture, outer.in_article)
 
     names = set()
     if attrs and tag not in ("html", "body", "main") and tag not in _HEADINGS:
@@ -158,6 +181,8 @@ def _within(outer: Place, tag: str, attrs: dict[str, str | None]) -> Place:
         names = {word.lower() for word in _NAME_WORD.findall(_QUALIFIED_NAME.sub("", given))}
     marks = names & _FURNITURE_NAMES | {tag} & _FURNITURE
     # An article's own header holds its headline.
-    furniture = outer.in_furniture or bool(marks - {"header"} if outer.in_article else marks)
+    if outer.in_article:
+        marks.discard("header")
+    furniture = number if marks else outer.furniture
     article = outer.in_article or tag in ("article", "main") or bool(names & _ARTICLE_NAMES)
     return Place(tag, tag, unseen, linked, furniture, article)
