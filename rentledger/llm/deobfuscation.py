@@ -26,7 +26,7 @@ LOOK_ALIKES = {
     "9": "g", "@": "a", "$": "s", "€": "e", "!": "i", "|": "il", "+": "t", "*": "aeiou",
 }
 # What is put between letters to break up a word: punctuation, and characters without width.
-GAPS = "._-*/~·­​‌‍⁠"
+GAPS = "._-*/~·\u00ad\u200b\u200c\u200d\u2060"
 
 _LOOK_ALIKE_COST = 3.0
 _SIGN_INSIDE_WORD_COST = 3.0
@@ -38,6 +38,7 @@ _STRETCHING_COST = 3.0
 _SYMBOLS, _ORDER = 32, 4
 _CONTEXTS = _SYMBOLS ** (_ORDER - 1)
 _BACK_OFF = 0.05
+_REMEMBERED_WORDS = 2**17
 _LETTER, _SIGN, _FINAL_SIGN, _GAP, _BLANK = 1, 2, 4, 8, 16
 
 
@@ -58,6 +59,7 @@ class Restorer:
         costs = -np.log(chances).ravel()
         costs[0] = 0
         self._costs = costs[within_word].astype(np.float32)
+        self._known: dict[str, str] = {}
 
     def restore_all(self, texts: list[str]) -> list[str]:
         joined = "\n".join(texts)
@@ -102,9 +104,12 @@ class Restorer:
         after = np.unique(breaks.searchsorted(np.flatnonzero(odd)))
         return breaks[after - 1] + 1 - len(margin), breaks[after] - len(margin)
 
-    @functools.cached_property
-    def _remembered(self):
-        return functools.lru_cache(2**16)(self._decode)
+    def _remembered(self, word: str) -> str:
+        if word not in self._known:
+            if len(self._known) >= _REMEMBERED_WORDS:
+                self._known.clear()
+            self._known[word] = self._decode(word)
+        return self._known[word]
 
     def _decode(self, word: str) -> str:
         """The best path. A state is the last three symbols, with its cost and how it was reached."""
