@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 _MAX_STEPS = 60
 _TOLERANCE = 1e-14
+# Rounding can keep the last steps a little above the tolerance, but not above this.
+_SETTLED = 1e-9
 
 
 def monthly_log_return(price: Column, receipts: Column) -> Column:
@@ -33,10 +35,14 @@ def monthly_log_return(price: Column, receipts: Column) -> Column:
 
         return F.aggregate(receipts, sums(F.lit(0.0), F.lit(0.0)), add, advance)
 
+    def settled(last: Column) -> Column:
+        failure = F.raise_error(f"the rate of return did not settle in {_MAX_STEPS} steps")
+        return F.when(last["step"] > _SETTLED, failure).otherwise(last["rate"])
+
     start = F.array_max(F.transform(receipts, lambda r: F.log(r["amount"] / price) / r["month"]))
     return F.aggregate(
         F.sequence(F.lit(1), F.lit(_MAX_STEPS)),
         state(start, F.lit(1.0)),
         lambda now, _: F.when(now["step"] > _TOLERANCE, newton_step(now["rate"])).otherwise(now),
-        lambda last: last["rate"],
+        settled,
     )

@@ -52,7 +52,7 @@ def check_title_status(
     """Titles that were paid before their issue, or whose status on a day contradicts their dates.
 
     Collection lists go by the status, and aging and cash flow by the dates. These are the titles
-    on which they disagree.
+    on which they disagree. Titles issued after that day are not judged.
     """
     status, paid = F.col("status"), ~is_unpaid_on(F.lit(as_of))
     past_due = F.col("data_vencimento") < as_of
@@ -65,6 +65,7 @@ def check_title_status(
     )
     return (
         all_titles(*Erp(spark, source).read(RECEIVABLES, PAYABLES))
+        .where(F.col("data_emissao") <= as_of)
         .withColumns({"valor": F.col("valor_face"), "problema": problem})
         .where(F.col("problema").isNotNull())
         .select("origem_sistema", "id_titulo", "status", "valor", "problema")

@@ -81,9 +81,10 @@ def resolve_duplicate_people(spark: SparkSession, source: Source) -> DataFrame:
     """Map every client record to the one that survives when duplicates are merged.
 
     A name alone proves nothing, since namesakes are common. Two records are merged only if their
-    names are at most one typing error apart and they dealt in the same property or through the
-    same agent. The oldest record survives. ``registros`` counts the records merged into one, and
-    ``homonimos`` the other clients who remain with the very same name, for review by hand.
+    names are at most one typing error apart and they dealt in the same property. The oldest record
+    survives, and ``registros`` counts the records merged into it. Two columns are for review by
+    hand: ``homonimos`` counts the other clients who remain with the very same name, and ``a_rever``
+    marks a client who shares no more than an agent with one of a like name.
     """
     erp = Erp(spark, source)
     clients = materialize(
@@ -92,12 +93,17 @@ def resolve_duplicate_people(spark: SparkSession, source: Source) -> DataFrame:
         .select("id_pessoa", "criado_em", normal_name("nome").alias("nome_normal"))
     )
     has_name = F.col("nome_normal") != ""
-    clients = with_component(clients, "id_pessoa", _same_client(clients.where(has_name), erp))
+    by_property = _like_names(clients.where(has_name), _deals(erp), "id_pessoa", "id_imovel")
+    clients = with_component(clients, "id_pessoa", by_property)
+    by_agent = _like_names(clients.where(has_name), _deals(erp), "component", "id_consultor")
+    ends = by_agent.where("a <> b").select(F.explode(F.array("a", "b")).alias("component"))
+    doubtful = ends.distinct().withColumn("a_rever", F.lit(True))
 
     merged = clients.groupBy("component").agg(
         F.min(F.struct("criado_em", "id_pessoa"))["id_pessoa"].alias("id_sobrevivente"),
         F.count("*").alias("registros"),
     )
+    merged = merged.join(doubtful, "component", "left")
     bearers = clients.groupBy("nome_normal").agg(F.count_distinct("component").alias("bearers"))
     hot = hot_keys(clients, "nome_normal", "component")
     clients = look_up(clients, bearers, "nome_normal", salt="id_pessoa", hot=hot)
@@ -108,23 +114,18 @@ def resolve_duplicate_people(spark: SparkSession, source: Source) -> DataFrame:
         (F.col("id_pessoa") != F.col("id_sobrevivente")).alias("duplicado"),
         "registros",
         F.when(has_name, F.col("bearers") - 1).otherwise(0).alias("homonimos"),
+        F.isnotnull("a_rever").alias("a_rever"),
     )
 
 
-def _same_client(clients: DataFrame, erp: Erp) -> DataFrame:
-    """Links between records with equal or nearly equal names that share a property or an agent."""
-    dealings = materialize(
-        _deals(erp)
-        .withColumnRenamed("id_cliente", "id_pessoa")
-        .unpivot("id_pessoa", ["id_imovel", "id_consultor"], "kind", "shared")
-        .distinct()
-    )
-    names = clients.select("id_pessoa", "nome_normal")
-    evidence = materialize(look_up(dealings, names, "id_pessoa", salt="shared"))
-    circle = ["kind", "shared"]
-    spellings = evidence.groupBy(*circle, "nome_normal").agg(F.min("id_pessoa").alias("id_pessoa"))
-    return links_within_groups(evidence, "id_pessoa", [*circle, "nome_normal"]).union(
-        typo_links(spellings, "id_pessoa", "nome_normal", within=circle)
+def _like_names(clients: DataFrame, deals: DataFrame, node: str, shared: str) -> DataFrame:
+    """Links between clients with equal or nearly equal names whose deals agree on ``shared``."""
+    dealings = deals.select(F.col("id_cliente").alias("id_pessoa"), shared).dropna().distinct()
+    named = look_up(materialize(dealings), clients, "id_pessoa", salt=shared)
+    evidence = materialize(named.select(node, shared, "nome_normal"))
+    spellings = evidence.groupBy(shared, "nome_normal").agg(F.min(node).alias(node))
+    return links_within_groups(evidence, node, [shared, "nome_normal"]).union(
+        typo_links(spellings, node, "nome_normal", within=[shared])
     )
 
 

@@ -6,7 +6,7 @@ WITH titles AS (
 judged AS (
     SELECT *, coalesce(data_pagamento <= DATE '2024-12-31', false) AS paid,
            data_vencimento < DATE '2024-12-31' AS past_due
-    FROM titles)
+    FROM titles WHERE data_emissao <= DATE '2024-12-31')
 SELECT origem_sistema, id_titulo, status, valor,
        CASE WHEN data_pagamento < data_emissao THEN 'pago_antes_da_emissao'
             WHEN paid AND status <> 'pago' THEN 'pagamento_sem_baixa'

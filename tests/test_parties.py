@@ -75,7 +75,7 @@ def test_supplier_groups_equal_a_comparison_of_all_pairs(spark, request, tables)
     assert_same_rows(supplier_name_groups(spark, folder).collect(), expected)
 
 
-def test_people_are_merged_only_with_a_like_name_and_a_shared_deal(spark, erp):
+def test_people_are_merged_only_with_a_like_name_and_a_shared_property(spark, erp):
     people = [
         {"nome": "Zélia Quorim", "criado_em": "2022-01-01"},
         {"nome": "ZELIA  QUORIM", "criado_em": "2021-01-01"},
@@ -98,14 +98,14 @@ def test_people_are_merged_only_with_a_like_name_and_a_shared_deal(spark, erp):
         venda_imovel=[deal(3, 30, 92)],
     )
     assert shown(resolve_duplicate_people(spark, source).drop("nome_normal")) == [
-        "1 2 True 3 1",
-        "2 2 False 3 1",
-        "3 2 True 3 0",
-        "4 4 False 1 1",
-        "5 5 False 1 0",
-        "6 6 False 1 0",
-        "7 7 False 1 0",
-        "9 9 False 1 0",
+        "1 2 True 2 1 True",
+        "2 2 False 2 1 True",
+        "3 3 False 1 0 True",
+        "4 4 False 1 1 False",
+        "5 5 False 1 0 False",
+        "6 6 False 1 0 False",
+        "7 7 False 1 0 False",
+        "9 9 False 1 0 False",
     ]
 
 
