@@ -41,8 +41,14 @@ def main(arguments: Sequence[str] | None = None) -> int:
     settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     _log.setLevel(logging.INFO)
+    spark = build_session(settings=settings)
+    if "database" in options and spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        _log.warning(
+            "the catalog is in memory, so this job's views end with it; to keep them, pass"
+            " --conf spark.sql.catalogImplementation=hive, or deploy a warehouse and open that"
+        )
     try:
-        result = job(build_session(settings=settings), **_job_arguments(options))
+        result = job(spark, **_job_arguments(options))
     except RentLedgerError as error:
         _log.error("%s", error)
         return 1
@@ -83,6 +89,8 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., Any]) -> N
             add("--target", required=True, help="the folder to publish to")
         elif name == "strict":
             command.set_defaults(strict=True)
+        elif name == "reopen":
+            add("--reopen", action="store_true", help="post even into months that are closed")
         elif name == "pace":
             add("--files-per-delivery", type=int, default=Pace.files_per_delivery)
             add("--every", help="keep running, and look for files at this interval: '1 minute'")

@@ -17,6 +17,10 @@ class AccountError(RentLedgerError):
     """A posting account is missing from the chart, or its code is ambiguous."""
 
 
+class ClosedPeriodError(RentLedgerError):
+    """Titles would be posted into months that the books have closed."""
+
+
 class QualityError(RentLedgerError):
     """Rows break the rules that guard a publication."""
 

@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import LongType, StructType
 
 from rentledger.functions.money import MONEY, RATE
 from rentledger.operators.joins import MAX_BROADCAST_ROWS, broadcast_or_look_up, union_all
@@ -18,6 +18,11 @@ from rentledger.sources.scratch import materialize
 _log = logging.getLogger(__name__)
 
 REASON = "motivo_recusa"
+OFFENCES = (
+    StructType().add("tabela", "string").add("id", "long").add(REASON, "string").add(
+        "linha", "string"
+    )
+)
 
 
 class Rule(NamedTuple):
@@ -42,6 +47,11 @@ class KeyRule(NamedTuple):
     def reason(self) -> str:
         return f"{self.field.name} is {'repeated' if self.unique else 'unknown'}"
 
+    @property
+    def domain(self) -> tuple[str, str]:
+        """The table and column of the key that the rule is about."""
+        return (self.table.name, self.field.name) if self.unique else self.field.parent
+
 
 class BadKeys(NamedTuple):
     """The distinct values that break a key rule, under the field's name, and a bound on them."""
@@ -175,6 +185,22 @@ def bad_keys(frames: Mapping[str, DataFrame], rules: list[KeyRule]) -> dict[KeyR
     return broken
 
 
+def key_faults(rows: DataFrame, key: str) -> tuple[int, int, int]:
+    """How many rows there are, how many values of ``key`` are repeated, and how many are null.
+
+    Only bitmaps of the key are shuffled, unless they show that some value is repeated.
+    """
+    field = Field(key, rows.schema[key].dataType)
+    block, bit = _block_and_bit(field)
+    is_crowded = F.count(key) > F.bit_count(F.bit_or(bit))
+    blocks = rows.groupBy(block).agg(
+        F.count("*").alias("n"), F.count(key).alias("set"), is_crowded.alias("crowded")
+    )
+    total, keyed, crowded = blocks.selectExpr("sum(n)", "sum(set)", "count_if(crowded)").first()
+    repeats = _repeats(rows, field, _crowded_blocks(rows, field), crowded) if crowded else None
+    return total or 0, repeats.values.count() if repeats else 0, (total or 0) - (keyed or 0)
+
+
 def repeated_keys(frames: Mapping[str, DataFrame], tables: Iterable[Table]) -> DataFrame:
     """``tabela``, ``coluna``, ``valor`` and ``linhas`` for each key that occurs more than once."""
     broken = bad_keys(frames, [rule for table in tables for rule in unique_rules(table)])
@@ -195,18 +221,22 @@ def orphans(frames: Mapping[str, DataFrame], tables: Iterable[Table]) -> DataFra
     return _findings(frames, "tabela string, id bigint, coluna string, valor string", reports)
 
 
-def offending_rows(frames: Mapping[str, DataFrame], tables: Iterable[Table]) -> DataFrame:
+def offending_rows(frames: Mapping[str, DataFrame], tables: Iterable[Table]) -> DataFrame | None:
     """Every row of ``tables`` that breaks a rule, once: ``tabela``, ``id``, reasons and ``linha``.
 
     ``frames`` holds those tables and their parents by name. References to a parent that it lacks
-    cannot be checked and pass.
+    cannot be checked and pass. Clean tables are read only once, and then the result is ``None``.
     """
     tables = list(tables)
     key_rules = [rule for table in tables for rule in unique_rules(table) + parent_rules(table)]
     for rule in [r for r in key_rules if not r.unique and r.field.parent[0] not in frames]:
         _log.warning("%s.%s goes unchecked: its parent is absent", rule.table.name, rule.field.name)
         key_rules.remove(rule)
-    faults = bad_keys(frames, key_rules)
+    suspects = _suspects(frames, tables, key_rules)
+    if not suspects:
+        return None
+    key_rules = [rule for rule in key_rules if rule.domain in suspects]
+    faults = bad_keys(frames, key_rules) if key_rules else {}
 
     reports = []
     for table in tables:
@@ -221,6 +251,47 @@ def offending_rows(frames: Mapping[str, DataFrame], tables: Iterable[Table]) ->
     return union_all(reports)
 
 
+def _suspects(
+    frames: Mapping[str, DataFrame], tables: list[Table], rules: list[KeyRule]
+) -> list[tuple[str, str] | None]:
+    """The keys that may be repeated or wrongly cited, and ``None`` if a row is broken.
+
+    One scan of each table sets a bit for every key that a row holds or cites, and one shuffle
+    brings the bitmaps of a key together. A row that is broken cites a key that no row holds.
+    """
+    domains = [None, *dict.fromkeys(rule.domain for rule in rules)]
+
+    def mark(domain: tuple[str, str] | None, value: str, is_held: bool) -> str:
+        return f"struct({domains.index(domain)} AS domain, {value} AS value, {is_held} AS is_held)"
+
+    marks = defaultdict(set)
+    for table in tables:
+        marks[table.name].add(mark(None, f"IF({_any_broken(row_rules(table))}, 0L, NULL)", False))
+    for rule in rules:
+        number = "{0}" if rule.field.type == LongType() else "nvl2({0}, xxhash64({0}), NULL)"
+        marks[rule.domain[0]].add(mark(rule.domain, number.format(rule.domain[1]), True))
+        if not rule.unique:
+            marks[rule.table.name].add(mark(rule.domain, number.format(rule.field.name), False))
+
+    marked = (
+        frames[name].selectExpr(f"inline(array({', '.join(sorted(own))}))")
+        for name, own in marks.items()
+    )
+    blocks = (
+        union_all(marked)
+        .where("value IS NOT NULL")
+        .selectExpr("domain", "is_held", "value >> 6 AS block", "1L << int(value & 63) AS bit")
+        .groupBy("domain", "block")
+        .agg(
+            F.expr("count_if(is_held) AS holders"),
+            F.expr("bit_or(IF(is_held, bit, 0)) AS held"),
+            F.expr("bit_or(bit) AS named"),
+        )
+    )
+    faulty = blocks.where("holders > bit_count(held) OR named <> held")
+    return [domains[number] for number in faulty.agg(F.collect_set("domain")).first()[0]]
+
+
 def _block_and_bit(field: Field) -> tuple[Column, Column]:
     """A value's place in a bitmap: 64 consecutive ids share a block, and a text has its own."""
     if field.type == LongType():

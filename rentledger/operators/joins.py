@@ -83,15 +83,19 @@ def broadcast_or_look_up(
     *,
     salt: Key,
     at_most: int | None = None,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """:func:`look_up` for a table that is mostly small enough to broadcast.
 
-    The table is counted, unless it is known to have ``at_most`` so many rows.
+    The table is counted, unless it is known to have ``at_most`` so many rows. If ``rows`` are
+    costly to compute, their hot keys can be looked for in cheaper ones that are ``like`` them.
     """
     small = is_small(table) if at_most is None else at_most <= MAX_BROADCAST_ROWS
     if small:
         return rows.join(F.broadcast(table), _columns(on), how)
-    return look_up(rows, table, on, how, salt=salt)
+    return look_up(
+        rows, table, on, how, salt=salt, hot=hot_keys(rows if like is None else like, on)
+    )
 
 
 def pair_up(
@@ -151,7 +155,7 @@ def union_all(parts: Iterable[DataFrame], fill_missing: bool = False) -> DataFra
 
 
 def _grids(left: DataFrame, right: DataFrame) -> list[tuple[int, int, int]]:
-    """The keys with the most pairs, each with the rows and columns of a grid that evens them out."""
+    """The keys with the most pairs, each with the rows and columns of its grid."""
     slices = slice_count(left.sparkSession)
     sides = left.withColumn("is_left", F.lit(True)).union(right.withColumn("is_left", F.lit(False)))
     counts = sides.groupBy("key").agg(

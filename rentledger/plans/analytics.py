@@ -12,15 +12,17 @@ from pyspark.sql import functions as F
 
 from rentledger.errors import QualityError
 from rentledger.functions.dates import month_start
-from rentledger.functions.money import or_zero, total
+from rentledger.functions.money import total
 from rentledger.operators.accounts import classify_titles
+from rentledger.operators.constraints import key_faults
 from rentledger.operators.joins import is_small, union_all
 from rentledger.operators.ledger import MEASURES, is_unpaid, ledger_query, statement_query
 from rentledger.period import LAST_CLOSED_YEAR, Period
+from rentledger.session import in_parallel
 from rentledger.sources.catalog import publish_view, qualified
 from rentledger.sources.erp import Erp, Source
+from rentledger.sources.literals import literal_rows
 from rentledger.sources.schema import Table
-from rentledger.sources.scratch import materialize
 from rentledger.sources.store import Store
 from rentledger.sources.tables import ACCOUNTS, BOOKS, CHANGES, LEASES, PAYABLES, RECEIVABLES
 
@@ -55,7 +57,7 @@ class Models:
     """Publishes models over one source. Each method returns the name of the view it built."""
 
     def __init__(self, spark: SparkSession, source: Source, database: str) -> None:
-        self._erp = Erp(spark, source)
+        self._erp = Erp(spark, source, every_file=True)
         self._publish = partial(publish_view, spark, database)
 
     def staging(self, table: Table) -> str:
@@ -176,16 +178,13 @@ def check_analytics_models(
     models.staging(LEASES)
     models.new_titles()
     models.mart()
-    outcomes = union_all(
-        _key_tests(spark.table(qualified(database, model)), model, key)
-        for model, key in keys.items()
-    )
-    if strict:
-        outcomes = materialize(outcomes)
-        if failed := outcomes.where("NOT aprovado").collect():
-            names = ", ".join(f"{test.teste} on {test.modelo}.{test.coluna}" for test in failed)
-            raise QualityError(f"model tests failed: {names}")
-    return outcomes
+    tests = (partial(_key_tests, spark, database, model, key) for model, key in keys.items())
+    outcomes = [outcome for both in in_parallel(spark, *tests) for outcome in both]
+    failed = [f"{test} on {model}.{key}" for model, key, test, *_, passed in outcomes if not passed]
+    if strict and failed:
+        raise QualityError(f"model tests failed: {', '.join(failed)}")
+    columns = "modelo string, coluna string, teste string, linhas bigint, falhas bigint"
+    return literal_rows(spark, outcomes, f"{columns}, aprovado boolean")
 
 
 def open_titles_model_chain(
@@ -215,24 +214,7 @@ def open_titles_model_chain(
     return spark.table(publish_view(spark, database, "lista_de_cobranca", collectable))
 
 
-def _key_tests(rows: DataFrame, model: str, key: str) -> DataFrame:
-    """Both tests of one model, from one pass over its key."""
-    is_null, count = F.col(key).isNull(), F.col("count")
-    return (
-        rows.groupBy(key)
-        .count()
-        .agg(
-            or_zero(F.sum(count)).alias("linhas"),
-            F.count_if(~is_null & (count > 1)).alias("unique"),
-            or_zero(F.sum(F.when(is_null, count))).alias("not_null"),
-        )
-        .unpivot("linhas", ["unique", "not_null"], "teste", "falhas")
-        .select(
-            F.lit(model).alias("modelo"),
-            F.lit(key).alias("coluna"),
-            "teste",
-            "linhas",
-            "falhas",
-            (F.col("falhas") == 0).alias("aprovado"),
-        )
-    )
+def _key_tests(spark: SparkSession, database: str, model: str, key: str) -> list[tuple]:
+    rows, repeated, nulls = key_faults(spark.table(qualified(database, model)), key)
+    failures = {"unique": repeated, "not_null": nulls}
+    return [(model, key, test, rows, count, not count) for test, count in failures.items()]

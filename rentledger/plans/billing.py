@@ -13,6 +13,7 @@ from rentledger.operators import postings
 from rentledger.operators.accounts import COMMISSION_CODE, RENT_FEE_CODE, resolve_accounts
 from rentledger.period import OPEN_YEAR, Period
 from rentledger.plans.journal import Journal
+from rentledger.plans.steps import require_open
 from rentledger.sources.erp import Erp, Source
 from rentledger.sources.scratch import materialize
 from rentledger.sources.store import Store
@@ -25,31 +26,39 @@ def bill_rent_fees(
     target: str | None = None,
     *,
     period: Period = OPEN_YEAR,
+    reopen: bool = False,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Post the administration fee of every active or cancelled lease for each month it touches.
 
     A rerun posts only fees that are still missing. Returns the period's fees.
     """
-    leases, chart, stored = Erp(spark, source).read(LEASES, ACCOUNTS, RECEIVABLES)
+    require_open(period, reopen)
+    erp, store = Erp(spark, source), Store(spark, target)
+    leases, chart, _ = erp.read(LEASES, ACCOUNTS, RECEIVABLES)
     fees = postings.rent_fees(leases, *resolve_accounts(chart, RENT_FEE_CODE), period, seed)
-    store = Store(spark, target)
-    posted = post_receivables(store, stored, fees, period)
+    posted = post_receivables(erp, store, fees, period)
     store.publish()
     return posted.where(F.col("origem") == "aluguel").select(RECEIVABLES.columns[1:])
 
 
 def commission_installments(
-    spark: SparkSession, source: Source, target: str | None = None, *, period: Period = OPEN_YEAR
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    *,
+    period: Period = OPEN_YEAR,
+    reopen: bool = False,
 ) -> DataFrame:
     """Post each sale's commission in two halves: on the day of the sale and a month later.
 
     A rerun posts only halves that are still missing. Returns those of the period's sales.
     """
-    sales, chart, stored = Erp(spark, source).read(SALES, ACCOUNTS, RECEIVABLES)
+    require_open(period, reopen)
+    erp, store = Erp(spark, source), Store(spark, target)
+    sales, chart, _ = erp.read(SALES, ACCOUNTS, RECEIVABLES)
     halves = postings.commissions(sales, *resolve_accounts(chart, COMMISSION_CODE), period)
-    store = Store(spark, target)
-    posted = post_receivables(store, stored, halves, period)
+    posted = post_receivables(erp, store, halves, period)
     store.publish()
     commissions = posted.where(F.col("origem") == "comissao_venda")
     return commissions.select("parcela", *RECEIVABLES.columns[1:])
@@ -61,6 +70,7 @@ def resume_monthly_billing(
     target: str | None = None,
     *,
     period: Period = OPEN_YEAR,
+    reopen: bool = False,
     seed: int = DEFAULT_SEED,
     approve: Callable[[date, DataFrame], None] | None = None,
 ) -> DataFrame:
@@ -72,9 +82,10 @@ def resume_monthly_billing(
     can stop the job by raising. Returns totals and the id range per month, with both halves of a
     commission under the month of the sale.
     """
-    leases, sales, chart, stored = Erp(spark, source).read(LEASES, SALES, ACCOUNTS, RECEIVABLES)
-    store = Store(spark, target)
-    journal = Journal(store, RECEIVABLES, postings.RECEIVABLE_KEY, stored)
+    require_open(period, reopen)
+    erp, store = Erp(spark, source), Store(spark, target)
+    leases, sales, chart, _ = erp.read(LEASES, SALES, ACCOUNTS, RECEIVABLES)
+    journal = Journal(erp, store, RECEIVABLES, postings.RECEIVABLE_KEY)
     billed = store.notes(RECEIVABLES.name).setdefault("billed_months", [])
 
     if open_months := [month for month in period.months if month.isoformat() not in billed]:
@@ -98,9 +109,7 @@ def resume_monthly_billing(
     )
 
 
-def post_receivables(
-    store: Store, stored: DataFrame | None, titles: DataFrame, period: Period
-) -> DataFrame:
+def post_receivables(erp: Erp, store: Store, titles: DataFrame, period: Period) -> DataFrame:
     """Append those of a period's titles that are not posted yet; returns all posted for it."""
-    journal = Journal(store, RECEIVABLES, postings.RECEIVABLE_KEY, stored)
+    journal = Journal(erp, store, RECEIVABLES, postings.RECEIVABLE_KEY)
     return journal.enter(titles, within("competencia", period), in_key_order=False)

@@ -18,7 +18,7 @@ from rentledger.plans import lifecycle
 from rentledger.plans.billing import post_receivables
 from rentledger.plans.journal import start_from_source
 from rentledger.plans.payables import admit_costs, post_costs, post_taxes
-from rentledger.plans.steps import define_views, publish_if_valid
+from rentledger.plans.steps import define_views, publish_if_valid, require_open
 from rentledger.session import in_parallel
 from rentledger.sources.erp import Erp, Source
 from rentledger.sources.literals import literal_rows
@@ -47,6 +47,7 @@ def close_books(
     period: Period = OPEN_YEAR,
     tax_rate: Decimal = postings.TAX_RATE,
     seed: int = DEFAULT_SEED,
+    reopen: bool = False,
     strict: bool = False,
 ) -> DataFrame:
     """Post a period's fees, commissions, costs and tax onto the stored books.
@@ -56,6 +57,7 @@ def close_books(
     that an error. A rerun adds only what is missing and restates the tax. Returns the income
     statement of the written books, published or not.
     """
+    require_open(period, reopen)
     erp, store = Erp(spark, source), Store(spark, target)
     parents = [table for table in (ACCOUNTS, PEOPLE, PROPERTIES) if table in erp]
     erp.read(LEASES, SALES, COSTS, RECEIVABLES, PAYABLES, *parents)
@@ -137,16 +139,17 @@ def _post_period(
 
     def post_earnings() -> DataFrame:
         earned = postings.earnings(erp[LEASES], erp[SALES], *accounts, period, seed)
-        return post_receivables(store, erp[RECEIVABLES], earned, period)
+        return post_receivables(erp, store, earned, period)
 
     def post_spending() -> DataFrame:
         costs = admit_costs(erp, store)
         spent = postings.fixed_costs(costs, period).unionByName(postings.outlays(costs, period))
-        return post_costs(store, erp[PAYABLES], spent, period)
+        return post_costs(erp, store, spent, period)
 
     receivables, payables = in_parallel(erp.spark, post_earnings, post_spending)
-    revenue = postings.issued_revenue(store.read(RECEIVABLES.name), chart, period)
-    taxes = post_taxes(store, postings.taxes(revenue, tax_account, tax_rate), period)
+    issued = store.read_months(RECEIVABLES.name, period.start, period.end)
+    revenue = postings.issued_revenue(issued, chart, period)
+    taxes = post_taxes(erp, store, postings.taxes(revenue, tax_account, tax_rate), period)
     return {
         RECEIVABLES.name: receivables,
         PAYABLES.name: payables.select(PAYABLES.columns).unionByName(taxes),

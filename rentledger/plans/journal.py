@@ -1,18 +1,24 @@
 """Appending to a table so that running a job again enters nothing twice."""
 
+import copy
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 
 from rentledger.operators.inserts import apply_defaults, assign_ids, last_id
+from rentledger.period import CLOSED_YEARS
 from rentledger.session import in_parallel
 from rentledger.sources.erp import Erp
 from rentledger.sources.schema import Table
-from rentledger.sources.store import WHOLE, Store
+from rentledger.sources.store import WHOLE, Store, month_label
+from rentledger.sources.tables import PAYABLES
 
 _log = logging.getLogger(__name__)
 
+TAX_JOURNAL = "diario_impostos"
+
 
 def journal_of(table: Table) -> str:
     """The name under which a target lists the rows that jobs appended to ``table``."""
@@ -24,19 +30,20 @@ class Journal:
 
     Appended rows are written once and belong both to the table and to its journal, which also
     shows the key columns that the table has no place for. A target that lacks the table takes a
-    copy of the ``stored`` rows with the first append; from then on the source's table is not read.
+    copy of the source's with the first append, and of its journal if the source is another target.
+    From then on the source's table is not read.
     """
 
-    def __init__(
-        self, store: Store, table: Table, key: Sequence[str], stored: DataFrame | None = None
-    ) -> None:
+    def __init__(self, erp: Erp, store: Store, table: Table, key: Sequence[str]) -> None:
         self.store, self.table, self._key = store, table, list(key)
         self._name = journal_of(table)
         self._to_copy = None
         if table.name not in store:
-            store.forget(self._name)
+            start_from_source(erp, store, table)
             store.create(table.name, table.schema)
-            self._to_copy = stored
+            self._to_copy = erp[table]
+            if origin := erp.store_of(table):
+                store.notes(table.name).update(copy.deepcopy(origin.notes(table.name)))
 
     @property
     def last_id(self) -> int:
@@ -78,30 +85,65 @@ class Journal:
 
     def append(self, numbered: DataFrame) -> DataFrame:
         """Write rows from :meth:`number_new`, or their next run of ids; returns them as written."""
-        store, label = self.store, f"from-{self.last_id + 1}"
-        writes = [lambda: store.write(self._name, label, numbered).count()]
+        label = f"from-{self.last_id + 1}"
+
+        def write_new() -> DataFrame:
+            labels = self._file(self._name, label, numbered)
+            for shared in labels:
+                self.store.share(self._name, shared, self.table.name)
+            written = self.store.read(self._name, labels)
+            added = written.count()
+            self.last_id += added
+            _log.info("appended %d rows to %s", added, self.table.name)
+            return written
+
+        writes = [write_new]
         if self._to_copy is not None:
-            writes.append(lambda: store.write(self.table.name, WHOLE, self._to_copy))
-        added, *_ = in_parallel(store.spark, *writes)
-
-        store.share(self._name, label, self.table.name)
+            writes.append(partial(self._file, self.table.name, WHOLE, self._to_copy))
+        written, *_ = in_parallel(self.store.spark, *writes)
         self._to_copy = None
-        self.last_id += added
-        _log.info("appended %d rows to %s", added, self.table.name)
-        return store.read(self._name, [label])
+        return written
 
+    def _file(self, name: str, label: str, rows: DataFrame) -> list[str]:
+        """Titles go by month, and closed ones by year: so few folders that no shuffle is needed."""
+        if not self.table.filed_by:
+            self.store.write(name, label, rows)
+            return [label]
+        month = month_label(self.table.filed_by, years_through=CLOSED_YEARS.end)
+        return self.store.write_by_month(name, label, rows, month)
 
-def start_from_source(erp: Erp, store: Store, table: Table) -> None:
-    """Drop the target's version of a table, and its journal, unless the source is that version."""
-    if not erp.comes_from(table, store):
-        store.forget(table.name)
-        store.forget(journal_of(table))
 
+def journalled_in_source(erp: Erp, table: Table) -> DataFrame | None:
+    """The journal of the source's table, if that is an earlier target's and has one."""
+    origin, journal = erp.store_of(table), journal_of(table)
+    return origin.read(journal) if origin and journal in origin else None
 
-def write_snapshot(erp: Erp, store: Store, table: Table, rows: DataFrame) -> DataFrame:
-    """Make ``rows``, the next state of the source's table, the target's; returns them as written.
 
-    The journal is kept only if the rows that it lists are part of that state.
+def start_from_source(erp: Erp, store: Store, table: Table) -> None:
+    """Drop the target's version of a table, unless the source is that version.
+
+    Its journals give way to those of the source's table, since that is what they must describe.
     """
+    origin = erp.store_of(table)
+    if origin and origin.folder == store.folder:
+        return
+    store.forget(table.name)
+    for journal in [journal_of(table), *[TAX_JOURNAL] * (table == PAYABLES)]:
+        store.forget(journal)
+        if origin and journal in origin:
+            store.replace(journal, origin.read(journal))
+
+
+def write_snapshot(erp: Erp, store: Store, table: Table, rows: DataFrame) -> DataFrame:
+    """Make ``rows``, the next state of the source's table, the target's; returns them."""
     start_from_source(erp, store, table)
-    return store.replace(table.name, rows)
+    return rewrite(store, table, rows)
+
+
+def rewrite(store: Store, table: Table, rows: DataFrame) -> DataFrame:
+    """Make ``rows`` the whole table, by month if it is filed so; returns them as written."""
+    if not table.filed_by:
+        return store.replace(table.name, rows)
+    store.forget(table.name)
+    store.write_by_month(table.name, WHOLE, rows, month_label(table.filed_by), rebalance=True)
+    return store.read(table.name)

@@ -10,7 +10,7 @@ from rentledger.functions.draws import DEFAULT_SEED
 from rentledger.operators import portfolio
 from rentledger.operators.screening import screen_notices, screen_proposals
 from rentledger.period import OPEN_YEAR, RETAINED_YEARS, Period
-from rentledger.plans.journal import Journal, write_snapshot
+from rentledger.plans.journal import Journal, journalled_in_source, write_snapshot
 from rentledger.plans.steps import admit
 from rentledger.session import in_parallel
 from rentledger.sources.erp import Erp, Source
@@ -40,7 +40,7 @@ def run_lease_lifecycle(
         spark, lambda: admit_proposals(erp, store, "locacao"), lambda: admit_notices(erp, store)
     )
     leases = write_lease_snapshot(erp, store, proposals, notices)
-    write_property_snapshot(erp, store, leases, None, period)
+    write_property_snapshot(erp, store, leases, erp[SALES], period)
     store.publish()
     return leases.drop("criado_em")
 
@@ -52,7 +52,7 @@ def originate_leases(spark: SparkSession, source: Source, target: str | None = N
     """
     erp, store = Erp(spark, source), Store(spark, target)
     requested = portfolio.leases_from(admit_proposals(erp, store, "locacao"))
-    opened = Journal(store, LEASES, ["id_proposta"], erp[LEASES]).enter(requested)
+    opened = Journal(erp, store, LEASES, ["id_proposta"]).enter(requested)
     store.publish()
     return opened.select("id_proposta", *LEASES.columns).drop("criado_em")
 
@@ -83,10 +83,10 @@ def propose_renewals(
     Months draw independently, so a lease can be drawn twice; it is still extended only once,
     because both renewals name the same end. A month that already has its draws keeps them.
     """
-    leases, renewals = Erp(spark, source).read(LEASES, RENEWALS)
+    erp, store = Erp(spark, source), Store(spark, target)
+    leases, _ = erp.read(LEASES, RENEWALS)
     drawn = materialize(portfolio.draw_renewals(leases, period, per_month, seed))
-    store = Store(spark, target)
-    journal = Journal(store, RENEWALS, ["mes", "ordem"], renewals)
+    journal = Journal(erp, store, RENEWALS, ["mes", "ordem"])
     proposed = journal.enter(drawn, within("mes", period))
     store.publish()
     return proposed.select(drawn.columns)
@@ -157,11 +157,17 @@ def cascade_delete_leases(
 
 
 def admit_proposals(erp: Erp, store: Store, deal: str | None = None) -> DataFrame:
-    """The accepted proposals of one kind of deal, or of all; the others go to quarantine."""
+    """The accepted proposals of one kind of deal, or of all; the others go to quarantine.
+
+    One that the source has entered already is neither: its own deal has since closed the property.
+    """
     proposals, people, properties = erp.read(PROPOSALS, PEOPLE, PROPERTIES)
     if deal:
         proposals = proposals.where(F.col("negocio") == deal)
     screened = screen_proposals(proposals, people, properties)
+    for entered in (journalled_in_source(erp, table) for table in (LEASES, SALES)):
+        if entered is not None:
+            screened = screened.join(entered, "id_proposta", "left_anti")
     return admit(store, f"{PROPOSALS.name}_{deal}" if deal else PROPOSALS.name, screened)
 
 
@@ -173,7 +179,7 @@ def admit_notices(erp: Erp, store: Store) -> DataFrame:
 
 def append_sales(erp: Erp, store: Store, proposals: DataFrame) -> DataFrame:
     """Append the accepted sale deals that are not recorded yet; returns all that ever were."""
-    return Journal(store, SALES, ["id_proposta"], erp[SALES]).enter(portfolio.sales_from(proposals))
+    return Journal(erp, store, SALES, ["id_proposta"]).enter(portfolio.sales_from(proposals))
 
 
 def write_lease_snapshot(
@@ -187,16 +193,14 @@ def write_lease_snapshot(
     current = portfolio.cancel(portfolio.renew(*erp.read(LEASES, RENEWALS)), notices)
     no_proposal = F.lit(None).cast("long").alias("id_proposta")
     write_snapshot(erp, store, LEASES, current.select(*LEASES.columns, no_proposal))
-    Journal(store, LEASES, ["id_proposta"]).enter(portfolio.leases_from(proposals))
+    Journal(erp, store, LEASES, ["id_proposta"]).enter(portfolio.leases_from(proposals))
     return store.read(LEASES.name)
 
 
 def write_property_snapshot(
-    erp: Erp, store: Store, leases: DataFrame, sales: DataFrame | None, period: Period
+    erp: Erp, store: Store, leases: DataFrame, sales: DataFrame, period: Period
 ) -> DataFrame:
-    """Write the properties with the statuses that the leases, and then any sales, give them."""
+    """Write the properties with the statuses that the leases, and then the sales, give them."""
     properties = erp[PROPERTIES].withColumn("status_anterior", F.col("status"))
     properties = portfolio.mark_let_or_freed(properties, leases, period)
-    if sales is not None:
-        properties = portfolio.mark_sold(properties, sales)
-    return write_snapshot(erp, store, PROPERTIES, properties)
+    return write_snapshot(erp, store, PROPERTIES, portfolio.mark_sold(properties, sales))

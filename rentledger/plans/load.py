@@ -13,6 +13,7 @@ from rentledger.plans.journal import write_snapshot
 from rentledger.plans.steps import VIOLATIONS, define_views, publish_if_valid
 from rentledger.session import in_parallel
 from rentledger.sources.erp import Erp, Source
+from rentledger.sources.literals import literal_rows
 from rentledger.sources.schema import Table
 from rentledger.sources.store import Store
 from rentledger.sources.tables import BOOKS, ERP_TABLES
@@ -31,27 +32,27 @@ def load_erp_tables(
     The written copies are checked rather than the source, so what passed is what readers get.
     A clean load replaces the earlier one and appears in ``database`` with the ledger and statement
     views. Otherwise the offending rows are in the target's table ``violacoes``, and ``strict``
-    makes that an error. Returns totals of the source and of what was published, per table.
+    makes that an error. The source is read once. Returns each table's totals as they are read back.
     """
-    erp, store = Erp(spark, source), Store(spark, target)
-    erp.read(*ERP_TABLES)
-    written = in_parallel(spark, *(partial(_copy, erp, store, table) for table in ERP_TABLES))
+    erp, store = Erp(spark, source, every_file=True), Store(spark, target)
+    copies = zip(ERP_TABLES, erp.read(*ERP_TABLES), strict=True)
+    written = in_parallel(spark, *(partial(write_snapshot, erp, store, *copy) for copy in copies))
     frames = {table.name: rows for table, rows in zip(ERP_TABLES, written, strict=True)}
 
-    totals = [_control_totals(erp[table], table) for table in ERP_TABLES]
-    if publish_if_valid(store, frames, ERP_TABLES, strict):
-        for name, view in define_views(store, database, ERP_TABLES).items():
-            read_back = spark.table(view).agg(F.count("*").alias("publicadas"))
-            totals.append(read_back.withColumn("tabela", F.lit(name)))
-    totals.append(store.read(VIOLATIONS).groupBy("tabela").agg(F.count("*").alias("invalidas")))
+    if published := publish_if_valid(store, frames, ERP_TABLES, strict):
+        views = define_views(store, database, ERP_TABLES)
+        frames = {name: spark.table(views[name]) for name in frames}
+    names = literal_rows(spark, [[name] for name in frames], "tabela string")
+    invalid = store.read(VIOLATIONS).select("tabela", F.lit(1).alias("invalida"))
+    entries = [names, invalid, *(_amounts(frames[table.name], table) for table in ERP_TABLES)]
     return (
-        union_all(totals, fill_missing=True)
+        union_all(entries, fill_missing=True)
         .groupBy("tabela")
         .agg(
-            F.sum("linhas").alias("linhas"),
-            or_zero(F.sum("invalidas")).alias("linhas_invalidas"),
+            F.count("soma").alias("linhas"),
+            F.count("invalida").alias("linhas_invalidas"),
             total("soma").alias("soma"),
-            F.sum("publicadas").alias("linhas_publicadas"),
+            (F.count("soma") * int(published)).alias("linhas_publicadas"),
         )
     )
 
@@ -84,19 +85,8 @@ def load_standard_accounts(
     )
 
 
-def _copy(erp: Erp, store: Store, table: Table) -> DataFrame:
-    """Titles are stored in order of issue, so that reports on a period skip most of each file."""
-    rows = erp[table]
-    if "data_emissao" in table.columns:
-        rows = rows.sortWithinPartitions("data_emissao")
-    return write_snapshot(erp, store, table, rows)
-
-
-def _control_totals(rows: DataFrame, table: Table) -> DataFrame:
-    money = [or_zero(field.name) for field in table.fields if field.type == MONEY]
-    return rows.agg(
-        F.lit(table.name).alias("tabela"),
-        F.count("*").alias("linhas"),
-        total(sum(money, F.lit(0))).alias("soma"),
-        F.lit(0).alias("publicadas"),
-    )
+def _amounts(rows: DataFrame, table: Table) -> DataFrame:
+    """For each row, the sum of its money columns; never null."""
+    money = [or_zero(field.name).cast(MONEY) for field in table.fields if field.type == MONEY]
+    amount = sum(money, F.lit(0).cast(MONEY))
+    return rows.select(F.lit(table.name).alias("tabela"), amount.alias("soma"))

@@ -11,42 +11,59 @@ from rentledger.operators.accounts import REVENUE_TAX_CODE, resolve_accounts
 from rentledger.operators.inserts import last_id
 from rentledger.operators.screening import screen_costs
 from rentledger.period import ALL_YEARS, OPEN_YEAR, Period
-from rentledger.plans.journal import Journal
-from rentledger.plans.steps import admit
+from rentledger.plans.journal import TAX_JOURNAL, Journal, rewrite
+from rentledger.plans.steps import admit, require_open
 from rentledger.sources.erp import Erp, Source
 from rentledger.sources.store import Store
 from rentledger.sources.tables import ACCOUNTS, COSTS, PAYABLES, RECEIVABLES
 
 TAXES_DUE = "impostos_apurados"
+# Standard costs are journalled under ids up to this one, far from those of reported costs.
+LAST_STANDARD_ID = -(2**62)
 _TAX_SEGMENT = "impostos"
 
 
 def recurring_payables(
-    spark: SparkSession, source: Source, target: str | None = None, *, period: Period = OPEN_YEAR
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    *,
+    period: Period = OPEN_YEAR,
+    reopen: bool = False,
 ) -> DataFrame:
     """Post every valid line of the fixed-cost schedule in each month of the period.
 
     A rerun posts only what is still missing. Returns the period's recurring payables.
     """
+    require_open(period, reopen)
     erp, store = Erp(spark, source), Store(spark, target)
     titles = postings.fixed_costs(admit_costs(erp, store, "despesa_fixa"), period)
-    posted = post_costs(store, erp[PAYABLES], titles, period)
+    posted = post_costs(erp, store, titles, period)
     store.publish()
-    return posted.where("recorrente").select("id_despesa", *PAYABLES.columns[1:])
+    reported = posted.where(F.col("recorrente") & (F.col("id_despesa") > LAST_STANDARD_ID))
+    return reported.select("id_despesa", *PAYABLES.columns[1:])
 
 
 def variable_payables(
-    spark: SparkSession, source: Source, target: str | None = None, *, period: Period = OPEN_YEAR
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    *,
+    period: Period = OPEN_YEAR,
+    reopen: bool = False,
 ) -> DataFrame:
     """Post every valid marketing or other one-off outlay of the period in its own month.
 
-    A rerun posts only what is still missing. Returns the period's outlays as payables.
+    A rerun posts only what is still missing. Returns the period's outlays as payables, without
+    those that were entered as unpaid bills instead.
     """
+    require_open(period, reopen)
     erp, store = Erp(spark, source), Store(spark, target)
     titles = postings.outlays(admit_costs(erp, store, "despesa_variavel"), period)
-    posted = post_costs(store, erp[PAYABLES], titles, period)
+    posted = post_costs(erp, store, titles, period)
     store.publish()
-    return posted.where("NOT recorrente").select("id_despesa", *PAYABLES.columns[1:])
+    settled = posted.where("NOT recorrente AND status = 'pago'")
+    return settled.select("id_despesa", *PAYABLES.columns[1:])
 
 
 def append_payables_with_defaults(
@@ -68,7 +85,7 @@ def append_payables_with_defaults(
         F.col("data_despesa").alias("data_emissao"),
         F.date_add("data_despesa", postings.OUTLAY_DUE_DAYS).alias("data_vencimento"),
     )
-    Journal(store, PAYABLES, postings.COST_KEY, erp[PAYABLES]).enter(bills)
+    Journal(erp, store, PAYABLES, postings.COST_KEY).enter(bills)
     store.publish()
     return store.read(PAYABLES.name)
 
@@ -86,7 +103,8 @@ def revenue_tax(
     The titles go to the table ``impostos_apurados``, in place of earlier ones for the same months.
     They are not entered in the books, which may hold a tax for those months already.
     """
-    receivables, chart = Erp(spark, source).read(RECEIVABLES, ACCOUNTS)
+    erp = Erp(spark, source)
+    receivables, chart = erp.issued_in(RECEIVABLES, period), erp[ACCOUNTS]
     (account,) = resolve_accounts(chart, REVENUE_TAX_CODE)
     due = postings.taxes(postings.issued_revenue(receivables, chart, period), account, tax_rate)
     due = due.select(*PAYABLES.columns[1:], "base")
@@ -107,27 +125,39 @@ def admit_costs(erp: Erp, store: Store, kind: str | None = None) -> DataFrame:
     return admit(store, kind or COSTS.name, screen_costs(costs, chart))
 
 
-def post_costs(
-    store: Store, stored: DataFrame | None, titles: DataFrame, period: Period
-) -> DataFrame:
+def post_costs(erp: Erp, store: Store, titles: DataFrame, period: Period) -> DataFrame:
     """Append those of a period's costs that are not posted yet; returns all posted for it."""
-    journal = Journal(store, PAYABLES, postings.COST_KEY, stored)
+    journal = Journal(erp, store, PAYABLES, postings.COST_KEY)
     return journal.enter(titles, within("competencia", period), in_key_order=False)
 
 
-def post_taxes(store: Store, due: DataFrame, period: Period) -> DataFrame:
+def post_taxes(erp: Erp, store: Store, due: DataFrame, period: Period) -> DataFrame:
     """Enter the period's taxes in the payables, in place of those that an earlier run entered.
 
     More revenue may have been posted since, so taxes are restated rather than kept. A month's
     title keeps its id. There is one row per month, so a plain window numbers the new ones.
     """
-    journal, in_period = Journal(store, PAYABLES, postings.COST_KEY), within("data_emissao", period)
-    earlier = store.read(PAYABLES.name, [_TAX_SEGMENT])
+    journal = Journal(erp, store, PAYABLES, postings.COST_KEY)
+    used, in_period = journal.last_id, within("data_emissao", period)
+    earlier = _take_out_taxes(store)
     due = due.join(earlier.select("data_emissao", "id_titulo"), "data_emissao", "left")
     new_so_far = F.count_if(F.col("id_titulo").isNull()).over(Window.orderBy("data_emissao"))
-    numbered = due.withColumn("id_titulo", F.coalesce("id_titulo", new_so_far + journal.last_id))
+    numbered = due.withColumn("id_titulo", F.coalesce("id_titulo", new_so_far + used))
     taxes = earlier.where(~in_period).unionByName(numbered.select(PAYABLES.columns))
 
     written = store.write(PAYABLES.name, _TAX_SEGMENT, taxes)
-    journal.last_id = max(journal.last_id, last_id(written, PAYABLES))
+    store.create(TAX_JOURNAL, PAYABLES.schema)
+    store.share(PAYABLES.name, _TAX_SEGMENT, TAX_JOURNAL)
+    journal.last_id = max(used, last_id(written, PAYABLES))
     return written.where(in_period)
+
+
+def _take_out_taxes(store: Store) -> DataFrame:
+    """The journalled taxes. A snapshot that mixed them with other titles is rewritten once."""
+    if TAX_JOURNAL not in store:
+        return store.read(PAYABLES.name, [_TAX_SEGMENT])
+    taxes = store.read(TAX_JOURNAL)
+    if _TAX_SEGMENT not in store.segments(PAYABLES.name):
+        others = store.read(PAYABLES.name).join(F.broadcast(taxes), "id_titulo", "left_anti")
+        rewrite(store, PAYABLES, others)
+    return taxes

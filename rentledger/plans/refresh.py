@@ -107,7 +107,7 @@ def _bit() -> Column:
 
 
 def _bitmaps(feed: DataFrame) -> DataFrame:
-    """The feed's ids as one row of ``bits`` for each ``bloco`` of 64. Serial ids make for few rows."""
+    """The feed's ids as one row of ``bits`` for each ``bloco`` of 64."""
     return feed.groupBy(_block().alias("bloco")).agg(F.bit_or(_bit()).alias("bits"))
 
 

@@ -5,56 +5,73 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentledger.functions.dates import month_start
+from rentledger.functions.money import MONEY
+from rentledger.operators import postings
 from rentledger.operators.accounts import resolve_accounts
-from rentledger.operators.inserts import apply_defaults
+from rentledger.operators.months import each_month
 from rentledger.period import OPEN_YEAR, Period
-from rentledger.plans.payables import recurring_payables
+from rentledger.plans.payables import LAST_STANDARD_ID, post_costs
+from rentledger.plans.steps import require_open
 from rentledger.sources.erp import Erp, Source
 from rentledger.sources.literals import literal_rows
-from rentledger.sources.tables import ACCOUNTS, COSTS, PAYABLES, PEOPLE
+from rentledger.sources.store import Store
+from rentledger.sources.tables import ACCOUNTS, PAYABLES, PEOPLE
 
-# The standard monthly costs: account, supplier, days from the 1st to the due date, amount, and the
-# role per head of which it is due. A manager stands for the office that they run.
+# The standard monthly costs: account, supplier, days from the 1st to the due date, amount, the role
+# per head of which it is due, and how many times it is due at least. A manager stands for the
+# office that they run, and an agency without one still has an office.
 STANDARD_COSTS = (
-    ("4.1.01", "Folha - Consultores", 5, Decimal("3500.00"), "consultor"),
-    ("4.1.02", "Folha - Gerente", 5, Decimal("6500.00"), "gerente"),
-    ("4.1.03", "Pró-labore Sócios", 5, Decimal("8000.00"), "socio"),
-    ("4.2.01", "Locador Escritório", 3, Decimal("4500.00"), "gerente"),
-    ("4.2.02", "SaaS / Sistemas", 10, Decimal("1200.00"), "gerente"),
-    ("4.2.03", "Escritório Contábil", 12, Decimal("1500.00"), "gerente"),
+    ("4.1.01", "Folha - Consultores", 5, Decimal("3500.00"), "consultor", 0),
+    ("4.1.02", "Folha - Gerente", 5, Decimal("6500.00"), "gerente", 0),
+    ("4.1.03", "Pró-labore Sócios", 5, Decimal("8000.00"), "socio", 0),
+    ("4.2.01", "Locador Escritório", 3, Decimal("4500.00"), "gerente", 1),
+    ("4.2.02", "SaaS / Sistemas", 10, Decimal("1200.00"), "gerente", 1),
+    ("4.2.03", "Escritório Contábil", 12, Decimal("1500.00"), "gerente", 1),
 )
 
 
 def standard_payables(
-    spark: SparkSession, source: Source, target: str | None = None, *, period: Period = OPEN_YEAR
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    *,
+    period: Period = OPEN_YEAR,
+    reopen: bool = False,
 ) -> DataFrame:
     """Post payroll and office costs in each month, at standard amounts for the staff on record.
 
-    A rerun posts only what is still missing. Returns the period's standard payables.
+    A person is paid from the month of their registration on. A rerun posts only what is still
+    missing. Returns the period's standard payables.
     """
-    people, chart, payables = Erp(spark, source).read(PEOPLE, ACCOUNTS, PAYABLES)
-    resolve_accounts(chart, *(code for code, *_ in STANDARD_COSTS))
-    tables = {COSTS.name: standard_schedule(people), ACCOUNTS.name: chart, PAYABLES.name: payables}
-    posted = recurring_payables(spark, tables, target, period=period)
-    return posted.where("id_despesa < 0").drop("id_despesa")
+    require_open(period, reopen)
+    erp, store = Erp(spark, source), Store(spark, target)
+    posted = post_costs(erp, store, standard_costs(*erp.read(PEOPLE, ACCOUNTS), period), period)
+    store.publish()
+    return posted.where(F.col("id_despesa") <= LAST_STANDARD_ID).select(PAYABLES.columns[1:])
 
 
-def standard_schedule(people: DataFrame) -> DataFrame:
-    """The standard costs as a cost feed, which any job can take in place of the reported one.
-
-    Its ids are negative, so that they never meet those of reported costs.
-    """
+def standard_costs(people: DataFrame, chart: DataFrame, period: Period) -> DataFrame:
+    """A recurring payable for each standard cost that is due in each month."""
+    accounts = resolve_accounts(chart, *(code for code, *_ in STANDARD_COSTS))
     lines = literal_rows(
         people.sparkSession,
-        [(-number, *line) for number, line in enumerate(STANDARD_COSTS, start=1)],
-        "id_despesa bigint, codigo string, fornecedor string, dias_vencimento int,"
-        " valor decimal(14,2), tipo string",
+        [(LAST_STANDARD_ID - n, accounts[n], *line[1:]) for n, line in enumerate(STANDARD_COSTS)],
+        "id_despesa bigint, id_conta bigint, fornecedor string, dias_vencimento int,"
+        " valor decimal(14,2), tipo string, at_least bigint",
+    )
+    joined = people.groupBy("tipo", month_start(F.col("criado_em").cast("date")).alias("since"))
+    heads = (
+        each_month(joined.count(), period)
+        .where("since <= mes")
+        .groupBy("tipo", F.col("mes").alias("competencia"))
+        .agg(F.sum("count").alias("heads"))
     )
-    staffed = lines.join(people.groupBy("tipo").count(), "tipo").withColumns(
-        {
-            "origem": F.lit("despesa_fixa"),
-            "valor": F.col("valor") * F.col("count"),
-            "recebido_em": F.localtimestamp(),
-        }
+    single = postings.fixed_costs(lines.withColumn("origem", F.lit("despesa_fixa")), period)
+    return (
+        single.join(lines.select("id_despesa", "tipo", "at_least"), "id_despesa")
+        .join(heads, ["tipo", "competencia"], "left")
+        .withColumn("valor", (F.col("valor") * F.greatest("heads", "at_least")).cast(MONEY))
+        .where("valor > 0")
+        .select(single.columns)
     )
-    return apply_defaults(staffed.drop("tipo", "count"), COSTS)

@@ -2,17 +2,17 @@
 
 import logging
 from collections.abc import Iterable, Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentledger.errors import QualityError
+from rentledger.errors import ClosedPeriodError, QualityError
 from rentledger.operators.changes import latest_changes, newer_than
-from rentledger.operators.constraints import REASON, offending_rows
+from rentledger.operators.constraints import OFFENCES, REASON, offending_rows
 from rentledger.operators.joins import covering, is_small
 from rentledger.operators.ledger import ledger_query, statement_query
-from rentledger.sources.catalog import publish_view
+from rentledger.period import CLOSED_YEARS, Period
+from rentledger.sources.catalog import Pointer, publish_view
 from rentledger.sources.schema import Table
 from rentledger.sources.scratch import materialized
 from rentledger.sources.store import WHOLE, Store
@@ -23,6 +23,14 @@ _log = logging.getLogger(__name__)
 VIOLATIONS = "violacoes"
 
 
+def require_open(period: Period, reopen: bool) -> None:
+    """Refuse to post into closed months, whose titles no journal lists, unless ``reopen``."""
+    if period.start <= CLOSED_YEARS.end and not reopen:
+        raise ClosedPeriodError(
+            f"the books are closed through {CLOSED_YEARS.end}; posting {period} may double titles"
+        )
+
+
 def screening_tables(feed: str) -> tuple[str, str]:
     """The names of a feed's table of accepted messages and of its quarantine."""
     return f"aceitos_{feed}", f"quarentena_{feed}"
@@ -61,7 +69,9 @@ def publish_if_valid(
     Otherwise give them up and publish only the table ``violacoes`` with the offending rows; with
     ``strict``, then raise. Returns whether the changes were published.
     """
-    offenders = store.replace(VIOLATIONS, offending_rows(frames, tables)).count()
+    found = offending_rows(frames, tables)
+    store.create(VIOLATIONS, OFFENCES)
+    offenders = 0 if found is None else store.replace(VIOLATIONS, found).count()
     if offenders:
         store.discard(keep=[VIOLATIONS])
     store.publish()
@@ -73,15 +83,30 @@ def publish_if_valid(
     return not offenders
 
 
-def define_views(store: Store, database: str, tables: Iterable[Table]) -> dict[str, str]:
-    """Show published tables in a catalog database, with the ledger and statement over them.
+def book_views(store: Store) -> dict[str, str]:
+    """The text of the ledger and statement views, with the relations that they read in braces."""
+    books = (f"{{{table.name}}}" for table in BOOKS)
+    ledger = ledger_query(*books, small_chart=is_small(store.read(ACCOUNTS.name)))
+    return {"fato_financeiro": ledger, "dre_mensal": statement_query("{fato_financeiro}")}
+
+
+def define_views(
+    store: Store,
+    database: str,
+    tables: Iterable[Table],
+    derived: Iterable[tuple[str, str, str]] | None = None,
+) -> dict[str, str]:
+    """Show published tables in a catalog database, with views over them; returns all by name.
 
-    Returns the view of each table.
+    ``derived`` has each view's database, name and text, and defaults to :func:`book_views`. All
+    read through the database's one pointer. That moves last, so until then they show the earlier
+    load, whichever target that came from.
     """
-    publish = partial(publish_view, store.spark, database)
-    names = [table.name for table in tables]
-    views = dict(zip(names, map(publish, names, store.declare(*names)), strict=True))
-    small_chart = is_small(store.read(ACCOUNTS.name))
-    ledger = ledger_query(*(views[table.name] for table in BOOKS), small_chart)
-    publish("dre_mensal", statement_query(publish("fato_financeiro", ledger)))
+    spark, names = store.spark, [table.name for table in tables]
+    pointer = Pointer.of(spark, database.lower())
+    queries = zip(names, store.declare_under(pointer, names), strict=True)
+    views = {name: publish_view(spark, database, name, query) for name, query in queries}
+    for where, name, text in derived or [(database, *view) for view in book_views(store).items()]:
+        views[name] = publish_view(spark, where, name, text.format(**views))
+    store.show_through(pointer)
     return views

@@ -63,7 +63,8 @@ def revenue_by_month(
     spark: SparkSession, source: Source, *, period: Period = ALL_YEARS
 ) -> DataFrame:
     """The revenue issued in every month of the period, which is the base of the tax."""
-    return issued_revenue(*Erp(spark, source).read(RECEIVABLES, ACCOUNTS), period)
+    erp = Erp(spark, source)
+    return issued_revenue(erp.issued_in(RECEIVABLES, period), erp[ACCOUNTS], period)
 
 
 def dre_rollup(spark: SparkSession, source: Source) -> DataFrame:

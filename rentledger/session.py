@@ -14,6 +14,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Beyond 2,000 shuffle partitions Spark averages block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Books have a folder per month. A job of its own to list a few years' costs more than it saves.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -1,11 +1,13 @@
 """Lasting views in the session's catalog, which is where BI tools find the results.
 
 A view cannot read a DataFrame, so the files behind it are declared as external tables in a
-database of their own. These are named after their location and schema, and never dropped.
+database of their own. Dropping such a table or one of its partitions leaves the files.
 """
 
+from __future__ import annotations
+
 import hashlib
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -34,7 +36,7 @@ def publish_view(spark: SparkSession, database: str, name: str, query: str) -> s
 
 def declare_files(spark: SparkSession, table: Table, path: str) -> str:
     """Declare the Parquet files at ``path`` with the table's schema; returns their name."""
-    name = _external_name(table.name, path, table.schema)
+    name = _external_name(table.name, _digest(path), table.schema)
     _create_database(spark, FILES_DATABASE)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({_column_list(table.schema)})"
@@ -44,72 +46,101 @@ def declare_files(spark: SparkSession, table: Table, path: str) -> str:
     return name
 
 
-def knows_release(spark: SparkSession, folder: str) -> bool:
-    """Whether the catalog has tables of this target folder."""
-    return spark.catalog.tableExists(qualified(FILES_DATABASE, _release_view(folder)))
-
+class Pointer:
+    """The one view that says which release, of which target, a group of declared tables shows.
 
-def declare_release(
-    spark: SparkSession,
-    folder: str,
-    contents: Mapping[str, tuple[StructType, Collection[str]]],
-    wanted: Sequence[str],
-) -> list[str]:
-    """Move all of a target's declared tables to a release at once; returns SQL for ``wanted``.
-
-    ``contents`` has each table's schema and segments. Segments become partitions, and queries
-    read only those that one view lists. Redefining that view is the single visible step. Spark
-    folds the list into the plan, so other partitions are pruned before any file is opened.
+    Segments become partitions, and queries read only those that the view lists. Redefining it is
+    thus the single visible step. Spark folds the list into the plan, so other partitions are pruned
+    before any file is opened.
     """
-    _create_database(spark, FILES_DATABASE)
-    names = [_declare_segmented(spark, folder, table, contents[table][0]) for table in wanted]
 
-    current = []
-    for declared in spark.sql(f"SHOW TABLES IN {FILES_DATABASE} '*_{_digest(folder)}_*'").collect():
-        table = declared.tableName.rsplit("_", 2)[0]
-        paths = contents[table][1] if table in contents else []
-        current += _add_partitions(spark, qualified(FILES_DATABASE, declared.tableName), paths)
-
-    listed = f"SELECT CAST(array({', '.join(map(_literal, current))}) AS array<string>) AS atuais"
-    release = publish_view(spark, FILES_DATABASE, _release_view(folder), listed)
+    def __init__(self, spark: SparkSession, key: str) -> None:
+        self._spark, self._key = spark, key
+        self._view = qualified(FILES_DATABASE, f"release_{key}")
+
+    @classmethod
+    def of(cls, spark: SparkSession, owner: str) -> Pointer:
+        """The pointer of a catalog database, or of a target folder."""
+        return cls(spark, _digest(owner))
+
+    @classmethod
+    def ever_at(cls, spark: SparkSession, folder: str) -> list[Pointer]:
+        """The pointers that show, or once showed, a release of this target."""
+        prefix = f"visit_{_digest(folder)}"
+        return [cls(spark, name.removeprefix(prefix)) for name in _names(spark, f"{prefix}*")]
+
+    @property
+    def folder(self) -> str:
+        return self._spark.table(self._view).first().pasta
+
+    def declare(self, folder: str, schemas: Mapping[str, StructType]) -> list[str]:
+        """Add tables, which are empty until the pointer moves; returns SQL that reads each."""
+        if not self._spark.catalog.tableExists(self._view):
+            self._show("", [])
+        names = [_external_name(table, self._key, schema) for table, schema in schemas.items()]
+        for name, schema in zip(names, schemas.values(), strict=True):
+            self._spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {name} ({_column_list(schema)}, segmento string)"
+                f" USING parquet PARTITIONED BY (segmento) LOCATION {_literal(folder)}"
+            )
+        is_current = f"array_contains((SELECT atuais FROM {self._view}), segmento)"
+        return [f"SELECT * EXCEPT (segmento) FROM {name} WHERE {is_current}" for name in names]
+
+    def move_to(self, folder: str, segments: Mapping[str, Collection[str]]) -> None:
+        """Show these segments of each table, all at once."""
+        current = []
+        for name, table in self._tables().items():
+            partitions = {_partition(table, path): path for path in segments.get(table, [])}
+            places = [
+                f"PARTITION (segmento = '{p}') LOCATION {_literal(at)}"
+                for p, at in partitions.items()
+            ]
+            if places:
+                self._spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(places)}")
+            current += partitions
+        publish_view(
+            self._spark, FILES_DATABASE, f"visit_{_digest(folder)}{self._key}", "SELECT 1 AS n"
+        )
+        self._show(folder, current)
+
+    def forget(self, segments: Mapping[str, Collection[str]]) -> None:
+        """Drop the catalog's entries for these segments of each table."""
+        for name, table in self._tables().items():
+            specs = [
+                f"PARTITION (segmento = '{_partition(table, p)}')" for p in segments.get(table, [])
+            ]
+            if specs:
+                self._spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(specs)}")
+
+    def _tables(self) -> dict[str, str]:
+        declared = _names(self._spark, f"*_{self._key}_*")
+        return {qualified(FILES_DATABASE, name): name.rsplit("_", 2)[0] for name in declared}
+
+    def _show(self, folder: str, partitions: list[str]) -> None:
+        current = f"split({_literal(','.join(partitions))}, ',')"
+        listed = f"SELECT {current} AS atuais, {_literal(folder)} AS pasta"
+        publish_view(self._spark, FILES_DATABASE, f"release_{self._key}", listed)
+
+
+def _names(spark: SparkSession, pattern: str) -> list[str]:
+    if not spark.catalog.databaseExists(FILES_DATABASE):
+        return []
     return [
-        f"SELECT * EXCEPT (segmento) FROM {name}"
-        f" WHERE array_contains((SELECT atuais FROM {release}), segmento)"
-        for name in names
+        row.tableName for row in spark.sql(f"SHOW TABLES IN {FILES_DATABASE} '{pattern}'").collect()
     ]
 
 
-def _declare_segmented(spark: SparkSession, folder: str, table: str, schema: StructType) -> str:
-    name = _external_name(table, folder, schema)
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({_column_list(schema)}, segmento string)"
-        f" USING parquet PARTITIONED BY (segmento) LOCATION {_literal(folder)}"
-    )
-    return name
-
-
-def _add_partitions(spark: SparkSession, name: str, paths: Collection[str]) -> list[str]:
-    partitions = {_digest(name + path): path for path in paths}
-    if partitions:
-        clauses = " ".join(
-            f"PARTITION (segmento = '{partition}') LOCATION {_literal(path)}"
-            for partition, path in partitions.items()
-        )
-        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {clauses}")
-    return list(partitions)
-
-
 def _create_database(spark: SparkSession, database: str) -> None:
     if not spark.catalog.databaseExists(database):
         spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
 
 
-def _external_name(table: str, location: str, schema: StructType) -> str:
-    return qualified(FILES_DATABASE, f"{table}_{_digest(location)}_{_digest(_column_list(schema))}")
+def _external_name(table: str, key: str, schema: StructType) -> str:
+    return qualified(FILES_DATABASE, f"{table}_{key}_{_digest(_column_list(schema))}")
 
 
-def _release_view(folder: str) -> str:
-    return f"release_{_digest(folder)}"
+def _partition(table: str, path: str) -> str:
+    return _digest(f"{table} {path}")
 
 
 def _digest(text: str) -> str:

@@ -1,16 +1,19 @@
 """The ERP's tables and feeds as DataFrames, wherever they are kept."""
 
 from collections.abc import Mapping, Sequence
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
 from rentledger.errors import SourceError
+from rentledger.functions.dates import within
+from rentledger.period import Period
 from rentledger.session import in_parallel
 from rentledger.sources import catalog
 from rentledger.sources.database import Database
 from rentledger.sources.files import Location
+from rentledger.sources.parts import check_every_file
 from rentledger.sources.schema import Table
 from rentledger.sources.store import Store
 
@@ -25,10 +28,12 @@ class Erp:
     A source is a folder with a ``<table>.parquet`` file or folder per table, the target of an
     earlier job, a :class:`Database`, or DataFrames by table name. Given a list of these, each
     table comes from the first that has it, which is how one job builds on another's output.
+
+    A table's columns are checked in one of its files, or with ``every_file`` in all of them.
     """
 
-    def __init__(self, spark: SparkSession, source: Source) -> None:
-        self.spark = spark
+    def __init__(self, spark: SparkSession, source: Source, every_file: bool = False) -> None:
+        self.spark, self._every_file = spark, every_file
         self._places = list(source) if isinstance(source, list | tuple) else [source]
         folders = [place for place in self._places if not isinstance(place, Database | Mapping)]
         # Opened once, so that all tables come from the same release.
@@ -43,7 +48,9 @@ class Erp:
         if table.name not in self._opened:
             match self._find(table):
                 case Location() as files:
-                    rows = self._read_files(files)
+                    rows = table.declared_columns(self._read_files(files))
+                    if self._every_file and files.is_folder():
+                        check_every_file(self.spark, table, files.uri)
                 case Store() as store:
                     rows = store.read(table.name)
                 case Database() as database:
@@ -59,13 +66,23 @@ class Erp:
         """Several tables, whose files are listed and inspected side by side."""
         return in_parallel(self.spark, *(partial(self.__getitem__, table) for table in tables))
 
+    def issued_in(self, table: Table, period: Period) -> DataFrame:
+        """The period's titles. Of a target, only the folders of those months are opened."""
+        store = self.store_of(table)
+        rows = store.read_months(table.name, period.start, period.end) if store else self[table]
+        return table.declared_columns(rows).where(within(table.filed_by, period))
+
     def replacing(self, tables: Mapping[Table, DataFrame]) -> "Erp":
         """This source with other rows in some of its tables."""
         given = self._opened | {table.name: rows for table, rows in tables.items()}
         return Erp(self.spark, [given, *self._places])
 
     def declare(self, table: Table) -> str:
-        """Check the table and put it in the catalog; returns SQL that a view can be built on."""
+        """Check the table and put it in the catalog; returns SQL that a view can be built on.
+
+        A view cannot hold a DataFrame, and should not hold a database's password. Tables from those
+        are copied to a new target in the shared folder, so their views show them as they are now.
+        """
         columns = ", ".join(self[table].columns)
         match self._find(table):
             case Location() as files:
@@ -73,13 +90,15 @@ class Erp:
             case Store() as store:
                 relation = f"({store.declare(table.name)[0]})"
             case _:
-                raise SourceError(f"views need {table.name} in a folder; load it into one")
+                self._staged.replace(table.name, self[table])
+                self._staged.publish()
+                relation = f"({self._staged.declare(table.name)[0]})"
         return f"SELECT {columns} FROM {relation}"
 
-    def comes_from(self, table: Table, store: Store) -> bool:
-        """Whether the table is read from the store's own folder."""
+    def store_of(self, table: Table) -> Store | None:
+        """The earlier job's target that the table is read from, if it is read from one."""
         found = self._find(table)
-        return isinstance(found, Store) and found.folder == store.folder
+        return found if isinstance(found, Store) else None
 
     def files(self, table: Table) -> str:
         """Where the table's files are delivered. Those that are there already are checked."""
@@ -90,6 +109,10 @@ class Erp:
             self.read(table)
         return found.uri
 
+    @cached_property
+    def _staged(self) -> Store:
+        return Store(self.spark)
+
     def _read_files(self, files: Location) -> DataFrame:
         """The files with their own types, since a schema imposed on them would hide a gap."""
         rows = self.spark.read.parquet(files.uri)

@@ -23,6 +23,9 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self._system.getFileStatus(self._path).isDirectory()
+
     def names(self) -> list[str]:
         """The names in this folder; none if it does not exist."""
         if not self.exists():
@@ -56,15 +59,22 @@ class Location:
         return not self.exists() and self._system.rename(draft, self._path)
 
 
-class TemporaryFolder(Location):
-    """A folder that this run creates under a fresh name, and therefore may remove."""
+class FreshFolder(Location):
+    """A folder that this run names and fills, and therefore may remove."""
 
-    def __init__(self, spark: SparkSession, parent: str) -> None:
-        super().__init__(spark, f"{parent}/rentledger-{uuid.uuid4().hex}")
-        self._system.mkdirs(self._path)
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = "") -> None:
+        super().__init__(spark, f"{parent}/{prefix}{uuid.uuid4().hex}")
 
     def remove(self) -> None:
         self._system.delete(self._path, True)
 
+
+class TemporaryFolder(FreshFolder):
+    """A fresh folder for working tables, which exists from the start."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, parent, "rentledger-")
+        self._system.mkdirs(self._path)
+
     def remove_at_exit(self) -> None:
         self._system.deleteOnExit(self._path)

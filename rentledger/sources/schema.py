@@ -40,11 +40,15 @@ class DateOrder:
 
 @dataclass(frozen=True)
 class Table:
-    """A declared table or feed. Its first column is its key."""
+    """A declared table or feed. Its first column is its key.
+
+    A target stores it in a folder for each month of ``filed_by``, if that names a date.
+    """
 
     name: str
     fields: tuple[Field, ...]
     date_order: DateOrder | None = None
+    filed_by: str | None = None
 
     @property
     def key(self) -> str:

@@ -3,23 +3,28 @@
 A job's target is a folder. Rows are always written to fresh subfolders, called segments, and a
 small numbered JSON file, the release, lists the segments that make up each table. Creating the
 next release is the only step that readers can see, so a job that stops earlier changes nothing.
-Nothing is overwritten or deleted. A target takes one writer at a time.
+Nothing is overwritten, and earlier releases stay readable until they are retired.
+A target takes one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import logging
-import uuid
+import re
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
+from datetime import date
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rentledger.errors import PublishError, SourceError
-from rentledger.sources import catalog, scratch
-from rentledger.sources.files import Location
+from rentledger.functions.dates import month_start
+from rentledger.sources import scratch
+from rentledger.sources.catalog import Pointer
+from rentledger.sources.files import FreshFolder, Location
 from rentledger.sources.literals import literal_rows
 
 _log = logging.getLogger(__name__)
@@ -27,19 +32,33 @@ _log = logging.getLogger(__name__)
 WHOLE = "whole"
 _RELEASES = "_releases"
 _LABEL = "segmento"
+_FRESH_NAME = re.compile("[0-9a-f]{32}")
+
+# The folders that this application has written rows to. No others are ever removed.
+_own_folders: dict[str, FreshFolder] = {}
+
+
+def month_label(day: str, years_through: date | None = None) -> Column:
+    """The month of ``day`` as a segment is filed under it; through a given day, just its year."""
+    month = F.coalesce(month_start(day).cast("string"), F.lit("undated"))
+    return F.when(F.col(day) <= years_through, F.substring(month, 1, 4)).otherwise(month)
 
 
 class Store:
     """The latest release of a target folder, plus the changes that this job has yet to publish.
 
-    Without a ``target``, it starts a new one in the cluster's shared folder.
+    Without a ``target``, it starts a new one in the cluster's shared folder. An earlier
+    ``release`` can be opened for reading, if the target still offers it.
     """
 
-    def __init__(self, spark: SparkSession, target: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, target: str | None = None, release: int | None = None
+    ) -> None:
         self.spark = spark
         self._root = Location(spark, str(target or scratch.new_target(spark)))
-        latest = (self._root / _RELEASES).last_name("*.json")
-        self.release = int(latest.removesuffix(".json")) if latest else 0
+        if release is not None and release not in self.offered_releases():
+            raise SourceError(f"{self.folder} does not offer release {release}")
+        self.release = release or self._last_number(".json")
         self._tables = self._published_tables()
 
     @property
@@ -67,6 +86,14 @@ class Store:
         paths = [path for label, path in segments.items() if labels is None or label in labels]
         return self._scan(self._schema(table), paths)
 
+    def read_months(self, table: str, first: date, last: date) -> DataFrame:
+        """The table without the segments that are filed under months outside these days."""
+        earliest, latest = first.replace(day=1).isoformat(), last.isoformat()
+        filed = {label: label.partition("/")[2] for label in self.segments(table)}
+        return self.read(
+            table, [s for s, at in filed.items() if earliest[: len(at)] <= at <= latest]
+        )
+
     def create(self, table: str, schema: StructType) -> None:
         """Start the table afresh, without rows."""
         self._tables[table] = {"schema": schema.jsonValue(), "segments": {}, "notes": {}}
@@ -85,6 +112,21 @@ class Store:
         self._link(table, rows.schema, {label: self._write_files(table, rows.write)})
         return self.read(table, [label])
 
+    def write_by_month(
+        self, table: str, label: str, rows: DataFrame, month: Column, rebalance: bool = False
+    ) -> list[str]:
+        """Add ``rows`` as a segment ``label/month`` per :func:`month_label`; returns the labels.
+
+        Without the shuffle that ``rebalance`` costs, each task writes a file for each of its
+        months.
+        """
+        labelled = rows.withColumn(_LABEL, month)
+        dealt = labelled.hint("rebalance", _LABEL) if rebalance else labelled
+        written = self._write_by_label(table, dealt)
+        paths = {f"{label}/{month}": path for month, path in written.items()}
+        self._link(table, rows.schema, paths)
+        return list(paths)
+
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table; returns them as written."""
         path = self._write_files(table, rows.write)
@@ -99,7 +141,7 @@ class Store:
         label: str,
         change: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
-        """Rewrite some of the table's segments as a single one, after any ``change`` to the rows."""
+        """Rewrite some of the table's segments as one, after any ``change`` to the rows."""
         rows = self.read(table, labels)
         for merged in labels:
             del self._entry(table)["segments"][merged]
@@ -147,13 +189,53 @@ class Store:
                 raise PublishError(f"another job published to {self.folder} first; run again")
             self.release += 1
             _log.info("published release %d of %s", self.release, self.folder)
-        if catalog.knows_release(self.spark, self.folder):
-            self.declare()
+        for pointer in Pointer.ever_at(self.spark, self.folder):
+            if pointer.folder == self.folder:
+                self.show_through(pointer)
 
     def declare(self, *tables: str) -> list[str]:
-        """Bring the catalog up to this release; returns SQL that reads each of ``tables``."""
-        contents = {t: (self._schema(t), self.segments(t).values()) for t in self._tables}
-        return catalog.declare_release(self.spark, self.folder, contents, tables)
+        """Returns SQL that reads each of ``tables`` in this release and every later one."""
+        pointer = Pointer.of(self.spark, self.folder)
+        queries = self.declare_under(pointer, tables)
+        self.show_through(pointer)
+        return queries
+
+    def declare_under(self, pointer: Pointer, tables: Iterable[str]) -> list[str]:
+        """Returns SQL that reads each of ``tables`` in whatever release the pointer shows."""
+        return pointer.declare(self.folder, {table: self._schema(table) for table in tables})
+
+    def show_through(self, pointer: Pointer) -> None:
+        """Move all tables that are declared under the pointer to this release, in one step."""
+        pointer.move_to(self.folder, {table: self.segments(table).values() for table in self})
+
+    def offered_releases(self) -> range:
+        """The numbers of the published releases that are not retired."""
+        return range(self._last_number(".oldest") or 1, self._last_number(".json") + 1)
+
+    def offer_from(self, number: int) -> None:
+        """Retire the releases before this one."""
+        (self._root / f"{_RELEASES}/{number:010d}.oldest").create_text("")
+
+    def unused_folders(self, used: Iterable[str]) -> list[str]:
+        """The folders that jobs wrote here and that hold none of the ``used`` segments."""
+        holders = {path.partition(f"/{_LABEL}=")[0] for path in used}
+        tables = (self._root / name for name in self._root.names() if not name.startswith("_"))
+        folders = (
+            f"{t.uri}/{name}" for t in tables for name in t.names() if _FRESH_NAME.fullmatch(name)
+        )
+        return sorted(set(folders) - holders)
+
+    def remove_own(self, folders: Collection[str]) -> list[str]:
+        """Remove those of the folders that this application wrote itself, and return them."""
+        own = sorted(_own_folders.keys() & set(folders))
+        for uri in own:
+            _own_folders[uri].remove()
+            del _own_folders[uri]
+        return own
+
+    def _last_number(self, suffix: str) -> int:
+        last = (self._root / _RELEASES).last_name(f"*{suffix}")
+        return int(last.removesuffix(suffix)) if last else 0
 
     def _entry(self, table: str) -> dict[str, Any]:
         if table not in self._tables:
@@ -173,9 +255,10 @@ class Store:
         return self.spark.read.schema(schema).parquet(*paths)
 
     def _write_files(self, table: str, writer: DataFrameWriter) -> str:
-        path = f"{table}/{uuid.uuid4().hex}"
-        writer.parquet(f"{self.folder}/{path}")
-        return path
+        folder = FreshFolder(self.spark, f"{self.folder}/{table}")
+        _own_folders[folder.uri] = folder
+        writer.parquet(folder.uri)
+        return folder.uri.removeprefix(f"{self.folder}/")
 
     def _write_by_label(self, table: str, labelled: DataFrame) -> dict[str, str]:
         path, prefix = self._write_files(table, labelled.write.partitionBy(_LABEL)), f"{_LABEL}="

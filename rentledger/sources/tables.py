@@ -127,6 +127,7 @@ RECEIVABLES = Table(
         replace(_PROPERTY, required=False),
     ),
     _DUE_AFTER_ISSUE,
+    filed_by="data_emissao",
 )
 
 PAYABLES = Table(
@@ -144,6 +145,7 @@ PAYABLES = Table(
         Field("recorrente", T.BooleanType(), default="false"),
     ),
     _DUE_AFTER_ISSUE,
+    filed_by="data_emissao",
 )
 
 PROPOSALS = Table(

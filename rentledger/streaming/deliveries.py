@@ -67,8 +67,9 @@ def publish_deliveries(
     """Run the stream, and have ``take_in`` write each delivery, given with a label, to the store.
 
     What it writes is published together with the delivery's number and the stream's id, which are
-    noted on ``table``. A delivery that Spark replays after a stop is thus either wholly unpublished,
-    or passed over. Numbers mean nothing under another checkpoint, so a lost or stale one is refused.
+    noted on ``table``. A delivery that Spark replays after a stop is thus either wholly
+    unpublished, or passed over. Numbers mean nothing under another checkpoint, so a lost or stale
+    one is refused.
 
     A ``stateful`` stream saves its state by computing a delivery, which must happen exactly once
     even on a replay, so its deliveries go through a working table. ``compact`` has, by table, how

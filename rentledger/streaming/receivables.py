@@ -90,7 +90,9 @@ def stream_open_balances(
             newer = newer_than(latest, current).sortWithinPartitions("id_titulo")
             decisive = store.write(TITLE_VERSIONS, label, newer)
             replaced = current.join(decisive, "id_titulo", "left_semi")
-            store.write(BALANCES, label, _summed(_entries(decisive, +1).union(_entries(replaced, -1))))
+            store.write(
+                BALANCES, label, _summed(_entries(decisive, +1).union(_entries(replaced, -1)))
+            )
 
     compact = {
         TITLE_VERSIONS: lambda versions: latest_changes(versions).orderBy("id_titulo"),

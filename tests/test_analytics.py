@@ -6,7 +6,9 @@ from rentledger.plans import analytics
 from rentledger.plans.load import load_erp_tables
 from rentledger.plans.payables import revenue_tax
 from rentledger.reports.statements import revenue_by_month
-from tests.support import shown
+from rentledger.sources.erp import Erp
+from rentledger.sources.tables import ERP_TABLES
+from tests.support import assert_matches_sql, shown
 
 MIXED_BOOKS = {
     "conta_receber": [
@@ -82,3 +84,10 @@ def test_the_collection_list_reads_only_the_refreshed_table(spark, erp, target):
         collectable = analytics.open_titles_model_chain(spark, source, target)
     assert collectable.count() == 2
     assert [target in path for path in collectable.inputFiles()] == [True]
+
+
+@pytest.mark.parametrize("job", [analytics.dre_mensal, analytics.build_analytics_models])
+def test_models_can_be_built_from_dataframes(spark, erp, job):
+    source = erp(**MIXED_BOOKS, contrato_locacao=[{}])
+    frames = {table.name: Erp(spark, source)[table] for table in ERP_TABLES}
+    assert_matches_sql(job(spark, frames, database="staged"), job, source)

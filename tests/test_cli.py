@@ -47,3 +47,13 @@ def test_the_exit_status_tells_of_bad_data(erp, target, job):
     command = [job, "--target", target] if job == "load_erp_tables" else [job]
     assert main([*command, "--source", erp(conta_receber=[{}, {}])]) == 0
     assert main([*command, "--source", erp(conta_receber=[{"id_titulo": 1}] * 2)]) == 1
+
+
+def test_views_that_will_not_outlive_the_command_are_warned_of(erp, caplog):
+    assert main(["stg_conta_pagar", "--source", erp()]) == 0
+    assert "views end with it" in caplog.text
+
+
+def test_a_closed_period_needs_to_be_reopened(erp, target):
+    command = ["bill_rent_fees", "--source", erp(), "--target", target, "--period", "2024-12"]
+    assert (main(command), main([*command, "--reopen"])) == (1, 0)

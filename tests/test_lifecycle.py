@@ -131,3 +131,15 @@ def test_one_invalid_change_quarantines_its_whole_batch(spark, erp, target):
     assert shown(verdicts) == ["1 2 1 2 0", "2 2 0 None 2"]
     refused = Store(spark, target).read("quarentena_lotes")
     assert shown(refused, "id_movimento", "motivo_recusa") == ["1 None", "2 id_pessoa is unknown"]
+
+
+def test_a_recorded_deal_is_not_refused_by_a_rerun(spark, erp, target):
+    source = erp(proposta=[{"negocio": "venda"}])
+    for _ in range(2):
+        assert shown(lifecycle.record_sales(spark, [target, source], target), "id_venda") == ["1"]
+    assert Store(spark, target).read("quarentena_proposta_venda").isEmpty()
+
+
+def test_the_lifecycle_keeps_a_sold_property_sold(spark, erp, target):
+    lifecycle.run_lease_lifecycle(spark, erp(contrato_locacao=[{}], venda_imovel=[{}]), target)
+    assert shown(Store(spark, target).read("imovel"), "status") == ["vendido"]

@@ -1,14 +1,18 @@
+import itertools
+
 import pytest
 
 from rentledger.errors import QualityError
 from rentledger.plans import checks
-from rentledger.plans.analytics import dre_mensal, fato_financeiro
+from rentledger.plans.analytics import check_analytics_models, dre_mensal, fato_financeiro
 from rentledger.plans.billing import bill_rent_fees
+from rentledger.plans.closing import run_business_year
 from rentledger.plans.lifecycle import apply_renewals
 from rentledger.plans.load import load_erp_tables, load_standard_accounts
+from rentledger.sources import catalog
 from rentledger.sources.store import Store
 from rentledger.sources.tables import ERP_TABLES
-from tests.support import assert_matches_sql, assert_same_rows, shown, stored_rows
+from tests.support import assert_matches_sql, assert_same_rows, rows_read, shown, stored_rows
 
 FAULTY = {
     "conta_receber": [
@@ -117,3 +121,54 @@ def test_standard_accounts_are_matched_by_code(spark, erp, target):
     found = shown(matched, "codigo", "id_conta", "confere", "titulos")
     assert {"3.1.01 1 False 1", "4.3.01 7 True 0", "4.9.01 None False 0"} < set(found)
     assert Store(spark, target).read("plano_contas_padrao").dropna().count() == 10
+
+
+@pytest.mark.parametrize("job", [load_erp_tables, run_business_year])
+def test_views_show_one_whole_load_after_every_step_of_the_next(spark, erp, monkeypatch, job):
+    database, publish_view, seen = f"whole_{job.__name__}", catalog.publish_view, []
+
+    def source(count):
+        one_month = [{"data_fim": "2025-01-05"}] * count
+        titles = dict.fromkeys(("conta_receber", "conta_pagar", "despesa_informada"), [{}] * count)
+        return erp(contrato_locacao=one_month, **titles)
+
+    def publish_and_look(*arguments):
+        view = publish_view(*arguments)
+        tables = "contrato_locacao", "conta_receber", "conta_pagar WHERE origem <> 'imposto'"
+        counts = " UNION ALL ".join(f"SELECT count(*) FROM {database}.{table}" for table in tables)
+        seen.append({count for (count,) in spark.sql(counts).collect()})
+        return view
+
+    job(spark, source(1), database=database)
+    for module in ("sources.catalog", "plans.steps"):
+        monkeypatch.setattr(f"rentledger.{module}.publish_view", publish_and_look)
+    job(spark, source(2), database=database)
+    assert [counts for counts, _ in itertools.groupby(seen)] == [{1}, {2}]
+
+
+def test_a_database_that_moved_on_does_not_follow_its_earlier_target(spark, erp, target):
+    load_erp_tables(spark, erp(contrato_locacao=[{}]), target, database="moved")
+    load_erp_tables(spark, erp(conta_receber=[{}]), database="moved")
+    bill_rent_fees(spark, target, target)
+    assert spark.table("moved.conta_receber").count() == 1
+
+
+@pytest.mark.parametrize(
+    "fault", [{"id_titulo": 1}, {"id_pessoa": 3}, {"id_imovel": 2**40}, {"valor": "0"}]
+)
+def test_a_single_fault_is_enough_to_stop_a_load(spark, erp, fault):
+    with pytest.raises(QualityError):
+        load_erp_tables(spark, erp(conta_receber=[{}, fault]), strict=True)
+
+
+def test_a_clean_load_reads_its_rows_three_times(spark, sample):
+    stored = sum(len(stored_rows(sample, table.name)) for table in ERP_TABLES)
+    read = rows_read(spark, lambda: load_erp_tables(spark, sample).collect())
+    assert 3 * stored <= read < 3.1 * stored
+
+
+def test_model_tests_shuffle_far_fewer_rows_than_there_are_keys(spark, sample):
+    shuffled = rows_read(
+        spark, lambda: check_analytics_models(spark, sample), "shuffleWriteRecords"
+    )
+    assert shuffled < len(stored_rows(sample, "conta_receber")) / 5

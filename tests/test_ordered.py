@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from rentledger.errors import SourceError
 from rentledger.operators.inserts import apply_defaults, assign_ids
-from rentledger.operators.ordered import following, position, previous, running_total, with_running
+from rentledger.operators.ordered import (
+    following,
+    position,
+    previous,
+    running_total,
+    sorted_with_running,
+    with_running,
+)
 from rentledger.sources.tables import LEASES, PAYABLES
 from tests.support import assert_same_rows, shown
 
@@ -92,3 +99,9 @@ def test_defaults_fill_omitted_columns_but_not_stated_nulls(spark):
 def test_a_misspelt_column_is_refused(spark):
     with pytest.raises(SourceError, match="no column statos"):
         apply_defaults(spark.sql("SELECT 'pago' AS statos"), PAYABLES)
+
+
+def test_rows_can_come_back_in_the_order_of_their_numbers(skewed):
+    rows = sorted_with_running(skewed, {"n": position()}, ["id"]).collect()
+    assert [row.n for row in rows] == list(range(1, 6001))
+    assert [row.id for row in rows] == sorted(row.id for row in rows)

@@ -3,7 +3,7 @@ from decimal import Decimal
 
 import pytest
 
-from rentledger.errors import AccountError, QualityError
+from rentledger.errors import AccountError, ClosedPeriodError, QualityError
 from rentledger.period import Period
 from rentledger.plans import closing, payables
 from rentledger.plans.billing import (
@@ -13,6 +13,7 @@ from rentledger.plans.billing import (
 )
 from rentledger.plans.changes import merge_receivable_changes
 from rentledger.plans.closing import close_books, run_business_year
+from rentledger.plans.load import load_erp_tables
 from rentledger.plans.standard_costs import standard_payables
 from rentledger.sources.store import Store
 from rentledger.streaming.books import stream_post_receivables
@@ -245,3 +246,64 @@ def test_billing_resumes_at_the_month_in_which_it_stopped(spark, tiny, target, t
     resume_monthly_billing(spark, tiny, undisturbed, period=QUARTER)
     tables = [Store(spark, folder).read("conta_receber") for folder in (target, undisturbed)]
     assert shown(tables[0]) == shown(tables[1])
+
+
+POSTING_JOBS = [
+    bill_rent_fees,
+    commission_installments,
+    payables.recurring_payables,
+    payables.variable_payables,
+    close_books,
+]
+
+
+def test_a_load_between_two_closings_doubles_no_tax(spark, erp, target):
+    source = erp(**AGENCY)
+    close_books(spark, source, target, period=QUARTER, tax_rate=Decimal("0.5"))
+    load_erp_tables(spark, [target, source], target, database="closed")
+    assert shown(close_books(spark, [target, source], target, period=QUARTER)) == STATEMENT
+    assert shown(spark.table("closed.dre_mensal")) == STATEMENT
+    assert title_ids(spark, target, "conta_pagar") == list(range(1, 25))
+
+
+@pytest.mark.parametrize("job", POSTING_JOBS)
+def test_a_target_that_feeds_another_passes_on_what_it_posted(spark, erp, tmp_path, job):
+    source, first, second = erp(**AGENCY), str(tmp_path / "first"), str(tmp_path / "second")
+    posted = shown(job(spark, source, first, period=QUARTER))
+    assert shown(job(spark, [first, source], second, period=QUARTER)) == posted
+    for table in {"conta_receber", "conta_pagar"} & set(Store(spark, first)):
+        assert title_ids(spark, second, table) == title_ids(spark, first, table)
+
+
+@pytest.mark.parametrize("job", [*POSTING_JOBS, resume_monthly_billing, standard_payables])
+def test_a_closed_month_is_refused(spark, erp, job):
+    with pytest.raises(ClosedPeriodError):
+        job(spark, erp(), period=Period.parse("2024-12:2025-01"))
+
+
+def test_a_closed_month_is_billed_on_request(spark, erp):
+    fees = bill_rent_fees(spark, erp(**AGENCY), period=Period.parse("2024-12"), reopen=True)
+    assert shown(fees, "valor") == ["100.01", "160.00"]
+
+
+def test_standard_costs_follow_the_staff_and_leave_reported_ones_alone(spark, erp, target):
+    source = erp(
+        pessoa=[{"tipo": "consultor", "criado_em": "2025-03-31 23:00:00"}],
+        despesa_informada=[fixed_cost("4.1.01", "1", 0), fixed_cost("4.1.01", "0", 0)],
+    )
+    payables.recurring_payables(spark, source, target, period=QUARTER)
+    standard = standard_payables(spark, source, target, period=QUARTER)
+    assert shown(standard.groupBy("data_emissao").sum("valor")) == [
+        "2025-01-01 7200.00",
+        "2025-02-01 7200.00",
+        "2025-03-01 10700.00",
+    ]
+    assert Store(spark, target).read("quarentena_despesa_fixa").count() == 1
+    assert payables.recurring_payables(spark, source, target, period=QUARTER).count() == 3
+
+
+def test_an_outlay_entered_as_a_bill_is_neither_posted_again_nor_returned(spark, erp, target):
+    payables.append_payables_with_defaults(spark, erp(despesa_informada=[{}]), target)
+    posted = payables.variable_payables(spark, erp(despesa_informada=[{}, {}]), target)
+    assert shown(posted, "id_despesa", "status") == ["2 pago"]
+    assert title_ids(spark, target, "conta_pagar") == [1, 2]

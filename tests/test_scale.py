@@ -140,7 +140,9 @@ def test_the_pairs_of_one_crowded_day_or_week_are_spread(spark, erp, settings, a
     assert pairs == 600 * 599 // 2
     assert largest < 0.15
 
-    offers = [{"id_imovel": p, "negocio": ("locacao", "venda")[n % 2]} for n, p in enumerate(places)]
+    offers = [
+        {"id_imovel": p, "negocio": ("locacao", "venda")[n % 2]} for n, p in enumerate(places)
+    ]
     proposals = Erp(spark, erp(proposta=offers))[PROPOSALS].withColumn("semana", F.col("id_imovel"))
     pairs, largest = shares_of_tasks(rivals(proposals, proposals))
     assert pairs == 300 * 300

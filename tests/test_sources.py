@@ -14,7 +14,7 @@ from rentledger.sources import catalog, scratch
 from rentledger.sources.erp import Erp
 from rentledger.sources.store import Store
 from rentledger.sources.tables import LEASES, PEOPLE, RECEIVABLES, SALES
-from tests.support import arrow_table, files_in, shown, write_erp
+from tests.support import arrow_table, files_in, rows_read, shown, write_erp
 
 
 def rewrite_receivables(source, change):
@@ -29,6 +29,51 @@ def test_a_missing_or_mistyped_column_fails_the_job(spark, erp, job):
         job(spark, source)
 
 
+def with_parts(erp, tmp_path, name, *parts):
+    (folder := tmp_path / "parts" / f"{name}.parquet").mkdir(parents=True)
+    for number, part in enumerate(parts):
+        pq.write_table(part, folder / f"part-{number}.parquet")
+    return [str(folder.parent), erp()]
+
+
+@pytest.mark.parametrize(
+    ("job", "name", "column"),
+    [
+        (stg_conta_receber, "conta_receber", "data_pagamento"),
+        (stg_conta_receber, "conta_receber", "id_pessoa"),
+        (load_erp_tables, "conta_receber", "data_pagamento"),
+        (load_erp_tables, "conta_pagar", "recorrente"),
+        (load_erp_tables, "conta_pagar", "fornecedor"),
+        (load_erp_tables, "contrato_locacao", "taxa_administracao"),
+        (load_erp_tables, "contrato_locacao", "criado_em"),
+    ],
+)
+def test_a_column_that_one_part_file_lacks_fails_the_job(spark, erp, tmp_path, job, name, column):
+    whole = arrow_table(name, [{}])
+    with pytest.raises(SourceError, match=f"^{column} is missing from some files"):
+        job(spark, with_parts(erp, tmp_path, name, whole, whole.drop([column]), whole))
+
+
+def test_a_column_that_one_part_file_mistypes_fails_the_job(spark, erp, tmp_path):
+    whole = arrow_table("conta_receber", [{}])
+    parts = whole, whole.set_column(7, "valor", [[1.0]])
+    with pytest.raises(SourceError, match="differ in their types"):
+        stg_conta_receber(spark, with_parts(erp, tmp_path, "conta_receber", *parts))
+
+
+def test_unlikely_values_are_not_taken_for_a_missing_column(spark, erp, tmp_path):
+    odd = arrow_table("conta_receber", [{"valor": "-99.99", "data_pagamento": "1600-01-01"}])
+    source = with_parts(erp, tmp_path, "conta_receber", odd, odd)
+    assert stg_conta_receber(spark, source).count() == 2
+
+
+def test_sound_part_files_are_checked_by_their_footers(spark, erp, tmp_path):
+    source = with_parts(
+        erp, tmp_path, "conta_receber", *[arrow_table("conta_receber", [{}] * 99)] * 3
+    )
+    assert rows_read(spark, lambda: stg_conta_receber(spark, source)) == 0
+
+
 def test_further_columns_are_not_passed_on(spark, erp):
     source = erp()
     rewrite_receivables(source, lambda t: t.add_column(0, "note", pa.array(["x"])))

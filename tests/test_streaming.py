@@ -126,7 +126,11 @@ _EVERY_TEN_MINUTES = "recebido_em - make_dt_interval(0, 0, 10 * int(id))"
     [
         (stream_open_balances, "conta_receber", {"id_titulo": _SERIAL, "status": "'aberto'"}),
         (stream_validate_changes, "movimento_receber", {"id_movimento": _SERIAL}),
-        (stream_competing_proposals, "proposta", {"id_proposta": _SERIAL, "recebido_em": _EVERY_TEN_MINUTES}),
+        (
+            stream_competing_proposals,
+            "proposta",
+            {"id_proposta": _SERIAL, "recebido_em": _EVERY_TEN_MINUTES},
+        ),
     ],
 )
 def test_a_small_delivery_reads_a_small_part_of_the_state(
