@@ -3,6 +3,7 @@
 from rentledger.models import anomalies, forecast, risk, valuation
 from rentledger.plans import (
     analytics,
+    archive,
     billing,
     changes,
     checks,
@@ -14,8 +15,10 @@ from rentledger.plans import (
     payers,
     refresh,
     standard_costs,
+    star,
+    warehouse,
 )
-from rentledger.reports import audits, collections, draws, parties, portfolio, statements
+from rentledger.reports import audits, collections, draws, parties, portfolio, profile, statements
 from rentledger.streaming import books, proposals, receivables
 
 JOBS = {
@@ -23,6 +26,10 @@ JOBS = {
     for job in (
         load.load_erp_tables,
         load.load_standard_accounts,
+        warehouse.deploy_warehouse,
+        archive.store_titles_by_month,
+        star.build_ledger_star,
+        profile.profile_erp_tables,
         lifecycle.run_lease_lifecycle,
         lifecycle.originate_leases,
         lifecycle.propose_renewals,

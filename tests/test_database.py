@@ -7,7 +7,9 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from rentledger.errors import ConfigurationError, PublishError
+from rentledger.plans.analytics import build_analytics_models, dre_mensal
 from rentledger.plans.database import export_books, summarize_ledger_in_database
+from rentledger.plans.warehouse import deploy_warehouse
 from rentledger.reports.statements import dre_trends
 from rentledger.sources.database import Database
 from rentledger.sources.erp import Erp
@@ -54,6 +56,12 @@ def test_any_report_can_read_from_the_database(spark, tiny, database):
     assert_matches_sql(dre_trends(spark, database), dre_trends, tiny)
 
 
+def test_views_can_be_built_from_the_database(spark, tiny, database):
+    export_books(spark, tiny, database)
+    for job in (dre_mensal, build_analytics_models, deploy_warehouse):
+        assert_matches_sql(job(spark, [database, tiny]), job, tiny)
+
+
 def test_rows_written_twice_do_not_replace_the_table(spark, database, monkeypatch):
     database.replace(spark.range(2), "analytics", "numbers")
     write = DataFrameWriter.jdbc
