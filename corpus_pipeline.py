@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences: filter, deduplicate, decontaminate, mask, pack.
 
-Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder that also holds the
-``labels`` and the ``benchmark``. All but the last return the columns that they were given, and an
-empty input gives an empty result.
+Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder that also holds
+the ``labels`` and the ``benchmark``. All but the last return the columns that they were given, and
+an empty input gives an empty result.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -1,5 +1,5 @@
 """Operators that turn raw documents into training data for language models.
 
-Each takes DataFrames and leaves their other columns alone; a column that has the name of a result is
-replaced by it. Rows are treated one by one, so repeated rows and repeated or null ids are kept.
+Each takes DataFrames and leaves their other columns alone; a column that has the name of a result
+is replaced by it. Rows are treated one by one, so repeated rows and repeated or null ids are kept.
 """

@@ -21,7 +21,8 @@ def hamming(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def grow(fingerprints: np.ndarray, roots: np.ndarray) -> np.ndarray:
     """Each node's parent, after inserting the nodes in order under their ``roots``.
 
-    A root is its own parent. All nodes sink a level at a time; the first to reach a free edge stays.
+    A root is its own parent. All nodes sink a level at a time; the first to reach a free edge
+    stays.
     """
     parents = roots.copy()
     sinking = np.flatnonzero(roots != np.arange(len(roots)))
@@ -37,7 +38,11 @@ def grow(fingerprints: np.ndarray, roots: np.ndarray) -> np.ndarray:
 
 
 def search(
-    fingerprints: np.ndarray, parents: np.ndarray, probes: np.ndarray, roots: np.ndarray, radius: int
+    fingerprints: np.ndarray,
+    parents: np.ndarray,
+    probes: np.ndarray,
+    roots: np.ndarray,
+    radius: int,
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Indexes of probes, and of nodes under their ``roots`` within ``radius``, in bounded lots.
 

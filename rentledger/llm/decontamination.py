@@ -26,7 +26,9 @@ MAX_PATTERN_BYTES = 4_000_000
 _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
 _NORMAL = bytes(code if _WORD.match(chr(code)) else ord(" ") for code in range(256)).lower()
 _SPAN = pa.struct([(name, pa.int64()) for name in ("first_word", "end_word", "start", "end")])
-_HITS = pa.struct({"n_words": pa.int64(), "item_ids": pa.list_(pa.string()), "spans": pa.list_(_SPAN)})
+_HITS = pa.struct(
+    {"n_words": pa.int64(), "item_ids": pa.list_(pa.string()), "spans": pa.list_(_SPAN)}
+)
 
 
 def find_benchmark_overlap(
@@ -43,7 +45,7 @@ def find_benchmark_overlap(
 
     - ``n_words``, and ``n_hit``: how many of them lie inside an occurrence of a window;
     - ``item_ids``: the items that those windows come from, as sorted strings;
-    - ``spans``: the stretches that are hit, in words and in code points of the text, ends exclusive;
+    - ``spans``: the stretches that are hit, in words and in code points, ends exclusive;
     - ``contaminated``: whether some word, and ``contaminated_percent`` of all, are hit.
 
     Each of ``item_text_columns``, such as a question and its answer, gives its own windows; one
@@ -82,7 +84,8 @@ def drop_contaminated(
 ) -> DataFrame:
     """The documents, unchanged, that ``find_benchmark_overlap`` does not call contaminated."""
     packed = docs.select(F.struct("*").alias("row"), F.col(text_column).alias("text"))
-    return find_benchmark_overlap(packed, benchmark, **options).where("NOT contaminated").select("row.*")
+    scanned = find_benchmark_overlap(packed, benchmark, **options)
+    return scanned.where("NOT contaminated").select("row.*")
 
 
 def _normal_words(text: str) -> list[bytes]:

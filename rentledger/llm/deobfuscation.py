@@ -79,7 +79,7 @@ class Restorer:
         return pa.array(self.restore_all(texts.to_pylist()), pa.string())
 
     def _suspects(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """The starts and ends of the words that show a disguise; spaced-out letters are one word."""
+        """The starts and ends of words that show a disguise; spaced-out letters are one word."""
         margin = "\n" * _ORDER
         codes = code_points(margin + text + margin)
         kinds = _kinds().take(codes, mode="clip")
@@ -112,7 +112,7 @@ class Restorer:
         return self._known[word]
 
     def _decode(self, word: str) -> str:
-        """The best path. A state is the last three symbols, with its cost and how it was reached."""
+        """The best path. A state is the last three symbols, with the cheapest way to them."""
         costs, states = memoryview(self._costs), {0: (0.0, None)}
         runs = ["".join(run) for _, run in itertools.groupby(word, str.lower)]
         for run, following in zip([*runs, "\n"], [*runs[1:], "\n", "\n"]):
@@ -168,7 +168,7 @@ def _within_word(ngrams: np.ndarray) -> np.ndarray:
 
 @functools.lru_cache(2**12)
 def _readings(run: str, before_letter: bool) -> list[tuple[str | None, list[int], float]]:
-    """What a run of one character may stand for (None: itself), its symbols and the channel's cost."""
+    """What a run of one character may stand for (None: itself), its symbols, and at what cost."""
     sign, count = run[0], len(run)
     shortening = _DOUBLING_COST if count == 2 else _STRETCHING_COST
     lengths = [(n, 0.0 if n == count else shortening) for n in range(1, min(count, 2) + 1)]

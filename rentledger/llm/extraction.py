@@ -2,7 +2,8 @@
 
 The tree sees the number of words and the link density of a block and of its two neighbours (after
 Kohlschütter et al., "Boilerplate Detection Using Shallow Text Features", 2010). A reader's comment
-and a paragraph can be alike in all of those, so it also sees what the markup says of a block's place.
+and a paragraph can be alike in all of those, so it also sees what the markup says of a block's
+place.
 """
 
 import functools
@@ -25,7 +26,7 @@ _BLOCKS = pa.list_(pa.struct({"text": pa.string()} | dict.fromkeys(FEATURES, pa.
 
 
 def page_blocks(pages: DataFrame, html_column: str = "html") -> DataFrame:
-    """Add ``blocks``: the ``text`` and the features of each block, for labelling pages of your own."""
+    """Add ``blocks``: the ``text`` and features of each block, for labelling your own pages."""
     split = batched(pages.sparkSession, _blocks_of_all, _BLOCKS)
     return pages.withColumn("blocks", split(whole_text(html_column)))
 

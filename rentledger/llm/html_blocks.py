@@ -24,7 +24,8 @@ FEATURES = (
 # Elements by their meaning in the HTML standard.
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark "
-    "nobr picture q rp rt ruby s samp small source span strike strong sub sup time tt u var wbr".split()
+    "nobr picture q rp rt ruby s samp small source span strike strong sub sup time tt u var "
+    "wbr".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset(
@@ -41,8 +42,8 @@ _CLOSES = {"li": "li", "dd": "dd dt", "dt": "dd dt", "td": "td th", "th": "td th
 _FURNITURE_NAMES = frozenset(
     "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies copyright dialog foot footer header masthead "
-    "menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply "
-    "share side sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+    "menu modal nav navbar navigation newsletter notice pagination popup promo related replies "
+    "reply share side sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 _ARTICLE_NAMES = frozenset("article entry main post story".split())
 # A class such as "has-sidebar" or "tag-cookies" tells about an element, not what it is.
@@ -104,7 +105,7 @@ def block_features(blocks: list[Block]) -> np.ndarray:
 
 
 def _frames(blocks: list[Block]) -> set[int]:
-    """Furniture that only wraps the page, as a form may: it has the headline and most of the text."""
+    """Furniture that merely wraps the page: it has the headline and most of the text."""
     sizes = Counter()
     for text, link_density, place in blocks:
         if place.in_article and not place.furniture:

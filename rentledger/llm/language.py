@@ -33,7 +33,7 @@ _PREDICTION = pa.struct({"lang_pred": pa.string(), "score": pa.float64()})
 
 @dataclasses.dataclass(frozen=True)
 class LanguageModels:
-    """``probabilities`` has a row for each piece and a column for each of the sorted ``languages``."""
+    """``probabilities`` has a row for each piece and a column for each of the ``languages``."""
 
     vocabulary: PieceVocabulary
     languages: list[str]
@@ -50,7 +50,9 @@ class LanguageModels:
         joint = np.column_stack(by_text) + self.log_priors
         posteriors = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
         predictions = [
-            (self.languages[best], posterior) if any(map(str.isalpha, text)) else (UNDETERMINED, 0.0)
+            (self.languages[best], posterior)
+            if any(map(str.isalpha, text))
+            else (UNDETERMINED, 0.0)
             for text, best, posterior in zip(strings, joint.argmax(axis=1), posteriors)
         ]
         return pa.array(predictions, _PREDICTION)
@@ -104,7 +106,9 @@ def fit_languages(
     return models
 
 
-def identify_language(docs: DataFrame, models: LanguageModels, text_column: str = "text") -> DataFrame:
+def identify_language(
+    docs: DataFrame, models: LanguageModels, text_column: str = "text"
+) -> DataFrame:
     """Add ``lang_pred``, the likeliest language of the whole text, and its posterior ``score``.
 
     A tie goes to the language that sorts first. A text that is null or has no letter is ``und``
@@ -119,7 +123,8 @@ def identify_language(docs: DataFrame, models: LanguageModels, text_column: str
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, "text"):
         words = letter_words(batch["text"].to_pylist())
-        keys = words.word.astype(np.int64) * MAX_LANGUAGES + batch["language"].to_numpy()[words.text]
+        languages = batch["language"].to_numpy()[words.text]
+        keys = words.word.astype(np.int64) * MAX_LANGUAGES + languages
         keys, counts = np.unique(keys, return_counts=True)
         word, language = np.divmod(keys, MAX_LANGUAGES)
         columns = [language.astype(np.int32), words.distinct.take(word), counts]

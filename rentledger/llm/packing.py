@@ -75,7 +75,8 @@ def pack_documents(
 
     texts = docs.select(F.col(id_column).cast("bigint"), whole_text(text_column)).toDF("id", "text")
     packed = materialize(texts.mapInArrow(pack, from_arrow_schema(_PIECES)))
-    merged = packed.where("sequence_id < 0").groupBy("sequence_id").applyInArrow(merge, packed.schema)
+    leftovers = packed.where("sequence_id < 0").groupBy("sequence_id")
+    merged = leftovers.applyInArrow(merge, packed.schema)
     return packed.where("sequence_id >= 0").unionByName(merged)
 
 

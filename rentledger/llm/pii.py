@@ -113,7 +113,9 @@ _RULES = (
     _Rule("email", "@", re.compile(r"@[a-z0-9-]+(?:\.[a-z0-9-]+)+"), left=_MAILBOX),
     _Rule("ip", string.digits, re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}"), _is_ipv4),
     _Rule("card", string.digits, re.compile(r"[0-9](?:[ -]?[0-9])+"), _is_card),
-    _Rule("phone", "+", re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), lambda v: 8 <= len(_digits(v)) <= 15),
+    _Rule(
+        "phone", "+", re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), lambda v: 8 <= len(_digits(v)) <= 15
+    ),
     _Rule(
         "spelt_email",
         ["[at]", "(at)", " [at]", " (at)"],
@@ -141,7 +143,8 @@ _RULES = (
     _after_cue(
         "iban",
         "iban",
-        r"[a-z]{2}[0-9]{2} ?[a-z0-9]{4}(?:[a-z0-9]{7,26}|(?: (?=[a-z]{0,3}[0-9])[a-z0-9]{1,4}){2,7})",
+        r"[a-z]{2}[0-9]{2} ?[a-z0-9]{4}"
+        r"(?:[a-z0-9]{7,26}|(?: (?=[a-z]{0,3}[0-9])[a-z0-9]{1,4}){2,7})",
         _is_iban,
     ),
     _after_cue("account", "account,acct,konto,compte,cuenta,conta", r"[0-9](?:-?[0-9]){6,19}"),

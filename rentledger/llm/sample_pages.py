@@ -14,11 +14,13 @@ from rentledger.llm.html_blocks import block_features, text_blocks
 _LINKS = "<ul>" + "<li><a href=#>{1-3}</a>" * 4 + "</ul>"
 _BAR = " | ".join(["<a href=#>{1-2}</a>"] * 4)
 _TEASERS = "<ul>" + "<li><a href=#>{4-12}</a>" * 3 + "</ul>"
-_COMMENTS = "<section id=comments><h3>{1-3}</h3>" + "<div><b>{2-4}</b><p>{3-90}</div>" * 3 + "</section>"
+_COMMENT = "<div><b>{2-4}</b><p>{3-90}</div>"
+_COMMENTS = "<section id=comments><h3>{1-3}</h3>" + _COMMENT * 3 + "</section>"
 _FORM = "<form><p>{4-25}<p><label>{1-3}<input></label></form>"
 
 LAYOUTS = (
-    f"<header><h1>{{1-4}}</h1><nav>{_LINKS}</nav></header><article>@</article><footer>{{3-40}}</footer>",
+    f"<header><h1>{{1-4}}</h1><nav>{_LINKS}</nav></header>"
+    "<article>@</article><footer>{3-40}</footer>",
     f"<div class=cookie-notice><p>{{15-50}}</div><nav>{_BAR}</nav><main>@{_COMMENTS}</main>"
     f"<aside><h3>{{1-3}}</h3><p>{{20-70}}</p>{_TEASERS}</aside><footer><p>{{5-30}}</footer>",
     f"{_LINKS}<div>{{4-30}}</div><article>@<div class=ad>{{4-40}}</div>{_TEASERS}</article>"

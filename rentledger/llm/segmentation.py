@@ -1,4 +1,4 @@
-"""All the ways to cut words into the pieces of a fixed vocabulary, summed by the forward algorithm."""
+"""All the ways to cut words into the pieces of a vocabulary, summed by the forward algorithm."""
 
 import base64
 import functools
@@ -19,7 +19,7 @@ _CELLS_AT_ONCE = 2**16
 
 
 class _Edges(NamedTuple):
-    """In each of the stretches ``rows``, the bytes from ``start`` to ``end`` are one of ``pieces``."""
+    """In the stretches ``rows``, the bytes from ``start`` to ``end`` are these ``pieces``."""
 
     start: int
     end: int
@@ -101,7 +101,9 @@ class PieceVocabulary:
             edges = self._edges(content, starts[some], lengths[some])
             yield _Lattice(word[some], lengths[some], list(edges))
 
-    def _edges(self, content: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Iterator[_Edges]:
+    def _edges(
+        self, content: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+    ) -> Iterator[_Edges]:
         keys, piece_at = self._trie
         columns = [content[starts[lengths > place] + place] for place in range(lengths[0])]
         for start, first_bytes in enumerate(columns):

@@ -48,13 +48,14 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """One row per document: its id, ``fingerprint`` and ``component_id``.
 
-    The component id is the least id that a chain of links reaches; see ``fingerprint_links`` for the
-    options. Null and empty texts have the fingerprint 0 and so form one group. Rows with repeated or
-    null ids are grouped by their texts like any others; a group with only null ids has no id.
+    The component id is the least id that a chain of links reaches; see ``fingerprint_links`` for
+    the options. Null and empty texts have the fingerprint 0 and so form one group. Rows with
+    repeated or null ids are grouped by their texts like any others; a group with only null ids has
+    no id.
     """
     prints = _fingerprints(docs, F.col(id_column), F.col(text_column), shingle_words)
     grouped = _with_first_of_group(prints, search_options)
-    return grouped.select("key", "fingerprint", "first").toDF(id_column, "fingerprint", "component_id")
+    return grouped.toDF(id_column, "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -67,7 +68,8 @@ def drop_near_duplicates(
     """Exactly one row of each group, unchanged: one with the least id."""
     keyed = uniquely_keyed(docs, id_column)
     prints = _fingerprints(keyed, F.col("key"), F.col("row")[text_column], shingle_words)
-    spare = materialize(_with_first_of_group(prints, search_options).where("key <> first").select("key"))
+    grouped = _with_first_of_group(prints, search_options)
+    spare = materialize(grouped.where("key <> first").select("key"))
     return matching(keyed, F.col("key"), spare, "anti").select("row.*")
 
 
@@ -136,7 +138,8 @@ def _with_first_of_group(prints: DataFrame, search_options: dict[str, int]) -> D
     firsts = labelled.groupBy("component").agg(F.min("key").alias("first"))
     named = look_up(labelled.drop("key"), firsts, "component", salt="fingerprint").drop("component")
     salted = prints.withColumn("row", F.col("_metadata.row_index"))
-    return look_up(salted, named, "fingerprint", salt=["key", "row"]).drop("row")
+    grouped = look_up(salted, named, "fingerprint", salt=["key", "row"])
+    return grouped.select("key", "fingerprint", "first")
 
 
 def _cells(fingerprints: DataFrame, distance: int, limit: int) -> DataFrame:
@@ -144,7 +147,9 @@ def _cells(fingerprints: DataFrame, distance: int, limit: int) -> DataFrame:
 
     Each split of a crowded cell fixes one more share of the bits that still vary, so it ends.
     """
-    masks = F.array(*(F.lit(mask).cast("bigint") for mask in _masks(fingerprints.count(), distance)))
+    masks = F.array(
+        *(F.lit(mask).cast("bigint") for mask in _masks(fingerprints.count(), distance))
+    )
     filed = _filed(fingerprints.withColumns({"cell": F.lit(0), "masks": masks}))
     is_crowded = F.col("size") > max(limit, 2**distance)
     varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint")).alias("varying")
@@ -175,7 +180,9 @@ def _masks(count: int, distance: int) -> list[int]:
     kept = 1
     while kept < 3 and 64 * kept / (kept + distance) < math.log2(max(count, 1) / 64):
         kept += 1
-    blocks = [sum(1 << bit for bit in range(i, 64, kept + distance)) for i in range(kept + distance)]
+    blocks = [
+        sum(1 << bit for bit in range(i, 64, kept + distance)) for i in range(kept + distance)
+    ]
     masks = [sum(chosen) for chosen in itertools.combinations(blocks, kept)]
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
@@ -201,7 +208,8 @@ def _grow_trees(shards: pa.Array) -> pa.Array:
 def _probe_trees(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch["nodes"].value_lengths().to_numpy(), _AT_ONCE):
-            (probes, probe_offsets), (nodes, offsets), (parents, _) = map(from_lists, batch[part].columns)
+            columns = map(from_lists, batch[part].columns)
+            (probes, probe_offsets), (nodes, offsets), (parents, _) = columns
             parents = parents + np.repeat(offsets[:-1], np.diff(offsets))
             roots = np.repeat(offsets[:-1], np.diff(probe_offsets))
             values, numbers = np.unique(np.concatenate([nodes, probes]), return_inverse=True)
