@@ -29,8 +29,9 @@ LOOK_ALIKES = {
 GAPS = "._-*/~·\u00ad\u200b\u200c\u200d\u2060"
 
 _LOOK_ALIKE_COST = 3.0
-_SIGN_INSIDE_WORD_COST = 3.0
-_GAP_COST = 2.0
+_SIGN_INSIDE_WORD_COST = 7.0
+# Of dropping a gap; or of keeping it, where there is one after every character.
+_GAP_COST = 3.0
 _DOUBLING_COST = 6.0
 _STRETCHING_COST = 3.0
 
@@ -115,9 +116,11 @@ class Restorer:
         """The best path. A state is the last three symbols, with the cheapest way to them."""
         costs, states = memoryview(self._costs), {0: (0.0, None)}
         runs = ["".join(run) for _, run in itertools.groupby(word, str.lower)]
+        is_spelt_out = len(word) > 4 and all(gap in GAPS + " " for gap in word[1:-1:2])
         for run, following in zip([*runs, "\n"], [*runs[1:], "\n", "\n"]):
             reached = {}
-            for reading, symbols, channel in _readings(run[:4], following[0].isalpha()):
+            expects_gap = is_spelt_out and following != "\n"
+            for reading, symbols, channel in _readings(run[:4], following.isalpha(), expects_gap):
                 for state, (cost, path) in states.items():
                     cost += channel
                     for symbol in symbols:
@@ -167,7 +170,9 @@ def _within_word(ngrams: np.ndarray) -> np.ndarray:
 
 
 @functools.lru_cache(2**12)
-def _readings(run: str, before_letter: bool) -> list[tuple[str | None, list[int], float]]:
+def _readings(
+    run: str, before_letter: bool, expects_gap: bool
+) -> list[tuple[str | None, list[int], float]]:
     """What a run of one character may stand for (None: itself), its symbols, and at what cost."""
     sign, count = run[0], len(run)
     shortening = _DOUBLING_COST if count == 2 else _STRETCHING_COST
@@ -176,11 +181,13 @@ def _readings(run: str, before_letter: bool) -> list[tuple[str | None, list[int]
         choices = [(run[:n], cost) for n, cost in lengths] + [(None, 0.0)] * (count == 3)
     else:
         is_misplaced = sign in LOOK_ALIKES and (before_letter or sign.isdigit())
-        choices = [(None, _SIGN_INSIDE_WORD_COST * is_misplaced)]
+        is_gap = sign in GAPS + " "
+        keeping = _SIGN_INSIDE_WORD_COST * is_misplaced + _GAP_COST * (is_gap and expects_gap)
+        choices = [(None, keeping)]
         for letter, (n, cost) in itertools.product(LOOK_ALIKES.get(sign, ""), lengths):
             choices.append((letter * n, _LOOK_ALIKE_COST + cost))
-        if sign in GAPS or sign == " ":
-            choices.append(("", _GAP_COST))
+        if is_gap:
+            choices.append(("", 0.0 if expects_gap else _GAP_COST))
     spellings = (code_points(sign if reading is None else reading) for reading, _ in choices)
     symbols = [_symbols().take(codes, mode="clip").tolist() for codes in spellings]
     return [

@@ -71,7 +71,8 @@ def test_plain_text_is_left_as_it_is(restorer):
 def test_the_decoder_finds_the_cheapest_of_all_paths(restorer, word):
     runs = ["".join(run) for _, run in itertools.groupby(word + "\n")]
     choices = [
-        deobfuscation._readings(r, after[0].isalpha()) for r, after in zip(runs, [*runs[1:], " "])
+        deobfuscation._readings(run, after[0].isalpha(), "." in word and after != "\n")
+        for run, after in zip(runs, [*runs[1:], "\n"])
     ]
 
     def cost(path):
