@@ -104,11 +104,13 @@ def _id_in(checkpoint: Location) -> str | None:
 
 
 def _check_continuity(checkpoint: Location, notes: Mapping[str, int | str]) -> None:
-    if _LAST_DELIVERY not in notes:
-        return
-    found = _id_in(checkpoint)
-    reaches_last = (checkpoint / f"offsets/{notes[_LAST_DELIVERY]}").exists()
-    if notes.get(_STREAM_ID, found) != found or not reaches_last:
+    if _LAST_DELIVERY in notes:
+        found = _id_in(checkpoint)
+        reaches_last = (checkpoint / f"offsets/{notes[_LAST_DELIVERY]}").exists()
+        continues = notes.get(_STREAM_ID, found) == found and reaches_last
+    else:
+        continues = not any(map(str.isdigit, (checkpoint / "commits").names()))
+    if not continues:
         raise CheckpointError(
             f"{checkpoint.uri} is not the checkpoint that filled this target;"
             " restore that one, or stream into a new target"

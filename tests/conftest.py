@@ -1,6 +1,8 @@
+import json
 import os
 import uuid
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -84,3 +86,35 @@ def settings(spark):
     yield change
     for name, value in earlier.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture
+def rows_moved(spark, tmp_path_factory):
+    """How many rows the tasks of an action read from files and shuffle, by its event log."""
+
+    def measure(action):
+        folder, jvm, context = tmp_path_factory.mktemp("events"), spark._jvm, spark._jsc.sc()
+        plain = context.getConf().set("spark.eventLog.compress", "false")
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "log",
+            jvm.scala.Option.empty(),
+            jvm.java.net.URI(folder.as_uri()),
+            plain.set("spark.eventLog.rolling.enabled", "false"),
+        )
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            action()
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        events = map(json.loads, (folder / "log").read_bytes().splitlines())
+        tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+        return SimpleNamespace(
+            read=sum(task["Input Metrics"]["Records Read"] for task in tasks),
+            shuffled=sum(t["Shuffle Write Metrics"]["Shuffle Records Written"] for t in tasks),
+        )
+
+    return measure

@@ -2,7 +2,6 @@
 
 import math
 import unicodedata
-import uuid
 from datetime import date, datetime
 from decimal import Decimal
 from importlib.resources import files
@@ -162,26 +161,6 @@ def files_in(folder):
     return sorted(path for path in Path(folder).rglob("*") if path.is_file())
 
 
-def rows_read(spark, action, metric="inputRecords"):
-    """How many rows the tasks of ``action`` take from files, or another of their metrics."""
-    context = spark.sparkContext._jsc.sc()
-
-    def stages_so_far():
-        marker = uuid.uuid4().hex
-        spark.sparkContext.setLocalProperty("spark.jobGroup.id", marker)
-        spark.range(1, numPartitions=1).collect()
-        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
-        context.listenerBus().waitUntilEmpty()
-        (job,) = tracker.getJobIdsForGroup(marker)
-        return max(tracker.getJobInfo(job).stageIds)
-
-    tracker = spark.sparkContext.statusTracker()
-    before = stages_so_far()
-    action()
-    stages = [stage for stage in range(before + 1, stages_so_far()) if tracker.getStageInfo(stage)]
-    return sum(getattr(context.statusStore().lastStageAttempt(s), metric)() for s in stages)
-
-
 def components_of(nodes, links):
     """Each node's smallest connected node, found by repeating until nothing changes."""
     label = {node: node for node in nodes}

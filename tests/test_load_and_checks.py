@@ -12,7 +12,7 @@ from rentledger.plans.load import load_erp_tables, load_standard_accounts
 from rentledger.sources import catalog
 from rentledger.sources.store import Store
 from rentledger.sources.tables import ERP_TABLES
-from tests.support import assert_matches_sql, assert_same_rows, rows_read, shown, stored_rows
+from tests.support import assert_matches_sql, assert_same_rows, shown, stored_rows
 
 FAULTY = {
     "conta_receber": [
@@ -161,14 +161,12 @@ def test_a_single_fault_is_enough_to_stop_a_load(spark, erp, fault):
         load_erp_tables(spark, erp(conta_receber=[{}, fault]), strict=True)
 
 
-def test_a_clean_load_reads_its_rows_three_times(spark, sample):
+def test_a_clean_load_reads_its_rows_three_times(spark, sample, rows_moved):
     stored = sum(len(stored_rows(sample, table.name)) for table in ERP_TABLES)
-    read = rows_read(spark, lambda: load_erp_tables(spark, sample).collect())
+    read = rows_moved(lambda: load_erp_tables(spark, sample).collect()).read
     assert 3 * stored <= read < 3.1 * stored
 
 
-def test_model_tests_shuffle_far_fewer_rows_than_there_are_keys(spark, sample):
-    shuffled = rows_read(
-        spark, lambda: check_analytics_models(spark, sample), "shuffleWriteRecords"
-    )
-    assert shuffled < len(stored_rows(sample, "conta_receber")) / 5
+def test_model_tests_shuffle_far_fewer_rows_than_there_are_keys(spark, sample, rows_moved):
+    shuffled = rows_moved(lambda: check_analytics_models(spark, sample)).shuffled
+    assert 0 < shuffled < len(stored_rows(sample, "conta_receber")) / 5

@@ -14,7 +14,7 @@ from rentledger.sources import catalog, scratch
 from rentledger.sources.erp import Erp
 from rentledger.sources.store import Store
 from rentledger.sources.tables import LEASES, PEOPLE, RECEIVABLES, SALES
-from tests.support import arrow_table, files_in, rows_read, shown, write_erp
+from tests.support import arrow_table, files_in, shown, write_erp
 
 
 def rewrite_receivables(source, change):
@@ -67,11 +67,11 @@ def test_unlikely_values_are_not_taken_for_a_missing_column(spark, erp, tmp_path
     assert stg_conta_receber(spark, source).count() == 2
 
 
-def test_sound_part_files_are_checked_by_their_footers(spark, erp, tmp_path):
+def test_sound_part_files_are_checked_by_their_footers(spark, erp, tmp_path, rows_moved):
     source = with_parts(
         erp, tmp_path, "conta_receber", *[arrow_table("conta_receber", [{}] * 99)] * 3
     )
-    assert rows_read(spark, lambda: stg_conta_receber(spark, source)) == 0
+    assert rows_moved(lambda: stg_conta_receber(spark, source)).read == 0
 
 
 def test_further_columns_are_not_passed_on(spark, erp):

@@ -14,7 +14,7 @@ from rentledger.streaming.books import stream_dre_mensal, stream_post_receivable
 from rentledger.streaming.deliveries import Pace
 from rentledger.streaming.proposals import stream_competing_proposals
 from rentledger.streaming.receivables import stream_open_balances, stream_validate_changes
-from tests.support import TABLES, arrow_table, assert_matches_sql, rows_read, shown
+from tests.support import TABLES, arrow_table, assert_matches_sql, shown
 
 STREAMED = {
     stream_dre_mensal: ["conta_receber", "conta_pagar"],
@@ -134,7 +134,7 @@ _EVERY_TEN_MINUTES = "recebido_em - make_dt_interval(0, 0, 10 * int(id))"
     ],
 )
 def test_a_small_delivery_reads_a_small_part_of_the_state(
-    spark, erp, tmp_path, target, settings, monkeypatch, job, table, columns
+    spark, erp, tmp_path, target, settings, monkeypatch, rows_moved, job, table, columns
 ):
     settings({"spark.sql.files.maxRecordsPerFile": "4000"})
     (streamed,), source = STREAMED[job], erp(**{table: [{}]})
@@ -151,4 +151,4 @@ def test_a_small_delivery_reads_a_small_part_of_the_state(
     key = TABLES[streamed].key
     far_apart = [{key: STORED + 1, "id_titulo": STORED}, {key: 1, "recebido_em": "2022-10-01"}]
     pq.write_table(arrow_table(streamed, far_apart), inbox / "late.parquet")
-    assert rows_read(spark, lambda: job(spark, sources, target)) < STORED / 3
+    assert 0 < rows_moved(lambda: job(spark, sources, target)).read < STORED / 3
