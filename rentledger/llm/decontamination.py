@@ -50,7 +50,9 @@ def find_benchmark_overlap(
 
     Each of ``item_text_columns``, such as a question and its answer, gives its own windows; one
     with fewer than ``window_words`` words is a single window. A null or empty text has no words, on
-    either side. An item without an id hits words but is not listed. Repeated items count once.
+    either side. An item without an id hits words but is not listed. Repeated items count once, and
+    an empty benchmark hits nothing. Texts of any length are scanned whole, every row gets its own
+    result even if repeated, and columns with the added names are replaced.
 
     An automaton takes about 80 bytes per byte of its windows. A benchmark with more of those than
     ``max_pattern_bytes`` is split over several, each of which costs one pass, for the same result.

@@ -58,6 +58,8 @@ def extract_main_text(pages: DataFrame, tree: Tree, html_column: str = "html") -
     """Add ``text``: the blocks that ``tree`` calls content, in page order, a blank line apart.
 
     It is empty if the page is null or has no such block. Broken markup is read as far as it goes.
+    Pages of any length are read whole, every row gets its own result even if repeated, an empty
+    table stays empty, and a column named ``text`` is replaced.
     """
     extract = batched(pages.sparkSession, functools.partial(_main_texts, tree), pa.string())
     return pages.withColumn("text", extract(whole_text(html_column)))

@@ -112,7 +112,8 @@ def identify_language(
     """Add ``lang_pred``, the likeliest language of the whole text, and its posterior ``score``.
 
     A tie goes to the language that sorts first. A text that is null or has no letter is ``und``
-    with a score of 0, and so is every text if no language was learnt.
+    with a score of 0, and so is every text if no language was learnt. Every row gets its own result
+    even if repeated, an empty table stays empty, and columns with the added names are replaced.
     """
     # A batch needs a number for each word and language.
     limit = 2**24 // max(len(models.languages), 4)

@@ -51,7 +51,8 @@ def pack_documents(
     A document is cut only if it is longer than a sequence, or to fill a window that would be closed
     with more than ``max_padding`` places free. So only one sequence per ``merged_tasks`` tasks has
     more padding than that. A null or empty text is the end id alone, and every row is packed,
-    whether its id is null or repeated.
+    whether its id is null or repeated. Of equally good windows the older is taken. Other columns
+    are ignored, and an empty table gives no pieces.
     """
     if min(sequence_length, open_windows, merged_tasks) < 1 or max_padding < 0:
         raise ValueError("lengths and counts must be positive, and padding not negative")

@@ -28,7 +28,9 @@ def find_personal_data(docs: DataFrame, text_column: str = "text") -> DataFrame:
 
     Ends are exclusive. Spans are ordered by kind, as in ``KINDS``, and then by start. Those of one
     kind never overlap, but different kinds may. A candidate is read as far as it goes; if it then
-    fails validation, no shorter reading is tried. A null or empty text has no spans.
+    fails validation, no shorter reading is tried. A null or empty text has no spans. Texts of any
+    length are scanned whole, every row gets its own result even if repeated, an empty table stays
+    empty, and a column named ``spans`` is replaced.
     """
     find = batched(docs.sparkSession, _spans_of_all, _SPANS)
     return docs.withColumn("spans", F.explode(F.array(find(whole_text(text_column)))))

@@ -42,7 +42,9 @@ def shuffle_into_shards(
 
     The shards' numbers of rows are at most one apart. The result depends on the rows and the
     arguments only, not on how the input is partitioned. Every row is placed, whether its text or id
-    is null or repeated, and copies are scattered like any other rows. Texts are shuffled once.
+    is null or repeated, and copies are scattered like any other rows. Texts of any length are
+    shuffled once and unchanged. With fewer rows than shards some shards are absent, and columns
+    with the added names are replaced.
     """
     if shards < 1:
         raise ValueError("at least one shard is needed")

@@ -51,7 +51,8 @@ def near_duplicate_groups(
     The component id is the least id that a chain of links reaches; see ``fingerprint_links`` for
     the options. Null and empty texts have the fingerprint 0 and so form one group. Rows with
     repeated or null ids are grouped by their texts like any others; a group with only null ids has
-    no id.
+    no id. Texts of any length count whole, a bit that is set in exactly half of the hashes is 0,
+    other columns are ignored, and an empty table gives no rows.
     """
     prints = _fingerprints(docs, F.col(id_column), F.col(text_column), shingle_words)
     grouped = _with_first_of_group(prints, search_options)
@@ -65,7 +66,10 @@ def drop_near_duplicates(
     shingle_words: int = SHINGLE_WORDS,
     **search_options: int,
 ) -> DataFrame:
-    """Exactly one row of each group, unchanged: one with the least id."""
+    """Exactly one row of each group, unchanged, with groups as in ``near_duplicate_groups``.
+
+    The row with the least id stays. Null ids come last, and a hash of the row decides a tie.
+    """
     keyed = uniquely_keyed(docs, id_column)
     prints = _fingerprints(keyed, F.col("key"), F.col("row")[text_column], shingle_words)
     grouped = _with_first_of_group(prints, search_options)

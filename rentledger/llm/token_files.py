@@ -44,7 +44,8 @@ def write_token_files(
 
     A null or empty text is the end id alone. Null ids come first, and documents that share an id
     are all written, in order of a hash of their text. Texts are tokenized once, where they lie;
-    only the coded bits are shuffled.
+    only the coded bits are shuffled. No text is cut short, other columns are ignored, and an empty
+    table gives a folder that reads back empty.
     """
     spark = docs.sparkSession
     encoder = DocumentEncoder(tokenizer_file, end_id, compact=True)
