@@ -9,7 +9,7 @@ kept, and word endings show their misuse even on words that are too rare to be c
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,21 +66,23 @@ def judge_quality(
     - ``log_ratio``: the score in nats per n-gram, under ``weights`` from ``fit_weights``;
     - ``kept``: not ``base_failed``, and a score of ``min_score`` or more.
 
-    A null or empty text measures 0 throughout.
+    A null or empty text measures 0 throughout. Texts of any length count whole, every row gets its
+    own result even if repeated, an empty table stays empty, and columns with the added names are
+    replaced.
     """
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
     table = F.from_json(F.lit(json.dumps(list(weights), separators=",:")), "array<int>")
 
-    def measure(words: Column) -> Column:
+    def measure(words: Column, hashes: Column) -> Column:
         lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
         counts = {
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
             "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
             "n_dup_lines": let(lines, lambda all_: F.size(all_) - F.size(F.array_distinct(all_))),
-            "n_repeat_words": _repeated_words(words),
+            "n_repeat_words": _repeated_words(words, hashes),
         }
-        score = let(_ngram_buckets(words, len(weights)), lambda found: _mean_weight(found, table))
+        score = _mean_weight(words, hashes, table, len(weights))
         named = (count.cast("bigint").alias(name) for name, count in counts.items())
         return F.struct(*named, score.alias("log_ratio"))
 
@@ -90,7 +92,10 @@ def judge_quality(
         kept = ~failed & (found.log_ratio >= min_score)
         return found.withField("base_failed", failed).withField("kept", kept)
 
-    return with_fields(docs, let(let(_words(text), measure), judge))
+    def hash_and_measure(words: Column) -> Column:
+        return let(F.transform(words, _hash), lambda hashes: measure(words, hashes))
+
+    return with_fields(docs, let(let(_words(text), hash_and_measure), judge))
 
 
 def drop_low_quality(
@@ -105,35 +110,79 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_WORD), 0)
 
 
-def _ngram_buckets(words: Column, buckets: int) -> Column:
-    def bucket(*ngram: Column) -> Column:
-        return F.pmod(F.hash(*ngram), F.lit(buckets))
+def _hash(word: Column) -> Column:
+    return F.hash(word)
+
+
+def _pair(first: Column, second: Column) -> Column:
+    """The hash of a pair of words, from the hashes of the two."""
+    return F.shiftrightunsigned(first, 7).bitwiseXOR(second)
+
 
-    after_first = F.slice(words, 2, F.size(words))
-    pairs = F.transform(after_first, lambda word, i: bucket(words[i], word))
-    endings = F.transform(words, lambda word: bucket(F.lit(0), F.substring(word, -2, 2)))
-    return F.concat(F.transform(words, lambda word: bucket(word)), pairs, endings)
+def _ending(word: Column) -> Column:
+    return F.bitwise_not(_hash(F.substring(word, -2, 2)))
+
+
+def _bucket(hashed: Column, buckets: int) -> Column:
+    if buckets.bit_count() != 1:
+        raise ValueError("the number of buckets must be a power of two")
+    return hashed.bitwiseAND(buckets - 1)
 
 
 def _bucket_counts(docs: DataFrame, text_column: str, buckets: int) -> list[int]:
-    words = _words(F.col(text_column).cast("string"))
-    found = let(words, lambda bound: _ngram_buckets(bound, buckets))
+    """Words become rows first, since Spark compiles work on rows but not loops in arrays."""
+    split = docs.select(_words(F.col(text_column).cast("string")).alias("words"))
+    each = split.select("words", F.posexplode_outer("words").alias("at", "word")).where("at >= 0")
+    word, previous = F.col("word"), F.get("words", F.col("at") - 1)
+    pair = F.when(F.col("at") > 0, _pair(_hash(previous), _hash(word)))
+    hashes = F.array(_hash(word), pair, _ending(word))
+    found = each.select(F.explode_outer(hashes).alias("hashed")).where("hashed IS NOT NULL")
     counts = [0] * buckets
-    for bucket, n in docs.select(F.explode(found).alias("b")).groupBy("b").count().collect():
-        counts[bucket] = n
+    for bucket, count in found.groupBy(_bucket(F.col("hashed"), buckets)).count().collect():
+        counts[bucket] = count
     return counts
 
 
-def _mean_weight(buckets: Column, table: Column) -> Column:
-    total = F.aggregate(buckets, F.lit(0).cast("bigint"), lambda sum_, b: sum_ + table[b])
-    return total / F.greatest(F.size(buckets), F.lit(1)) / _UNITS_PER_NAT
+def _mean_weight(words: Column, hashes: Column, table: Column, buckets: int) -> Column:
+    def weight(hashed: Column) -> Column:
+        return table[_bucket(hashed, buckets)]
+
+    def at_word(hashed: Column, i: Column) -> Column:
+        paired = F.when(i > 0, weight(_pair(hashes[i - 1], hashed))).otherwise(0)
+        return weight(hashed) + paired + weight(_ending(words[i]))
+
+    total = F.aggregate(F.transform(hashes, at_word), F.lit(0).cast("bigint"), lambda a, b: a + b)
+    return total / F.greatest(3 * F.size(words) - 1, F.lit(1)) / _UNITS_PER_NAT
+
+
+def _repeated_words(words: Column, hashes: Column) -> Column:
+    """Sorting brings equal runs of three words together, so long texts cost n log n.
+
+    Runs are first sorted as numbers, with a hash in the high half and their place in the low one.
+    Only the few that share a hash are then spelt out and compared.
+    """
+
+    def numbered(last: Column, i: Column) -> Column:
+        hashed = _pair(_pair(hashes[i], hashes[i + 1]), last)
+        return F.shiftleft(hashed.cast("bigint"), 32).bitwiseOR(i)
+
+    def suspects(numbers: Column) -> Column:
+        def shares_hash(other: Column) -> Callable[[Column, Column], Column]:
+            return lambda number, i: F.shiftright(number.bitwiseXOR(other[i]), 32) == 0
 
+        def either(later: Column) -> Column:
+            earlier = F.slice(numbers, 1, F.size(later))
+            return F.array_union(
+                F.filter(later, shares_hash(numbers)), F.filter(earlier, shares_hash(later))
+            )
 
-def _repeated_words(words: Column) -> Column:
-    """Sorting brings equal runs of three words together, so long texts cost n log n."""
+        return let(F.slice(numbers, 2, F.size(numbers)), either)
 
-    def run(last: Column, i: Column) -> Column:
-        return F.struct(F.concat_ws(" ", words[i], words[i + 1], last).alias("run"), i.alias("at"))
+    def spelt(number: Column) -> Column:
+        at = number.bitwiseAND(2**31 - 1).cast("int")
+        return F.struct(
+            F.concat_ws(" ", *(words[at + i] for i in range(3))).alias("run"), at.alias("at")
+        )
 
     def covered(runs: Column) -> Column:
         def has_twin(one: Column, i: Column) -> Column:
@@ -142,4 +191,5 @@ def _repeated_words(words: Column) -> Column:
         places = F.transform(F.filter(runs, has_twin), lambda r: F.array(r.at, r.at + 1, r.at + 2))
         return F.size(F.array_distinct(F.flatten(places)))
 
-    return let(F.sort_array(F.transform(F.slice(words, 3, F.size(words)), run)), covered)
+    numbers = F.sort_array(F.transform(F.slice(hashes, 3, F.size(hashes)), numbered))
+    return let(F.sort_array(F.transform(let(numbers, suspects), spelt)), covered)
