@@ -14,7 +14,7 @@ from rentledger.errors import ConfigurationError
 from rentledger.llm.arrays import from_binary, offsets_of, to_binary
 
 ID_TYPE = np.dtype("<u4")
-REMEMBERED_WORDS = 2**19
+REMEMBERED_WORDS = 600_000
 
 # By the last two bytes of a text: whether it may end in white space or a control character.
 _ENDS_BLANK = np.zeros((256, 256), bool)
@@ -22,7 +22,10 @@ _ENDS_BLANK[:, : ord(" ") + 1] = True
 for _blank in filter(str.isspace, map(chr, range(0x80, 0x3001))):
     _ENDS_BLANK[tuple(_blank.encode()[-2:])] = True
 
-_PROBE = "It's 3.14,  isn't it?\n\n\tÉté  chaud... OK.\r\n 東京, a.b (x) \n"
+_SEPARATOR = " ^"
+_CHAIN_WORDS = 64
+_LINKABLE = r"^[ \n][^^]*[\pL\pN\pP]$"
+_PROBE = "It's 3.14,  isn't it?\n\n\tÉté\u00a0 chaud... OK.\r\n 東京, a.b (x) \n"
 
 
 def vocabulary_file(name: str) -> str:
@@ -49,7 +52,7 @@ class DocumentEncoder:
         self.dtype = np.dtype("<u2") if compact and self.size <= 2**16 else ID_TYPE
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        ids = self._by_word(texts) if self._can_cut else self._by_library(texts.to_pylist())
+        ids = self._by_word(texts) if self._can_cut else self._by_library(texts)
         return pc.binary_join_element_wise(ids, np.array(self._end_id, self.dtype).tobytes(), b"")
 
     @functools.cached_property
@@ -64,30 +67,54 @@ class DocumentEncoder:
     @functools.cached_property
     def _can_cut(self) -> bool:
         added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
-        probe = " x ".join([_PROBE, *added, _PROBE])
-        return self._by_word(pa.array([probe])) == self._by_library([probe])
-
-    def _by_library(self, texts: list[str]) -> pa.Array:
-        encode, ids = self._tokenizer.encode_batch_fast, []
-        for first in range(0, len(texts), 256):
-            ids += [one.ids for one in encode(texts[first : first + 256], add_special_tokens=False)]
-        flat = np.fromiter(itertools.chain.from_iterable(ids), self.dtype)
-        return to_binary(flat, offsets_of(np.fromiter(map(len, ids), np.int64)))
+        probe = pa.array([" x ".join([_PROBE, *added, _PROBE])])
+        return self._by_word(probe) == self._by_library(probe)
+
+    def _by_library(self, texts: pa.Array, at_once: int = 128) -> pa.Array:
+        flat, lengths = [np.empty(0, self.dtype)], []
+        for first in range(0, len(texts), at_once):
+            some = texts[first : first + at_once].to_pylist()
+            encoded = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            flat.append(np.fromiter(itertools.chain(*(one.ids for one in encoded)), self.dtype))
+            lengths += map(len, encoded)
+        return to_binary(np.concatenate(flat), offsets_of(lengths))
 
     def _by_word(self, texts: pa.Array) -> pa.Array:
         content, offsets = from_binary(texts)
         cuts = _cuts(content, offsets)
         words = to_binary(content, cuts).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known = {word: self._known[word] for word in distinct if word in self._known}
-        new = [word for word in distinct if word not in self._known]
-        encoded = self._by_library([word.decode() for word in new])
-        self._known.update(zip(new, encoded.to_numpy(zero_copy_only=False)))
-        table = pa.array([self._known[word] for word in distinct], pa.binary())
-        ids, word_offsets = from_binary(table.take(words.indices))
+        ids, word_offsets = from_binary(self._look_up(words.dictionary).take(words.indices))
         return to_binary(ids, word_offsets[cuts.searchsorted(offsets)])
 
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. A full memory keeps only those that are asked for now."""
+        keys = words.to_numpy(zero_copy_only=False)
+        if len(self._known) > REMEMBERED_WORDS:
+            self._known = {key: self._known[key] for key in keys if key in self._known}
+        ids, words = pa.array(map(self._known.get, keys), pa.binary()), words.cast(pa.string())
+        is_linkable = pc.match_substring_regex(words, _LINKABLE)
+        for wanted, encode in ((is_linkable, self._in_chains), (True, self._by_library)):
+            is_new = pc.and_(ids.is_null(), wanted)
+            found = encode(words.filter(is_new))
+            new_keys = keys[is_new.to_numpy(zero_copy_only=False)]
+            self._known.update(zip(new_keys, found.to_numpy(zero_copy_only=False)))
+            ids = pc.replace_with_mask(ids, is_new, found)
+        return ids
+
+    def _in_chains(self, words: pa.Array) -> pa.Array:
+        """The library takes long to set up each text, so many words go as one, with separators.
+
+        That works if the separator is a single id that none of the words has.
+        """
+        separator = self._tokenizer.encode(_SEPARATOR, add_special_tokens=False).ids
+        content, offsets = from_binary(pc.binary_join_element_wise(words, _SEPARATOR, ""))
+        chains = to_binary(content, np.append(offsets[:-1:_CHAIN_WORDS], offsets[-1]))
+        ids, _ = from_binary(self._by_library(chains.cast(pa.string()), at_once=1), self.dtype)
+        ends = np.flatnonzero(np.isin(ids, separator))
+        if len(separator) != 1 or len(ends) != len(words):
+            return self._by_library(words)
+        return to_binary(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+
 
 def _cuts(content: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The places in UTF-8 texts that no token spans, among them all the texts' ends."""
