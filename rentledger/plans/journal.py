@@ -88,7 +88,7 @@ class Journal:
         label = f"from-{self.last_id + 1}"
 
         def write_new() -> DataFrame:
-            labels = self._file(self._name, label, numbered)
+            labels = self._file(self._name, label, numbered, rebalance=True)
             for shared in labels:
                 self.store.share(self._name, shared, self.table.name)
             written = self.store.read(self._name, labels)
@@ -104,13 +104,13 @@ class Journal:
         self._to_copy = None
         return written
 
-    def _file(self, name: str, label: str, rows: DataFrame) -> list[str]:
-        """Titles go by month, and closed ones by year: so few folders that no shuffle is needed."""
+    def _file(self, name: str, label: str, rows: DataFrame, rebalance: bool = False) -> list[str]:
+        """Titles go by month. Closed ones go by year, so copying the books needs no shuffle."""
         if not self.table.filed_by:
             self.store.write(name, label, rows)
             return [label]
         month = month_label(self.table.filed_by, years_through=CLOSED_YEARS.end)
-        return self.store.write_by_month(name, label, rows, month)
+        return self.store.write_by_month(name, label, rows, month, rebalance)
 
 
 def journalled_in_source(erp: Erp, table: Table) -> DataFrame | None:

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Iterable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from rentledger.operators.constraints import OFFENCES, REASON, offending_rows
 from rentledger.operators.joins import covering, is_small
 from rentledger.operators.ledger import ledger_query, statement_query
 from rentledger.period import CLOSED_YEARS, Period
+from rentledger.session import in_parallel
 from rentledger.sources.catalog import Pointer, publish_view
 from rentledger.sources.schema import Table
 from rentledger.sources.scratch import materialized
@@ -105,7 +107,8 @@ def define_views(
     spark, names = store.spark, [table.name for table in tables]
     pointer = Pointer.of(spark, database.lower())
     queries = zip(names, store.declare_under(pointer, names), strict=True)
-    views = {name: publish_view(spark, database, name, query) for name, query in queries}
+    published = in_parallel(spark, *(partial(publish_view, spark, database, *q) for q in queries))
+    views = dict(zip(names, published, strict=True))
     for where, name, text in derived or [(database, *view) for view in book_views(store).items()]:
         views[name] = publish_view(spark, where, name, text.format(**views))
     store.show_through(pointer)

@@ -257,7 +257,8 @@ class Store:
     def _write_files(self, table: str, writer: DataFrameWriter) -> str:
         folder = FreshFolder(self.spark, f"{self.folder}/{table}")
         _own_folders[folder.uri] = folder
-        writer.parquet(folder.uri)
+        # The release says which folders are whole, so they need no marker of their own.
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder.uri)
         return folder.uri.removeprefix(f"{self.folder}/")
 
     def _write_by_label(self, table: str, labelled: DataFrame) -> dict[str, str]:
