@@ -28,33 +28,45 @@ MAX_STEMS = 20_000
 
 _STEM_LENGTHS = range(3, 11)
 _STRONGEST = 4
-_MARKER_ODDS = 1e-3
+_MARKER_ODDS = 0.03
+_LEAST_LOG_ODDS = -3.5
 _RIDGE = 0.5
 _SKETCH_SIZE = 8
 
 
 @dataclasses.dataclass(frozen=True)
 class Lexicon:
-    """Stems with their evidence. A stem is the start of a word; a whole word ends in a space."""
+    """Stems, each with its strength if it marks abuse, and the log odds that it does.
+
+    A stem is the start of a word; a whole word ends in a space. A neutral stem is likelier to turn
+    up in a text of more than the ``usual_length``, which lowers those odds in proportion.
+    """
 
     stems: pa.Array
-    evidence: np.ndarray
+    strengths: np.ndarray
+    log_odds: np.ndarray
+    usual_length: float
 
     def features(self, texts: list[str]) -> np.ndarray:
-        """Per text: the evidence of its strongest different words, the log of its length, and 1."""
+        """Per text: the evidence of its strongest different words, the log of its length, and 1.
+
+        The length counts only as far as there is any evidence.
+        """
         words = letter_words(texts)
-        table, by_word = np.append(self.evidence, 0.0), np.zeros(len(words.distinct))
+        usual = np.append(self.strengths * _logistic(self.log_odds), 0.0)
+        best = np.full(len(words.distinct), -1)
         for stems in _stems(words.distinct):
             found = pc.index_in(stems, self.stems).fill_null(-1).to_numpy()
-            by_word = np.maximum(by_word, table[found])
-        text, word = _different_words(words, by_word[words.word] > 0)
-        order = np.lexsort((-by_word[word], text))
+            best = np.where(usual[found] > usual[best], found, best)
+
+        text, word = _different_words(words, best[words.word] >= 0)
+        excess = np.log([max(len(one) / self.usual_length, 1) for one in texts])
+        evidence = self.strengths[best[word]] * _logistic(self.log_odds[best[word]] - excess[text])
         rank = np.arange(len(text)) - text.searchsorted(text)
         leading = rank < _STRONGEST
         strongest = np.zeros((len(texts), _STRONGEST))
-        strongest[text[leading], rank[leading]] = by_word[word[order][leading]]
+        strongest[text[leading], rank[leading]] = evidence[np.lexsort((-evidence, text))][leading]
         length = np.log1p(np.bincount(words.text, minlength=len(texts)))
-        # In a longer text, a marked word is likelier to turn up by chance.
         return np.column_stack([strongest, length * np.tanh(strongest[:, 0]), np.ones(len(texts))])
 
     def feature_lists(self, texts: pa.Array) -> pa.Array:
@@ -94,10 +106,12 @@ def fit_toxicity(
     marks = materialize(marks.groupBy("id").agg(F.max("label").alias("label")))
     texts = docs.select(id_column, whole_text(text_column)).toDF("id", "text")
     examples = _restored_examples(texts, marks, restorer, examples_per_class)
-    stems = _strongest_stems(examples, max_stems)
+    stems = _strongest_stems(examples, max_stems).flatten()
+    usual_length = examples.select(F.avg(F.length("text"))).first()[0] or 1
 
-    def lexicon(evidence: str) -> Lexicon:
-        return Lexicon(pa.array(stems["stem"].to_pylist(), pa.string()), stems[evidence].to_numpy())
+    def lexicon(counted: str) -> Lexicon:
+        measures = (stems[f"{counted}.{name}"].to_numpy() for name in ("strength", "log_odds"))
+        return Lexicon(pa.array(stems["stem"].to_pylist(), pa.string()), *measures, usual_length)
 
     # An example is measured as if it had not been counted, which is how a new text will be.
     features = [_features(examples.where(f"label = {n}"), lexicon(f"without_{n}")) for n in (0, 1)]
@@ -110,14 +124,20 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "te
     """Add ``score``, the probability that the whole text is toxic.
 
     It depends on the text alone. A null or empty text scores like any other without a marked word.
+    Every row gets its own score even if repeated, an empty table stays empty, and a column named
+    ``score`` is replaced.
     """
     score = batched(docs.sparkSession, model.score, pa.float64())
     return docs.withColumn("score", score(whole_text(text_column)))
 
 
-def _restored_examples(texts: DataFrame, marks: DataFrame, restorer: Restorer, limit: int) -> DataFrame:
-    """``label`` and ``text`` of the drawn documents that share no sketched phrase with an earlier."""
-    clean, toxic = (marks.where(f"label = {n}").orderBy(F.xxhash64("id")).limit(limit) for n in (0, 1))
+def _restored_examples(
+    texts: DataFrame, marks: DataFrame, restorer: Restorer, limit: int
+) -> DataFrame:
+    """``label`` and ``text`` of drawn documents that share no sketched phrase with an earlier."""
+    clean, toxic = (
+        marks.where(f"label = {n}").orderBy(F.xxhash64("id")).limit(limit) for n in (0, 1)
+    )
     drawn = texts.join(F.broadcast(clean.union(toxic)), "id")
     drawn = drawn.groupBy("id", "label").agg(F.max("text").alias("text"))
     restored = restore_text(drawn, restorer).selectExpr("id", "label", "restored AS text")
@@ -186,18 +206,20 @@ def _strongest_stems(examples: DataFrame, limit: int) -> pa.Table:
         evidence(toxic, F.greatest(clean - 1, F.lit(0))).alias("without_0"),
         evidence(toxic - 1, clean).alias("without_1"),
     )
-    return weighed.where("without_0 > 0.05").orderBy(F.desc("evidence"), "stem").limit(limit).toArrow()
+    likely = weighed.where(F.col("without_0.log_odds") > _LEAST_LOG_ODDS)
+    ranked = likely.where("without_0.strength > 0").orderBy(F.desc("evidence.log_odds"), "stem")
+    return ranked.limit(limit).toArrow()
 
 
 def _evidence(usual: float, toxic: Column, clean: Column) -> Column:
-    """A stem's log odds ratio, times the chance that its share of toxic texts is not the usual one.
+    """A stem's log odds ratio, and the log odds that its share of toxic texts is not the usual.
 
     Nearly all stems are neutral, so a few texts prove little. The Bayes factor is Schwarz's.
     """
     share = (toxic + usual) / (toxic + clean + 1)
     gain, loss = F.log(share / usual), F.log((1 - share) / (1 - usual))
     log_odds = toxic * gain + clean * loss - F.log1p(toxic + clean) / 2 + math.log(_MARKER_ODDS)
-    return F.greatest(gain - loss, F.lit(0.0)) / (1 + F.exp(-log_odds))
+    return F.struct((gain - loss).alias("strength"), log_odds.alias("log_odds"))
 
 
 def _features(examples: DataFrame, lexicon: Lexicon) -> np.ndarray:
