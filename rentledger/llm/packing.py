@@ -24,7 +24,7 @@ from rentledger.sources.scratch import materialize
 SEQUENCE_LENGTH = 4096
 OPEN_WINDOWS = 64
 MAX_PADDING = 32
-MERGED_TASKS = 64
+MERGED_TASKS = 4
 
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
 _PIECES = pa.schema([*((name, pa.int64()) for name in _NUMBERS), ("ids", pa.binary())])
