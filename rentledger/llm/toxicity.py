@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentledger.llm.arrays import to_lists
@@ -143,9 +143,9 @@ def _restored_examples(
     restored = restore_text(drawn, restorer).selectExpr("id", "label", "restored AS text")
     examples = materialize(restored)
 
-    phrases = materialize(examples.select("id", "label", F.explode(_sketch("text")).alias("phrase")))
-    firsts = phrases.groupBy("label", "phrase").agg(F.min("id").alias("first"))
-    copies = phrases.join(F.broadcast(firsts), ["label", "phrase"]).where("id > first").select("id")
+    phrases = examples.select("id", "label", F.explode(_sketch("text")).alias("phrase"))
+    first = F.min("id").over(Window.partitionBy("label", "phrase"))
+    copies = phrases.withColumn("first", first).where("id > first").select("id").distinct()
     return matching(examples, F.col("id"), materialize(copies), "anti").select("label", "text")
 
 
