@@ -21,6 +21,7 @@ from rentledger.sources.files import Location
 from rentledger.sources.scratch import working_path
 
 SLICE_BYTES = 2**21
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
 
 
 def whole_text(text: ColumnOrName) -> Column:
@@ -28,6 +29,15 @@ def whole_text(text: ColumnOrName) -> Column:
     return F.coalesce(F.make_valid_utf8(as_column(text).cast("string")), F.lit(""))
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Trade some speed for memory, unless the session limits the bytes of an Arrow batch itself.
+
+    An executor holds several copies of each batch outside its heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def share(spark: SparkSession, value: Any) -> Broadcast:
     """Broadcast a model, whose size the caller has bounded, along with the code that it needs.
 
