@@ -3,6 +3,8 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder that also holds
 the ``labels`` and the ``benchmark``. All but the last return the columns that they were given, and
 an empty input gives an empty result.
+
+The first stage fills the executors' heaps, so those that run Python after it keep batches small.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +15,7 @@ from rentledger.llm.pii import redact_personal_data
 from rentledger.llm.quality import drop_low_quality
 from rentledger.llm.queries import quality_weights, read_table, training_pieces
 from rentledger.llm.simhash import drop_near_duplicates
+from rentledger.llm.tasks import prefer_small_batches
 from rentledger.sources.scratch import materialize
 
 
@@ -23,21 +26,25 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row with the least id from each group of copies and near copies."""
+    prefer_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more is benchmark text; a null text stays."""
+    prefer_small_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by the name of its kind, and count the characters anew. No row goes."""
+    prefer_small_batches(spark)
     return redact_personal_data(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize and pack every row; returns each piece with its ids and its place in a sequence."""
+    prefer_small_batches(spark)
     return training_pieces(docs)
 
 
