@@ -14,7 +14,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentledger.llm.rows import let, with_fields
+from rentledger.llm.rows import let, with_step
 
 BUCKETS = 2**16
 PRIOR_COUNT = 8.0
@@ -70,44 +70,66 @@ def judge_quality(
     own result even if repeated, an empty table stays empty, and columns with the added names are
     replaced.
     """
-    text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
-    table = F.from_json(F.lit(json.dumps(list(weights), separators=",:")), "array<int>")
-
-    def measure(words: Column, hashes: Column) -> Column:
-        lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
-        counts = {
-            "n_words": F.size(words),
-            "word_chars": F.length(F.concat_ws("", words)),
-            "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
-            "n_dup_lines": let(lines, lambda all_: F.size(all_) - F.size(F.array_distinct(all_))),
-            "n_repeat_words": _repeated_words(words, hashes),
-        }
-        score = _mean_weight(words, hashes, table, len(weights))
-        named = (count.cast("bigint").alias(name) for name, count in counts.items())
-        return F.struct(*named, score.alias("log_ratio"))
-
-    def judge(found: Column) -> Column:
-        repetitive = 100 * found.n_repeat_words > max_repeat_percent * found.n_words
-        failed = (found.n_words < min_words) | repetitive
-        kept = ~failed & (found.log_ratio >= min_score)
-        return found.withField("base_failed", failed).withField("kept", kept)
-
-    def hash_and_measure(words: Column) -> Column:
-        return let(F.transform(words, _hash), lambda hashes: measure(words, hashes))
-
-    return with_fields(docs, let(let(_words(text), hash_and_measure), judge))
+    measured, found = _measure(docs, weights, text_column, min_score, min_words, max_repeat_percent)
+    return measured.withColumns(found).drop(*measured.columns[len(docs.columns) :])
 
 
 def drop_low_quality(
     docs: DataFrame, weights: Sequence[int], text_column: str = "text", **options
 ) -> DataFrame:
     """The documents, unchanged, that ``judge_quality`` keeps."""
-    packed = docs.select(F.struct("*").alias("row"), F.col(text_column).alias("text"))
-    return judge_quality(packed, weights, **options).where("kept").select("row.*")
+    measured, found = _measure(docs, weights, text_column, **options)
+    return measured.where(found["kept"]).drop(*measured.columns[len(docs.columns) :])
+
+
+def _measure(
+    docs: DataFrame,
+    weights: Sequence[int],
+    text_column: str,
+    min_score: float = MIN_SCORE,
+    min_words: int = MIN_WORDS,
+    max_repeat_percent: int = MAX_REPEAT_PERCENT,
+) -> tuple[DataFrame, dict[str, Column]]:
+    """The documents followed by working columns, and each result in terms of those."""
+
+    def step(value: Column) -> Column:
+        nonlocal docs
+        docs, name = with_step(docs, value)
+        return F.col(name)
+
+    text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
+    words = step(_words(text))
+    hashes = step(F.transform(words, _hash))
+    pairs = step(F.transform(_without_first(hashes, 1), lambda last, i: _pair(hashes[i], last)))
+    runs = step(F.sort_array(step(_numbered_runs(hashes, pairs))))
+    n_repeat_words = step(_repeated_words(words, runs).cast("bigint"))
+    log_ratio = step(_mean_weight(words, hashes, pairs, weights))
+
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
+    n_dup_lines = let(lines, lambda all_: F.size(all_) - F.size(F.array_distinct(all_)))
+    n_words = F.size(words).cast("bigint")
+    failed = (n_words < min_words) | (100 * n_repeat_words > max_repeat_percent * n_words)
+    return docs, {
+        "n_words": n_words,
+        "word_chars": F.length(F.concat_ws("", words)).cast("bigint"),
+        "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)).cast("bigint"),
+        "n_dup_lines": n_dup_lines.cast("bigint"),
+        "n_repeat_words": n_repeat_words,
+        "log_ratio": log_ratio,
+        "base_failed": failed,
+        "kept": ~failed & (log_ratio >= min_score),
+    }
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(_WORD), 0)
+    """The text cut at ASCII white space."""
+    for blank in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(blank), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
+
+
+def _without_first(values: Column, count: int) -> Column:
+    return F.slice(values, count + 1, F.size(values))
 
 
 def _hash(word: Column) -> Column:
@@ -143,40 +165,41 @@ def _bucket_counts(docs: DataFrame, text_column: str, buckets: int) -> list[int]
     return counts
 
 
-def _mean_weight(words: Column, hashes: Column, table: Column, buckets: int) -> Column:
-    def weight(hashed: Column) -> Column:
-        return table[_bucket(hashed, buckets)]
+def _mean_weight(words: Column, hashes: Column, pairs: Column, weights: Sequence[int]) -> Column:
+    table = F.from_json(F.lit(json.dumps(list(weights), separators=",:")), "array<bigint>")
+
+    def total(items: Column, hashed: Callable[[Column], Column] = lambda item: item) -> Column:
+        def add(so_far: Column, item: Column) -> Column:
+            return so_far + table[_bucket(hashed(item), len(weights))]
 
-    def at_word(hashed: Column, i: Column) -> Column:
-        paired = F.when(i > 0, weight(_pair(hashes[i - 1], hashed))).otherwise(0)
-        return weight(hashed) + paired + weight(_ending(words[i]))
+        return F.aggregate(items, F.lit(0).cast("bigint"), add)
 
-    total = F.aggregate(F.transform(hashes, at_word), F.lit(0).cast("bigint"), lambda a, b: a + b)
-    return total / F.greatest(3 * F.size(words) - 1, F.lit(1)) / _UNITS_PER_NAT
+    n_grams = F.greatest(3 * F.size(words) - 1, F.lit(1))
+    return (total(hashes) + total(pairs) + total(words, _ending)) / n_grams / _UNITS_PER_NAT
 
 
-def _repeated_words(words: Column, hashes: Column) -> Column:
-    """Sorting brings equal runs of three words together, so long texts cost n log n.
+def _numbered_runs(hashes: Column, pairs: Column) -> Column:
+    """Each run of three words as a number, with its hash in the high half and its place below.
 
-    Runs are first sorted as numbers, with a hash in the high half and their place in the low one.
-    Only the few that share a hash are then spelt out and compared.
+    Spark sorts numbers unboxed only if their type rules out nulls.
     """
 
     def numbered(last: Column, i: Column) -> Column:
-        hashed = _pair(_pair(hashes[i], hashes[i + 1]), last)
-        return F.shiftleft(hashed.cast("bigint"), 32).bitwiseOR(i)
+        number = F.shiftleft(_pair(pairs[i], last).cast("bigint"), 32).bitwiseOR(i)
+        return F.coalesce(number, F.lit(0))
+
+    return F.transform(_without_first(hashes, 2), numbered)
 
-    def suspects(numbers: Column) -> Column:
-        def shares_hash(other: Column) -> Callable[[Column, Column], Column]:
-            return lambda number, i: F.shiftright(number.bitwiseXOR(other[i]), 32) == 0
 
-        def either(later: Column) -> Column:
-            earlier = F.slice(numbers, 1, F.size(later))
-            return F.array_union(
-                F.filter(later, shares_hash(numbers)), F.filter(earlier, shares_hash(later))
-            )
+def _repeated_words(words: Column, numbers: Column) -> Column:
+    """How many words lie in a repeated run, given the sorted ``_numbered_runs``.
+
+    Only the few runs that share a hash are spelt out and compared, so long texts cost n log n.
+    """
 
-        return let(F.slice(numbers, 2, F.size(numbers)), either)
+    def with_neighbour(number: Column, i: Column) -> Column:
+        shares_hash = F.shiftright(number.bitwiseXOR(numbers[i]), 32) == 0
+        return F.when(shares_hash, F.array(numbers[i], number)).otherwise(F.array())
 
     def spelt(number: Column) -> Column:
         at = number.bitwiseAND(2**31 - 1).cast("int")
@@ -191,5 +214,5 @@ def _repeated_words(words: Column, hashes: Column) -> Column:
         places = F.transform(F.filter(runs, has_twin), lambda r: F.array(r.at, r.at + 1, r.at + 2))
         return F.size(F.array_distinct(F.flatten(places)))
 
-    numbers = F.sort_array(F.transform(F.slice(hashes, 3, F.size(hashes)), numbered))
-    return let(F.sort_array(F.transform(let(numbers, suspects), spelt)), covered)
+    suspects = F.array_distinct(F.flatten(F.transform(_without_first(numbers, 1), with_neighbour)))
+    return let(F.sort_array(F.transform(suspects, spelt)), covered)

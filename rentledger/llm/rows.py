@@ -17,13 +17,21 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def with_fields(rows: DataFrame, result: Column) -> DataFrame:
-    """Add the fields of a struct as columns, in place of any that have their names."""
-    name = "_result"
+def with_step(rows: DataFrame, value: Column) -> tuple[DataFrame, str]:
+    """Add ``value`` under an unused name, computed once a row however later steps use it.
+
+    Unlike the body of ``let``, a step that has no loop of its own is compiled.
+    """
+    name = "_step"
     while name in map(str.lower, rows.columns):
         name += "_"
-    # Behind a generator, the optimizer cannot copy the costly expression into a later filter.
-    held = rows.withColumn(name, F.explode(F.array(result)))
+    # Behind a generator, the optimizer cannot copy the costly expression into a loop or a filter.
+    return rows.withColumn(name, F.explode(F.array(value))), name
+
+
+def with_fields(rows: DataFrame, result: Column) -> DataFrame:
+    """Add the fields of a struct as columns, in place of any that have their names."""
+    held, name = with_step(rows, result)
     fields = held.schema[name].dataType.names
     return held.withColumns({field: held[name][field] for field in fields}).drop(name)
 

@@ -22,6 +22,8 @@ EDGES = [
     "a a a a",
     "a b\nc\n\n \n \na b\nc\r\na b",
     "<b>#1 & 100% | $*</b>",
+    "\t a\vb\fc\r\n a  b\tc \n",
+    "a\u00a0b a\x1cb a\x85b a\u2028b",
     numbered_words(49),
     numbered_words(50),
     f"{numbered_words(26)} {'x ' * 26}",
@@ -55,6 +57,20 @@ def test_measures_equal_a_plain_count(spark, sample_texts):
     assert_rows_kept(judged, "n_words", "kept", rows=rows)
 
 
+def test_columns_named_like_working_steps_come_back_unchanged(spark):
+    names = "row", "words", "_step", "_STEP_", "a.b"
+    docs = spark.createDataFrame([(*names, numbered_words(50))], [*names, "body"])
+    judged = judge_quality(docs, NEUTRAL, text_column="body").first()
+    assert (judged[: len(names)], judged.n_words, judged.kept) == (names, 50, True)
+    assert drop_low_quality(docs, NEUTRAL, text_column="body").collect() == docs.collect()
+
+
+def test_filtering_computes_only_what_the_verdict_needs(spark):
+    plan = plan_of(drop_low_quality(documents(spark, ODD_ROWS), NEUTRAL))
+    assert "regexp_extract_all" not in plan and "RLIKE" not in plan
+    assert plan.count("array_remove(split(") == 1
+
+
 def test_scores_equal_the_ratio_of_unhashed_multinomials(spark):
     good, spam = ["the cat sat", "the dog sat down"] * 20, ["BUY!! the NOW!!"] * 30
     docs = documents(spark, list(enumerate([*good, *spam, None])))
