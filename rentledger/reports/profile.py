@@ -1,11 +1,16 @@
 """What the ERP's columns hold, to be looked at before models are built on them."""
 
+import math
+from collections import defaultdict
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampNTZType
+from pyspark.sql.types import DataType, TimestampNTZType
 
 from rentledger.functions.money import or_zero
 from rentledger.operators.joins import union_all
+from rentledger.session import in_parallel
 from rentledger.sources.erp import Erp, Source
 from rentledger.sources.literals import literal_rows
 from rentledger.sources.schema import Table
@@ -15,26 +20,24 @@ _COLUMNS = [(table.name, name) for table in ERP_TABLES for name in table.columns
 # A value goes into the slot of its type, so that it is compared in that type.
 _TYPES = dict.fromkeys(field.type for table in ERP_TABLES for field in table.fields)
 _SLOTS = {f"slot{number}": kind for number, kind in enumerate(_TYPES)}
+_KEYS_PER_TASK = 1_000_000
+# With at least this many different values per row, counting before the shuffle saves little.
+_NEARLY_UNIQUE = 0.8
 
 
 def profile_erp_tables(spark: SparkSession, source: Source) -> DataFrame:
     """Every ERP column's nulls, exact number of values, range and most frequent value, as text.
 
-    Of equally frequent values the smallest is shown. Each table is scanned once, and its values are
-    counted before they are shuffled.
+    Of equally frequent values the smallest is shown. Columns of one type are read and counted
+    together, so that a task holds each value in no more room than its type needs.
     """
-    tables = zip(ERP_TABLES, Erp(spark, source).read(*ERP_TABLES), strict=True)
-    counted = union_all(_cells(*table) for table in tables).groupBy("column", *_SLOTS).count()
-    is_set = F.greatest(*map(F.isnotnull, _SLOTS))
-    value, count = F.when(is_set, F.struct(*_SLOTS)), F.col("count")
-    by_frequency = F.struct((-count).alias("rarity"), value.alias("value"))
-    profiles = counted.groupBy("column").agg(
-        F.sum(count).alias("linhas"),
-        F.sum(F.when(~is_set, count)).alias("nulos"),
-        F.count_if(is_set).alias("distintos"),
-        F.min(value).alias("least"),
-        F.max(value).alias("greatest"),
-        F.min(F.when(is_set, by_frequency)).alias("mode"),
+    frequencies = union_all(map(_frequencies, _cell_groups(Erp(spark, source))))
+    by_frequency = F.struct("rarity", F.col("least").alias("value"))
+    profiles = frequencies.groupBy("column").agg(
+        *(F.sum(name).alias(name) for name in ("linhas", "nulos", "distintos")),
+        F.min("least").alias("least"),
+        F.max("greatest").alias("greatest"),
+        F.min(F.when(F.isnotnull("least"), by_frequency)).alias("mode"),
     )
     numbered = [(number, *names) for number, names in enumerate(_COLUMNS)]
     names = literal_rows(spark, numbered, "column int, tabela string, coluna string")
@@ -49,16 +52,62 @@ def profile_erp_tables(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _cells(table: Table, rows: DataFrame) -> DataFrame:
-    """A row for each value of each row: the number of its column, and the value in its slot."""
-    numbers = {field: _COLUMNS.index((table.name, field.name)) for field in table.fields}
-    slots = []
-    for slot, kind in _SLOTS.items():
-        cases = " ".join(f"WHEN {n} THEN {f.name}" for f, n in numbers.items() if f.type == kind)
-        value = f"CASE column {cases} END" if cases else "NULL"
-        slots.append(f"CAST({value} AS {kind.simpleString()}) AS {slot}")
-    each = rows.withColumn("column", F.explode(F.lit(list(numbers.values()))))
-    return each.selectExpr("column", *slots)
+def _cell_groups(erp: Erp) -> list[DataFrame]:
+    """The cells of all tables, in groups of one type.
+
+    Most values are best counted before they are shuffled. Keys that hardly repeat would only fill
+    a task's memory that way, so they are first dealt out over as many tasks as their number needs.
+    """
+    tables = list(zip(ERP_TABLES, erp.read(*ERP_TABLES), strict=True))
+    key_counts = in_parallel(erp.spark, *(partial(_keys_to_deal_out, *table) for table in tables))
+    keys, by_type = [], defaultdict(list)
+    for (table, rows), key_count in zip(tables, key_counts, strict=True):
+        if key_count:
+            keys.append(_cells(table, rows, [table.key]))
+        others = table.fields[1:] if key_count else table.fields
+        for kind in dict.fromkeys(field.type for field in others):
+            by_type[kind].append(_cells(table, rows, [f.name for f in others if f.type == kind]))
+    groups = [union_all(cells) for cells in by_type.values()]
+    if keys:
+        needed = math.ceil(sum(key_counts) / _KEYS_PER_TASK)
+        tasks = max(needed, erp.spark.sparkContext.defaultParallelism)
+        groups.append(union_all(keys).repartition(tasks, "column", "value"))
+    return groups
+
+
+def _keys_to_deal_out(table: Table, rows: DataFrame) -> int:
+    """The table's row count, or 0 if so many keys repeat or are null that they could crowd a task.
+
+    The estimate only decides where the keys are counted; the counts are exact either way.
+    """
+    count, different = rows.agg(F.count("*"), F.approx_count_distinct(table.key)).first()
+    return count if different >= count * _NEARLY_UNIQUE else 0
+
+
+def _cells(table: Table, rows: DataFrame, names: list[str]) -> DataFrame:
+    """A row for each value in these columns of one type: its column's number, and the value."""
+    pairs = ", ".join(f"{_COLUMNS.index((table.name, name))}, {name}" for name in names)
+    return rows.selectExpr(f"stack({len(names)}, {pairs}) AS (column, value)")
+
+
+def _frequencies(cells: DataFrame) -> DataFrame:
+    """A summary of each column's equally frequent values: few rows, however many values."""
+    kind, count = cells.schema["value"].dataType, F.col("count")
+    counted = cells.groupBy("column", "value").count()
+    summary = counted.groupBy("column", count).agg(
+        F.sum(count).alias("linhas"),
+        F.sum(F.when(F.isnull("value"), count)).alias("nulos"),
+        F.count("value").alias("distintos"),
+        _in_slot(F.min("value"), kind).alias("least"),
+        _in_slot(F.max("value"), kind).alias("greatest"),
+    )
+    # Summaries that kept both grouping columns would all be finished by the same task of a union.
+    return summary.withColumn("rarity", -count).drop("count")
+
+
+def _in_slot(value: Column, kind: DataType) -> Column:
+    slots = [(value if k == kind else F.lit(None).cast(k)).alias(s) for s, k in _SLOTS.items()]
+    return F.when(value.isNotNull(), F.struct(*slots))
 
 
 def _as_text(value: Column) -> Column:

@@ -90,7 +90,10 @@ def settings(spark):
 
 @pytest.fixture
 def rows_moved(spark, tmp_path_factory):
-    """How many rows the tasks of an action read from files and shuffle, by its event log."""
+    """How many rows the tasks of an action read from files and shuffle, by its event log.
+
+    Also the most that any one task receives from a shuffle, in rows, and holds in memory, in bytes.
+    """
 
     def measure(action):
         folder, jvm, context = tmp_path_factory.mktemp("events"), spark._jvm, spark._jsc.sc()
@@ -115,6 +118,8 @@ def rows_moved(spark, tmp_path_factory):
         return SimpleNamespace(
             read=sum(task["Input Metrics"]["Records Read"] for task in tasks),
             shuffled=sum(t["Shuffle Write Metrics"]["Shuffle Records Written"] for t in tasks),
+            most_received=max(t["Shuffle Read Metrics"]["Total Records Read"] for t in tasks),
+            most_memory=max(task["Peak Execution Memory"] for task in tasks),
         )
 
     return measure

@@ -15,6 +15,7 @@ from rentledger.plans.billing import bill_rent_fees
 from rentledger.plans.load import load_erp_tables
 from rentledger.reports.audits import check_title_references
 from rentledger.reports.portfolio import overlapping_leases
+from rentledger.reports.profile import profile_erp_tables
 from rentledger.reports.statements import ledger_preview, revenue_metric
 from rentledger.session import in_parallel
 from rentledger.sources.erp import Erp
@@ -167,6 +168,50 @@ def test_a_covering_filter_leaves_out_the_widest_gaps(spark):
     assert rows.where(joins.covering(rows.limit(0), "id")).isEmpty()
 
 
+def profile_with_title_keys(spark, folder, count, key):
+    """The profile of the receivables' key, with the folder's one title repeated under ``key``."""
+    title = Erp(spark, folder)[RECEIVABLES].first()
+    others = [F.lit(title[f.name]).cast(f.type).alias(f.name) for f in RECEIVABLES.fields[1:]]
+    titles = spark.range(count, numPartitions=2).select(F.expr(key).alias("id_titulo"), *others)
+    profile = profile_erp_tables(spark, [{RECEIVABLES.name: titles}, folder])
+    return shown(profile.where("tabela = 'conta_receber' AND coluna = 'id_titulo'"))
+
+
+def test_more_keys_do_not_take_more_of_a_profiling_tasks_memory(spark, erp, settings, rows_moved):
+    settings({"spark.sql.shuffle.partitions": "2"})
+    folder = erp(conta_receber=[{}])
+
+    def profile(count):
+        expected = f"conta_receber id_titulo {count} 0 {count} 0 {count - 1} 0 1"
+        assert profile_with_title_keys(spark, folder, count, "id") == [expected]
+
+    few, many = rows_moved(lambda: profile(200_000)), rows_moved(lambda: profile(4_000_000))
+    assert many.most_memory < 2 * few.most_memory
+
+
+@pytest.mark.parametrize(
+    ("filler", "expected"),
+    [("7", "90000 0 45000 1 89999 7 45001"), ("NULL", "90000 45000 45000 1 89999 1 1")],
+)
+def test_a_crowded_key_is_profiled_without_crowding_a_task(
+    spark, erp, settings, rows_moved, filler, expected
+):
+    settings(UNAIDED)
+    folder, key = erp(conta_receber=[{}]), f"if(id % 2 = 0, {filler}, id)"
+
+    def profile():
+        found = profile_with_title_keys(spark, folder, 90_000, key)
+        assert found == [f"conta_receber id_titulo {expected}"]
+
+    assert rows_moved(profile).most_received < 9_000
+
+
+def test_the_profile_counts_the_few_keys_that_repeat_or_are_null(spark, erp):
+    keys = [*range(1, 200), 150, 150, 20, 20, None, None, None, None, -(2**63), 2**63 - 1]
+    folder = erp(conta_receber=[{"id_titulo": key} for key in keys])
+    assert_matches_sql(profile_erp_tables(spark, folder), profile_erp_tables, folder)
+
+
 def test_tasks_that_fail_midway_and_run_again_change_nothing(spark, tiny, tmp_path):
     @F.udf("boolean")
     def fails_at_first(key):
