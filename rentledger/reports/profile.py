@@ -4,7 +4,7 @@ import math
 from collections import defaultdict
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, TimestampNTZType
 
@@ -31,7 +31,7 @@ def profile_erp_tables(spark: SparkSession, source: Source) -> DataFrame:
     Of equally frequent values the smallest is shown. Columns of one type are read and counted
     together, so that a task holds each value in no more room than its type needs.
     """
-    frequencies = union_all(map(_frequencies, _cell_groups(Erp(spark, source))))
+    frequencies = union_all(map(_frequencies, _value_counts(Erp(spark, source))))
     by_frequency = F.struct("rarity", F.col("least").alias("value"))
     profiles = frequencies.groupBy("column").agg(
         *(F.sum(name).alias(name) for name in ("linhas", "nulos", "distintos")),
@@ -52,8 +52,8 @@ def profile_erp_tables(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _cell_groups(erp: Erp) -> list[DataFrame]:
-    """The cells of all tables, in groups of one type.
+def _value_counts(erp: Erp) -> list[DataFrame]:
+    """How often each column of all tables holds each of its values, in groups of one type.
 
     Most values are best counted before they are shuffled. Keys that hardly repeat would only fill
     a task's memory that way, so they are first dealt out over as many tasks as their number needs.
@@ -67,14 +67,22 @@ def _cell_groups(erp: Erp) -> list[DataFrame]:
         others = table.fields[1:] if key_count else table.fields
         for kind in dict.fromkeys(field.type for field in others):
             by_type[kind].append(_cells(table, rows, [f.name for f in others if f.type == kind]))
-    groups = [union_all(cells) for cells in by_type.values()]
+    groups = [union_all(cells).groupBy("column", "value").count() for cells in by_type.values()]
     if keys:
         needed = math.ceil(sum(key_counts) / _KEYS_PER_TASK)
         tasks = max(needed, erp.spark.sparkContext.defaultParallelism)
-        groups.append(union_all(keys).repartition(tasks, "column", "value"))
+        groups.append(_count_by_sorting(union_all(keys), tasks))
     return groups
 
 
+def _count_by_sorting(cells: DataFrame, tasks: int) -> DataFrame:
+    """Each value with its count. Grouping dealt-out cells would hold them in two hash maps."""
+    equal = Window.partitionBy("value", "column").orderBy("value")
+    counts = {"count": F.count("*").over(equal), "copy": F.row_number().over(equal)}
+    dealt = cells.repartition(tasks, "value", "column")
+    return dealt.withColumns(counts).where(F.col("copy") == 1).drop("copy")
+
+
 def _keys_to_deal_out(table: Table, rows: DataFrame) -> int:
     """The table's row count, or 0 if so many keys repeat or are null that they could crowd a task.
 
@@ -90,10 +98,9 @@ def _cells(table: Table, rows: DataFrame, names: list[str]) -> DataFrame:
     return rows.selectExpr(f"stack({len(names)}, {pairs}) AS (column, value)")
 
 
-def _frequencies(cells: DataFrame) -> DataFrame:
+def _frequencies(counted: DataFrame) -> DataFrame:
     """A summary of each column's equally frequent values: few rows, however many values."""
-    kind, count = cells.schema["value"].dataType, F.col("count")
-    counted = cells.groupBy("column", "value").count()
+    kind, count = counted.schema["value"].dataType, F.col("count")
     summary = counted.groupBy("column", count).agg(
         F.sum(count).alias("linhas"),
         F.sum(F.when(F.isnull("value"), count)).alias("nulos"),
