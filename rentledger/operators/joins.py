Stop shuffling the titles once per dimension in build_ledger_star

Symptom: build_ledger_star wrote and read 488 MB of shuffle for 0.07 GB of input.
Evidence: Whole titles crossed six exchanges, one each for person, property and agent when the facts were built and again when they were read back.
Fix: Check the distinct ids and look up only those that are absent or repeated; on read-back, look up each combination of members once, keep payables out of the shuffle, and add day and account last.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 855 -> 800 s, shuffle 4.39 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 1.39 -> 1.46 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 646 -> 378 MB; at 6 GB of input CPU 3632 -> 2858 s, shuffle 30.30 -> 13.87 GB, spill 0.00 -> 0.00 GB, read 8.46 -> 8.98 GB, longest task 13 -> 21 s, peak JVM execution memory of a task 646 -> 512 MB; with hot keys, at 1 GB of input CPU 979 -> 807 s, shuffle 5.05 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 1.64 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 573 -> 420 MB.

@@ -98,6 +98,29 @@ def broadcast_or_look_up(
     )
 
 
+def look_up_all(rows: DataFrame, tables: Sequence[DataFrame], *, salt: Key) -> DataFrame:
+    """Inner lookups in several tables, each by its first column, that shuffle ``rows`` only once.
+
+    If more than one table is too large to broadcast, each combination of their keys is looked up
+    once, and the rows are joined to their combination. That pays where many rows share one.
+    """
+    small, large = [], []
+    for table in tables:
+        (small if is_small(table) else large).append(table)
+    keys = [table.columns[0] for table in large]
+    if len(large) == 1:
+        rows = look_up(rows, large[0], keys, salt=salt)
+    elif large:
+        hot = hot_keys(rows, keys, *keys)
+        combinations = rows.select(keys).distinct()
+        for table in large:
+            combinations = look_up(combinations, table, table.columns[0], salt=keys, hot=hot)
+        rows = look_up(rows, combinations, keys, salt=salt, hot=hot)
+    for table in small:
+        rows = rows.join(F.broadcast(table), table.columns[0])
+    return rows
+
+
 def pair_up(
     left: DataFrame, right: DataFrame, on: Key, *, left_salt: Key, right_salt: Key
 ) -> DataFrame:

@@ -5,11 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentledger.operators.joins import broadcast_or_look_up
-from rentledger.operators.ledger import all_titles
+from rentledger.operators.joins import broadcast_or_look_up, look_up_all
+from rentledger.operators.ledger import all_titles, is_receivable
 from rentledger.session import in_parallel
 from rentledger.sources.erp import Erp, Source
 from rentledger.sources.literals import literal_rows
+from rentledger.sources.scratch import materialize
 from rentledger.sources.store import Store
 from rentledger.sources.tables import (
     ACCOUNTS,
@@ -64,16 +65,27 @@ def flat_ledger(store: Store) -> DataFrame:
         ),
         people.selectExpr("chave_pessoa AS chave_consultor", "id_pessoa AS id_consultor"),
     )
-    flat = facts
-    for members in dimensions:
-        flat = broadcast_or_look_up(flat, members, members.columns[0], salt="id_titulo", like=facts)
+    days, accounts, *parties = dimensions
+    receivables = look_up_all(facts.where(is_receivable()), parties, salt="id_titulo")
+    # Payables have no person, property or agent, so they need only the unknown members.
+    payables = facts.where(~is_receivable())
+    for members in parties:
+        key = members.columns[0]
+        payables = payables.join(F.broadcast(members.where(F.col(key) == UNKNOWN_KEY)), key)
+    # A broadcast table takes much less memory with an integer key than with a date.
+    day = F.unix_date("data_lancamento").alias("day")
+    flat, keys = receivables.unionByName(payables).select("*", day), facts.select(day, "id_conta")
+    for members in (days.select(day, "ano", "trimestre"), accounts):
+        flat = broadcast_or_look_up(flat, members, members.columns[0], salt="id_titulo", like=keys)
     values = [name for members in dimensions[1:] for name in members.columns[1:]]
-    return flat.select("origem_sistema", "id_titulo", *dimensions[0].columns, "valor", *values)
+    return flat.select("origem_sistema", "id_titulo", *days.columns, "valor", *values)
 
 
 def _facts(erp: Erp) -> DataFrame:
-    def keys(table: DataFrame, role: str) -> DataFrame:
-        return table.select(*[table.columns[0]] * 2).toDF(f"id_{role}", f"chave_{role}")
+    def keyed(rows: DataFrame, role: str, odd: DataFrame, salt: str, like: DataFrame) -> DataFrame:
+        given, key = f"id_{role}", f"chave_{role}"
+        rows = broadcast_or_look_up(rows, odd.toDF(given, key), given, "left", salt=salt, like=like)
+        return rows.withColumn(key, F.coalesce(key, given)).drop(given)
 
     deals = (
         erp[LEASES]
@@ -81,21 +93,22 @@ def _facts(erp: Erp) -> DataFrame:
         .union(erp[SALES].select(F.lit("comissao_venda"), "id_venda", "id_consultor"))
         .toDF("origem", "id_referencia", "id_consultor")
     )
-    agents = keys(erp[PEOPLE], "consultor")
-    credited = broadcast_or_look_up(deals, agents, "id_consultor", salt="id_referencia")
-    lookups = keys(erp[PEOPLE], "pessoa"), keys(erp[PROPERTIES], "imovel"), credited.drop(
-        "id_consultor"
-    )
+    named_people = erp[RECEIVABLES].select("id_pessoa").union(deals.select("id_consultor"))
+    odd_people = _odd_ids(named_people, erp[PEOPLE])
+    odd_properties = _odd_ids(erp[RECEIVABLES].select("id_imovel"), erp[PROPERTIES])
+    credited = keyed(deals, "consultor", odd_people, salt="id_referencia", like=deals)
 
     receivables = erp[RECEIVABLES].withColumn("origem_sistema", F.lit("AR"))
-    for found in lookups:
-        receivables = broadcast_or_look_up(
-            receivables, found, found.columns[:-1], "left", salt="id_titulo", like=erp[RECEIVABLES]
-        )
+    for role, odd in (("pessoa", odd_people), ("imovel", odd_properties)):
+        receivables = keyed(receivables, role, odd, salt="id_titulo", like=erp[RECEIVABLES])
+    deal = ["origem", "id_referencia"]
+    receivables = broadcast_or_look_up(
+        receivables, credited, deal, "left", salt="id_titulo", like=erp[RECEIVABLES]
+    )
     payables = erp[PAYABLES].withColumns({"origem_sistema": F.lit("AP"), "valor": -F.col("valor")})
     titles = receivables.unionByName(payables, allowMissingColumns=True)
     known = broadcast_or_look_up(titles, erp[ACCOUNTS], "id_conta", "left_semi", salt="id_titulo")
-    references = (found.columns[-1] for found in lookups)
+    references = "chave_pessoa", "chave_imovel", "chave_consultor"
     return known.select(
         "origem_sistema",
         "id_titulo",
@@ -108,6 +121,24 @@ def _facts(erp: Erp) -> DataFrame:
     )
 
 
+def _odd_ids(named: DataFrame, members: DataFrame) -> DataFrame:
+    """The ids that no member has, with the unknown key, and those that several have, once for each.
+
+    Any other id is its own key and needs no lookup. Books that keep the ERP's rules have no odd
+    ids, whatever their size.
+    """
+    ids = members.select(F.col(members.columns[0]).alias("id"), F.lit(True).alias("member"))
+    key = F.when(F.col("members") == 0, UNKNOWN_KEY).otherwise(F.col("id"))
+    copies = F.greatest(F.col("members").cast("int"), F.lit(1))
+    return materialize(
+        ids.unionByName(named.toDF("id"), allowMissingColumns=True)
+        .groupBy("id")
+        .agg(F.count("member").alias("members"))
+        .where("id IS NOT NULL AND members != 1")
+        .select("id", F.explode(F.array_repeat(key, copies)).alias("key"))
+    )
+
+
 def _members(rows: DataFrame, key: str) -> DataFrame:
     columns = f"{key} bigint, tipo string"
     unknown = literal_rows(rows.sparkSession, [(UNKNOWN_KEY, "desconhecido")], columns)

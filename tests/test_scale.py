@@ -13,6 +13,7 @@ from rentledger.operators.screening import screen_changes
 from rentledger.plans.analytics import dre_mensal
 from rentledger.plans.billing import bill_rent_fees
 from rentledger.plans.load import load_erp_tables
+from rentledger.plans.star import build_ledger_star
 from rentledger.reports.audits import check_title_references
 from rentledger.reports.portfolio import overlapping_leases
 from rentledger.reports.profile import profile_erp_tables
@@ -117,6 +118,44 @@ def test_a_salted_join_equals_a_plain_one(spark, how):
     assert shown(salted) == shown(rows.join(table, "key", how))
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 50, 150, 1000])
+def test_several_lookups_equal_plain_joins_and_spread_hot_keys(
+    spark, settings, monkeypatch, broadcast_rows
+):
+    settings(UNAIDED)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
+    keys = "nullif(id % 12, 5) AS a", "id % 110 AS b", "id % 210 AS c"
+    rows = spark.range(6000, numPartitions=16).selectExpr("id", *keys)
+    for key in "abc":
+        rows = with_hot_key(rows, key, 7)
+    sizes = {"a": 10, "b": 100, "c": 200}
+    a, b, c = (spark.range(n).selectExpr(f"id AS {k}", f"-id AS of_{k}") for k, n in sizes.items())
+    found = joins.look_up_all(rows, [a, b, c], salt="id")
+    plain = rows.join(a, "a").join(b, "b").join(c, "c")
+    assert shown(found, *plain.columns) == shown(plain)
+    assert largest_share_of_a_task(found) < 0.15
+
+
+def test_the_star_does_not_shuffle_the_titles_for_each_dimension(
+    spark, erp, settings, monkeypatch, rows_moved
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 50)
+    ids = range(1, 101)
+    titles = [{"id_referencia": n, "id_pessoa": n, "id_imovel": n} for n in ids] * 24
+    source = erp(
+        pessoa=[{} for _ in ids],
+        imovel=[{} for _ in ids],
+        contrato_locacao=[{"id_consultor": n} for n in ids],
+        conta_receber=titles,
+        conta_pagar=[{} for _ in titles],
+    )
+    moved = rows_moved(
+        lambda: assert_matches_sql(build_ledger_star(spark, source), build_ledger_star, source)
+    )
+    assert moved.shuffled < 3 * len(titles)
+
+
 def test_leases_of_one_property_are_not_compared_in_pairs(spark, erp):
     (lease,) = Erp(spark, erp(contrato_locacao=[{}])).read(LEASES)
     day = F.date_add("data_inicio", F.col("id_contrato").cast("int"))

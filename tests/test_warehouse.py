@@ -8,6 +8,7 @@ from urllib.parse import urlparse
 import pytest
 
 from rentledger.errors import ConfigurationError, SourceError
+from rentledger.operators import joins
 from rentledger.period import Period
 from rentledger.plans import star
 from rentledger.plans.archive import read_titles, store_titles_by_month
@@ -106,6 +107,44 @@ def test_every_fact_meets_one_member_of_each_dimension(spark, erp, target):
     assert sizes == {"dim_dia": 92, "dim_conta": 10, "dim_pessoa": 3, "dim_imovel": 2}
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 4, joins.MAX_BROADCAST_ROWS])
+def test_the_star_takes_null_absent_and_repeated_ids_like_a_join(
+    spark, erp, monkeypatch, broadcast_rows
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
+    source = erp(
+        pessoa=[{}, {}, {}, {"id_pessoa": 3, "tipo": "socio"}, {"id_pessoa": None}],
+        imovel=[{}, {}, {"id_imovel": 2}],
+        contrato_locacao=[{"id_consultor": agent} for agent in (2, 3, 404, None)],
+        venda_imovel=[{}, {"id_venda": 1, "id_consultor": 1}],
+        conta_receber=[
+            {"id_referencia": 1},
+            {"id_referencia": 1, "id_titulo": 1},
+            {"id_referencia": 2},
+            {"id_referencia": 3, "id_pessoa": 404, "id_imovel": 404},
+            {"id_referencia": 4, "id_pessoa": None, "id_imovel": None},
+            {"id_pessoa": 3},
+            {"id_imovel": 2},
+            {"id_referencia": 1, "origem": "comissao_venda"},
+        ],
+        conta_pagar=[{"id_titulo": 9}, {"id_titulo": 10, "data_emissao": None}],
+    )
+    columns = "id_titulo", "id_pessoa", "tipo_pessoa", "id_imovel", "id_consultor"
+    # A repeated member doubles a fact when it is written, and again when it is read back.
+    assert shown(star.build_ledger_star(spark, source), *columns) == [
+        *["1 1 cliente 1 2"] * 2,
+        *["3 1 cliente 1 3"] * 4,
+        "4 None desconhecido None None",
+        "5 None desconhecido None None",
+        *["6 3 cliente 1 None"] * 2,
+        *["6 3 socio 1 None"] * 2,
+        *["7 1 cliente 2 None"] * 4,
+        "8 1 cliente 1 1",
+        "8 1 cliente 1 2",
+        "9 None desconhecido None None",
+    ]
+
+
 def test_a_clean_up_keeps_the_newest_releases_and_frees_the_rest(spark, erp, target, monkeypatch):
     sources = [erp(conta_receber=[{}] * count, contrato_locacao=[{}]) for count in (1, 2)]
     for source in sources:
