Shuffle each fee once in fees_billed_after_sale

Symptom: fees_billed_after_sale wrote and read 108 MB of shuffle for 0.05 GB of input.
Evidence: Grouping by property and day merged almost nothing, so 3.2 million rows (53 MB) were shuffled for the grouping and again for the window.
Fix: Hash-join the fees to their property's days of sale first, so that fees of unsold properties drop out and the rest add up to about one row per sale before the grouping and the window.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 328 -> 199 s, shuffle 1.08 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.23 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 403 -> 109 MB; at 6 GB of input CPU 1081 -> 454 s, shuffle 6.46 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.35 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 537 -> 134 MB; with hot keys, at 1 GB of input CPU 311 -> 207 s, shuffle 1.08 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.23 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 403 -> 109 MB.

@@ -19,6 +19,9 @@ from rentledger.sources.erp import Erp, Source
 from rentledger.sources.scratch import materialize
 from rentledger.sources.tables import ACCOUNTS, BOOKS, LEASES, PAYABLES, RECEIVABLES, SALES
 
+# The most days of sale that one fee is compared with.
+_MAX_SALE_DAYS = 32
+
 
 def check_title_references(spark: SparkSession, source: Source) -> DataFrame:
     """Receivables that point to no lease or sale, or to one with another property or person.
@@ -186,7 +189,7 @@ def fees_billed_after_sale(spark: SparkSession, source: Source) -> DataFrame:
     fees = on_account(receivables, accounts, RENT_FEE_CODE).where(F.col("id_imovel").isNotNull())
     timeline = Window.partitionBy("id_imovel").orderBy("day")
     billed = (
-        fees.selectExpr("id_imovel", "data_emissao AS day", "valor")
+        _on_sale_days(fees, sales)
         .unionByName(
             sales.selectExpr("id_imovel", "data_venda AS day", "id_venda"), allowMissingColumns=True
         )
@@ -195,6 +198,7 @@ def fees_billed_after_sale(spark: SparkSession, source: Source) -> DataFrame:
             F.max("id_venda").alias("id_venda"),
             F.count_if(F.col("id_venda").isNull()).alias("titulos"),
             F.sum("valor").alias("valor"),
+            F.coalesce(F.max("data_emissao"), "day").alias("ultima_emissao"),
         )
         .withColumn("id_venda", F.last("id_venda", ignorenulls=True).over(timeline))
         .where(F.col("id_venda").isNotNull() & (F.col("titulos") > 0))
@@ -202,7 +206,7 @@ def fees_billed_after_sale(spark: SparkSession, source: Source) -> DataFrame:
         .agg(
             F.sum("titulos").alias("titulos"),
             total("valor").alias("valor"),
-            F.max("day").alias("ultima_emissao"),
+            F.max("ultima_emissao").alias("ultima_emissao"),
         )
     )
     return sales.join(billed, "id_venda", "left").select(
@@ -216,6 +220,22 @@ def fees_billed_after_sale(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _on_sale_days(fees: DataFrame, sales: DataFrame) -> DataFrame:
+    """The fees of sold properties, each moved back to the ``day`` of the latest sale, if any.
+
+    The fees of one sale then add up to one row before they are shuffled again. Those of a property
+    with too many sales to search stay on their own day, so they add up to one row a day.
+    """
+    sold = sales.groupBy("id_imovel").agg(F.collect_set("data_venda").alias("sale_days"))
+    issued = F.col("data_emissao")
+    latest = F.array_max(F.filter("sale_days", lambda day: day <= issued))
+    day = F.when(F.size("sale_days") <= _MAX_SALE_DAYS, latest).otherwise(issued)
+    # A hash join need not sort the fees. Adaptive execution splits those of a crowded property
+    # only if both sides come straight from a shuffle, hence the rebalance.
+    joined = fees.join(sold.hint("rebalance").hint("shuffle_hash"), "id_imovel")
+    return joined.select("id_imovel", day.alias("day"), "data_emissao", "valor")
+
+
 def _discrepancies(due: DataFrame, posted: DataFrame, key: list[str]) -> DataFrame:
     """The keys whose postings are not exactly the one ``valor`` that is due.
 

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from datetime import date, timedelta
 
 import pytest
 from pyspark import TaskContext
@@ -14,12 +15,13 @@ from rentledger.plans.analytics import dre_mensal
 from rentledger.plans.billing import bill_rent_fees
 from rentledger.plans.load import load_erp_tables
 from rentledger.plans.star import build_ledger_star
-from rentledger.reports.audits import check_title_references
+from rentledger.reports.audits import check_title_references, fees_billed_after_sale
 from rentledger.reports.portfolio import overlapping_leases
 from rentledger.reports.profile import profile_erp_tables
 from rentledger.reports.statements import ledger_preview, revenue_metric
 from rentledger.session import in_parallel
 from rentledger.sources.erp import Erp
+from rentledger.sources.scratch import materialize
 from rentledger.sources.store import Store
 from rentledger.sources.tables import (
     ACCOUNTS,
@@ -156,6 +158,34 @@ def test_the_star_does_not_shuffle_the_titles_for_each_dimension(
     assert moved.shuffled < 3 * len(titles)
 
 
+def test_fees_after_a_sale_are_read_and_shuffled_once(spark, sample, settings, rows_moved):
+    settings(UNAIDED)
+    titles = Erp(spark, sample)[RECEIVABLES].count()
+    moved = rows_moved(lambda: fees_billed_after_sale(spark, sample).collect())
+    assert moved.shuffled < 1.2 * titles
+    assert moved.read < 1.2 * titles
+
+
+def test_the_fees_of_a_crowded_and_often_sold_property_are_spread(spark, erp, settings, rows_moved):
+    settings(
+        {
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.files.maxPartitionBytes": "1m",
+        }
+    )
+    days = [date(2024, 1, 1) + timedelta(n) for n in range(100)]
+    source = erp(
+        venda_imovel=[{"data_venda": day} for day in days[5::2]],
+        conta_receber=[{"data_emissao": day} for day in days] * 200,
+    )
+    titles = materialize(Erp(spark, source)[RECEIVABLES].repartition(8))
+    billed = fees_billed_after_sale(spark, [{RECEIVABLES.name: titles}, source])
+    moved = rows_moved(lambda: assert_matches_sql(billed, fees_billed_after_sale, source))
+    assert moved.most_received < titles.count() / 3
+
+
 def test_leases_of_one_property_are_not_compared_in_pairs(spark, erp):
     (lease,) = Erp(spark, erp(contrato_locacao=[{}])).read(LEASES)
     day = F.date_add("data_inicio", F.col("id_contrato").cast("int"))
