Expand leases to months after the shuffle in reconcile_rent_fees

Symptom: reconcile_rent_fees wrote and read 86 MB of shuffle for 0.05 GB of input.
Evidence: Half of the 6.3 million shuffled rows were leases already expanded to their months, and the partial sums before the shuffle merged almost nothing while taking 201 MB in a task.
Fix: Partition leases and postings by lease, then expand and compare them in place; the postings of a crowded lease are still summed by month before they are shuffled.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 284 -> 283 s, shuffle 0.95 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.32 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 705 -> 201 MB; at 6 GB of input CPU 1004 -> 841 s, shuffle 5.70 -> 1.94 GB, spill 1.15 -> 0.00 GB, read 1.28 -> 1.91 GB, longest task 34 -> 5 s, peak JVM execution memory of a task 1644 -> 336 MB; with hot keys, at 1 GB of input CPU 251 -> 325 s, shuffle 0.87 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.52 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 705 -> 168 MB.

@@ -47,6 +47,11 @@ def hot_keys(rows: DataFrame, *keys: Key) -> dict[int, int]:
     return {value: math.ceil(count / lane_size) for count, value in counts if count > 2 * lane_size}
 
 
+def is_hot(rows: DataFrame, key: Key) -> Column:
+    """A filter for the :func:`hot_keys` of ``rows``, on any table whose key has the same type."""
+    return F.expr(_hash(_columns(key))).isin(list(hot_keys(rows, key)))
+
+
 def look_up(
     rows: DataFrame,
     table: DataFrame,

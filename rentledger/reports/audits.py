@@ -11,7 +11,7 @@ from rentledger.functions.money import MONEY, TOTAL, or_zero, rounded_product, t
 from rentledger.functions.text import normal_name
 from rentledger.operators import postings
 from rentledger.operators.accounts import RENT_FEE_CODE, REVENUE_TAX_CODE, on_account
-from rentledger.operators.joins import look_up
+from rentledger.operators.joins import is_hot, look_up
 from rentledger.operators.ledger import all_titles, is_not_cancelled, is_unpaid_on
 from rentledger.operators.ordered import previous, with_running
 from rentledger.period import CLOSED_YEARS, Period
@@ -134,7 +134,20 @@ def reconcile_rent_fees(
         .where(F.col("id_referencia").isNotNull() & within("data_emissao", period))
         .withColumns({"id_contrato": F.col("id_referencia"), "mes": month_start("data_emissao")})
     )
-    return _discrepancies(postings.fees_due(leases, period), posted, ["id_contrato", "mes"])
+    crowded = is_hot(posted, "id_contrato")
+    # A task holds both the partial and the final sums of its leases, so it gets half as many.
+    tasks = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def by_lease(rows: DataFrame) -> DataFrame:
+        return rows.where(~crowded).repartition(tasks, "id_contrato")
+
+    def compared(owing: DataFrame, fees: DataFrame) -> DataFrame:
+        return _discrepancies(postings.fees_due(owing, period), fees, ["id_contrato", "mes"])
+
+    # With both sides partitioned alike, a lease is expanded to its months after the only shuffle.
+    usual = compared(by_lease(leases), by_lease(posted))
+    # Postings that would overload their lease's task are summed by month before they are shuffled.
+    return usual.union(compared(leases.where(crowded), posted.where(crowded)))
 
 
 def reconcile_commissions(

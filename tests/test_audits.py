@@ -1,7 +1,11 @@
 """Audits of books that break the ERP's rules with nulls and repeated ids."""
 
-from rentledger.reports.audits import fees_billed_after_sale
-from tests.support import shown
+import pytest
+from pyspark.sql import functions as F
+
+from rentledger.reports import audits
+from rentledger.reports.audits import fees_billed_after_sale, reconcile_rent_fees
+from tests.support import assert_matches_sql, shown
 
 
 def rows(columns, *values):
@@ -47,3 +51,48 @@ def test_fees_after_sales_with_nulls_and_repeated_ids(spark, erp):
         "6 5 1 256.00 2024-02-01",
         "None 4 0 0.00 None",
     ]
+
+
+@pytest.mark.parametrize("crowded", ["false", "true", "id_contrato <=> 1"])
+def test_rent_fees_are_reconciled_with_nulls_and_repeated_ids(spark, erp, monkeypatch, crowded):
+    monkeypatch.setattr(audits, "is_hot", lambda *_: F.expr(crowded))
+    leases = rows(
+        "id_contrato data_inicio data_fim valor_aluguel",
+        (1, "2024-01-01", "2024-02-29", "2000"),
+        (1, "2024-02-01", "2024-03-31", "3000"),
+        (2, None, "2024-01-31", "2000"),
+        (3, "2024-01-01", "2024-01-31", None),
+        (4, "2024-01-01", "2024-02-29", "2000"),
+        (None, "2024-01-01", "2024-01-31", "2000"),
+    )
+    fees = rows(
+        "id_titulo id_referencia data_emissao valor",
+        (1, 1, "2024-01-31", "200"),
+        (2, 1, "2024-02-01", "200"),
+        (3, 2, "2024-01-01", "200"),
+        (4, 4, "2024-01-01", None),
+        (5, 4, "2024-02-01", "200"),
+        (5, 4, "2024-02-01", "200"),
+        (6, 4, None, "200"),
+        (7, None, "2024-01-01", "200"),
+        (8, 404, "2024-01-01", "200"),
+    )
+    assert shown(reconcile_rent_fees(spark, erp(contrato_locacao=leases, conta_receber=fees))) == [
+        "1 2024-02-01 300.00 1 200.00 divergente",
+        "1 2024-03-01 300.00 0 0.00 faltante",
+        "2 2024-01-01 0.00 1 200.00 indevido",
+        "4 2024-01-01 200.00 1 0.00 divergente",
+        "4 2024-02-01 200.00 2 400.00 duplicado",
+        "404 2024-01-01 0.00 1 200.00 indevido",
+        "None 2024-01-01 200.00 0 0.00 faltante",
+    ]
+
+
+@pytest.mark.parametrize("job", [fees_billed_after_sale, reconcile_rent_fees])
+@pytest.mark.parametrize(
+    "tables",
+    [{"conta_receber": [{"id_referencia": 1}]}, {"contrato_locacao": [{}], "venda_imovel": [{}]}],
+)
+def test_fees_without_deals_and_deals_without_fees(spark, erp, job, tables):
+    source = erp(**tables)
+    assert_matches_sql(job(spark, source), job, source)

@@ -15,7 +15,11 @@ from rentledger.plans.analytics import dre_mensal
 from rentledger.plans.billing import bill_rent_fees
 from rentledger.plans.load import load_erp_tables
 from rentledger.plans.star import build_ledger_star
-from rentledger.reports.audits import check_title_references, fees_billed_after_sale
+from rentledger.reports.audits import (
+    check_title_references,
+    fees_billed_after_sale,
+    reconcile_rent_fees,
+)
 from rentledger.reports.portfolio import overlapping_leases
 from rentledger.reports.profile import profile_erp_tables
 from rentledger.reports.statements import ledger_preview, revenue_metric
@@ -186,6 +190,24 @@ def test_the_fees_of_a_crowded_and_often_sold_property_are_spread(spark, erp, se
     assert moved.most_received < titles.count() / 3
 
 
+def test_leases_are_reconciled_without_shuffling_their_months(spark, sample, rows_moved):
+    leases, titles = Erp(spark, sample).read(LEASES, RECEIVABLES)
+    moved = rows_moved(lambda: reconcile_rent_fees(spark, sample).collect())
+    assert moved.shuffled <= leases.count() + titles.count()
+
+
+def test_a_crowded_lease_is_reconciled_without_crowding_a_task(spark, erp, settings, rows_moved):
+    settings(UNAIDED)
+    references = [*range(1, 101), *[7, 404] * 2000]
+    source = erp(
+        contrato_locacao=[{}] * 100,
+        conta_receber=[{"id_referencia": n, "data_emissao": "2024-08-01"} for n in references],
+    )
+    problems = reconcile_rent_fees(spark, source)
+    moved = rows_moved(lambda: assert_matches_sql(problems, reconcile_rent_fees, source))
+    assert moved.most_received < 200
+
+
 def test_leases_of_one_property_are_not_compared_in_pairs(spark, erp):
     (lease,) = Erp(spark, erp(contrato_locacao=[{}])).read(LEASES)
     day = F.date_add("data_inicio", F.col("id_contrato").cast("int"))
